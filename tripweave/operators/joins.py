@@ -1,0 +1,19 @@
+"""Joins on keys of which one may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join `rows`, which may have a hot key, to a `lookup` with few rows per key.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle and
+    nothing downstream relies on the join's partitioning. A lookup that was just aggregated on the same keys
+    breaks the first rule, and a later aggregation on them the second, so the hot key would end up in one task.
+    Joining on the keys' hash as well gives the join shuffles of its own. Spark still broadcasts a lookup that
+    it finds small enough.
+    """
+    route = F.hash(*keys)
+    return rows.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *keys], how).drop("_route")
