@@ -44,40 +44,41 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum(value: ColumnOrName, frame: Callable[[WindowSpec], WindowSpec]) -> Scan:
+def _fold(value: ColumnOrName, aggregate: Callable, frame: Callable, combine: Callable) -> Scan:
     return Scan(
         as_column(value),
-        over=lambda column, window: F.coalesce(F.sum(column).over(frame(window)), F.lit(0)),
-        summarise=lambda column, _: F.sum(column),
-        combine=lambda own, carried: own + or_default(carried, 0),
+        over=lambda column, window: aggregate(column).over(frame(window)),
+        summarise=lambda column, _: aggregate(column),
+        combine=combine,
     )
 
 
-def _max(value: ColumnOrName, frame: Callable[[WindowSpec], WindowSpec]) -> Scan:
-    return Scan(
-        as_column(value),
-        over=lambda column, window: F.max(column).over(frame(window)),
-        summarise=lambda column, _: F.max(column),
-        combine=F.greatest,
-    )
+def _carried_if_cut(own: Column, carried: Column) -> Column:
+    """A whole group's summary already includes the slice itself."""
+    return F.coalesce(carried, own)
 
 
 def sum_before(value: ColumnOrName) -> Scan:
     """The sum over the group's earlier rows; 0 on its first row."""
-    return _sum(value, _earlier)
+    return Scan(
+        as_column(value),
+        over=lambda column, window: F.coalesce(F.sum(column).over(_earlier(window)), F.lit(0)),
+        summarise=lambda column, _: F.sum(column),
+        combine=lambda own, carried: own + or_default(carried, 0),
+    )
 
 
 def max_before(value: ColumnOrName) -> Scan:
     """The maximum over the group's earlier rows; null on its first row."""
-    return _max(value, _earlier)
+    return _fold(value, F.max, _earlier, F.greatest)
 
 
 def group_sum(value: ColumnOrName) -> Scan:
-    return _sum(value, _whole)
+    return _fold(value, F.sum, _whole, _carried_if_cut)
 
 
 def group_max(value: ColumnOrName) -> Scan:
-    return _max(value, _whole)
+    return _fold(value, F.max, _whole, _carried_if_cut)
 
 
 def previous(value: ColumnOrName) -> Scan:

@@ -7,7 +7,7 @@ WITH merged AS (
     QUALIFY row_number() OVER (PARTITION BY ident, np, nd ORDER BY changed_at DESC, change_id DESC) = 1
         AND change_kind = 'upsert'
 )
-SELECT src_row, change_id, ident, np, nd, resdep, interne_idf, nullif(poids, 'NaN'::DOUBLE) AS poids, ordep, destdep,
-       nullif(orhor, 'NaN'::DOUBLE) AS orhor, nullif(desthor, 'NaN'::DOUBLE) AS desthor,
-       nullif(dportee, 'NaN'::DOUBLE) AS dportee, modp_h7
+SELECT src_row, change_id, ident, np, nd, resdep, interne_idf, if(isnan(poids), NULL, poids) AS poids, ordep, destdep,
+       if(isnan(orhor), NULL, orhor) AS orhor, if(isnan(desthor), NULL, desthor) AS desthor,
+       if(isnan(dportee), NULL, dportee) AS dportee, modp_h7
 FROM merged

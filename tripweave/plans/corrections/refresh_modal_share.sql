@@ -27,7 +27,7 @@ WITH calendar AS (
                 WHEN modp_h7 = 'A7_Marche' THEN 'walk'
                 ELSE 'pt'
            END AS mode,
-           count(*) AS trips, coalesce(sum(nullif(poids, 'NaN'::DOUBLE)), 0) AS nb_trips_W
+           count(*) AS trips, coalesce(sum(if(isnan(poids), NULL, poids)), 0) AS nb_trips_W
     FROM (SELECT * FROM judged QUALIFY bool_and(passes) OVER (PARTITION BY as_of_month, ident, np))
     GROUP BY ALL
 )

@@ -2,12 +2,12 @@ SELECT l.src_row AS leg_row, t.src_row AS trip_row, ident, np, nd, nt,
        nullif(moyen, '') AS moyen,
        nullif(resdep, '') AS resdep,
        interne_idf,
-       nullif(poids, 'NaN'::DOUBLE) AS poids,
+       if(isnan(poids), NULL, poids) AS poids,
        nullif(ordep, '') AS ordep,
        nullif(destdep, '') AS destdep,
-       nullif(orhor, 'NaN'::DOUBLE) AS orhor,
-       nullif(desthor, 'NaN'::DOUBLE) AS desthor,
-       nullif(dportee, 'NaN'::DOUBLE) AS dportee,
+       if(isnan(orhor), NULL, orhor) AS orhor,
+       if(isnan(desthor), NULL, desthor) AS desthor,
+       if(isnan(dportee), NULL, dportee) AS dportee,
        nullif(modp_h7, '') AS modp_h7
 FROM raw18_legs l
 LEFT JOIN raw18_trips t USING (ident, np, nd)

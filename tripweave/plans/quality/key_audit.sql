@@ -22,7 +22,7 @@ WITH entries AS (
     FROM raw10_trips t
 ), keys AS (
     SELECT table_name, list_count(key) = len(key) AS is_whole, bool_or(is_orphan) AS is_orphan, count(*) AS copies,
-           count(DISTINCT (texts, [nullif(number, 'NaN'::DOUBLE) FOR number IN numbers])) AS variants
+           count(DISTINCT (texts, [if(isnan(number), NULL, number) FOR number IN numbers])) AS variants
     FROM entries
     GROUP BY table_name, key
 )

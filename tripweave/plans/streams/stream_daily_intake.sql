@@ -1,7 +1,7 @@
 WITH distinct_entries AS (
     SELECT * EXCLUDE (src_row) REPLACE (
-               nullif(poids, 'NaN'::DOUBLE) AS poids, nullif(orhor, 'NaN'::DOUBLE) AS orhor,
-               nullif(desthor, 'NaN'::DOUBLE) AS desthor, nullif(dportee, 'NaN'::DOUBLE) AS dportee),
+               if(isnan(poids), NULL, poids) AS poids, if(isnan(orhor), NULL, orhor) AS orhor,
+               if(isnan(desthor), NULL, desthor) AS desthor, if(isnan(dportee), NULL, dportee) AS dportee),
            count(*) AS copies
     FROM raw18_trips
     GROUP BY ALL

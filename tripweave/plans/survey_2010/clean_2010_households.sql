@@ -7,7 +7,7 @@ WITH members AS (
     FROM members GROUP BY household_id
 )
 SELECT household_id, nquest AS survey_household_id,
-       nullif(poidsm, 'NaN'::DOUBLE) AS household_weight,
+       if(isnan(poidsm), NULL, poidsm) AS household_weight,
        mnp AS household_size,
        resdep AS departement_id,
        nb_vd + nb_2rm AS number_of_vehicles,

@@ -1,6 +1,6 @@
 -- uses: linked_persons linked_trips untimed_persons repair_trip_times
 SELECT person_id, household_id, nquest AS survey_household_id, np AS survey_person_id,
-       nullif(poidsp, 'NaN'::DOUBLE) AS person_weight,
+       if(isnan(poidsp), NULL, poidsp) AS person_weight,
        person_weight AS trip_weight,
        age,
        CASE sexe WHEN 1 THEN 'male' WHEN 2 THEN 'female' END AS sex,

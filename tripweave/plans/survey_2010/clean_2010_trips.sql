@@ -20,7 +20,7 @@ SELECT trip_id, person_id, household_id, survey_household_id, survey_person_id,
        following_purpose,
        ordep AS origin_departement_id,
        destdep AS destination_departement_id,
-       nullif(dportee, 'NaN'::DOUBLE) * 1000 AS euclidean_distance,
+       if(isnan(dportee), NULL, dportee) * 1000 AS euclidean_distance,
        departure_time,
        arrival_time,
        arrival_time - departure_time AS trip_duration,

@@ -6,10 +6,10 @@ SELECT src_row,
        left(resdep, 2) AS departement_id,
        if(ordep IS NULL, NULL, split_part(ordep, '.', 1)) AS origin_departement_id,
        if(destdep IS NULL, NULL, split_part(destdep, '.', 1)) AS destination_departement_id,
-       nullif(poids, 'NaN'::DOUBLE) AS trip_weight,
-       nullif(dportee, 'NaN'::DOUBLE) * 1000 AS euclidean_distance,
-       nullif(orhor, 'NaN'::DOUBLE) * 60 AS departure_time,
-       nullif(desthor, 'NaN'::DOUBLE) * 60 AS arrival_time,
+       if(isnan(poids), NULL, poids) AS trip_weight,
+       if(isnan(dportee), NULL, dportee) * 1000 AS euclidean_distance,
+       if(isnan(orhor), NULL, orhor) * 60 AS departure_time,
+       if(isnan(desthor), NULL, desthor) * 60 AS arrival_time,
        CASE modp_h7
            WHEN 'A1_TC' THEN 'pt'
            WHEN 'A2_Voiture conducteur' THEN 'car'
