@@ -1,6 +1,7 @@
 """General helpers for building expressions."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Name columns for `select` or `agg`, as `withColumns` would."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A literal array or map, sent to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,18 +1,20 @@
 """A typology of whole days, by optimal matching of activity timelines (Abbott and Forrest, 1986).
 
 Aligning timelines, rather than comparing them slot by slot, sees that a day shifted by an hour is still the same
-kind of day. Every timeline is aligned with the types' few centres and never with other timelines, so the work
-grows in proportion to the number of persons.
+kind of day. Every timeline is aligned with the types' few representatives and never with all the others, so the
+work grows in proportion to the number of persons.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripweave.functions import codes, units
+from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import constant
 from tripweave.models import alignment
 from tripweave.operators.activities import spells
@@ -26,6 +28,12 @@ SLOTS = 2 * alignment.WORD_BITS
 SLOT_SECONDS = 15 * units.MINUTE
 LONG_ACTIVITY_SLOTS = 5 * units.HOUR // SLOT_SECONDS
 
+# A day's time budget: its slots per activity, and those spent at home before first leaving.
+BUDGET = {
+    **{activity: f"{SLOTS} - length(replace(timeline, '{letter}'))" for activity, letter in LETTERS.items()},
+    "morning": f"{SLOTS} - length(trim(LEADING '{LETTERS['home']}' FROM timeline))",
+}
+
 
 def timelines(trips: DataFrame, homebound: DataFrame) -> DataFrame:
     """Each person's activity, as one of `LETTERS`, at 128 quarter hours from midnight.
@@ -53,59 +61,62 @@ def _nearest(days: DataFrame, centres: Sequence[str]) -> DataFrame:
     return days.withColumn("nearest", nearest("timeline")).select(*days.columns, "nearest.*")
 
 
-def _consensus(days: DataFrame, types: int) -> list[str]:
-    """The most frequent letter at each slot, for the `types` values of `day_type` that have most `persons`."""
-    centres = (
-        days.select("day_type", "persons", F.posexplode(F.split("timeline", "")).alias("slot", "letter"))
-        .groupBy("day_type", "slot")
-        .agg(F.sum("persons").alias("persons"), F.greatest(*map(_votes, LETTERS.values()))["letter"].alias("letter"))
-        .groupBy("day_type", "persons")
-        .agg(F.expr("listagg(letter) WITHIN GROUP (ORDER BY slot) AS timeline"))
-    )
-    return [row.timeline for row in centres.orderBy(F.desc("persons"), "timeline").take(types)]
-
+def _first_guess() -> Column:
+    """A number for the activity away from home that takes longest and for whether it takes long; -1 if none."""
+    outings = F.array(*(activity for activity in LETTERS if activity not in ("home", "travel")))
+    longest = F.array_max(outings)
+    is_long = (longest >= LONG_ACTIVITY_SLOTS).cast("int")
+    return F.when(longest > 0, F.array_position(outings, longest) * 2 + is_long).otherwise(-1)
 
-def _votes(letter: str) -> Column:
-    return F.expr(f"struct(sum(if(letter = '{letter}', persons, 0)) AS votes, '{letter}' AS letter)")
 
+def _central_days(days: DataFrame, types: int) -> list[Row]:
+    """For the `types` largest values of `day_type`, the member whose time budget is closest to their median one.
 
-def _outline() -> Column:
-    """A first guess at the type: the activity away from home that takes longest, and whether it takes long."""
-    away = (letter for activity, letter in LETTERS.items() if activity not in ("home", "travel"))
-    lengths = (f"struct({SLOTS} - length(replace(timeline, '{letter}')) AS slots, '{letter}' AS letter)" for letter in away)
-    main = F.greatest(*map(F.expr, lengths))
-    return F.when(main.slots > 0, F.concat(main.letter, main.slots >= LONG_ACTIVITY_SLOTS))
+    Slots that one day spends on an activity and another doesn't can never be aligned, so budgets stand in for
+    comparing all pairs of members.
+    """
+    medians = (F.percentile(name, 0.5, F.col("persons")).alias(f"median_{name}") for name in BUDGET)
+    typical = days.groupBy("day_type").agg(*medians)
+    deviation = " + ".join(f"abs({name} - median_{name})" for name in BUDGET)
+    central = F.expr(f"min(struct({deviation} AS deviation, -persons AS rarity, person_id, timeline))")
+    return (
+        # One row per type.
+        days.join(F.broadcast(typical), "day_type")
+        .groupBy("day_type")
+        .agg(central.alias("central"), F.sum("persons").alias("persons"))
+        .orderBy(F.desc("persons"), "central")
+        .select("central.person_id", "central.timeline")
+        .take(types)
+    )
 
 
-def _representatives(days: DataFrame, types: int, iterations: int) -> list[dict]:
-    """Refine centres as k-means does, then take for each the real diary that lies closest to it."""
-    centres = _consensus(days.withColumn("day_type", _outline()), types)
+def _representatives(persons: DataFrame, types: int, iterations: int) -> list[Row]:
+    """Alternate between aligning the distinct timelines with the representatives and choosing these anew."""
+    distinct = persons.groupBy("timeline").agg(row_count().alias("persons"), F.min("person_id").alias("person_id"))
+    days = checkpointed(distinct.withColumns({name: F.expr(slots) for name, slots in BUDGET.items()}))
+    chosen = _central_days(days.withColumn("day_type", _first_guess()), types)
     for _ in range(iterations):
-        previous, centres = centres, _consensus(_nearest(days, centres), types)
-        if centres == previous:
+        assigned = checkpointed(_nearest(days, [day.timeline for day in chosen]))
+        previous, chosen = chosen, _central_days(assigned, types)
+        if set(chosen) == set(previous):
             break
-    closest = F.expr("min(struct(distance, -persons AS rarity, person_id, timeline)) AS closest")
-    chosen = _nearest(days, centres).groupBy("day_type").agg(closest).orderBy("day_type").take(types)
-    return [{"person_id": row.closest.person_id, "timeline": row.closest.timeline} for row in chosen]
+    return chosen
 
 
-def day_sequence_typology(trips: DataFrame, homebound: DataFrame, types: int = 8, iterations: int = 4) -> DataFrame:
+def _spelt_out(timeline: str) -> str:
+    activities = {letter: activity for activity, letter in LETTERS.items()}
+    return ">".join(f"{activities[letter]}:{len(list(slots))}" for letter, slots in groupby(timeline))
+
+
+def day_sequence_typology(trips: DataFrame, homebound: DataFrame, types: int = 8, iterations: int = 3) -> DataFrame:
     """Give each person the `day_type` whose representative diary aligns best with their own `timeline`.
 
-    There are at most `types` types, the commoner ones first. `distance` counts the slots that the two timelines
-    can't align, and `representative_chain` spells out the representative's activities.
+    There are at most `types` types. `distance` counts the slots that the two timelines can't align, and
+    `representative_diary` lists the representative's activities with their slots, as in home:32>work:38>home:58.
     """
     persons = checkpointed(timelines(trips, homebound))
-    days = checkpointed(persons.groupBy("timeline").agg(F.count("*").alias("persons"), F.min("person_id").alias("person_id")))
-    chosen = _representatives(days, types, iterations)
-
-    representative = constant(chosen, "array<struct<person_id bigint, timeline string>>")[F.col("day_type")]
-    stops = F.split(F.replace(F.regexp_replace(representative.timeline, r"(.)\1*", "$1"), F.lit(LETTERS["travel"])), "")
-    activities = {letter: activity for activity, letter in LETTERS.items()}
-    return _nearest(persons, [day["timeline"] for day in chosen]).withColumns(
-        {
-            "representative_person_id": representative.person_id,
-            "representative_timeline": representative.timeline,
-            "representative_chain": F.array_join(F.transform(stops, lambda letter: codes.recode(letter, activities)), ">"),
-        }
-    )
+    chosen = _representatives(persons, types, iterations)
+    described = [{**day.asDict(), "diary": _spelt_out(day.timeline)} for day in chosen]
+    own = constant(described, "array<struct<person_id bigint, timeline string, diary string>>")[F.col("day_type")]
+    typed = _nearest(persons, [day.timeline for day in chosen])
+    return typed.withColumns({f"representative_{name}": own[name] for name in ("person_id", "timeline", "diary")})

@@ -3,15 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave import codebooks
 from tripweave.functions.aggregates import row_count, total
 from tripweave.functions.codes import leg_code
-from tripweave.functions.columns import holds, nan_to_null
-from tripweave.operators.checks import any_null
-from tripweave.operators.joins import skew_join
+from tripweave.functions.columns import holds, named
+from tripweave.operators.checks import any_null, without_nan
 
 # Each raw table's natural key, and the table in which that key less its last part should be found.
 TABLE_KEYS = {
@@ -24,27 +23,30 @@ TABLE_KEYS = {
 BOOKKEEPING_COLUMNS = ("src_row", "entered_at")
 
 
-def without_nan(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
+def _content_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of a row. Hashing skips nulls, so it is also told where they are."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in rows.columns)})")
 
 
 def _audit_table(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Copies of a key are compared by their hashes, so that only keys and not whole rows are shuffled."""
     key, parent = TABLE_KEYS[name]
     rows = without_nan(tables[name].drop(*BOOKKEEPING_COLUMNS))
-    keys = rows.groupBy(*rows.columns).count().groupBy(*key).agg(F.sum("count").alias("copies"), row_count().alias("variants"))
-    orphaned = F.lit(False)
+    whole, copies, content = ~any_null(key), row_count(), _content_hash(rows)
+    counts = {
+        "total_rows": copies,
+        "null_key_rows": F.when(~whole, copies).otherwise(0),
+        "repeated_keys": (whole & (copies > 1)).cast("int"),
+        "conflicting_keys": (whole & (F.min(content) != F.max(content))).cast("int"),
+    }
+    sums = [total(count).alias(count) for count in counts]
+    groups = rows.groupBy(*key).agg(*named(counts), F.lit(parent is None).alias("has_parent"))
     if parent is not None:
-        parents = tables[parent].select(*key[:-1]).distinct().withColumn("has_parent", F.lit(True))
-        keys, orphaned = skew_join(keys, parents, key[:-1], "left"), F.isnull("has_parent")
-    whole, copies = ~any_null(key), F.col("copies")
-    return keys.agg(
-        F.lit(name).alias("table_name"),
-        total(copies).alias("total_rows"),
-        total(F.when(~whole, copies)).alias("null_key_rows"),
-        F.count_if(whole & (copies > 1)).alias("repeated_keys"),
-        F.count_if(whole & (F.col("variants") > 1)).alias("conflicting_keys"),
-        total(F.when(whole & orphaned, copies)).alias("orphan_rows"),
-    )
+        parents = tables[parent].select(*key[:-1], F.lit(True).alias("has_parent"))
+        families = groups.unionByName(parents, allowMissingColumns=True).groupBy(*key[:-1])
+        groups = families.agg(*sums, F.bool_or("has_parent").alias("has_parent"))
+    orphans = total(F.expr("if(has_parent, 0, total_rows - null_key_rows)"))
+    return groups.agg(F.lit(name).alias("table_name"), *sums, orphans.alias("orphan_rows"))
 
 
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tripweave.errors import CheckFailed
 from tripweave.functions.aggregates import row_count
-from tripweave.operators.joins import skew_join
+from tripweave.functions.columns import nan_to_null
+from tripweave.operators.skew import skew_join
 
 DISTANCE_COLUMNS = ("euclidean_distance", "routed_distance")
 NAMED_VIOLATIONS = 20
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import units
 from tripweave.functions.columns import constant, or_default
-from tripweave.operators.audits import without_nan
-from tripweave.operators.checks import accepted_rows, any_null
-from tripweave.operators.joins import skew_join
+from tripweave.operators.checks import accepted_rows, any_null, without_nan
+from tripweave.operators.skew import skew_join
 from tripweave.operators.shares import shares_of_cells, weighted_trips
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY, decode_trips, disqualifies
 from tripweave.operators.zones import StudyArea

@@ -16,7 +16,16 @@ from tripweave.operators.ordered_groups import (
 )
 
 # No means of urban transport covers more straight-line metres in a second.
-MAX_SPEED = 50.0
+MAX_SPEED = 50
+
+# Tests on a trip and on the one `before` it.
+SUSPICIONS = {
+    "runs_backwards": "duration < 0",
+    "bad_distance": "euclidean_distance <= 0",
+    "too_fast": f"duration > 0 AND euclidean_distance > {MAX_SPEED} * duration",
+    "overlaps_previous": "departure_time < before.arrival_time",
+    "jumps_department": "origin_departement_id != before.destination_departement_id",
+}
 
 
 def _passes_midnight(before: Column, after: Column) -> Column:
@@ -82,17 +91,10 @@ def chain_activities(trips: DataFrame, diaries: OrderedGroups, **more: Scan) ->
 
 
 def suspect_trips(trips: DataFrame, diaries: OrderedGroups) -> DataFrame:
-    """The trips that are implausible alone or after the one before, with the diary's keys and a flag per reason."""
-    duration, distance = units.trip_duration(), F.col("euclidean_distance")
-    flags = {
-        "runs_backwards": duration < 0,
-        "bad_distance": distance <= 0,
-        "too_fast": (duration > 0) & (distance > duration * MAX_SPEED),
-        "overlaps_previous": F.expr("departure_time < _before.arrival_time"),
-        "jumps_department": F.expr("origin_departement_id != _before.destination_departement_id"),
-    }
+    """The trips that meet any of the `SUSPICIONS`, with their diary's keys and a flag for each."""
     return (
-        diaries.annotate(trips, _before=previous(F.struct("arrival_time", "destination_departement_id")))
-        .select(*diaries.keys, "src_row", *(holds(flag).alias(name) for name, flag in flags.items()))
-        .where(" OR ".join(flags))
+        diaries.annotate(trips, before=previous(F.struct("arrival_time", "destination_departement_id")))
+        .withColumn("duration", units.trip_duration())
+        .selectExpr(*diaries.keys, "src_row", *(f"({test}) IS TRUE AS {name}" for name, test in SUSPICIONS.items()))
+        .where(" OR ".join(SUSPICIONS))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.aggregates import or_all, percent_within, row_count, total
 from tripweave.functions.codes import department_of
-from tripweave.functions.columns import or_default
+from tripweave.functions.columns import named, or_default
 from tripweave.operators.weighting import fit_margins
 from tripweave.operators.zones import between_known_communes
 from tripweave.schemas import PERSON_KEY
@@ -27,7 +27,7 @@ def od_matrix(trips: DataFrame, mode: str) -> DataFrame:
         "measured": F.sum(measured),
         "metres": F.sum(measured * F.col("euclidean_distance")),
     }
-    cells = trips.groupBy(*DEPARTMENT_PAIR, F.col(mode).alias("mode")).agg(*(value.alias(name) for name, value in figures.items()))
+    cells = trips.groupBy(*DEPARTMENT_PAIR, F.col(mode).alias("mode")).agg(*named(figures))
     return (
         cells.groupingSets([[*DEPARTMENT_PAIR, "mode"], DEPARTMENT_PAIR], *DEPARTMENT_PAIR, "mode")
         .agg(*(F.sum(name).alias(name) for name in figures))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import demographics, units
 from tripweave.functions.aggregates import or_all, row_count, weighted_mean
-from tripweave.functions.columns import or_default
+from tripweave.functions.columns import named, or_default
 from tripweave.operators.checks import require_columns
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import skew_join
 from tripweave.operators.survey_2010 import Survey2010
 from tripweave.session import checkpointed
 
@@ -39,7 +39,7 @@ def equipment(households: DataFrame) -> DataFrame:
         households.where("household_weight > 0")
         .withColumns(groups)
         .rollup(*groups)
-        .agg(*(value.alias(name) for name, value in figures.items()))
+        .agg(*named(figures))
         .select(*map(or_all, groups), *figures)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.aggregates import percent_within, row_count, total
 from tripweave.functions.columns import constant, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import HotKeys, skew_join
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following
 from tripweave.operators.shares import weighted_trips
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
@@ -61,7 +61,7 @@ def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator
 
 def classify_with_chains(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
     """As `classify`, and add `chain_5` and `chain_7`: the car and transit legs spelt out, null without legs."""
-    masked = {f"chain_{n}": F.expr(f"if(mode_route_{n} IN ('car', 'pt'), mode_route_{n}, '')") for n in SCHEMES}
+    masked = {f"chain_{n}": F.expr(f"if(mode_route_{n} IN ('car', 'pt'), mode_route_{n}, NULL)") for n in SCHEMES}
 
     def chain_class(scheme: int) -> Column:
         chain = F.col(f"chain_{scheme}")
@@ -165,5 +165,5 @@ def legs_with_trips(raw_trips: DataFrame, raw_legs: DataFrame) -> DataFrame:
 
     trips, legs = blanks_as_null(raw_trips, TRIPS_2018, "trip_row"), blanks_as_null(raw_legs, LEGS_2018, "leg_row")
     traveller = RAW_TRIP_KEY[:2]
-    known = skew_join(legs, trips.select(*traveller).distinct(), traveller, "left_semi")
+    known = HotKeys.of(legs, traveller).join(legs, trips.select(*traveller).distinct(), "left_semi", "leg_row")
     return skew_join(known, trips, RAW_TRIP_KEY, "left").select("leg_row", "trip_row", *LEGS_2018.types | TRIPS_2018.types)

@@ -14,17 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import ColumnOrName, as_column, constant, holds, or_default
-from tripweave.operators.joins import skew_join
+from tripweave.functions.columns import ColumnOrName, as_column, constant, holds, named, or_default
+from tripweave.operators.skew import MAX_SLICES, KeySample, key_hash, skew_join
 from tripweave.session import checkpointed
 
-SLICE_ROWS_SETTING = "spark.tripweave.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
-
-# Slices grow beyond the setting rather than exceed this number, which bounds all that is collected or broadcast.
-MAX_CUTS = 16_384
-SAMPLED_PER_SLICE = 32
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -106,27 +99,16 @@ def _lead_ignoring_nulls(column: Column) -> Column:
     return F.call_function("lead", column, F.lit(1), F.lit(None), F.lit(True))
 
 
-def _sampling(rows: DataFrame) -> tuple[float, int]:
-    """The share of rows to sample, and how many sampled rows stand for one slice."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    per_slice = min(SAMPLED_PER_SLICE, slice_rows)
-    return per_slice / slice_rows, per_slice
-
-
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.select(_group_hash(keys).alias("_group"), *order).sample(_sampling(rows)[0], seed=0)
-
-
-def _oversized(sample: DataFrame) -> DataFrame:
-    return sample.groupBy("_group").count().where(F.col("count") > _sampling(sample)[1])
-
-
-def _sampled_rows(groups: DataFrame) -> int:
-    return groups.agg(F.sum("count")).first()[0] or 0
+def _choose_cuts(sample: KeySample) -> list[dict]:
+    """At most `MAX_SLICES` sampled rows, evenly spaced through the oversized groups."""
+    oversized = sample.oversized()
+    (sampled,) = oversized.agg(F.sum("count")).first()
+    if not sampled:
+        return []
+    budget, columns = MAX_SLICES * sample.per_slice, sample.rows.columns
+    points = skew_join(sample.rows, oversized, ["_key"], "left_semi").sample(min(1.0, 0.9 * budget / sampled), seed=1)
+    ordered = points.limit(budget).orderBy(*columns).select(F.to_json(F.struct(*columns))).collect()
+    return [json.loads(point) for (point,) in ordered[sample.per_slice :: sample.per_slice]]
 
 
 def _count_up_to(place: Column, cuts: Column, size: int) -> Column:
@@ -139,11 +121,6 @@ def _count_up_to(place: Column, cuts: Column, size: int) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key seems to hold more rows than one slice. Reads only the key columns."""
-    return _sampled_rows(_oversized(_sample(rows, keys, ()))) > 0
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys`, which must not be null, and ordered by `order`, which must be unique in a group."""
@@ -156,21 +133,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the oversized groups of `rows` and cut them. This runs Spark jobs, so `rows` should be cheap."""
-        sample = _sample(rows, keys, order)
-        oversized = _oversized(sample)
-        sampled = _sampled_rows(oversized)
-        if not sampled:
+        sample = KeySample(rows, keys, *order)
+        cuts = _choose_cuts(sample)
+        if not cuts:
             return cls(keys, order)
-
-        per_slice = _sampling(rows)[1]
-        budget = MAX_CUTS * per_slice
-        picked = skew_join(sample, oversized, ["_group"], "left_semi").sample(min(1.0, 0.9 * budget / sampled), seed=1)
-        points = picked.limit(budget).orderBy(*sample.columns).select(F.to_json(F.struct(*sample.columns))).collect()
-        cuts = [json.loads(point) for (point,) in points[per_slice::per_slice]]
-
-        is_cut = _group_hash(keys).isin({cut["_group"] for cut in cuts})
-        place = F.struct(_group_hash(keys).alias("_group"), *order)
-        cuts_passed = _count_up_to(place, constant(cuts, f"array<{sample.schema.simpleString()}>"), len(cuts))
+        is_cut = key_hash(keys).isin({cut["_key"] for cut in cuts})
+        place = F.struct(key_hash(keys).alias("_key"), *order)
+        cuts_passed = _count_up_to(place, constant(cuts, f"array<{sample.rows.schema.simpleString()}>"), len(cuts))
         return cls(keys, order, F.when(is_cut, cuts_passed).otherwise(0), is_cut)
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
@@ -187,7 +156,7 @@ class OrderedGroups:
         completed = {
             name: scan.combine(scan.over(scan.value, within), F.col(f"_carried_{name}")) for name, scan in scans.items()
         }
-        # Every cut group has a cut, so there are at most 2 * MAX_CUTS slices to broadcast.
+        # Every cut group has a cut, so there are at most 2 * MAX_SLICES slices to broadcast.
         carried = F.broadcast(self._carried(rows, number, scans))
         return rows.join(carried, slices, "left").withColumns(completed).drop(*(f"_carried_{name}" for name in scans))
 
@@ -217,8 +186,11 @@ def concatenate(
     With a `slice_number` that rises with the position, the slices are joined first and in parallel, so that
     the task which finishes a long group receives a few strings instead of all its rows.
     """
-    joined = [F.expr(f"listagg({name}, '{separator}') WITHIN GROUP (ORDER BY {position}) AS {name}") for name in texts]
+    entry = F.when(F.coalesce(*texts).isNotNull(), F.struct(position, *texts))
+    entries = F.sort_array(F.collect_list(entry))
+    joined = {name: F.array_join(entries[name], separator) for name in texts}
     pieces = rows.withColumns(texts)
     if slice_number is not None:
-        pieces = pieces.groupBy(*keys, slice_number.alias("_piece")).agg(*joined, F.min(position).alias(position))
-    return pieces.groupBy(*keys).agg(*joined)
+        parts = (F.when(F.count(name) > 0, text).alias(name) for name, text in joined.items())
+        pieces = pieces.groupBy(*keys, slice_number.alias("_piece")).agg(F.min(position).alias(position), *parts)
+    return pieces.groupBy(*keys).agg(*named(joined))

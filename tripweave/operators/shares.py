@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import demographics, units
 from tripweave.functions.aggregates import and_all, or_all, percent_within, row_count, total
-from tripweave.functions.columns import band, constant, or_default
+from tripweave.functions.columns import band, constant, named, or_default
 from tripweave.operators.survey_2018 import disqualifies
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import PERSON_KEY
@@ -74,10 +74,14 @@ def modal_share_report(classified: DataFrame, domain: DataFrame | None = None) -
 def mode_totals(classified: DataFrame) -> DataFrame:
     """The sampled trips, weights and distinct persons behind each mode of each classification."""
     figures = {"trips": row_count(), "weighted_rows": F.count("trip_weight"), "total_weight": total("trip_weight")}
-    by_person = classified.groupBy(*PERSON_KEY, *CLASSIFICATIONS).agg(*(value.alias(name) for name, value in figures.items()))
     sums = [F.sum(name).alias(name) for name in figures]
+    classes = ", ".join(f"'{name}', {name}" for name in CLASSIFICATIONS)
     return (
-        by_person.unpivot([*PERSON_KEY, *figures], CLASSIFICATIONS, "classification", "mode")
+        classified.groupBy(*PERSON_KEY, *CLASSIFICATIONS)
+        .agg(*named(figures))
+        # Bringing a person's few cells together first spares shuffling them once per classification.
+        .repartition(*PERSON_KEY)
+        .selectExpr(*PERSON_KEY, *figures, f"stack({len(CLASSIFICATIONS)}, {classes}) AS (classification, mode)")
         .groupBy("classification", "mode")
         .agg(F.count_distinct(*PERSON_KEY).alias("persons"), *sums)
         .select("classification", "mode", "trips", "weighted_rows", "persons", "total_weight")
@@ -105,7 +109,7 @@ def modal_share_cube(trips: DataFrame, mode: str) -> DataFrame:
         band("euclidean_distance", DISTANCE_BANDS, "20km_plus").alias("distance_band"),
         _day_period(F.col("departure_time")).alias("day_period"),
         F.col(mode).alias("mode"),
-    ).agg(*(value.alias(name) for name, value in figures.items()))
+    ).agg(*named(figures))
     return (
         cells.cube(*dimensions, "mode")
         .agg(*(F.sum(name).alias(name) for name in figures))

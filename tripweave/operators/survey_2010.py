@@ -1,7 +1,8 @@
 """Linking, cleaning and filtering of the 2010 survey's households, persons and trips."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tripweave.codebooks import INACTIVE_SOCIAL_CLASS
 from tripweave.functions import codes, demographics, units
-from tripweave.functions.columns import nan_to_null, or_default
+from tripweave.functions.columns import named, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows, household_size_mismatches, require_columns
 from tripweave.operators.diaries import chain_activities, repair_times
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import HotKeys
 from tripweave.operators.numbering import number_by_position
-from tripweave.operators.ordered_groups import OrderedGroups, group_max, group_sum, has_oversized_group
+from tripweave.operators.ordered_groups import OrderedGroups, group_sum
 from tripweave.operators.zones import StudyArea
-from tripweave.schemas import PERSON_KEY, PUBLISHED_2010
+from tripweave.schemas import HOUSEHOLD_KEY, PERSON_KEY, PUBLISHED_2010
 
 # A raw row that lacks one of these can't be placed or counted, and is rejected.
 REQUIRED_VALUES = {
@@ -50,7 +51,7 @@ class Survey2010(NamedTuple):
 
 def _decode(raw: DataFrame, table: str, renamed: dict[str, str], derived: dict[str, Column]) -> DataFrame:
     kept = (F.expr(f"{source} AS {name}") for source, name in renamed.items())
-    return accepted_rows(raw, REQUIRED_VALUES[table]).select(*kept, *(value.alias(name) for name, value in derived.items()))
+    return accepted_rows(raw, REQUIRED_VALUES[table]).select(*kept, *named(derived))
 
 
 def decode_households(raw: DataFrame) -> DataFrame:
@@ -116,6 +117,26 @@ def decode_trips(raw: DataFrame) -> DataFrame:
     return _decode(raw, "trips", renamed, derived)
 
 
+@dataclass
+class _Relation:
+    """Joins the rows that derive from one table to whatever they share `keys` with."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    row_id: str
+    may_be_skewed: bool
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys.of(self.table, self.keys)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Without skew, a plain join can reuse the partitioning that the rows already have."""
+        if self.may_be_skewed:
+            return self._hot_keys.join(rows, lookup, how, self.row_id)
+        return rows.join(lookup, list(self.keys), how)
+
+
 class LinkedSurvey:
     """The three raw tables joined into one hierarchy, before anyone is dropped.
 
@@ -133,13 +154,20 @@ class LinkedSurvey:
         self._area = area
         self._numbered = numbered
 
+        # Any key that is hot makes its household hot, so one look usually rules out all skew.
+        numbers = (table.select(*HOUSEHOLD_KEY) for table in (self._households, self._persons, self._trips))
+        self._is_skewed = bool(HotKeys.of(reduce(DataFrame.union, numbers), HOUSEHOLD_KEY).salts)
+        self._members = _Relation(self._persons, HOUSEHOLD_KEY, "person_row", self._is_skewed)
+        self._copies = _Relation(self._persons, PERSON_KEY, "person_row", self._is_skewed)
+        self._travels = _Relation(self._trips, PERSON_KEY, "trip_row", self._is_skewed)
+
     @cached_property
     def linked_households(self) -> DataFrame:
         return self._number(self._households, ["household_row"], "household_id", self._households)
 
     @cached_property
     def linked_persons(self) -> DataFrame:
-        persons = self._join(self._persons, self.linked_households, ["survey_household_id"])
+        persons = self._members.join(self._persons, self.linked_households)
         return self._number(persons, ["person_row", "household_row"], "person_id", self._person_outline)
 
     @cached_property
@@ -150,14 +178,20 @@ class LinkedSurvey:
     @cached_property
     def trips(self) -> DataFrame:
         """The trips that remain after the time repair, chained into days."""
-        return self._with_verdict(self._link(self._diaries).where("NOT is_swallowed"))
+        outside_trips = group_sum(self._is_outside_trip().cast("int"))
+        chained = chain_activities(self._repaired, self._diaries, outside_trips=outside_trips)
+        return self._with_verdict(self._link(chained).where("NOT is_swallowed"))
 
     @cached_property
     def persons(self) -> DataFrame:
         """The linked persons, with what their diaries say about them."""
+        findings = self._repaired.groupBy(*PERSON_KEY).agg(
+            F.bool_or("lacks_time").alias("is_incomplete"),
+            F.bool_or(F.expr("NOT is_swallowed AND mode = 'car_passenger'")).alias("is_passenger"),
+            F.count_if(self._is_outside_trip()).alias("outside_trips"),
+        )
         without_trips = {"is_incomplete": False, "is_passenger": False, "outside_trips": 0}
-        findings = self._diaries.where("is_first_trip").select(*PERSON_KEY, *without_trips)
-        return self._with_verdict(self._join(self.linked_persons, findings, PERSON_KEY, "left").fillna(without_trips))
+        return self._with_verdict(self._copies.join(self.linked_persons, findings, "left").fillna(without_trips))
 
     @cached_property
     def published_trips(self) -> DataFrame:
@@ -167,44 +201,32 @@ class LinkedSurvey:
     def homebound_persons(self) -> DataFrame:
         """The residents of the area who report no trip."""
         travellers = self._trips.select(*PERSON_KEY).distinct()
-        return self._join(self.linked_persons.where(self._area.is_home()), travellers, PERSON_KEY, "left_anti")
+        return self._copies.join(self.linked_persons.where(self._area.is_home()), travellers, "left_anti")
 
     @cached_property
     def size_mismatches(self) -> DataFrame:
         return household_size_mismatches(self.linked_households, self._persons)
 
     @cached_property
-    def _is_skewed(self) -> bool:
-        households, persons, trips = (
-            table.select("survey_household_id") for table in (self._households, self._persons, self._trips)
-        )
-        return has_oversized_group(households.union(persons).union(trips), ["survey_household_id"])
+    def _person_outline(self) -> DataFrame:
+        return self._members.join(self._persons, self._households)
 
     @cached_property
-    def _person_outline(self) -> DataFrame:
-        return self._join(self._persons, self._households, ["survey_household_id"])
+    def _diaries(self) -> OrderedGroups:
+        layout = (PERSON_KEY, ["trip_row"])
+        return OrderedGroups.of(self._trips, *layout) if self._is_skewed else OrderedGroups(*layout)
 
     @cached_property
-    def _diaries(self) -> DataFrame:
+    def _repaired(self) -> DataFrame:
         """Each diary is repaired once, before linking can multiply it."""
-        layout = (PERSON_KEY, ["trip_row"])
-        diaries = OrderedGroups.of(self._trips, *layout) if self._is_skewed else OrderedGroups(*layout)
-        remains = ~F.col("is_swallowed")
-        leaves_area = F.lit(False) if self._area is None else ~self._area.covers_trip()
-        return chain_activities(
-            repair_times(self._trips, diaries),
-            diaries,
-            is_passenger=group_max(remains & (F.col("mode") == "car_passenger")),
-            outside_trips=group_sum((remains & leaves_area).cast("int")),
-        )
+        return repair_times(self._trips.withColumn("lacks_time", units.lacks_time()), self._diaries)
 
-    def _join(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Without a hot household, a plain join can reuse the partitioning that the diaries already have."""
-        return skew_join(rows, other, keys, how) if self._is_skewed else rows.join(other, list(keys), how)
+    def _is_outside_trip(self) -> Column:
+        return F.lit(False) if self._area is None else ~(F.col("is_swallowed") | self._area.covers_trip())
 
     def _link(self, trips: DataFrame) -> DataFrame:
-        linked = self._join(trips, self.linked_persons, PERSON_KEY)
-        outline = self._join(self._trips, self._person_outline, PERSON_KEY)
+        linked = self._travels.join(trips, self.linked_persons)
+        outline = self._travels.join(self._trips, self._person_outline)
         return self._number(linked, ["trip_row", "person_row", "household_row"], "trip_id", outline)
 
     def _number(self, rows: DataFrame, order: Sequence[str], name: str, outline: DataFrame) -> DataFrame:
@@ -249,6 +271,6 @@ def restrict(survey: Survey2010, area: StudyArea) -> Survey2010:
     kept = Survey2010(
         survey.households.join(persons.select("household_id").distinct(), "household_id", "left_semi"),
         persons,
-        skew_join(survey.trips, persons.select("person_id"), ["person_id"], "left_semi"),
+        HotKeys.of(survey.trips, ["person_id"]).join(survey.trips, persons.select("person_id"), "left_semi", "trip_id"),
     )
     return Survey2010._make(require_columns(table, PUBLISHED_2010[name]) for name, table in kept._asdict().items())

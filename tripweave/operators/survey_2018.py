@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripweave.functions import codes, units
 from tripweave.functions.columns import nan_to_null
 from tripweave.operators.checks import accepted_rows, require_columns
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import HotKeys
 from tripweave.operators.numbering import number_by_position
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import CLEANED_2018, PERSON_KEY, PUBLISHED_2018, TRIP_KEY
@@ -87,15 +87,19 @@ def number_persons(trips: DataFrame, area: StudyArea | None = None) -> DataFrame
     return number_by_position(persons, ["first_row"], "person_id", start=1)
 
 
-def of_persons(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """Keep the trips or legs of the given persons, and add their `person_id`."""
-    return skew_join(rows, persons.select(*PERSON_KEY, "person_id"), PERSON_KEY)
+def of_persons(rows: DataFrame, persons: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Keep the trips or legs of the given persons, and add their `person_id`.
+
+    Long diaries are looked for in `rows`, or, if those are costly to compute, in the `origin` they come from.
+    """
+    long_diaries = HotKeys.of(rows if origin is None else origin, PERSON_KEY)
+    return long_diaries.join(rows, persons.select(*PERSON_KEY, "person_id"), "inner", "src_row")
 
 
 def study_trips(trips: DataFrame, area: StudyArea) -> DataFrame:
     """The decoded trips of the persons who are published, with all their columns but without `person_id`."""
     dropped = trips.where(disqualifies(area)).select(*PERSON_KEY).distinct()
-    return skew_join(trips, dropped, PERSON_KEY, "left_anti")
+    return HotKeys.of(trips, PERSON_KEY).join(trips, dropped, "left_anti", "src_row")
 
 
 def clean(trips: DataFrame, legs: DataFrame, persons: DataFrame | None = None, keep: Sequence[str] = ()) -> Survey2018:
@@ -115,9 +119,15 @@ def clean(trips: DataFrame, legs: DataFrame, persons: DataFrame | None = None, k
 def restrict(survey: Survey2018, area: StudyArea) -> Survey2018:
     """The published survey: those of a cleaned survey's persons who live in the area and never leave it."""
     outsiders = survey.trips.where(is_outside(area)).select("person_id").distinct()
+    long_diaries = HotKeys.of(survey.trips, ["person_id"])
+    kept = Survey2018(
+        survey.persons.join(outsiders, "person_id", "left_anti"),
+        long_diaries.join(survey.trips, outsiders, "left_anti", "src_row"),
+        long_diaries.join(survey.legs, outsiders, "left_anti", "src_row"),
+    )
+    return Survey2018._make(map(_published_columns, kept._fields, kept))
 
-    def published(name: str, table: DataFrame) -> DataFrame:
-        carried = [column for column in table.columns if column not in CLEANED_2018[name]]
-        return require_columns(skew_join(table, outsiders, ["person_id"], "left_anti"), [*carried, *PUBLISHED_2018[name]])
 
-    return Survey2018._make(map(published, survey._fields, survey))
+def _published_columns(name: str, table: DataFrame) -> DataFrame:
+    carried = [column for column in table.columns if column not in CLEANED_2018[name]]
+    return require_columns(table, [*carried, *PUBLISHED_2018[name]])

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import constant
 from tripweave.operators import corrections
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
@@ -42,13 +41,15 @@ def refresh_modal_share(
     """
     inputs = Inputs(spark, data_dir, settings)
     valid = corrections.valid_corrections(inputs.table("trip_corrections"))
-    months = corrections.correction_months(valid) if months is None else [month.replace(day=1) for month in months]
     history = corrections.trip_history(corrections.correctable_trips(inputs.table("raw18_trips")), valid)
-    report = corrections.monthly_modal_shares(history, inputs.area, months)
-
-    # A row without a mode replaces a month's old version even if no trip is left in the new one.
-    calendar = constant([month.isoformat() for month in months], "array<date>")
-    headings = spark.range(1, numPartitions=1).select(F.explode(calendar).alias("as_of_month"))
     versions = Outputs(spark, settings).table("2018/reports/modal_share_by_month", key=["as_of_month"])
+    if months is None:
+        every_month = corrections.correction_months(valid)
+        return versions.replace(corrections.monthly_modal_shares(history, inputs.area, every_month))
+
+    first_days = [month.replace(day=1) for month in months]
+    report = corrections.monthly_modal_shares(history, inputs.area, first_days)
+    # A row without a mode supersedes a month's old version even if no trip is left in the new one.
+    headings = spark.createDataFrame([(day,) for day in first_days], "as_of_month date")
     versions.append(report.unionByName(headings, allowMissingColumns=True))
     return versions.read().where("mode IS NOT NULL")

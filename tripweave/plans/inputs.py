@@ -53,13 +53,18 @@ class Inputs:
     def classified_trips_2018(self) -> DataFrame:
         return intermodal.classify(self.study_trips_2018, self.legs_2018)
 
-    def cleaned_2018(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that belong to persons with complete diaries, with their `person_id`."""
-        return survey_2018.of_persons(rows, survey_2018.number_persons(self.trips_2018).where("NOT is_incomplete"))
+    @cached_property
+    def cleaned_persons_2018(self) -> DataFrame:
+        return survey_2018.number_persons(self.trips_2018).where("NOT is_incomplete")
+
+    @cached_property
+    def published_persons_2018(self) -> DataFrame:
+        return self.persons_2018.where("is_published")
 
-    def published_2018(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that belong to published persons, with their `person_id`."""
-        return survey_2018.of_persons(rows, self.persons_2018.where("is_published"))
+    @cached_property
+    def published_trips_2018(self) -> DataFrame:
+        """The same rows as `study_trips_2018`, with their `person_id`."""
+        return survey_2018.of_persons(self.trips_2018, self.published_persons_2018)
 
     @cached_property
     def raw_2010(self) -> Survey2010:

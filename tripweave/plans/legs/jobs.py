@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.operators import intermodal
+from tripweave.operators import intermodal, survey_2018
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.settings import DEFAULTS, Settings
@@ -12,7 +12,7 @@ from tripweave.sources.store import CSV_EXPORT
 def intermodal_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every published trip with its chain of car and transit legs, classed as car_pt or pt_car if it has both."""
     inputs = Inputs(spark, data_dir, settings)
-    chained = intermodal.classify_with_chains(inputs.published_2018(inputs.trips_2018), inputs.legs_2018)
+    chained = intermodal.classify_with_chains(inputs.published_trips_2018, inputs.legs_2018)
     return chained.select("src_row", "person_id", "survey_trip_id", "trip_weight", "chain_5", "intermode_5", "chain_7", "intermode_7")
 
 
@@ -44,7 +44,8 @@ def park_and_ride_pairs(spark: SparkSession, data_dir: str, settings: Settings =
     """Each drive to transit with the trip that fetches the car again, and the time between the two."""
     inputs = Inputs(spark, data_dir, settings)
     pairs = intermodal.park_and_ride_pairs(intermodal.classify(inputs.trips_2018, inputs.legs_2018))
-    return inputs.published_2018(pairs).select("src_row", "person_id", "trip_weight", "return_row", "away_seconds")
+    published = survey_2018.of_persons(pairs, inputs.published_persons_2018, origin=inputs.trips_2018)
+    return published.select("src_row", "person_id", "trip_weight", "return_row", "away_seconds")
 
 
 def export_trip_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -39,7 +39,7 @@ def check_distances(spark: SparkSession, data_dir: str, settings: Settings = DEF
     def listed(trips: DataFrame, year: int, identifier: str) -> DataFrame:
         return checks.missing_distances(trips).selectExpr(f"{year} AS survey", f"{identifier} AS trip_ref", "person_id", "survey_trip_id")
 
-    recent = listed(inputs.published_2018(inputs.trips_2018), 2018, "src_row")
+    recent = listed(inputs.published_trips_2018, 2018, "src_row")
     return _checked(recent.union(listed(inputs.numbered_2010.published_trips, 2010, "trip_id")), "Trips without a distance", settings)
 
 
@@ -82,4 +82,5 @@ def suspect_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     inputs = Inputs(spark, data_dir, settings)
     days = OrderedGroups.of(inputs.trips_2018, PERSON_KEY, ["survey_trip_id", "src_row"])
     flagged = diaries.suspect_trips(inputs.trips_2018, days)
-    return inputs.cleaned_2018(flagged).select("src_row", "person_id", *flagged.drop("src_row", *PERSON_KEY).columns)
+    cleaned = survey_2018.of_persons(flagged, inputs.cleaned_persons_2018, origin=inputs.trips_2018)
+    return cleaned.select("src_row", "person_id", *diaries.SUSPICIONS)

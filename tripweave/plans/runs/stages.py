@@ -36,8 +36,9 @@ class Run:
             lambda: deliveries.fingerprint(self._files, self._layouts),
             lambda: _load_area(spark, data_dir, settings, base),
         )
-        self._stages = base.stamped(__version__, delivered)
-        self.outputs = base.stamped(__version__, delivered, *self.area.departments)
+        self._intake = base.stamped(__version__, *delivered)
+        self._stages = base.stamped(__version__, delivered.contents)
+        self.outputs = base.stamped(__version__, delivered.contents, *self.area.departments)
 
     @cached_property
     def loaded(self) -> dict[str, DataFrame]:
@@ -45,7 +46,7 @@ class Run:
         layouts = self._layouts
         unusable, order = concurrently(
             self._spark,
-            lambda: self._stages.report_unusable(self.year, lambda: deliveries.unusable_sources(self._files, layouts)),
+            lambda: self._intake.report_unusable(self.year, lambda: deliveries.unusable_sources(self._files, layouts)),
             lambda: self._stages.write(f"{self.year}/loaded/files", lambda: deliveries.file_order(self._files, layouts)),
         )
 
@@ -109,6 +110,6 @@ class Run2010(Run):
 
 def _load_area(spark: SparkSession, data_dir: str, settings: Settings, outputs: Outputs) -> StudyArea:
     files = registry.registry_files(spark, data_dir, settings.edition)
-    stamped = outputs.stamped(__version__, deliveries.fingerprint(files, [ZONE_REGISTRY]))
+    stamped = outputs.stamped(__version__, deliveries.fingerprint(files, [ZONE_REGISTRY]).contents)
     zones = stamped.write(f"zones/{settings.edition}", lambda: registry.load_registry(files))
     return study_area(select_zones(zones, settings.regions, settings.departments))

@@ -24,31 +24,32 @@ def clean_2018_trips(spark: SparkSession, data_dir: str, settings: Settings = DE
     """The cleaned persons' trips, with standard keys, departments, modes, metres and seconds."""
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
     outputs.quarantine(2018, "trips", inputs.table("raw18_trips"), survey_2018.RAW_TRIP_KEY)
-    return outputs.write("2018/cleaned/trips", inputs.cleaned_2018(inputs.trips_2018).select(*CLEANED_2018["trips"]))
+    trips = survey_2018.of_persons(inputs.trips_2018, inputs.cleaned_persons_2018)
+    return outputs.write("2018/cleaned/trips", trips.select(*CLEANED_2018["trips"]))
 
 
 def clean_2018_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned persons' legs, with their means of transport turned into modes."""
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
     outputs.quarantine(2018, "legs", inputs.table("raw18_legs"), survey_2018.RAW_TRIP_KEY)
-    return outputs.write("2018/cleaned/legs", inputs.cleaned_2018(inputs.legs_2018).select(*CLEANED_2018["legs"]))
+    legs = survey_2018.of_persons(inputs.legs_2018, inputs.cleaned_persons_2018)
+    return outputs.write("2018/cleaned/legs", legs.select(*CLEANED_2018["legs"]))
 
 
 def filter_2018_persons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the cleaned persons who live in the study area and make all their trips inside it."""
-    persons = Inputs(spark, data_dir, settings).persons_2018.where("is_published")
+    persons = Inputs(spark, data_dir, settings).published_persons_2018
     return Outputs(spark, settings).write("2018/published/persons", require_columns(persons, PUBLISHED_2018["persons"]))
 
 
 def filter_2018_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the trips of the published persons, and report those without a distance."""
-    inputs = Inputs(spark, data_dir, settings)
-    trips = require_columns(inputs.published_2018(inputs.trips_2018), PUBLISHED_2018["trips"])
-    return Outputs(spark, settings).publish_trips(2018, trips)
+    trips = Inputs(spark, data_dir, settings).published_trips_2018
+    return Outputs(spark, settings).publish_trips(2018, require_columns(trips, PUBLISHED_2018["trips"]))
 
 
 def filter_2018_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the legs of the published persons, including legs whose trip is missing."""
     inputs = Inputs(spark, data_dir, settings)
-    legs = require_columns(inputs.published_2018(inputs.legs_2018), PUBLISHED_2018["legs"])
-    return Outputs(spark, settings).write("2018/published/legs", legs)
+    legs = survey_2018.of_persons(inputs.legs_2018, inputs.published_persons_2018)
+    return Outputs(spark, settings).write("2018/published/legs", require_columns(legs, PUBLISHED_2018["legs"]))

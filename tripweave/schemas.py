@@ -77,7 +77,8 @@ TABLE_SCHEMAS = {
 }
 
 # The questionnaire numbers persons within their household and trips within their person.
-PERSON_KEY = ("survey_household_id", "survey_person_id")
+HOUSEHOLD_KEY = ("survey_household_id",)
+PERSON_KEY = (*HOUSEHOLD_KEY, "survey_person_id")
 TRIP_KEY = (*PERSON_KEY, "survey_trip_id")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.errors import SetupError
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 # Results depend on none of these; every job also runs in a session that the caller has built.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -23,6 +25,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lookups such as the excluded persons are a few percent of the rows: hash them rather than sort both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The streams keep state for as long as fieldwork lasts, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share most of their generated code, and compile it faster without a class loader per session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -8,14 +8,15 @@ the work of that task.
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.aggregates import row_count
+from tripweave.functions.aggregates import total
 from tripweave.functions.columns import constant
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import skew_join
 from tripweave.operators.numbering import number_by_value
 from tripweave.schemas import SURVEY_LAYOUTS, WORKBOOK_NAME, Layout
 from tripweave.sources import file_formats
@@ -73,11 +74,18 @@ def files_of(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return files.where(F.col("file_name").isin({layout.file_name for layout in layouts}) & (F.length("file_bytes") > 0))
 
 
-def fingerprint(files: DataFrame, layouts: Sequence[Layout]) -> str:
-    """A text that changes when any file is added, removed or renamed, or a file of the layouts is edited."""
+class Fingerprint(NamedTuple):
+    """`listing` changes when any file comes or goes; `contents` only with the files that are read."""
+
+    listing: str
+    contents: str
+
+
+def fingerprint(files: DataFrame, layouts: Sequence[Layout]) -> Fingerprint:
+    """Sums of hashes, which don't depend on the files' order, nor on times that copying would change."""
     is_read = F.col("file_name").isin({layout.file_name for layout in layouts})
-    digest = F.xxhash64("file_path", F.when(is_read, F.col("file_bytes"))).cast("decimal(20, 0)")
-    return "{}:{}".format(*files.agg(row_count(), F.sum(digest)).first())
+    hashes = F.xxhash64("file_path"), F.when(is_read, F.xxhash64("file_path", "file_bytes"))
+    return Fingerprint._make(files.agg(*(total(each.cast("decimal(20)")).cast("string") for each in hashes)).first())
 
 
 def manifest(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

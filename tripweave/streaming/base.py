@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import skew_join
 from tripweave.sources.store import StoredTable
 
 

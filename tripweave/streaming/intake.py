@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripweave.functions import codes, units
 from tripweave.functions.aggregates import total
 from tripweave.functions.columns import or_default
-from tripweave.operators.audits import without_nan
+from tripweave.operators.checks import without_nan
 from tripweave.schemas import WORKBOOK_NAME
 from tripweave.session import concurrently
 from tripweave.sources import deliveries

@@ -12,7 +12,7 @@ from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import holds
 from tripweave.operators.checks import accepted_rows
 from tripweave.operators.intermodal import car_and_transit_positions, intermodal_class
-from tripweave.operators.joins import skew_join
+from tripweave.operators.skew import skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.session import concurrently
 from tripweave.streaming.base import StreamJob, touched_by
