@@ -58,7 +58,9 @@ def _trip_2018(dice: Dice, ident: int, np: int, nd: int) -> dict:
 
 
 def _survey_2018(dice: Dice) -> dict[str, list[dict]]:
-    diaries = [(ident, np, range(1, dice.randint(2, 6))) for ident in range(1, 70) for np in range(1, dice.randint(2, 4))]
+    diaries = [
+        (ident, np, range(1, dice.randint(2, 6))) for ident in range(1, 70) for np in range(1, dice.randint(2, 4))
+    ]
     trips, legs = [], []
     for ident, np, numbers in [*diaries, (POOLED, 1, [*range(1, 150), *[7] * 40])]:
         for nd in numbers:
@@ -84,7 +86,9 @@ def _survey_2018(dice: Dice) -> dict[str, list[dict]]:
             "changed_at": NEW_YEAR + timedelta(days=dice.choice([3, 31, 40, 151]), seconds=-dice.randrange(2)),
             "change_kind": dice.mostly(dice.choice(["upsert", "upsert", "delete"]), None, "DELETE", chance=0.1),
         }
-        changes += [change | dice.mostly({}, {"nd": None}, {"destdep": "60"}, chance=0.15)] * dice.mostly(1, 2, chance=0.1)
+        changes += [
+            change | dice.mostly({}, {"nd": None}, {"destdep": "60"}, chance=0.15)
+        ] * dice.mostly(1, 2, chance=0.1)
     return {"raw18_trips": dice.filed(trips), "raw18_legs": dice.filed(legs), "trip_corrections": changes}
 
 
@@ -166,9 +170,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for commune, region in regions.items()
         for number in range(dice.randint(1, 3))
     ]
-    names = ["survey_2018.xlsx", "Menages_semaine.csv", "Personnes_semaine.csv", "Deplacements_semaine.csv", "notes.txt"]
+    names = [
+        "survey_2018.xlsx",
+        "Menages_semaine.csv",
+        "Personnes_semaine.csv",
+        "Deplacements_semaine.csv",
+        "notes.txt",
+    ]
     files = [
-        {"file_path": f"lot_{lot}/{name}", "delivery": f"lot_{lot}", "file_name": name, "file_bytes": bytes(dice.randrange(6))}
+        {
+            "file_path": f"lot_{lot}/{name}",
+            "delivery": f"lot_{lot}",
+            "file_name": name,
+            "file_bytes": bytes(dice.randrange(6)),
+        }
         for lot in range(12)
         for name in dice.sample(names, dice.randint(1, 5))
     ]

@@ -29,7 +29,9 @@ def tuples(rows, *columns: str) -> list[tuple]:
     """The sorted rows of a DataFrame or an Arrow table, with timestamps as numbers."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     table = table.select(columns) if columns else table
-    values = [(column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist() for column in table]
+    values = [
+        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist() for column in table
+    ]
     floats_last = sorted(range(len(values)), key=lambda index: pa.types.is_floating(table.schema.types[index]))
     return sorted(zip(*values), key=lambda row: [(row[index] is not None, row[index]) for index in floats_last])
 

@@ -31,3 +31,16 @@ def unmatched_positions(sequences: Sequence[str], centres: Sequence[str]) -> np.
             carry = (shifted < word) | (carry & (shifted == word))
             word[...] = shifted | (word ^ matches)
     return np.unpackbits(unmatched[..., None].view(np.uint8), axis=-1).sum(axis=(0, -1), dtype=np.int32)
+
+
+def medoid_costs(sequences: Sequence[str], weights: np.ndarray, centres: Sequence[str], clusters: int) -> np.ndarray:
+    """Three weighted sums of distances for each cluster and centre, where the first centres lead the clusters.
+
+    They are what a cluster's members would cost if they all moved to that centre, if it were added to their
+    choices, and if it were exchanged for their own.
+    """
+    distances = unmatched_positions(sequences, centres)
+    is_member = distances[:, :clusters].argmin(axis=1)[:, None] == np.arange(clusters)
+    own = distances[:, :clusters].min(axis=1, keepdims=True)
+    next_best = distances[:, :clusters].min(axis=1, keepdims=True, where=~is_member, initial=len(centres[0]))
+    return (is_member.T * weights) @ np.stack([distances, np.minimum(distances, own), np.minimum(distances, next_best)])

@@ -5,12 +5,14 @@ kind of day. Every timeline is aligned with the types' few representatives and n
 work grows in proportion to the number of persons.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripweave.functions import codes, units
@@ -19,20 +21,14 @@ from tripweave.functions.columns import constant
 from tripweave.models import alignment
 from tripweave.operators.activities import spells
 from tripweave.operators.ordered_groups import concatenate
-from tripweave.session import checkpointed
+from tripweave.session import checkpointed, spread_over_cores
 
 cloudpickle.register_pickle_by_value(alignment)
 
 LETTERS = {"home": "H", "work": "W", "education": "E", "shop": "S", "leisure": "L", "other": "O", "travel": "T"}
 SLOTS = 2 * alignment.WORD_BITS
 SLOT_SECONDS = 15 * units.MINUTE
-LONG_ACTIVITY_SLOTS = 5 * units.HOUR // SLOT_SECONDS
-
-# A day's time budget: its slots per activity, and those spent at home before first leaving.
-BUDGET = {
-    **{activity: f"{SLOTS} - length(replace(timeline, '{letter}'))" for activity, letter in LETTERS.items()},
-    "morning": f"{SLOTS} - length(trim(LEADING '{LETTERS['home']}' FROM timeline))",
-}
+PROPOSALS_PER_PASS = 32
 
 
 def timelines(trips: DataFrame, homebound: DataFrame) -> DataFrame:
@@ -44,7 +40,9 @@ def timelines(trips: DataFrame, homebound: DataFrame) -> DataFrame:
     first, end = (units.next_tick(time, step, SLOTS) for time in ("starts", "ends"))
     at_rest = homebound.withColumn("last_arrival_time", F.lit(0.0))
     # Only spells that fill a slot are left, which is at most `SLOTS` per person.
-    pieces = spells(trips, at_rest, "person_id", "last_arrival_time").withColumns({"slot": first, "slots": end - first}).where("slots > 0")
+    pieces = spells(
+        trips, at_rest, "person_id", "last_arrival_time"
+    ).withColumns({"slot": first, "slots": end - first}).where("slots > 0")
     letters = F.repeat(codes.recode("activity", LETTERS), F.col("slots"))
     return concatenate(pieces, ["person_id"], "slot", {"timeline": letters}, "")
 
@@ -61,45 +59,45 @@ def _nearest(days: DataFrame, centres: Sequence[str]) -> DataFrame:
     return days.withColumn("nearest", nearest("timeline")).select(*days.columns, "nearest.*")
 
 
-def _first_guess() -> Column:
-    """A number for the activity away from home that takes longest and for whether it takes long; -1 if none."""
-    outings = F.array(*(activity for activity in LETTERS if activity not in ("home", "travel")))
-    longest = F.array_max(outings)
-    is_long = (longest >= LONG_ACTIVITY_SLOTS).cast("int")
-    return F.when(longest > 0, F.array_position(outings, longest) * 2 + is_long).otherwise(-1)
+def _proposals(days: DataFrame, count: int, seed: int) -> list[Row]:
+    """Draw timelines without replacement (Efraimidis and Spirakis, 2006), favouring common and plain ones."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "timeline"), 11) + 1) / 2.0**53
+    chance = F.col("persons") / F.pow(F.regexp_count("timeline", F.lit(r"(.)\1*")), 2)
+    return days.orderBy(-F.log(uniform) / chance, "timeline").select("person_id", "timeline").take(count)
+
+
+def _costs(days: DataFrame, centres: Sequence[str], types: int) -> np.ndarray:
+    """`alignment.medoid_costs`, added up over all timelines."""
+    medoid_costs = alignment.medoid_costs
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs = medoid_costs(batch["timeline"].to_pylist(), batch["persons"].to_numpy(), centres, types).ravel()
+            yield pa.record_batch({"cell": np.arange(len(costs)), "cost": costs})
+
+    totals = days.mapInArrow(add_up, "cell bigint, cost bigint").groupBy("cell").agg(F.sum("cost")).collect()
+    return np.reshape([cost for _, cost in sorted(totals)], (3, types, len(centres)))
 
 
-def _central_days(days: DataFrame, types: int) -> list[Row]:
-    """For the `types` largest values of `day_type`, the member whose time budget is closest to their median one.
+def _representatives(persons: DataFrame, types: int, passes: int, seed: int) -> list[Row]:
+    """A randomised search for medoids (Ng and Han, 2002), with every move judged on all persons.
 
-    Slots that one day spends on an activity and another doesn't can never be aligned, so budgets stand in for
-    comparing all pairs of members.
+    Each pass tries new diaries, and makes whichever move lowers the total distance more: giving every type its
+    best diary, or exchanging one representative and letting everyone choose again.
     """
-    medians = (F.percentile(name, 0.5, F.col("persons")).alias(f"median_{name}") for name in BUDGET)
-    typical = days.groupBy("day_type").agg(*medians)
-    deviation = " + ".join(f"abs({name} - median_{name})" for name in BUDGET)
-    central = F.expr(f"min(struct({deviation} AS deviation, -persons AS rarity, person_id, timeline))")
-    return (
-        # One row per type.
-        days.join(F.broadcast(typical), "day_type")
-        .groupBy("day_type")
-        .agg(central.alias("central"), F.sum("persons").alias("persons"))
-        .orderBy(F.desc("persons"), "central")
-        .select("central.person_id", "central.timeline")
-        .take(types)
-    )
-
-
-def _representatives(persons: DataFrame, types: int, iterations: int) -> list[Row]:
-    """Alternate between aligning the distinct timelines with the representatives and choosing these anew."""
     distinct = persons.groupBy("timeline").agg(row_count().alias("persons"), F.min("person_id").alias("person_id"))
-    days = checkpointed(distinct.withColumns({name: F.expr(slots) for name, slots in BUDGET.items()}))
-    chosen = _central_days(days.withColumn("day_type", _first_guess()), types)
-    for _ in range(iterations):
-        assigned = checkpointed(_nearest(days, [day.timeline for day in chosen]))
-        previous, chosen = chosen, _central_days(assigned, types)
-        if set(chosen) == set(previous):
-            break
+    days = spread_over_cores(checkpointed(distinct), "timeline")
+    proposals = _proposals(days, types + passes * PROPOSALS_PER_PASS, seed)
+    chosen = proposals[:types]
+    for start in range(types, len(proposals), PROPOSALS_PER_PASS):
+        tried = chosen + proposals[start : start + PROPOSALS_PER_PASS]
+        moved, added, exchanged = _costs(days, [day.timeline for day in tried], types)
+        swapped = added.sum(axis=0) - added + exchanged
+        if moved.min(axis=1).sum() <= swapped.min() and len(set(moved.argmin(axis=1))) == types:
+            chosen = [tried[best] for best in moved.argmin(axis=1)]
+        else:
+            old, new = np.unravel_index(swapped.argmin(), swapped.shape)
+            chosen[old] = tried[new]
     return chosen
 
 
@@ -108,14 +106,16 @@ def _spelt_out(timeline: str) -> str:
     return ">".join(f"{activities[letter]}:{len(list(slots))}" for letter, slots in groupby(timeline))
 
 
-def day_sequence_typology(trips: DataFrame, homebound: DataFrame, types: int = 8, iterations: int = 3) -> DataFrame:
+def day_sequence_typology(
+    trips: DataFrame, homebound: DataFrame, *, seed: int, types: int = 8, passes: int = 8
+) -> DataFrame:
     """Give each person the `day_type` whose representative diary aligns best with their own `timeline`.
 
     There are at most `types` types. `distance` counts the slots that the two timelines can't align, and
     `representative_diary` lists the representative's activities with their slots, as in home:32>work:38>home:58.
     """
     persons = checkpointed(timelines(trips, homebound))
-    chosen = _representatives(persons, types, iterations)
+    chosen = _representatives(persons, types, passes, seed)
     described = [{**day.asDict(), "diary": _spelt_out(day.timeline)} for day in chosen]
     own = constant(described, "array<struct<person_id bigint, timeline string, diary string>>")[F.col("day_type")]
     typed = _nearest(persons, [day.timeline for day in chosen])

@@ -48,7 +48,9 @@ def one_hot(column: ColumnOrName, values: Sequence) -> Features:
 def piecewise(column: ColumnOrName, knots: Sequence[float]) -> Features:
     """A line that may bend at each knot and is flat beyond the outer two, which tames outliers. Null is lowest."""
     value = as_column(column)
-    ramps = (F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0)) for low, high in zip(knots, knots[1:]))
+    ramps = (
+        F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0)) for low, high in zip(knots, knots[1:])
+    )
     return Features(F.array(*ramps), len(knots) - 1)
 
 
@@ -57,7 +59,11 @@ def is_held_out() -> Column:
 
 
 def _examples(rows: DataFrame, kept: Sequence[str], label: Column, features: Features) -> DataFrame:
-    columns = {"is_held_out": is_held_out(), "label": label.cast("double"), "features": array_to_vector(features.values)}
+    columns = {
+        "is_held_out": is_held_out(),
+        "label": label.cast("double"),
+        "features": array_to_vector(features.values),
+    }
     return checkpointed(rows.withColumns(columns).select(*kept, *columns))
 
 

@@ -26,8 +26,12 @@ def _determinant(columns: list[str]) -> str:
 def log_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per mode and pair of communes, the logarithms of its flow, its ends' total flows and its mean distance."""
     measured = trips.where(leaves_commune() & F.expr("trip_weight > 0 AND euclidean_distance > 0"))
-    pairs = commune_flows(measured, zones, F.sum("trip_weight").alias("weight"), F.avg("euclidean_distance").alias("metres"), by=("mode",))
-    ends = (F.log(F.sum("weight").over(Window.partitionBy("mode", f"{end}_commune_id"))).alias(end) for end in TERMS[:2])
+    pairs = commune_flows(
+        measured, zones, F.sum("trip_weight").alias("weight"), F.avg("euclidean_distance").alias("metres"), by=("mode",)
+    )
+    ends = (
+        F.log(F.sum("weight").over(Window.partitionBy("mode", f"{end}_commune_id"))).alias(end) for end in TERMS[:2]
+    )
     return pairs.select("mode", F.log("weight").alias("flow"), *ends, F.log("metres").alias("distance"))
 
 
@@ -41,17 +45,16 @@ def fit_gravity(observations: DataFrame) -> DataFrame:
     moments = {"pairs": "count(*)", **{f"mean_{name}": f"avg({name})" for name in variables}, **covariances}
 
     determinant, variances = _determinant(list(TERMS)), [_covariance(term, term) for term in TERMS]
-    solvable = f"least({', '.join(variances)}) > {FLAT_VARIANCE} AND {determinant} > {SINGULAR_DETERMINANT} * {' * '.join(variances)}"
-    powers = [
-        f"try_divide({_determinant(['flow' if name == term else name for name in TERMS])}, {determinant}) AS {term}_power"
-        for term in TERMS
-    ]
+    all_vary = f"least({', '.join(variances)}) > {FLAT_VARIANCE}"
+    independent = f"{determinant} > {SINGULAR_DETERMINANT} * {' * '.join(variances)}"
+    numerators = {term: _determinant(["flow" if name == term else name for name in TERMS]) for term in TERMS}
+    powers = [f"try_divide({numerator}, {determinant}) AS {term}_power" for term, numerator in numerators.items()]
     fitted_mean = " + ".join(f"{term}_power * mean_{term}" for term in TERMS)
     explained = " + ".join(f"{term}_power * {_covariance(term, 'flow')}" for term in TERMS)
     return (
         observations.groupBy("mode")
         .agg(*(F.expr(f"{moment} AS {name}") for name, moment in moments.items()))
-        .where(f"pairs >= {MIN_PAIRS} AND {solvable}")
+        .where(f"pairs >= {MIN_PAIRS} AND {all_vary} AND {independent}")
         .selectExpr("*", *powers)
         .selectExpr(
             "mode",

@@ -33,7 +33,9 @@ def _make_up(area: StudyArea) -> Features:
         one_hot("departement_id", area.departments)
         + piecewise("household_size", (1, 2, 8))
         + piecewise("consumption_units", (1, 5))
-        + numbers(F.expr("licensed > 0"), F.expr("workers > 0"), *(F.expr(f"least({name}, 4)") for name in MEMBER_KINDS))
+        + numbers(
+            F.expr("licensed > 0"), F.expr("workers > 0"), *(F.expr(f"least({name}, 4)") for name in MEMBER_KINDS)
+        )
     )
 
 
@@ -55,7 +57,9 @@ def impute_income_class(persons: DataFrame, area: StudyArea) -> DataFrame:
     features = _make_up(area) + piecewise("number_of_vehicles", (0, 1, 4)) + piecewise("number_of_bikes", (0, 6))
     predicted = F.least(F.greatest(F.round("prediction"), F.lit(0)), F.lit(HIGHEST_INCOME_CLASS)).cast("int")
     kept = ["household_id", "income_class"]
-    scored = linear_predictions(_profiles(persons), kept, F.when(known, income), HIGHEST_INCOME_CLASS / 2, features, ridge=1e-2)
+    scored = linear_predictions(
+        _profiles(persons), kept, F.when(known, income), HIGHEST_INCOME_CLASS / 2, features, ridge=1e-2
+    )
     return scored.select(
         *kept,
         (~known).alias("is_imputed"),

@@ -23,17 +23,24 @@ def traveller_segments(trips: DataFrame, *, seed: int, segments: int = 6, starts
     persons. It can settle in a poor optimum; the best of several starts is kept.
     """
     fractions = (F.expr(f"count_if({test}) / count(*) AS {name}") for name, test in PROFILE.items())
-    persons = checkpointed(trips.groupBy(*LINKED_PERSON, "person_id").agg(row_count().alias("trips"), *fractions).drop(*LINKED_PERSON))
+    persons = checkpointed(
+        trips.groupBy(*LINKED_PERSON, "person_id").agg(row_count().alias("trips"), *fractions).drop(*LINKED_PERSON)
+    )
     vector = array_to_vector(F.array(*PROFILE))
     profiles = checkpointed(persons.groupBy(*PROFILE).count().select(vector.alias("features"), "count"))
     if profiles.isEmpty():
         return persons.selectExpr("person_id", "trips", "0 AS segment", "0D AS centre_distance")
 
-    learners = (KMeans(k=segments, seed=seed + start, weightCol="count", predictionCol="segment", maxIter=50) for start in range(starts))
+    learners = (
+        KMeans(k=segments, seed=seed + start, weightCol="count", predictionCol="segment", maxIter=50)
+        for start in range(starts)
+    )
     models = concurrently(trips.sparkSession, *(lambda learner=learner: learner.fit(profiles) for learner in learners))
     placed = min(models, key=lambda model: model.summary.trainingCost).transform(persons.withColumn("features", vector))
 
     centres = placed.groupBy("segment").agg(*(F.avg(name).alias(f"centre_{name}") for name in PROFILE))
     squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in PROFILE)
     # One row per segment.
-    return placed.join(F.broadcast(centres), "segment").selectExpr("person_id", "trips", "segment", f"sqrt({squares}) AS centre_distance")
+    return placed.join(F.broadcast(centres), "segment").selectExpr(
+        "person_id", "trips", "segment", f"sqrt({squares}) AS centre_distance"
+    )

@@ -22,7 +22,9 @@ def detailed_purposes(raw_trips: DataFrame) -> DataFrame:
     """Decode both ends of each raw trip by the detailed book, and tell whether the short codes agree."""
     before, after = codes.detailed_purpose("ormot"), codes.detailed_purpose("destmot")
     agrees = (before == codes.purpose("ormot_h9")) & (after == codes.purpose("destmot_h9"))
-    return raw_trips.select("src_row", before.alias("preceding_purpose"), after.alias("following_purpose"), agrees.alias("is_consistent"))
+    return raw_trips.select(
+        "src_row", before.alias("preceding_purpose"), after.alias("following_purpose"), agrees.alias("is_consistent")
+    )
 
 
 def trip_rates(trips: DataFrame, homebound: DataFrame) -> DataFrame:
@@ -57,19 +59,22 @@ def home_tours(trips: DataFrame) -> DataFrame:
         "trips": "count(*)",
         "start_time": "min(departure_time)",
         "end_time": "max(arrival_time)",
-        "is_closed": "min_by(preceding_purpose = 'home', trip_row) AND bool_or(following_purpose = 'home')",
-        "main_purpose": "max_by(following_purpose, (activity_duration, -trip_row)) FILTER (WHERE following_purpose != 'home')",
+        "is_closed": "min_by(preceding_purpose = 'home', trip_row) AND bool_or(goes_home)",
+        "main_purpose": "max_by(following_purpose, (activity_duration, -trip_row)) FILTER (WHERE NOT goes_home)",
         "main_mode": "max_by(mode, (euclidean_distance, -trip_row))",
         "distance": "coalesce(sum(euclidean_distance), 0)",
     }
-    tours = trips.groupBy(*LINKED_PERSON, "person_id", F.col("tour_no").cast("int").alias("tour_no"))
+    marked = trips.withColumn("goes_home", F.col("following_purpose") == "home")
+    tours = marked.groupBy(*LINKED_PERSON, "person_id", F.col("tour_no").cast("int").alias("tour_no"))
     return tours.agg(*(F.expr(figure).alias(name) for name, figure in figures.items())).drop(*LINKED_PERSON)
 
 
 def activity_patterns(trips: DataFrame, homebound: DataFrame) -> DataFrame:
     """Every distinct daily chain of activities, such as home>work>home, ranked by its number of persons."""
     step = F.expr("concat_ws('>', if(is_first_trip, preceding_purpose, NULL), following_purpose)")
-    days = concatenate(trips, [*LINKED_PERSON, "person_weight"], "trip_row", {"activity_chain": step}, ">", block_of("trip_row"))
+    days = concatenate(
+        trips, [*LINKED_PERSON, "person_weight"], "trip_row", {"activity_chain": step}, ">", block_of("trip_row")
+    )
     patterns = checkpointed(
         days.select("activity_chain", "person_weight")
         .union(homebound.select(F.lit("home"), "person_weight"))
@@ -96,9 +101,16 @@ def spells(trips: DataFrame, homebound: DataFrame, *kept: str) -> DataFrame:
     def spell(activity: str, department: str, starts: str, ends: str) -> str:
         return f"struct({activity} AS activity, {department} AS departement_id, {starts} AS starts, {ends} AS ends)"
 
-    before = spell("preceding_purpose", "origin_departement_id", f"if(is_first_trip, {dawn}, departure_time)", "departure_time")
+    before = spell(
+        "preceding_purpose", "origin_departement_id", f"if(is_first_trip, {dawn}, departure_time)", "departure_time"
+    )
     during = spell("'travel'", "origin_departement_id", "departure_time", "arrival_time")
-    after = spell("following_purpose", "destination_departement_id", "arrival_time", f"nvl(arrival_time + activity_duration, {dusk})")
+    after = spell(
+        "following_purpose",
+        "destination_departement_id",
+        "arrival_time",
+        f"nvl(arrival_time + activity_duration, {dusk})",
+    )
     all_day = spell("'home'", "departement_id", dawn, dusk)
     moving = trips.selectExpr(*kept, f"inline(array({before}, {during}, {after}))").where("starts < ends")
     return moving.unionByName(homebound.selectExpr(*kept, f"inline(array({all_day}))"))

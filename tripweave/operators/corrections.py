@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tripweave.functions import units
 from tripweave.functions.columns import constant, or_default
 from tripweave.operators.checks import accepted_rows, any_null, without_nan
-from tripweave.operators.skew import skew_join
 from tripweave.operators.shares import shares_of_cells, weighted_trips
+from tripweave.operators.skew import skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY, decode_trips, disqualifies
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import PERSON_KEY, TRIPS_2018
@@ -70,10 +70,14 @@ def trip_history(trips: DataFrame, valid: DataFrame) -> DataFrame:
     upserts = changes.withColumn("valid_until", superseded).where("change_kind = 'upsert'")
     first_changes = valid.groupBy(*RAW_TRIP_KEY).agg(F.min(_month()).alias("valid_until"))
     originals = skew_join(trips, first_changes, RAW_TRIP_KEY, "left")
-    return originals.unionByName(upserts, allowMissingColumns=True).select(*TRIPS_2018.types, "valid_from", "valid_until")
+    return originals.unionByName(upserts, allowMissingColumns=True).select(
+        *TRIPS_2018.types, "valid_from", "valid_until"
+    )
 
 
-def monthly_modal_shares(history: DataFrame, area: StudyArea, months: Sequence[date], mode: str = "mode_5") -> DataFrame:
+def monthly_modal_shares(
+    history: DataFrame, area: StudyArea, months: Sequence[date], mode: str = "mode_5"
+) -> DataFrame:
     """The modal share as it stood at the end of each month, from one pass over a `trip_history`.
 
     A version counts in the months in which it holds, less those in which any version of its traveller's trips
@@ -81,7 +85,9 @@ def monthly_modal_shares(history: DataFrame, area: StudyArea, months: Sequence[d
     """
     calendar = constant([month.isoformat() for month in sorted(set(months))], "array<date>")
     holding = F.filter(
-        calendar, lambda month: or_default(month >= F.col("valid_from"), True) & or_default(month < F.col("valid_until"), True)
+        calendar, lambda month: or_default(
+            month >= F.col("valid_from"), True
+        ) & or_default(month < F.col("valid_until"), True)
     )
     versions = decode_trips(history)
     absences = (

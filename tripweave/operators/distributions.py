@@ -27,7 +27,9 @@ def weighted_quantiles(
     `histogram` has one row per group and value. Nothing is interpolated, and a group may be of any size.
     """
     histogram = checkpointed(histogram)
-    running = OrderedGroups.of(histogram, by, [value]).annotate(histogram, below=sum_before("weight"), whole=group_sum("weight"))
+    running = OrderedGroups.of(histogram, by, [value]).annotate(
+        histogram, below=sum_before("weight"), whole=group_sum("weight")
+    )
     reached, whole = F.col("below") + F.col("weight"), F.col("whole")
     lowest = (
         F.min(F.when(reached >= whole * (share - slack), F.col(value))).alias(name)
@@ -64,7 +66,9 @@ def each_tick(spans: DataFrame, name: str) -> DataFrame:
     return spans.where("first_tick < end_tick").withColumn(name, F.expr("explode(sequence(first_tick, end_tick - 1))"))
 
 
-def trips_under_way(trips: DataFrame, mode: str, step: int = 15 * units.MINUTE, horizon: int = 2 * units.DAY) -> DataFrame:
+def trips_under_way(
+    trips: DataFrame, mode: str, step: int = 15 * units.MINUTE, horizon: int = 2 * units.DAY
+) -> DataFrame:
     """The trips that have left and not yet arrived at each multiple of `step` seconds up to `horizon`."""
     ticks = horizon // step + 1
     spans = weighted_trips(

@@ -89,12 +89,20 @@ def _commune_targets(seed: DataFrame, later_flows: DataFrame, end: str) -> DataF
     )
 
 
-def balance_commune_flows(trips_2010: DataFrame, trips_2018: DataFrame, zones: DataFrame, iterations: int = 20) -> DataFrame:
+def balance_commune_flows(
+    trips_2010: DataFrame, trips_2018: DataFrame, zones: DataFrame, iterations: int = 20
+) -> DataFrame:
     """Scale the 2010 flows between communes to the 2018 departures and arrivals, known only per department."""
-    seed = checkpointed(commune_flows(trips_2010.where("trip_weight > 0"), zones, F.sum("trip_weight").alias("seed_weight")))
-    later = checkpointed(trips_2018.where("trip_weight > 0").groupBy(*DEPARTMENT_PAIR).agg(F.sum("trip_weight").alias("weight")))
+    seed = checkpointed(
+        commune_flows(trips_2010.where("trip_weight > 0"), zones, F.sum("trip_weight").alias("seed_weight"))
+    )
+    later = checkpointed(
+        trips_2018.where("trip_weight > 0").groupBy(*DEPARTMENT_PAIR).agg(F.sum("trip_weight").alias("weight"))
+    )
     cells, margins = seed.withColumn("balanced_weight", F.col("seed_weight")), {}
     for end in ("origin", "destination"):
         cells = cells.join(_commune_targets(seed, later, end), f"{end}_commune_id")
         margins[f"{end}_commune_id"] = f"{end}_target"
-    return fit_margins(cells, "balanced_weight", margins, iterations).select(*COMMUNE_PAIR, "seed_weight", "balanced_weight")
+    return fit_margins(cells, "balanced_weight", margins, iterations).select(
+        *COMMUNE_PAIR, "seed_weight", "balanced_weight"
+    )

@@ -27,7 +27,10 @@ def income_buckets(households: DataFrame) -> DataFrame:
 
 def equipment(households: DataFrame) -> DataFrame:
     """Weighted ownership of vehicles and bikes by department and income class, with subtotals."""
-    groups = {"departement_id": or_default("departement_id", "unknown"), "income_class": F.col("income_class").cast("string")}
+    groups = {
+        "departement_id": or_default("departement_id", "unknown"),
+        "income_class": F.col("income_class").cast("string"),
+    }
     figures = {
         "households": row_count(),
         "total_weight": F.sum("household_weight"),
@@ -62,10 +65,19 @@ def shared_car_trips(trips: DataFrame, tolerance: int = 10 * units.MINUTE) -> Da
         .agg(F.min("trip_id").alias("driver_trip_id"), F.min_by("person_id", "trip_id").alias("driver_person_id"))
         .withColumn("choice", F.row_number().over(same_moment))
         .where("choice <= 2")
-        .select(*place, slot.alias("slot"), "member", "driver_trip_id", "driver_person_id", F.col("departure_time").alias("leaves"))
+        .select(
+            *place,
+            slot.alias("slot"),
+            "member",
+            "driver_trip_id",
+            "driver_person_id",
+            F.col("departure_time").alias("leaves"),
+        )
     )
     passengers = trips.where("mode = 'car_passenger'").select(
-        "trip_id", "survey_person_id", "departure_time", *place, F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")
+        "trip_id", "survey_person_id", "departure_time", *place, F.explode(
+            F.array(slot - 1, slot, slot + 1)
+        ).alias("slot")
     )
     gap = F.abs(F.col("leaves") - F.col("departure_time"))
     candidate = F.when(
@@ -97,7 +109,9 @@ def draw_households(households: DataFrame, rate: float, seed: int) -> DataFrame:
         F.shiftright(ticket, 64 - SAMPLE_RANGE_BITS).alias("ticket_range"),
     )
     place, stratum = ["departement_id", "ticket_range"], Window.partitionBy("departement_id")
-    wanted = F.expr(f"(cast(stratum_households AS decimal(20)) * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    # Whole numbers, because 100 * 0.07 in floating point would be rounded up to 8.
+    scaled = f"cast(stratum_households AS decimal(20)) * {share.numerator}"
+    wanted = F.expr(f"({scaled} + {share.denominator - 1}) div {share.denominator}")
     reached = (
         lots.groupBy(*place)
         .count()
@@ -127,4 +141,6 @@ def draw_households(households: DataFrame, rate: float, seed: int) -> DataFrame:
 def sampled_survey(survey: Survey2010, drawn: DataFrame) -> Survey2010:
     """The drawn households with all their persons and trips, each with the `expansion` for its weight."""
     chosen = drawn.select("household_id", "expansion")
-    return Survey2010._make(skew_join(table, chosen, ["household_id"]) for table in survey)
+    return Survey2010._make(
+        skew_join(table, chosen, ["household_id"]).select(*table.columns, "expansion") for table in survey
+    )

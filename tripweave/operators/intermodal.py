@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tripweave.functions.aggregates import percent_within, row_count, total
 from tripweave.functions.columns import constant, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows
-from tripweave.operators.skew import HotKeys, skew_join
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following
 from tripweave.operators.shares import weighted_trips
+from tripweave.operators.skew import HotKeys, skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.schemas import LEGS_2018, PERSON_KEY, TRIP_KEY, TRIPS_2018, Layout
 from tripweave.session import checkpointed
@@ -47,9 +47,13 @@ def intermodal_class(first_transit: Column, last_car: Column) -> Column:
 
 def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
     """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit."""
-    classes = (intermodal_class(*car_and_transit_positions(f"mode_route_{n}", order)).alias(f"intermode_{n}") for n in SCHEMES)
+    classes = (
+        intermodal_class(*car_and_transit_positions(f"mode_route_{n}", order)).alias(f"intermode_{n}") for n in SCHEMES
+    )
     # The five-class car and pt include the seven-class ones, so one filter serves both schemes.
-    mixed = legs.where("mode_route_5 IN ('car', 'pt')").groupBy(*TRIP_KEY).agg(*classes).where("intermode_5 IS NOT NULL")
+    mixed = legs.where(
+        "mode_route_5 IN ('car', 'pt')"
+    ).groupBy(*TRIP_KEY).agg(*classes).where("intermode_5 IS NOT NULL")
     joined = skew_join(trips, mixed, TRIP_KEY, "left")
     return joined.withColumns({f"intermode_{n}": F.nvl(f"intermode_{n}", f"mode_{n}") for n in SCHEMES})
 
@@ -84,7 +88,9 @@ def feeder_classes(trips: DataFrame, legs: DataFrame, order: str = "src_row") ->
         f"WHEN '{feeder}' THEN if(bool_or({test}), '{passed}', '{failed}')"
         for feeder, (test, passed, failed) in FEEDER_CLASSES.items()
     )
-    classes = skew_join(transit, spans, TRIP_KEY).groupBy(*TRIP_KEY, "feeder").agg(F.expr(f"CASE feeder {cases} END AS intermode"))
+    classes = skew_join(transit, spans, TRIP_KEY).groupBy(*TRIP_KEY, "feeder").agg(
+        F.expr(f"CASE feeder {cases} END AS intermode")
+    )
     return skew_join(trips, classes, TRIP_KEY).select("src_row", "feeder", "intermode", "trip_weight")
 
 
@@ -118,7 +124,9 @@ def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_r
     return (
         skew_join(trips, sides, TRIP_KEY)
         .groupBy("access_mode", "egress_mode")
-        .agg(row_count().alias("trips"), F.sum("boardings").alias("boardings"), total("trip_weight").alias("nb_trips_W"))
+        .agg(
+            row_count().alias("trips"), F.sum("boardings").alias("boardings"), total("trip_weight").alias("nb_trips_W")
+        )
         .withColumn("percentage", percent_within("nb_trips_W"))
     )
 
@@ -166,4 +174,6 @@ def legs_with_trips(raw_trips: DataFrame, raw_legs: DataFrame) -> DataFrame:
     trips, legs = blanks_as_null(raw_trips, TRIPS_2018, "trip_row"), blanks_as_null(raw_legs, LEGS_2018, "leg_row")
     traveller = RAW_TRIP_KEY[:2]
     known = HotKeys.of(legs, traveller).join(legs, trips.select(*traveller).distinct(), "left_semi", "leg_row")
-    return skew_join(known, trips, RAW_TRIP_KEY, "left").select("leg_row", "trip_row", *LEGS_2018.types | TRIPS_2018.types)
+    return skew_join(known, trips, RAW_TRIP_KEY, "left").select(
+        "leg_row", "trip_row", *LEGS_2018.types | TRIPS_2018.types
+    )

@@ -31,7 +31,9 @@ def _components(successors: DataFrame) -> DataFrame:
         for _ in range(2):
             onward = walks.selectExpr("commune_id AS ahead", "ahead AS further", "lowest AS component")
             jumped = walks.drop("component").join(_lookup(onward, size), "ahead")
-            walks = jumped.withColumns({"ahead": F.col("further"), "lowest": F.least("lowest", "component")}).drop("further")
+            walks = jumped.withColumns(
+                {"ahead": F.col("further"), "lowest": F.least("lowest", "component")}
+            ).drop("further")
         walks = checkpointed(walks)
         labels = walks.selectExpr("commune_id AS successor", "component")
         if walks.join(_lookup(labels, size), ["successor", "component"], "left_anti").isEmpty():
@@ -40,7 +42,9 @@ def _components(successors: DataFrame) -> DataFrame:
 
 def travel_basins(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Link each commune to where most of its trips from home go, and group the communes that links connect."""
-    flows = commune_flows(trips.where(leaves_commune() & F.expr("preceding_purpose = 'home'")), zones, row_count().alias("trips"))
+    flows = commune_flows(
+        trips.where(leaves_commune() & F.expr("preceding_purpose = 'home'")), zones, row_count().alias("trips")
+    )
     strongest = flows.groupBy(F.col("origin_commune_id").alias("commune_id")).agg(
         F.expr("min_by(destination_commune_id, (-trips, destination_commune_id)) AS main_destination")
     )
@@ -63,12 +67,18 @@ def shortest_paths(links: DataFrame, hubs: DataFrame) -> DataFrame:
         .union(communes.selectExpr("commune_id", "commune_id", "0D", "0"))
     )
     moves = _lookup(moves, moves.count())
-    paths = hubs.selectExpr("hub_commune_id", "hub_commune_id AS commune_id", "struct(0D AS travel_seconds, 0 AS links) AS cost")
-    cheapest = F.expr("min(struct(cost.travel_seconds + seconds AS travel_seconds, cost.links + hops AS links)) AS cost")
+    paths = hubs.selectExpr(
+        "hub_commune_id", "hub_commune_id AS commune_id", "struct(0D AS travel_seconds, 0 AS links) AS cost"
+    )
+    cheapest = F.expr(
+        "min(struct(cost.travel_seconds + seconds AS travel_seconds, cost.links + hops AS links)) AS cost"
+    )
     steps = 0
     while steps == 0 or not paths.where(F.col("cost.links") == steps).isEmpty():
         for _ in range(LINKS_PER_CHECKPOINT):
-            paths = paths.join(moves, "commune_id").groupBy("hub_commune_id", F.expr("onward AS commune_id")).agg(cheapest)
+            paths = paths.join(moves, "commune_id").groupBy(
+                "hub_commune_id", F.expr("onward AS commune_id")
+            ).agg(cheapest)
         paths = checkpointed(paths)
         steps += LINKS_PER_CHECKPOINT
     return paths.select("hub_commune_id", "commune_id", "cost.*")
@@ -77,7 +87,9 @@ def shortest_paths(links: DataFrame, hubs: DataFrame) -> DataFrame:
 def transit_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Shortest transit times from each department's busiest commune, over the median durations of reported trips."""
     rides = trips.where(leaves_commune() & F.expr("mode = 'pt' AND trip_duration > 0"))
-    durations = commune_flows(rides, zones, row_count().alias("trips"), row_count().alias("weight"), by=("trip_duration",))
+    durations = commune_flows(
+        rides, zones, row_count().alias("trips"), row_count().alias("weight"), by=("trip_duration",)
+    )
     links = checkpointed(weighted_quantiles(durations, COMMUNE_PAIR, "trip_duration", {"seconds": 0.5}, slack=0.0))
     hubs = (
         links.groupBy("origin_commune_id")

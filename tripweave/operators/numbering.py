@@ -54,7 +54,9 @@ def _block_offsets(rows: DataFrame) -> DataFrame:
         earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("size").over(earlier), F.lit(0))
 
-    blocks = rows.groupBy("_block").agg(row_count().alias("size"), F.shiftright("_block", SECTION_BITS).alias("section"))
+    blocks = rows.groupBy("_block").agg(
+        row_count().alias("size"), F.shiftright("_block", SECTION_BITS).alias("section")
+    )
     sections = blocks.groupBy("section").agg(F.sum("size").alias("size"))
     starts = sections.select("section", size_before("section").alias("start"))
     offset = F.col("start") + size_before("_block", "section")

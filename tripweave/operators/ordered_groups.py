@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import ColumnOrName, as_column, constant, holds, named, or_default
+from tripweave.functions.columns import ColumnOrName, as_column, constant, named, or_default
 from tripweave.operators.skew import MAX_SLICES, KeySample, key_hash, skew_join
 from tripweave.session import checkpointed
 

@@ -194,6 +194,8 @@ def modal_shift(trips_2010: DataFrame, trips_2018: DataFrame) -> DataFrame:
         cells.withColumn("departement_id", and_all("departement_id"))
         .groupBy("departement_id", "mode")
         .agg(*weights)
-        .withColumns({f"percentage_{year}": percent_within(f"weight_{year}", "departement_id") for year in (2010, 2018)})
+        .withColumns(
+            {f"percentage_{year}": percent_within(f"weight_{year}", "departement_id") for year in (2010, 2018)}
+        )
         .withColumn("shift_points", F.expr("percentage_2018 - percentage_2010"))
     )

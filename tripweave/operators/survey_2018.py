@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tripweave.functions import codes, units
 from tripweave.functions.columns import nan_to_null
 from tripweave.operators.checks import accepted_rows, require_columns
-from tripweave.operators.skew import HotKeys
 from tripweave.operators.numbering import number_by_position
+from tripweave.operators.skew import HotKeys
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import CLEANED_2018, PERSON_KEY, PUBLISHED_2018, TRIP_KEY
 
@@ -82,7 +82,9 @@ def number_persons(trips: DataFrame, area: StudyArea | None = None) -> DataFrame
             F.bool_and(~disqualifies(area)).alias("is_published"),
         ]
     persons = trips.groupBy(*PERSON_KEY).agg(
-        codes.person_key(*PERSON_KEY).alias("survey_household_person_id"), F.min("src_row").alias("first_row"), *findings
+        codes.person_key(*PERSON_KEY).alias(
+            "survey_household_person_id"
+        ), F.min("src_row").alias("first_row"), *findings
     )
     return number_by_position(persons, ["first_row"], "person_id", start=1)
 

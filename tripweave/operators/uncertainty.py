@@ -18,10 +18,14 @@ def _household_weights(trips: DataFrame, mode: str, modes: Sequence[str]) -> Dat
     """Per department and household, its `weight` and its weight `y<i>` in each mode, null without such a trip."""
     weight = or_default("trip_weight", 0.0)
     per_mode = (F.sum(F.when(F.col(mode) == name, weight)).alias(f"y{i}") for i, name in enumerate(modes))
-    return checkpointed(trips.groupBy("departement_id", "survey_household_id").agg(F.sum(weight).alias("weight"), *per_mode))
+    return checkpointed(
+        trips.groupBy("departement_id", "survey_household_id").agg(F.sum(weight).alias("weight"), *per_mode)
+    )
 
 
-def _per_mode(rows: DataFrame, by: Sequence[str], modes: Sequence[str], figures: Callable[[int], list[Column]]) -> DataFrame:
+def _per_mode(
+    rows: DataFrame, by: Sequence[str], modes: Sequence[str], figures: Callable[[int], list[Column]]
+) -> DataFrame:
     """Aggregate the columns of each mode, and give every mode its own row."""
     entries = (F.struct(F.lit(name).alias("mode"), *figures(i)) for i, name in enumerate(modes))
     return rows.groupBy(*by).agg(F.array(*entries).alias("entries")).select(*by, F.inline("entries"))
@@ -42,7 +46,9 @@ def standard_errors(trips: DataFrame, mode: str, modes: Sequence[str]) -> DataFr
     """
     households = _household_weights(trips, mode, modes)
     weight, sampled = F.col("weight"), row_count()
-    shares = households.groupBy("departement_id").agg(*(_share(F.col(f"y{i}"), weight).alias(f"p{i}") for i in range(len(modes))))
+    shares = households.groupBy("departement_id").agg(
+        *(_share(F.col(f"y{i}"), weight).alias(f"p{i}") for i in range(len(modes)))
+    )
 
     def figures(i: int) -> list[Column]:
         spread = F.sum(F.pow(or_default(f"y{i}", 0.0) - F.col(f"p{i}") * weight, 2))
@@ -64,7 +70,9 @@ def _times_drawn(uniform: Column) -> Column:
     return count.otherwise(MOST_DRAWS)
 
 
-def bootstrap_intervals(trips: DataFrame, mode: str, modes: Sequence[str], *, seed: int, replicates: int = 200) -> DataFrame:
+def bootstrap_intervals(
+    trips: DataFrame, mode: str, modes: Sequence[str], *, seed: int, replicates: int = 200
+) -> DataFrame:
     """Each department's shares with a standard error and a 95% interval from resampling its households.
 
     This is the Poisson bootstrap (Hanley and MacGibbon, 2006): how often a replicate draws a household depends

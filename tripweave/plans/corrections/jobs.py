@@ -22,7 +22,9 @@ def _in_order_of_arrival(changes: DataFrame, batches: int) -> Iterator[DataFrame
             yield changes.where(F.col("change_id").between(start, min(start + width - 1, highest)))
 
 
-def merge_trip_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, batches: int = 3) -> DataFrame:
+def merge_trip_corrections(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, batches: int = 3
+) -> DataFrame:
     """Store the raw trips, merge all upserts and deletes into them batch by batch, and return the result."""
     inputs = Inputs(spark, data_dir, settings)
     table = CorrectedTrips(spark, f"{Outputs(spark, settings).folder}/2018/corrected")

@@ -1,6 +1,7 @@
 -- uses: clean_2010_households linked_households
 WITH incomes AS (
-    SELECT household_id, if(isnan(household_income), NULL, household_income) / round(consumption_units, 1) AS income_per_unit
+    SELECT household_id,
+           if(isnan(household_income), NULL, household_income) / round(consumption_units, 1) AS income_per_unit
     FROM clean_2010_households JOIN linked_households USING (household_id)
 )
 SELECT *,

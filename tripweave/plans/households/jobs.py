@@ -35,10 +35,16 @@ def household_sample(spark: SparkSession, data_dir: str, settings: Settings = DE
     survey, outputs = Inputs(spark, data_dir, settings).numbered_2010, Outputs(spark, settings)
     persons = checkpointed(survey.persons)
     linked = Survey2010(households_of(persons), persons, survey.trips)
-    published = Survey2010._make(rows.where("is_published").select(*PUBLISHED_2010[name]) for name, rows in linked._asdict().items())
-    drawn = outputs.write("2010/sample/draws", households.draw_households(published.households, settings.sampling_rate, settings.seed))
+    published = Survey2010._make(
+        rows.where("is_published").select(*PUBLISHED_2010[name]) for name, rows in linked._asdict().items()
+    )
+    drawn = outputs.write(
+        "2010/sample/draws", households.draw_households(published.households, settings.sampling_rate, settings.seed)
+    )
     sample = households.sampled_survey(published, drawn)
-    concurrently(spark, *(partial(outputs.write, f"2010/sample/{name}", rows) for name, rows in sample._asdict().items()))
+    concurrently(
+        spark, *(partial(outputs.write, f"2010/sample/{name}", rows) for name, rows in sample._asdict().items())
+    )
     return drawn
 
 

@@ -14,7 +14,9 @@ def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEF
     files = deliveries.read_deliveries(spark, data_dir)
     manifest = deliveries.manifest(files, deliveries.all_layouts(settings.workbook_name))
     if settings.strict:
-        require_none(manifest.where("NOT is_present").selectExpr("concat(delivery, '/', file_name) AS path"), "Missing files")
+        require_none(
+            manifest.where("NOT is_present").selectExpr("concat(delivery, '/', file_name) AS path"), "Missing files"
+        )
     return manifest
 
 

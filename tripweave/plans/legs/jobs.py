@@ -13,7 +13,9 @@ def intermodal_trips(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Every published trip with its chain of car and transit legs, classed as car_pt or pt_car if it has both."""
     inputs = Inputs(spark, data_dir, settings)
     chained = intermodal.classify_with_chains(inputs.published_trips_2018, inputs.legs_2018)
-    return chained.select("src_row", "person_id", "survey_trip_id", "trip_weight", "chain_5", "intermode_5", "chain_7", "intermode_7")
+    return chained.select(
+        "src_row", "person_id", "survey_trip_id", "trip_weight", "chain_5", "intermode_5", "chain_7", "intermode_7"
+    )
 
 
 def extended_intermodal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -59,7 +59,9 @@ class Outputs:
         self.report(name, violations, what, fatal=self.strict)
 
     def report_unusable(self, year: int, faults: Rows) -> DataFrame:
-        return self.report(f"{year}/reports/unusable_sources", faults, f"Faults that make deliveries of {year} unusable")
+        return self.report(
+            f"{year}/reports/unusable_sources", faults, f"Faults that make deliveries of {year} unusable"
+        )
 
     def quarantine(self, year: int, name: str, raw: DataFrame, required: Sequence[str]) -> None:
         self.enforce(f"{year}/quarantine/{name}", checks.rejected_rows(raw, required), f"Rejected {name} of {year}")
@@ -75,6 +77,10 @@ class Outputs:
         """Write the published trips. In strict mode a missing distance leaves the previous ones in place."""
 
         def audit(stored: DataFrame) -> None:
-            self.enforce(f"{year}/reports/missing_distances", checks.missing_distances(stored), f"Trips of {year} without a distance")
+            self.enforce(
+                f"{year}/reports/missing_distances",
+                checks.missing_distances(stored),
+                f"Trips of {year} without a distance",
+            )
 
         return self.write(f"{year}/published/trips", trips, audit)

@@ -37,10 +37,16 @@ def check_distances(spark: SparkSession, data_dir: str, settings: Settings = DEF
     inputs = Inputs(spark, data_dir, settings)
 
     def listed(trips: DataFrame, year: int, identifier: str) -> DataFrame:
-        return checks.missing_distances(trips).selectExpr(f"{year} AS survey", f"{identifier} AS trip_ref", "person_id", "survey_trip_id")
+        return checks.missing_distances(trips).selectExpr(
+            f"{year} AS survey", f"{identifier} AS trip_ref", "person_id", "survey_trip_id"
+        )
 
     recent = listed(inputs.published_trips_2018, 2018, "src_row")
-    return _checked(recent.union(listed(inputs.numbered_2010.published_trips, 2010, "trip_id")), "Trips without a distance", settings)
+    return _checked(
+        recent.union(listed(inputs.numbered_2010.published_trips, 2010, "trip_id")),
+        "Trips without a distance",
+        settings,
+    )
 
 
 def check_household_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -47,7 +47,9 @@ class Run:
         unusable, order = concurrently(
             self._spark,
             lambda: self._intake.report_unusable(self.year, lambda: deliveries.unusable_sources(self._files, layouts)),
-            lambda: self._stages.write(f"{self.year}/loaded/files", lambda: deliveries.file_order(self._files, layouts)),
+            lambda: self._stages.write(
+                f"{self.year}/loaded/files", lambda: deliveries.file_order(self._files, layouts)
+            ),
         )
 
         def load(layout: Layout) -> DataFrame:
@@ -81,10 +83,14 @@ class Run2018(Run):
 
     def clean(self) -> Survey2018:
         quarantines = [self._quarantine(name, survey_2018.RAW_TRIP_KEY) for name in self.loaded]
-        (persons,) = self._store("linked", {"persons": lambda: survey_2018.number_persons(self.decoded_trips)}, *quarantines)
+        (persons,) = self._store(
+            "linked", {"persons": lambda: survey_2018.number_persons(self.decoded_trips)}, *quarantines
+        )
         legs = survey_2018.decode_legs(self.loaded["legs"])
         cleaned = survey_2018.clean(self.decoded_trips, legs, persons, keep=["file_path", "sheet_row"])
-        return Survey2018._make(self._store("cleaned", cleaned._asdict(), lambda: self._stages.report_dropped(self.year, persons)))
+        return Survey2018._make(
+            self._store("cleaned", cleaned._asdict(), lambda: self._stages.report_dropped(self.year, persons))
+        )
 
     def publish(self) -> Survey2018:
         return Survey2018(**self._publish(survey_2018.restrict(self.clean(), self.area)))
@@ -102,7 +108,9 @@ class Run2010(Run):
             *(self._quarantine(name, required) for name, required in survey_2010.REQUIRED_VALUES.items()),
         )
         cleaned = survey_2010.clean(persons, trips)
-        return Survey2010._make(self._store("cleaned", cleaned._asdict(), lambda: self._stages.report_dropped(self.year, persons)))
+        return Survey2010._make(
+            self._store("cleaned", cleaned._asdict(), lambda: self._stages.report_dropped(self.year, persons))
+        )
 
     def publish(self) -> Survey2010:
         return Survey2010(**self._publish(survey_2010.restrict(self.clean(), self.area)))

@@ -15,7 +15,9 @@ INNER_DEPARTMENTS = ("75", "92", "93", "94")
 def modal_share_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weighted 2018 modal share in five and in seven classes, with and without car-and-transit trips."""
     inputs = Inputs(spark, data_dir, settings)
-    return shares.modal_share_report(inputs.classified_trips_2018, shares.mode_domain(inputs.trips_2018, "mode_5", "mode_7"))
+    return shares.modal_share_report(
+        inputs.classified_trips_2018, shares.mode_domain(inputs.trips_2018, "mode_5", "mode_7")
+    )
 
 
 def mode_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,7 +58,9 @@ def exclusion_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def modal_share_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The standard errors of each home department's 2018 shares, given that households are sampled whole."""
-    return uncertainty.standard_errors(Inputs(spark, data_dir, settings).classified_trips_2018, "intermode_5", INTERMODES_5)
+    return uncertainty.standard_errors(
+        Inputs(spark, data_dir, settings).classified_trips_2018, "intermode_5", INTERMODES_5
+    )
 
 
 def bootstrap_share_intervals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -31,7 +31,9 @@ def link_2010_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     survey = _link(spark, data_dir, Outputs(spark, settings), *REQUIRED_VALUES)
 
     def records(kind: str, rows: DataFrame, person: str = "person_id") -> DataFrame:
-        return rows.selectExpr(f"'{kind}' AS record_kind", f"{kind}_id AS record_id", f"{kind}_row AS src_row", "household_id", person)
+        return rows.selectExpr(
+            f"'{kind}' AS record_kind", f"{kind}_id AS record_id", f"{kind}_row AS src_row", "household_id", person
+        )
 
     households = records("household", survey.linked_households, "bigint(NULL) AS person_id")
     return households.union(records("person", survey.linked_persons)).union(records("trip", survey.linked_trips))

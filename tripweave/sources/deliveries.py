@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.aggregates import total
 from tripweave.functions.columns import constant
-from tripweave.operators.skew import skew_join
 from tripweave.operators.numbering import number_by_value
+from tripweave.operators.skew import skew_join
 from tripweave.schemas import SURVEY_LAYOUTS, WORKBOOK_NAME, Layout
+from tripweave.session import spread_over_cores
 from tripweave.sources import file_formats
 from tripweave.sources.filesystem import escape_glob
 from tripweave.sources.tables import file_stream, has_table, read_table, stream_table
@@ -108,25 +109,27 @@ def manifest(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return entries.select("delivery", F.inline("entries"))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so share even a small table of files among all cores."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
-
-
 def _inspect(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per file and dataset, with its `required` and `missing` headers and the `fault` behind the latter."""
     sheets, expected = {}, []
     for layout in layouts:
         earlier = sheets.setdefault(layout.file_name, [])
-        expected.append({"name": layout.file_name, "place": len(earlier), "dataset": layout.dataset, "required": layout.headers})
+        expected.append(
+            {"name": layout.file_name, "place": len(earlier), "dataset": layout.dataset, "required": layout.headers}
+        )
         earlier.append(layout.sheet)
 
     read = partial(file_formats.read_headers, sheets=sheets, header_row=layouts[0].header_row)
     return (
-        _spread(files_of(files, layouts).select("delivery", "file_path", "file_name", "file_bytes"))
+        spread_over_cores(files_of(files, layouts), "file_path")
+        .select("delivery", "file_path", "file_name", "file_bytes")
         .mapInArrow(read, "delivery string, file_path string, file_name string, headers array<array<string>>")
-        .select("*", F.inline(constant(expected, "array<struct<name string, place int, dataset string, required array<string>>>")))
+        .select(
+            "*",
+            F.inline(
+                constant(expected, "array<struct<name string, place int, dataset string, required array<string>>>")
+            ),
+        )
         .where("name = file_name")
         .selectExpr(
             "delivery",
@@ -144,7 +147,9 @@ def _inspect(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 def column_status(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per file, dataset and required column: ok, missing_column, missing_sheet or unreadable."""
     columns = _inspect(files, layouts).withColumn("column_name", F.explode("required"))
-    return columns.selectExpr("file_path", "dataset", "column_name", "if(array_contains(missing, column_name), fault, 'ok') AS status")
+    return columns.selectExpr(
+        "file_path", "dataset", "column_name", "if(array_contains(missing, column_name), fault, 'ok') AS status"
+    )
 
 
 def damaged_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -179,16 +184,20 @@ def _typed(name: str, data_type: str) -> str:
 def load(files: DataFrame, layout: Layout, unusable: DataFrame | None = None) -> DataFrame:
     """The typed rows of one dataset from all its files but the `unusable` ones, with their path and position.
 
-    Empty cells, error cells and words in numeric columns become null.
+    Empty cells, error cells and words in numeric columns become null. A sheet row that is left all null is blank,
+    and skipped.
     """
-    files = _spread(files_of(files, [layout]))
+    files = spread_over_cores(files_of(files, [layout]), "file_path")
     if unusable is not None:
         files = _without(files, unusable, layout)
     read = partial(file_formats.read_records, sheet=layout.sheet, header_row=layout.header_row, names=layout.headers)
     schema = ", ".join(["file_path string", "position bigint", *(f"{name} string" for name in layout.headers)])
-    texts = files.select("file_path", "file_bytes").mapInArrow(read, schema).toDF("file_path", "position", *layout.types)
+    texts = files.select("file_path", "file_bytes").mapInArrow(read, schema).toDF(
+        "file_path", "position", *layout.types
+    )
     position = f"cast(position AS {'int' if layout.sheet else 'bigint'}) AS {layout.position}"
-    return texts.selectExpr("file_path", position, *(_typed(*column) for column in layout.types.items()))
+    rows = texts.selectExpr("file_path", position, *(_typed(*column) for column in layout.types.items()))
+    return rows.where(" OR ".join(f"{name} IS NOT NULL" for name in layout.types)) if layout.sheet else rows
 
 
 def file_order(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

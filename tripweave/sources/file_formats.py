@@ -20,7 +20,16 @@ from xml.parsers import expat
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
-DAMAGE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, SyntaxError, LookupError, ValueError, EOFError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    expat.ExpatError,
+    SyntaxError,
+    LookupError,
+    ValueError,
+    EOFError,
+    RuntimeError,
+)
 
 # XML can't hold control characters, so workbooks write a carriage return as _x000D_.
 ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
@@ -138,10 +147,14 @@ def _csv_rows(content: bytes) -> Iterator[NumberedRow]:
 def _header(rows: Iterator[NumberedRow], header_row: int) -> dict[str, int]:
     """Advance to the header and return the column of each name; of two equal names, the first counts."""
     number, cells = next((row for row in rows if row[0] >= header_row), (None, {}))
-    return {name: column for column, name in reversed(cells.items())} if number == header_row else {}
+    columns: dict[str, int] = {}
+    if number == header_row:
+        for column, name in cells.items():
+            columns.setdefault(name, column)
+    return columns
 
 
-def _headers(content: bytes, sheets: Sequence[str | None], header_row: int) -> list[list[str] | None] | None:
+def sheet_headers(content: bytes, sheets: Sequence[str | None], header_row: int) -> list[list[str] | None] | None:
     """The header of each sheet, or None for a missing sheet; None altogether if the file is unreadable."""
     if sheets[0] is None:
         return [list(_header(_csv_rows(content), 0))]
@@ -158,16 +171,16 @@ def _records(path: str, content: bytes, sheet: str | None, header_row: int, name
     header = _header(rows, header_row if sheet else 0)
     columns = [header[name] for name in names]
     for number, cells in rows:
-        values = [cells.get(column) or None for column in columns]
-        if not sheet or any(values):
-            yield path, number, *values
+        yield path, number, *[cells.get(column) or None for column in columns]
 
 
-def read_headers(batches: Iterable[pa.RecordBatch], sheets: dict[str, list], header_row: int) -> Iterator[pa.RecordBatch]:
+def read_headers(
+    batches: Iterable[pa.RecordBatch], sheets: dict[str, list], header_row: int
+) -> Iterator[pa.RecordBatch]:
     """Replace each file's `file_bytes` by the `headers` of the sheets that are expected under its `file_name`."""
     for batch in batches:
         files = zip(batch["file_name"].to_pylist(), batch["file_bytes"])
-        headers = [_headers(content.as_py(), sheets[name], header_row) for name, content in files]
+        headers = [sheet_headers(content.as_py(), sheets[name], header_row) for name, content in files]
         found = pa.array(headers, pa.list_(pa.list_(pa.string())))
         yield batch.drop_columns("file_bytes").append_column("headers", found)
 

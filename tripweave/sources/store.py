@@ -26,6 +26,7 @@ CSV_EXPORT = {
     "sep": ";",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -100,7 +101,7 @@ class StoredTable:
     def _compacted(self, version: Version, last: Version) -> Version:
         """Merge the small recent parts, sparing leading ones that outweigh everything after them."""
         sizes = [self._folder.size_of(part) for part in version.parts]
-        spared = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
+        spared = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
         merged = self._write(self._rows(replace(version, parts=version.parts[spared:])), last)
         return replace(version, parts=version.parts[:spared] + merged.parts)
 

@@ -65,7 +65,9 @@ class DailyIntake(StreamJob):
     def prepare(self, raw_trips: DataFrame) -> DataFrame:
         # Spark allows one aggregation in update mode, so all rows and their first copies go into the same one.
         rows = without_nan(raw_trips.drop("src_row"))
-        tagged = rows.withColumn("is_entry", F.lit(False)).union(rows.dropDuplicates().withColumn("is_entry", F.lit(True)))
+        tagged = rows.withColumn("is_entry", F.lit(False)).union(
+            rows.dropDuplicates().withColumn("is_entry", F.lit(True))
+        )
         entry = F.col("is_entry")
         return tagged.groupBy(
             units.utc_date("entered_at").alias("entry_day"),

@@ -26,7 +26,9 @@ class InterviewSessions(StreamJob):
     def prepare(self, raw_trips: DataFrame) -> DataFrame:
         entered = F.unix_micros("entered_at")
         entries = raw_trips.where("ident IS NOT NULL")
-        return entries.select("ident", "np", entered.alias("earliest"), entered.alias("latest"), F.lit(1).alias("trips"))
+        return entries.select(
+            "ident", "np", entered.alias("earliest"), entered.alias("latest"), F.lit(1).alias("trips")
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         self.fragments.append(self._merged(batch), batch_id)
@@ -38,7 +40,9 @@ class InterviewSessions(StreamJob):
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
         periods = fragments.groupBy("ident", "np", units.round_down("earliest", self.gap).alias("period"))
-        return periods.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"), F.sum("trips").alias("trips")).drop("period")
+        return periods.agg(
+            F.min("earliest").alias("earliest"), F.max("latest").alias("latest"), F.sum("trips").alias("trips")
+        ).drop("period")
 
     def _sessions_of(self, fragments: DataFrame) -> DataFrame:
         households = OrderedGroups.of(fragments, ["ident"], ["earliest", "np"])

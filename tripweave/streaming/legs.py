@@ -19,7 +19,9 @@ from tripweave.streaming.base import StreamJob, touched_by
 
 
 def _trips_and_legs(trips: DataFrame, legs: DataFrame, *columns: str) -> DataFrame:
-    both = trips.withColumn("is_leg", F.lit(False)).unionByName(legs.withColumn("is_leg", F.lit(True)), allowMissingColumns=True)
+    both = trips.withColumn("is_leg", F.lit(False)).unionByName(
+        legs.withColumn("is_leg", F.lit(True)), allowMissingColumns=True
+    )
     return accepted_rows(both, RAW_TRIP_KEY).select("src_row", *RAW_TRIP_KEY, *columns, "is_leg")
 
 
@@ -43,12 +45,19 @@ class IntermodalTrips(StreamJob):
             .groupBy(*RAW_TRIP_KEY)
             .agg(first_transit.alias("first_transit"), last_car.alias("last_car"), row_count().alias("legs"))
         )
-        concurrently(self.spark, lambda: self.trips.append(trips, batch_id), lambda: self.leg_summaries.append(summaries, batch_id))
+        concurrently(
+            self.spark,
+            lambda: self.trips.append(trips, batch_id),
+            lambda: self.leg_summaries.append(summaries, batch_id),
+        )
 
         classes = (
             touched_by(self.leg_summaries.read(), batch, RAW_TRIP_KEY)
             .groupBy(*RAW_TRIP_KEY)
-            .agg(intermodal_class(F.min("first_transit"), F.max("last_car")).alias("intermode_5"), F.sum("legs").alias("legs"))
+            .agg(
+                intermodal_class(F.min("first_transit"), F.max("last_car")).alias("intermode_5"),
+                F.sum("legs").alias("legs"),
+            )
             .where("intermode_5 IS NOT NULL")
         )
         revised = skew_join(self.trips.read(), classes, RAW_TRIP_KEY)
@@ -80,7 +89,12 @@ class UnmatchedLegs(StreamJob):
         cover = self._merged(touched_by(self.cover.read(), batch, RAW_TRIP_KEY))
         entered = F.unix_micros("entered_at")
         unmatched = ~holds((entered >= F.col("covered_from")) | (entered <= F.col("covered_until")))
-        judged = skew_join(legs.withColumn("period", units.round_down(entered, 2 * self.reach)), cover, [*RAW_TRIP_KEY, "period"], "left")
+        judged = skew_join(
+            legs.withColumn("period", units.round_down(entered, 2 * self.reach)),
+            cover,
+            [*RAW_TRIP_KEY, "period"],
+            "left",
+        )
         changed = judged.where(unmatched != F.col("is_open")).withColumn("is_open", unmatched)
         self.alerts.append(changed.select(*legs.columns), batch_id)
 
@@ -96,7 +110,11 @@ class UnmatchedLegs(StreamJob):
         entered, nothing = F.unix_micros("entered_at"), F.lit(None).cast("bigint")
         earliest, latest = entered - self.reach, entered + self.reach
         halves = (
-            F.struct(units.round_down(edge, 2 * self.reach).alias("period"), start.alias("covered_from"), end.alias("covered_until"))
+            F.struct(
+                units.round_down(edge, 2 * self.reach).alias("period"),
+                start.alias("covered_from"),
+                end.alias("covered_until"),
+            )
             for edge, start, end in [(earliest, earliest, nothing), (latest, nothing, latest)]
         )
         return self._merged(trips.select(*RAW_TRIP_KEY, F.inline(F.array(*halves))))
