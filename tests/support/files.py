@@ -93,7 +93,7 @@ def delivered(tables: dict[str, list[dict]], deliveries: list[str]) -> dict[str,
     for place, delivery in enumerate(sorted(deliveries)):
         sheets = {}
         for layout in SURVEY_LAYOUTS:
-            rows = sorted(tables[f"raw{layout.year % 100}_{layout.table}"], key=lambda row: row["src_row"])
+            rows = sorted(tables[layout.raw_table], key=lambda row: row["src_row"])
             size = math.ceil(len(rows) / len(deliveries))
             piece = grid(layout, rows[place * size : (place + 1) * size])
             if layout.sheet:

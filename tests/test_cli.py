@@ -30,6 +30,11 @@ def test_a_failed_check_gives_a_message_and_status_1(awkward_dir, capsys):
     assert "check_region stopped: Zones outside the surveyed region: 2A" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(tmp_path, capsys):
+    assert cli.main(["zone_domains", str(tmp_path)]) == 1
+    assert "raw_zones.parquet" in capsys.readouterr().err
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert session.scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.awkward_survey import awkward_tables
-from tests.support.compare import tuples
+from tests.support.compare import configured, tuples
 from tests.support.files import Cell, csv_file, delivered, file_rows, grid, registry_workbook, workbook, write_files
 from tests.support.running import run_jobs
 from tests.support.tables import raw_frame, write_tables
@@ -29,6 +29,7 @@ from tripweave.schemas import (
 from tripweave.settings import Settings
 from tripweave.sources import deliveries, registry
 from tripweave.sources.file_formats import sheet_headers
+from tripweave.sources.large_csv import read_large_csv
 from tripweave.sources.store import StoredTable
 
 SHEETS = {"2_traj": [LEGS_2018.headers, [1, 1, 1, 1, "B11"]], "2_depl": [TRIPS_2018.headers, [1, 1, 1]]}
@@ -50,7 +51,7 @@ def test_tables_survive_a_round_trip_through_files_on_disk(spark, tmp_path):
     tables = awkward_tables(seed=3)
     results = run_jobs(spark, write_files(tmp_path / "in [2018]", delivered(tables, ["b", "a 1", "Z%20"])), LOADS)
     for name, layout in LOADS.items():
-        rows = sorted(tables[f"raw{layout.year % 100}_{layout.table}"], key=lambda row: row["src_row"])
+        rows = sorted(tables[layout.raw_table], key=lambda row: row["src_row"])
         expected = [
             tuple(None if value == "" else value for value in reversed(row[1:])) for row in grid(layout, rows)[1:]
         ]
@@ -203,6 +204,21 @@ def test_registry_as_csv(spark, tmp_path):
     assert tuples(registry.read_registry_csv(spark, f"{tmp_path}/zones.csv"))[0] == ("020010000", "02001", "02", 1)
 
 
+def test_large_csv_files_keep_their_order_across_splits(spark, tmp_path):
+    rows = [{"nquest": number * 7919 % 5003, "resdep": "02", "rescomm": 'É,"', "mnp": "3.0"} for number in range(5000)]
+    files = {
+        "b.csv": csv_file(grid(HOUSEHOLDS_2010, rows[:4000])),
+        "a.csv": csv_file(grid(HOUSEHOLDS_2010, rows[4000:])),
+    }
+    paths = [f"{write_files(tmp_path, files)}/{name}" for name in files]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        loaded = tuples(read_large_csv(spark, paths, HOUSEHOLDS_2010), "src_row", "nquest", "resdep", "rescomm", "mnp")
+    assert [row[1:] for row in loaded] == [(row["nquest"], "02", 'É,"', 3) for row in rows]
+    assert len({row[0] for row in loaded}) == len(rows)
+    with pytest.raises(SourceError, match="missing_column: NP"):
+        read_large_csv(spark, paths, PERSONS_2010)
+
+
 def test_given_deliveries_load_row_for_row(spark, data_root):
     folder = data_root / "sf0.01"
     contents = dict(tuples(pq.read_table(folder / "survey_files.parquet"), "file_path", "file_bytes"))

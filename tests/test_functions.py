@@ -69,6 +69,12 @@ def test_two_columns(spark):
     assert evaluate(spark, codes.person_key("a", "b"), rows[:2], schema) == ["24_1", None]
 
 
+def test_income_shared_among_no_units(spark):
+    bucket = demographics.income_bucket(demographics.income_per_unit("income", "units"))
+    rows = [(1440.0, 1.8), (-1.0, 0.0), (1.0, 0.0), (0.0, 0.0), (NAN, 1.0)]
+    assert evaluate(spark, bucket, rows, "income double, units double") == [0, 0, 10, 10, 10]
+
+
 def test_next_tick_stays_within_the_ticks(spark):
     times = [(-INFINITY,), (-1.0,), (0.0,), (900.0,), (900.0000001,), (1e300,), (INFINITY,)]
     assert evaluate(spark, units.next_tick("x", 900, 10), times, "x double") == [0, 0, 0, 1, 2, 10, 10]

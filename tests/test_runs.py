@@ -12,11 +12,13 @@ from tests.support.files import delivered, registry_workbook, write_files
 from tests.support.running import in_parallel
 from tripweave.errors import CheckFailed
 from tripweave.plans.runs.jobs import run_modal_share, run_survey_2010, run_survey_2018
+from tripweave.plans.shares.jobs import modal_share_by_group, mode_totals
 from tripweave.schemas import PUBLISHED_2010, PUBLISHED_2018
 from tripweave.settings import Settings
 from tripweave.sources.store import StoredTable
 
 RUNS = {2018: (run_survey_2018, PUBLISHED_2018), 2010: (run_survey_2010, PUBLISHED_2010)}
+ANALYSES = {2018: mode_totals, 2010: modal_share_by_group}
 
 
 class Stopped(Exception):
@@ -70,6 +72,8 @@ def test_stopped_runs_resume_and_publish_what_the_raw_tables_give(spark, input_d
             assert_same_rows(
                 without_positions(published), without_positions(stated(awkward_dir, f"filter_{year}_{name}"))
             )
+        analysis = ANALYSES[year]
+        assert_same_rows(analysis(spark, settings.output_dir), stated(awkward_dir, analysis.__name__))
         with pytest.raises(CheckFailed):
             job(spark, input_dir, replace(settings, strict=True))
 

@@ -6,6 +6,7 @@ from tests.support.compare import tuples
 from tests.support.tables import frame
 from tripweave.errors import SourceError
 from tripweave.sources import store
+from tripweave.sources.filesystem import escape_glob
 from tripweave.sources.store import CSV_EXPORT, StoredTable
 
 SCHEMA = "key int, value string"
@@ -25,6 +26,7 @@ def test_replacing_spares_other_files_and_earlier_readers(spark, tmp_path):
     table.replace(frame(spark, [(2, "new")], SCHEMA))
     assert (tuples(first), tuples(table.read())) == ([(1, "old")], [(2, "new")])
     assert (folder / "notes.txt").read_text() == "mine"
+    assert tuples(spark.read.parquet(*map(escape_glob, table.superseded()))) == [(1, "old")]
 
 
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):

@@ -47,7 +47,9 @@ def income_class(income_band: ColumnOrName) -> Column:
 
 
 def income_per_unit(income: ColumnOrName, units: ColumnOrName) -> Column:
-    return F.try_divide(nan_to_null(income), F.round(units, 1))
+    """Any income other than 0 is infinite when shared among no units."""
+    income, units = nan_to_null(income), F.round(units, 1)
+    return F.when(units == 0, nan_to_null(income * float("inf"))).otherwise(F.try_divide(income, units))
 
 
 def income_bucket(income: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import codes, units
 from tripweave.functions.aggregates import percent, row_count, total
+from tripweave.operators.checks import require_columns
 from tripweave.operators.distributions import each_tick
 from tripweave.operators.numbering import block_of
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, group_sum, sum_before
@@ -22,7 +23,7 @@ def detailed_purposes(raw_trips: DataFrame) -> DataFrame:
     """Decode both ends of each raw trip by the detailed book, and tell whether the short codes agree."""
     before, after = codes.detailed_purpose("ormot"), codes.detailed_purpose("destmot")
     agrees = (before == codes.purpose("ormot_h9")) & (after == codes.purpose("destmot_h9"))
-    return raw_trips.select(
+    return require_columns(raw_trips, ["src_row", "ormot", "destmot", "ormot_h9", "destmot_h9"]).select(
         "src_row", before.alias("preceding_purpose"), after.alias("following_purpose"), agrees.alias("is_consistent")
     )
 

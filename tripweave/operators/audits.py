@@ -1,6 +1,6 @@
 """Profiles of the raw tables that show what cleaning would otherwise drop, multiply or default in silence."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tripweave import codebooks
 from tripweave.functions.aggregates import row_count, total
-from tripweave.functions.codes import leg_code
+from tripweave.functions.codes import department_of, leg_code, without_decimals
 from tripweave.functions.columns import holds, named
 from tripweave.operators.checks import any_null, without_nan
 
+TableReader = Callable[[str], DataFrame]
+
 # Each raw table's natural key, and the table in which that key less its last part should be found.
 TABLE_KEYS = {
     "raw18_trips": (("ident", "np", "nd"), None),
@@ -22,16 +24,33 @@ TABLE_KEYS = {
 }
 BOOKKEEPING_COLUMNS = ("src_row", "entered_at")
 
+# Each raw table's zone columns, with the function by which cleaning reads them and their column in the registry.
+ZONE_COLUMNS = {
+    "raw18_trips": [
+        ("resdep", department_of, "dep"),
+        ("ordep", without_decimals, "dep"),
+        ("destdep", without_decimals, "dep"),
+    ],
+    "raw10_households": [("resdep", F.col, "dep"), ("rescomm", F.col, "depcom")],
+    "raw10_persons": [("resdep", F.col, "dep")],
+    "raw10_trips": [
+        ("ordep", F.col, "dep"),
+        ("destdep", F.col, "dep"),
+        ("orcomm", F.col, "depcom"),
+        ("destcomm", F.col, "depcom"),
+    ],
+}
+
 
 def _content_hash(rows: DataFrame) -> Column:
     """A 64-bit hash of a row. Hashing skips nulls, so it is also told where they are."""
     return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in rows.columns)})")
 
 
-def _audit_table(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _audit_table(name: str, raw: TableReader) -> DataFrame:
     """Copies of a key are compared by their hashes, so that only keys and not whole rows are shuffled."""
     key, parent = TABLE_KEYS[name]
-    rows = without_nan(tables[name].drop(*BOOKKEEPING_COLUMNS))
+    rows = without_nan(raw(name).drop(*BOOKKEEPING_COLUMNS))
     whole, copies, content = ~any_null(key), row_count(), _content_hash(rows)
     counts = {
         "total_rows": copies,
@@ -42,19 +61,19 @@ def _audit_table(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     sums = [total(count).alias(count) for count in counts]
     groups = rows.groupBy(*key).agg(*named(counts), F.lit(parent is None).alias("has_parent"))
     if parent is not None:
-        parents = tables[parent].select(*key[:-1], F.lit(True).alias("has_parent"))
+        parents = raw(parent).select(*key[:-1], F.lit(True).alias("has_parent"))
         families = groups.unionByName(parents, allowMissingColumns=True).groupBy(*key[:-1])
         groups = families.agg(*sums, F.bool_or("has_parent").alias("has_parent"))
     orphans = total(F.expr("if(has_parent, 0, total_rows - null_key_rows)"))
     return groups.agg(F.lit(name).alias("table_name"), *sums, orphans.alias("orphan_rows"))
 
 
-def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+def key_audit(raw: TableReader) -> DataFrame:
     """Per raw table, its rows with a null key or without a parent, and its repeated and conflicting keys."""
-    return reduce(DataFrame.union, (_audit_table(name, tables) for name in TABLE_KEYS))
+    return reduce(DataFrame.union, (_audit_table(name, raw) for name in TABLE_KEYS))
 
 
-def unknown_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
+def unknown_codes(raw: TableReader) -> DataFrame:
     """Each raw mode or purpose value that is in no code book, with its frequency and first occurrence."""
     purposes = codebooks.by_code(codebooks.PURPOSE_CODES)
     inspected = [
@@ -65,10 +84,29 @@ def unknown_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("raw10_trips", "destmot_h9", F.col, purposes),
     ]
     strays = (
-        tables[table]
+        raw(table)
         .where(~holds(code(column).isin(*book)))
         .select(F.lit(f"{table}.{column}").alias("source_column"), code(column).cast("string").alias("code"), "src_row")
         for table, column, code, book in inspected
     )
     values = reduce(DataFrame.union, strays).groupBy("source_column", "code")
     return values.agg(row_count().alias("row_count"), F.min("src_row").alias("first_src_row"))
+
+
+def unknown_zones(raw: TableReader) -> DataFrame:
+    """Each raw zone code, null included, that the whole registry lacks, with its frequency.
+
+    The area filter drops a traveller for such a code just as if they had really left the area.
+    """
+
+    def codes_in(table: str) -> DataFrame:
+        entries = (
+            F.struct(*named({"source_column": F.lit(f"{table}.{column}"), "level": F.lit(level), "code": read(column)}))
+            for column, read, level in ZONE_COLUMNS[table]
+        )
+        return raw(table).select(F.inline(F.array(*entries)))
+
+    used = reduce(DataFrame.union, map(codes_in, ZONE_COLUMNS))
+    counts = used.groupBy("source_column", "level", "code").agg(row_count().alias("row_count"))
+    known = raw("raw_zones").unpivot([], ["dep", "depcom"], "level", "code")
+    return counts.join(known, ["level", "code"], "left_anti").select("source_column", "code", "row_count")

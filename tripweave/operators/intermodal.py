@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tripweave.functions.aggregates import percent_within, row_count, total
 from tripweave.functions.columns import constant, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows
-from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following
+from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following, previous
 from tripweave.operators.shares import weighted_trips
-from tripweave.operators.skew import HotKeys, skew_join
+from tripweave.operators.skew import HotKeys, shuffled, skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.schemas import LEGS_2018, PERSON_KEY, TRIP_KEY, TRIPS_2018, Layout
 from tripweave.session import checkpointed
@@ -60,7 +60,7 @@ def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataF
 
 def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator: str) -> DataFrame:
     slices = OrderedGroups.of(legs, TRIP_KEY, [order]).slice_number
-    return concatenate(legs, TRIP_KEY, order, texts, separator, slices)
+    return shuffled(concatenate(legs, TRIP_KEY, order, texts, separator, slices))
 
 
 def classify_with_chains(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
@@ -91,7 +91,7 @@ def feeder_classes(trips: DataFrame, legs: DataFrame, order: str = "src_row") ->
     classes = skew_join(transit, spans, TRIP_KEY).groupBy(*TRIP_KEY, "feeder").agg(
         F.expr(f"CASE feeder {cases} END AS intermode")
     )
-    return skew_join(trips, classes, TRIP_KEY).select("src_row", "feeder", "intermode", "trip_weight")
+    return skew_join(trips, shuffled(classes), TRIP_KEY).select("src_row", "feeder", "intermode", "trip_weight")
 
 
 def main_mode_agreement(trips: DataFrame, legs: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def main_mode_agreement(trips: DataFrame, legs: DataFrame) -> DataFrame:
     rank = F.array_position(hierarchy, F.expr("if(mode_route_7 = 'outside', 'other', mode_route_7)")).cast("int")
     implied = legs.groupBy(*TRIP_KEY).agg(F.element_at(hierarchy, F.min(rank)).alias("implied_mode"))
     modes = {"reported_mode": F.col("mode_7"), "implied_mode": or_default("implied_mode", "none")}
-    return weighted_trips(skew_join(trips, implied, TRIP_KEY, "left").withColumns(modes), *modes)
+    return weighted_trips(skew_join(trips, shuffled(implied), TRIP_KEY, "left").withColumns(modes), *modes)
 
 
 def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
@@ -113,7 +113,7 @@ def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_r
     access = F.max_by(mode, F.when(position < F.col("boards"), F.struct(mode != "walk", position)))
     egress = F.min_by(mode, F.when(position > F.col("alights"), F.struct(mode == "walk", position)))
     sides = (
-        skew_join(legs, rides, TRIP_KEY)
+        skew_join(legs, shuffled(rides), TRIP_KEY)
         .groupBy(*TRIP_KEY)
         .agg(
             or_default(access, "none").alias("access_mode"),
@@ -122,7 +122,7 @@ def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_r
         )
     )
     return (
-        skew_join(trips, sides, TRIP_KEY)
+        skew_join(trips, shuffled(sides), TRIP_KEY)
         .groupBy("access_mode", "egress_mode")
         .agg(
             row_count().alias("trips"), F.sum("boardings").alias("boardings"), total("trip_weight").alias("nb_trips_W")
@@ -144,6 +144,24 @@ def top_leg_sequences(trips: DataFrame, legs: DataFrame, top: int = 10, order: s
     )
 
 
+def transfers(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
+    """Count the changes from one vehicle to the next within a trip, by their two modes. Walking between is ignored."""
+    rides = legs.where("mode_route_7 != 'walk'")
+    changes = (
+        OrderedGroups.of(rides, TRIP_KEY, [order])
+        .annotate(rides, from_mode=previous("mode_route_7"))
+        .where("from_mode IS NOT NULL")
+        .groupBy(*TRIP_KEY, "from_mode", F.col("mode_route_7").alias("to_mode"))
+        .agg(row_count().alias("changes"))
+    )
+    return (
+        skew_join(trips, shuffled(changes), TRIP_KEY)
+        .groupBy("from_mode", "to_mode")
+        .agg(F.sum("changes").alias("transfers"), total(F.expr("changes * trip_weight")).alias("weighted_transfers"))
+        .withColumn("percentage", percent_within("weighted_transfers"))
+    )
+
+
 def park_and_ride_pairs(classified: DataFrame) -> DataFrame:
     """Each car-then-transit trip with its return: the traveller's next mixed trip, if that fetches the car."""
     order, details = ["survey_trip_id", "src_row"], ["intermode_7", "departure_time", "arrival_time", "trip_weight"]
@@ -174,6 +192,5 @@ def legs_with_trips(raw_trips: DataFrame, raw_legs: DataFrame) -> DataFrame:
     trips, legs = blanks_as_null(raw_trips, TRIPS_2018, "trip_row"), blanks_as_null(raw_legs, LEGS_2018, "leg_row")
     traveller = RAW_TRIP_KEY[:2]
     known = HotKeys.of(legs, traveller).join(legs, trips.select(*traveller).distinct(), "left_semi", "leg_row")
-    return skew_join(known, trips, RAW_TRIP_KEY, "left").select(
-        "leg_row", "trip_row", *LEGS_2018.types | TRIPS_2018.types
-    )
+    paired = skew_join(known, shuffled(trips), RAW_TRIP_KEY, "left")
+    return paired.select("leg_row", "trip_row", *(LEGS_2018.types | TRIPS_2018.types))

@@ -40,6 +40,14 @@ class KeySample:
         return self.rows.groupBy("_key").count().where(F.col("count") > self.per_slice)
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting either side of a join between two tables that grow with the trips.
+
+    Its estimates can't be trusted there: compressed Parquet looks small, and the result of a join looks huge.
+    """
+    return lookup.hint("merge")
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is free to split.
 

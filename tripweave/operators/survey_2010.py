@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tripweave.codebooks import INACTIVE_SOCIAL_CLASS
 from tripweave.functions import codes, demographics, units
+from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import named, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows, household_size_mismatches, require_columns
 from tripweave.operators.diaries import chain_activities, repair_times
 from tripweave.operators.numbering import number_by_position
 from tripweave.operators.ordered_groups import OrderedGroups, group_sum
-from tripweave.operators.skew import HotKeys
+from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import HOUSEHOLD_KEY, PERSON_KEY, PUBLISHED_2010
 
@@ -189,8 +190,9 @@ class LinkedSurvey:
             F.bool_or("lacks_time").alias("is_incomplete"),
             F.bool_or(F.expr("NOT is_swallowed AND mode = 'car_passenger'")).alias("is_passenger"),
             F.count_if(self._is_outside_trip()).alias("outside_trips"),
+            row_count().alias("recorded_trips"),
         )
-        without_trips = {"is_incomplete": False, "is_passenger": False, "outside_trips": 0}
+        without_trips = {"is_incomplete": False, "is_passenger": False, "outside_trips": 0, "recorded_trips": 0}
         return self._with_verdict(self._copies.join(self.linked_persons, findings, "left").fillna(without_trips))
 
     @cached_property
@@ -225,8 +227,8 @@ class LinkedSurvey:
         return F.lit(False) if self._area is None else ~(F.col("is_swallowed") | self._area.covers_trip())
 
     def _link(self, trips: DataFrame) -> DataFrame:
-        linked = self._travels.join(trips, self.linked_persons)
-        outline = self._travels.join(self._trips, self._person_outline)
+        linked = self._travels.join(trips, shuffled(self.linked_persons))
+        outline = self._travels.join(self._trips, shuffled(self._person_outline))
         return self._number(linked, ["trip_row", "person_row", "household_row"], "trip_id", outline)
 
     def _number(self, rows: DataFrame, order: Sequence[str], name: str, outline: DataFrame) -> DataFrame:

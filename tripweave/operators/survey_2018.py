@@ -14,7 +14,7 @@ from tripweave.functions import codes, units
 from tripweave.functions.columns import nan_to_null
 from tripweave.operators.checks import accepted_rows, require_columns
 from tripweave.operators.numbering import number_by_position
-from tripweave.operators.skew import HotKeys
+from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import CLEANED_2018, PERSON_KEY, PUBLISHED_2018, TRIP_KEY
 
@@ -95,7 +95,7 @@ def of_persons(rows: DataFrame, persons: DataFrame, origin: DataFrame | None = N
     Long diaries are looked for in `rows`, or, if those are costly to compute, in the `origin` they come from.
     """
     long_diaries = HotKeys.of(rows if origin is None else origin, PERSON_KEY)
-    return long_diaries.join(rows, persons.select(*PERSON_KEY, "person_id"), "inner", "src_row")
+    return long_diaries.join(rows, shuffled(persons.select(*PERSON_KEY, "person_id")), "inner", "src_row")
 
 
 def study_trips(trips: DataFrame, area: StudyArea) -> DataFrame:

@@ -100,4 +100,6 @@ def bootstrap_intervals(
         )
     )
     estimates = _per_mode(households, ["departement_id"], modes, _estimate).where("households > 0")
-    return estimates.join(intervals, ["departement_id", "mode"])
+    defined = F.isnotnull("percentage")
+    bounds = {name: F.when(defined, F.col(name)) for name in ("bootstrap_error", "lower_bound", "upper_bound")}
+    return estimates.join(intervals, ["departement_id", "mode"]).withColumns(bounds)

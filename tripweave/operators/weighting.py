@@ -1,4 +1,4 @@
-"""Iterative proportional fitting (Deming and Stephan, 1940), and the raking of person weights with it."""
+"""Survey weights: fitting them to known totals, and what their spread costs in precision."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions import demographics
-from tripweave.functions.columns import or_default
+from tripweave.functions.aggregates import or_all, row_count
+from tripweave.functions.columns import named, or_default
 from tripweave.session import checkpointed
 
 # A table of totals up to this size is fitted in memory by one task, which spares it a shuffle per step.
@@ -18,7 +19,7 @@ ITERATIONS_PER_CHECKPOINT = 4
 def fit_margins(
     cells: DataFrame, weight: str, margins: Mapping[str, str], iterations: int, in_memory_cells: int = IN_MEMORY_CELLS
 ) -> DataFrame:
-    """Scale `weight` so that the groups of each margin in turn add up to their target.
+    """Scale `weight` so that the groups of each margin in turn add up to their target (Deming and Stephan, 1940).
 
     Args:
         margins: For each grouping column, in fitting order, the column that holds the group's target.
@@ -68,3 +69,16 @@ def rake_person_weights(persons: DataFrame, iterations: int = 20) -> DataFrame:
     factors = F.broadcast(fit_margins(cells, "fitted", margins, iterations))
     raked = residents.where("is_published").join(factors, list(margins))
     return raked.selectExpr("person_id", "person_weight", "person_weight * (fitted / published) AS raked_weight")
+
+
+def effective_sample_sizes(persons: DataFrame, weight: str = "person_weight") -> DataFrame:
+    """How many equally weighted persons would be as precise as these (Kish, 1965), per department and overall."""
+    effective = F.pow(F.sum(weight), 2) / F.sum(F.pow(weight, 2))
+    figures = {
+        "persons": row_count(),
+        "total_weight": F.sum(weight),
+        "effective_persons": effective,
+        "design_effect": row_count() / effective,
+    }
+    summary = persons.where(F.col(weight) > 0).rollup("departement_id").agg(*named(figures))
+    return summary.select(or_all("departement_id"), *figures)

@@ -51,3 +51,9 @@ def household_sample(spark: SparkSession, data_dir: str, settings: Settings = DE
 def rake_person_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """New weights with which the published persons stand for all residents again, dropped ones included."""
     return weighting.rake_person_weights(Inputs(spark, data_dir, settings).numbered_2010.persons)
+
+
+def effective_sample_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each department's published persons are worth as a sample, given their unequal weights."""
+    persons = Inputs(spark, data_dir, settings).unnumbered_2010.persons
+    return weighting.effective_sample_sizes(persons.where("is_published"))

@@ -29,6 +29,12 @@ def check_source_columns(spark: SparkSession, data_dir: str, settings: Settings
     return status
 
 
+def resent_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The survey files that were delivered a second time, and whose rows a run would count twice."""
+    files = deliveries.read_deliveries(spark, data_dir)
+    return deliveries.resent_files(files, deliveries.all_layouts(settings.workbook_name))
+
+
 def load_zone_registry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The zones of the study area, read from the registry workbook of the chosen edition."""
     rows = registry.load_registry(registry.registry_files(spark, data_dir, settings.edition))

@@ -4,15 +4,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripweave.errors import SourceError
 from tripweave.operators import intermodal, survey_2018
 from tripweave.operators.survey_2010 import LinkedSurvey, Survey2010
 from tripweave.operators.zones import StudyArea, select_zones, study_area
+from tripweave.schemas import SURVEY_LAYOUTS
 from tripweave.settings import DEFAULTS, Settings
-from tripweave.sources.tables import read_table
+from tripweave.sources.store import StoredTable
+from tripweave.sources.tables import has_table, read_table
 
 
 class Inputs:
-    """The raw tables under `data_dir` and what is commonly derived from them."""
+    """The raw tables and what is commonly derived from them.
+
+    `data_dir` holds either the raw tables as Parquet or the output of a run, whose loaded stages take their place.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self._spark = spark
@@ -20,7 +26,14 @@ class Inputs:
         self._settings = settings
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        if has_table(self._spark, self._data_dir, name):
+            return read_table(self._spark, self._data_dir, name)
+        stages = {layout.raw_table: f"{layout.year}/loaded/{layout.table}" for layout in SURVEY_LAYOUTS}
+        stages["raw_zones"] = f"zones/{self._settings.edition}"
+        stage = StoredTable(self._spark, f"{self._data_dir}/{stages.get(name, name)}")
+        if not stage.exists():
+            raise SourceError(f"{self._data_dir} has neither {name}.parquet nor a run that has loaded it")
+        return stage.read().drop("file_path", "sheet_row", "record_no")
 
     @cached_property
     def zones(self) -> DataFrame:

@@ -42,6 +42,12 @@ def top_leg_sequences(spark: SparkSession, data_dir: str, settings: Settings = D
     return intermodal.top_leg_sequences(inputs.study_trips_2018, inputs.legs_2018)
 
 
+def leg_transfers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often travellers change from one mode's vehicle to another's within a trip."""
+    inputs = Inputs(spark, data_dir, settings)
+    return intermodal.transfers(inputs.study_trips_2018, inputs.legs_2018)
+
+
 def park_and_ride_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each drive to transit with the trip that fetches the car again, and the time between the two."""
     inputs = Inputs(spark, data_dir, settings)

@@ -1,7 +1,5 @@
 """Jobs that show what is wrong with the data, and what cleaning and filtering cost."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.operators import audits, checks, diaries, survey_2018, zones
@@ -21,11 +19,6 @@ def _checked(violations: DataFrame, problem: str, settings: Settings) -> DataFra
     return violations
 
 
-def _audit(spark: SparkSession, data_dir: str, audit: Callable[[dict], DataFrame]) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return audit({name: inputs.table(name) for name in audits.TABLE_KEYS})
-
-
 def check_region(spark: SparkSession, data_dir: str, settings: Settings = WIDER_AREA) -> DataFrame:
     """The zones of a proposed study area that lie outside the surveyed region. Strict mode stops at them."""
     outside = zones.unsurveyed_zones(Inputs(spark, data_dir, settings).zones)
@@ -55,6 +48,13 @@ def check_household_size(spark: SparkSession, data_dir: str, settings: Settings
     return _checked(mismatches, "Households of another size than reported", settings)
 
 
+def check_trip_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The 2010 persons whose reported number of trips isn't the number recorded. Strict mode stops at them."""
+    persons = LinkedSurvey(Inputs(spark, data_dir, settings).raw_2010).persons
+    counts = persons.select("person_id", "number_of_trips", "recorded_trips")
+    return _checked(counts.where("number_of_trips != recorded_trips"), "Persons with a wrong trip count", settings)
+
+
 def drop_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many persons each year has, and how many of them it loses to missing times."""
     inputs = Inputs(spark, data_dir, settings)
@@ -75,12 +75,17 @@ def excluded_persons(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The null, repeated, conflicting and orphan keys of each raw table, which drop or multiply rows in joins."""
-    return _audit(spark, data_dir, audits.key_audit)
+    return audits.key_audit(Inputs(spark, data_dir, settings).table)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw mode and purpose values that cleaning doesn't know, and replaces by a default."""
-    return _audit(spark, data_dir, audits.unknown_codes)
+    return audits.unknown_codes(Inputs(spark, data_dir, settings).table)
+
+
+def unknown_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The raw department and commune codes that exist nowhere, as opposed to lying outside the study area."""
+    return audits.unknown_zones(Inputs(spark, data_dir, settings).table)
 
 
 def suspect_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,6 +21,10 @@ class Layout:
     def dataset(self) -> str:
         return self.sheet or self.table
 
+    @property
+    def raw_table(self) -> str:
+        return f"raw{self.year % 100 if self.year else ''}_{self.table}"
+
     @property
     def position(self) -> str:
         """The column that records where in its file a loaded row stood."""

@@ -28,6 +28,7 @@ TUNING = {
     # The streams keep state for as long as fieldwork lasts, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their generated code, and compile it faster without a class loader per session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -58,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master.partition("[")[0] != "local":
+    if master.partition("[")[0] not in ("local", "local-cluster"):
         raise SetupError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="tripweave-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -2,7 +2,7 @@
 
 A delivery is one folder. Files travel as rows with `delivery`, `file_name`, `file_path` and `file_bytes`, and
 each is decoded by one task. A sheet holds at most 1,048,576 rows and a row of bytes at most 2 GiB, which bounds
-the work of that task.
+the work of that task. `large_csv` reads CSV files beyond that size.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from tripweave.functions.columns import constant
 from tripweave.operators.numbering import number_by_value
 from tripweave.operators.skew import skew_join
 from tripweave.schemas import SURVEY_LAYOUTS, WORKBOOK_NAME, Layout
-from tripweave.session import spread_over_cores
+from tripweave.session import checkpointed, spread_over_cores
 from tripweave.sources import file_formats
 from tripweave.sources.filesystem import escape_glob
 from tripweave.sources.tables import file_stream, has_table, read_table, stream_table
@@ -109,28 +109,33 @@ def manifest(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return entries.select("delivery", F.inline("entries"))
 
 
+def resent_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The files that repeat, byte for byte, one that comes earlier in file order. Only their digests are shuffled."""
+    digests = files_of(files, layouts).selectExpr(
+        "file_path", "sha2(file_bytes, 256) AS digest", "bigint(length(file_bytes)) AS size_bytes"
+    )
+    digests = checkpointed(digests)
+    originals = digests.groupBy("digest").agg(F.min("file_path").alias("original_path"))
+    repeats = skew_join(digests, originals, ["digest"]).where("file_path != original_path")
+    return repeats.select("file_path", "original_path", "size_bytes")
+
+
 def _inspect(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per file and dataset, with its `required` and `missing` headers and the `fault` behind the latter."""
-    sheets, expected = {}, []
+    sheets, datasets = {}, {}
     for layout in layouts:
-        earlier = sheets.setdefault(layout.file_name, [])
-        expected.append(
-            {"name": layout.file_name, "place": len(earlier), "dataset": layout.dataset, "required": layout.headers}
-        )
-        earlier.append(layout.sheet)
+        sheets.setdefault(layout.file_name, []).append(layout.sheet)
+        datasets.setdefault(layout.file_name, []).append(layout.dataset)
+    required = constant({layout.dataset: layout.headers for layout in layouts}, "map<string, array<string>>")
+    expected = constant(datasets, "map<string, array<string>>")[F.col("file_name")]
 
     read = partial(file_formats.read_headers, sheets=sheets, header_row=layouts[0].header_row)
     return (
         spread_over_cores(files_of(files, layouts), "file_path")
         .select("delivery", "file_path", "file_name", "file_bytes")
         .mapInArrow(read, "delivery string, file_path string, file_name string, headers array<array<string>>")
-        .select(
-            "*",
-            F.inline(
-                constant(expected, "array<struct<name string, place int, dataset string, required array<string>>>")
-            ),
-        )
-        .where("name = file_name")
+        .select("*", F.posexplode(expected).alias("place", "dataset"))
+        .withColumn("required", required[F.col("dataset")])
         .selectExpr(
             "delivery",
             "file_path",
@@ -172,13 +177,18 @@ def _without(files: DataFrame, unusable: DataFrame, layout: Layout) -> DataFrame
     return skew_join(files, unusable.select(unit), [unit], "left_anti")
 
 
-def _typed(name: str, data_type: str) -> str:
-    if data_type == "string":
-        return f"{name} AS {name}"
-    number = f"if({name} RLIKE r'{DECIMAL_NUMBER}', {name}, NULL)"
-    # Going through a decimal drops the fraction and, unlike a double, keeps all the digits of a long id.
-    exact = number if data_type == "double" else f"try_cast({number} AS decimal(38, 18))"
-    return f"try_cast({exact} AS {data_type}) AS {name}"
+def typed_columns(layout: Layout) -> list[str]:
+    """SQL that turns a file's columns of text, named by their headers, into the layout's typed columns."""
+
+    def typed(header: str, data_type: str) -> str:
+        if data_type == "string":
+            return header
+        number = f"if({header} RLIKE r'{DECIMAL_NUMBER}', {header}, NULL)"
+        # Going through a decimal drops the fraction and, unlike a double, keeps all the digits of a long id.
+        exact = number if data_type == "double" else f"try_cast({number} AS decimal(38, 18))"
+        return f"try_cast({exact} AS {data_type})"
+
+    return [f"{typed(name.upper(), data_type)} AS {name}" for name, data_type in layout.types.items()]
 
 
 def load(files: DataFrame, layout: Layout, unusable: DataFrame | None = None) -> DataFrame:
@@ -192,11 +202,9 @@ def load(files: DataFrame, layout: Layout, unusable: DataFrame | None = None) ->
         files = _without(files, unusable, layout)
     read = partial(file_formats.read_records, sheet=layout.sheet, header_row=layout.header_row, names=layout.headers)
     schema = ", ".join(["file_path string", "position bigint", *(f"{name} string" for name in layout.headers)])
-    texts = files.select("file_path", "file_bytes").mapInArrow(read, schema).toDF(
-        "file_path", "position", *layout.types
-    )
+    texts = files.select("file_path", "file_bytes").mapInArrow(read, schema)
     position = f"cast(position AS {'int' if layout.sheet else 'bigint'}) AS {layout.position}"
-    rows = texts.selectExpr("file_path", position, *(_typed(*column) for column in layout.types.items()))
+    rows = texts.selectExpr("file_path", position, *typed_columns(layout))
     return rows.where(" OR ".join(f"{name} IS NOT NULL" for name in layout.types)) if layout.sheet else rows
 
 

@@ -23,9 +23,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._matches("*")]
+
     def last_match(self, pattern: str) -> str | None:
         """The base name of the match that sorts last."""
-        matches = self._files.globStatus(self._new_path(f"{escape_glob(self._root)}/{pattern}"))
+        matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
     def size_of(self, name: str) -> int:
@@ -49,5 +52,8 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"Another writer has created {self._root}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._new_path(f"{escape_glob(self._root)}/{pattern}")) or ()
+
     def _path(self, name: str):
         return self._new_path(f"{self._root}/{name}")

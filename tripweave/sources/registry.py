@@ -7,6 +7,7 @@ from tripweave.errors import SourceError
 from tripweave.schemas import ZONE_REGISTRY
 from tripweave.sources import deliveries
 from tripweave.sources.filesystem import Folder, escape_glob
+from tripweave.sources.large_csv import read_large_csv
 from tripweave.sources.tables import has_table, read_table
 
 
@@ -33,8 +34,4 @@ def load_registry(files: DataFrame) -> DataFrame:
 
 def read_registry_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The registry's rows from a CSV export of its sheet, with the header on the first line."""
-    rows = spark.read.csv(path, header=True, **options)
-    missing = [name for name in ZONE_REGISTRY.headers if name not in rows.columns]
-    if missing:
-        raise SourceError(f"The zone registry {path} is unusable: missing_column: {', '.join(missing)}")
-    return rows.select(*(F.col(name.upper()).try_cast(kind).alias(name) for name, kind in ZONE_REGISTRY.types.items()))
+    return read_large_csv(spark, [path], ZONE_REGISTRY, **options).drop("src_row")

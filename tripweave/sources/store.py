@@ -1,11 +1,12 @@
 """Output tables that a stopped or repeated job can't leave half written.
 
 Every write goes to a new subfolder, and only then does a small version file list it. Readers follow the newest
-version file. Nothing is overwritten or deleted: subfolders that the newest version doesn't list can be cleared
-by the storage's own retention rules.
+version file. Nothing is overwritten or deleted: `superseded` tells which subfolders the storage's own
+retention rules may clear.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -18,6 +19,7 @@ from tripweave.errors import SourceError
 from tripweave.sources.filesystem import Folder, escape_glob
 
 MAX_PARTS = 16
+PART_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{12}")
 
 # Semicolon-separated UTF-8 text that keeps outer spaces, quotes and line breaks.
 CSV_EXPORT = {
@@ -98,6 +100,13 @@ class StoredTable:
         version = replace(added, parts=last.parts + added.parts, batch=last.batch if batch is None else batch)
         self._commit(self._compacted(version, last) if len(version.parts) > MAX_PARTS else version)
 
+    def superseded(self) -> list[str]:
+        """The subfolders of earlier versions and failed writes. Those of a write in progress aren't among them."""
+        version = self.version()
+        parts = filter(None, map(PART_NAME.fullmatch, self._folder.names()))
+        old = (part[0] for part in parts if int(part["number"]) <= version.number and part[0] not in version.parts)
+        return sorted(f"{self.path}/{name}" for name in old)
+
     def _compacted(self, version: Version, last: Version) -> Version:
         """Merge the small recent parts, sparing leading ones that outweigh everything after them."""
         sizes = [self._folder.size_of(part) for part in version.parts]

@@ -4,11 +4,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripweave.operators.skew import skew_join
 from tripweave.sources.store import StoredTable
 
+# A batch's households are summed up in about 2**5 ranges.
+RANGE_BITS = 5
+
 
 class StreamJob(ABC):
     """Keeps tables under `folder` up to date with one or more streams.
@@ -67,6 +71,22 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def touched_by(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch: the only ones whose results can change."""
+    stored = table.read()
+    if len(table.version().parts) > 1:
+        stored = stored.where(_within_ranges_of(batch, keys[0]))
     return skew_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def _within_ranges_of(batch: DataFrame, number: str) -> str:
+    """A few ranges that hold all the batch's values of an integer column.
+
+    Households are numbered as fieldwork goes on, so Parquet's statistics let this skip most of the older rows.
+    """
+    lowest, highest = batch.agg(F.min(number), F.max(number)).first()
+    if lowest is None:
+        return "false"
+    shift = max(0, (highest - lowest).bit_length() - RANGE_BITS)
+    ranges = batch.groupBy(F.shiftright(number, shift)).agg(F.min(number), F.max(number)).collect()
+    return " OR ".join(f"{number} >= {low} AND {number} <= {high}" for _, low, high in ranges)

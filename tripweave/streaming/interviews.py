@@ -31,8 +31,8 @@ class InterviewSessions(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.fragments.append(self._merged(batch), batch_id)
-        fragments = self._merged(touched_by(self.fragments.read(), batch, ["ident"]))
+        self.fragments.append(self._merged(batch).sortWithinPartitions("ident"), batch_id)
+        fragments = self._merged(touched_by(self.fragments, batch, ["ident"]))
         self.sessions.append(self._sessions_of(checkpointed(fragments)), batch_id)
 
     def result(self) -> DataFrame:

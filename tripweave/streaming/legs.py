@@ -12,7 +12,7 @@ from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import holds
 from tripweave.operators.checks import accepted_rows
 from tripweave.operators.intermodal import car_and_transit_positions, intermodal_class
-from tripweave.operators.skew import skew_join
+from tripweave.operators.skew import shuffled, skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.session import concurrently
 from tripweave.streaming.base import StreamJob, touched_by
@@ -47,20 +47,18 @@ class IntermodalTrips(StreamJob):
         )
         concurrently(
             self.spark,
-            lambda: self.trips.append(trips, batch_id),
-            lambda: self.leg_summaries.append(summaries, batch_id),
+            lambda: self.trips.append(trips.sortWithinPartitions("ident"), batch_id),
+            lambda: self.leg_summaries.append(summaries.sortWithinPartitions("ident"), batch_id),
         )
 
+        mixed = intermodal_class(F.min("first_transit"), F.max("last_car"))
         classes = (
-            touched_by(self.leg_summaries.read(), batch, RAW_TRIP_KEY)
+            touched_by(self.leg_summaries, batch, RAW_TRIP_KEY)
             .groupBy(*RAW_TRIP_KEY)
-            .agg(
-                intermodal_class(F.min("first_transit"), F.max("last_car")).alias("intermode_5"),
-                F.sum("legs").alias("legs"),
-            )
+            .agg(mixed.alias("intermode_5"), F.sum("legs").alias("legs"))
             .where("intermode_5 IS NOT NULL")
         )
-        revised = skew_join(self.trips.read(), classes, RAW_TRIP_KEY)
+        revised = skew_join(touched_by(self.trips, batch, RAW_TRIP_KEY), shuffled(classes), RAW_TRIP_KEY)
         self.classed.append(revised.select("src_row", *RAW_TRIP_KEY, "intermode_5", "legs"), batch_id)
 
     def result(self) -> DataFrame:
@@ -81,20 +79,16 @@ class UnmatchedLegs(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         trips = batch.where("NOT is_leg")
-        self.cover.append(self._cover_of(trips), batch_id)
+        self.cover.append(self._cover_of(trips).sortWithinPartitions("ident"), batch_id)
 
         legs = batch.where("is_leg").drop("is_leg").withColumn("is_open", F.lit(False))
         if self.alerts.exists():
-            legs = legs.unionByName(touched_by(self.alerts.read().where("is_open"), trips, RAW_TRIP_KEY))
-        cover = self._merged(touched_by(self.cover.read(), batch, RAW_TRIP_KEY))
+            legs = legs.unionByName(touched_by(self.alerts, trips, RAW_TRIP_KEY).where("is_open"))
+        cover = self._merged(touched_by(self.cover, batch, RAW_TRIP_KEY))
         entered = F.unix_micros("entered_at")
+        timed = legs.withColumn("period", units.round_down(entered, 2 * self.reach))
+        judged = skew_join(timed, shuffled(cover), [*RAW_TRIP_KEY, "period"], "left")
         unmatched = ~holds((entered >= F.col("covered_from")) | (entered <= F.col("covered_until")))
-        judged = skew_join(
-            legs.withColumn("period", units.round_down(entered, 2 * self.reach)),
-            cover,
-            [*RAW_TRIP_KEY, "period"],
-            "left",
-        )
         changed = judged.where(unmatched != F.col("is_open")).withColumn("is_open", unmatched)
         self.alerts.append(changed.select(*legs.columns), batch_id)
 
