@@ -53,7 +53,7 @@ def _trip_2018(dice: Dice, ident: int, np: int, nd: int) -> dict:
         "orhor": dice.mostly(departure, None, NAN, chance=risk),
         "desthor": dice.mostly(departure + dice.choice([-10, 0, 5, 15, 45, 200]), None, NAN, chance=risk),
         "dportee": dice.distance(),
-        "modp_h7": dice.mostly(dice.choice(TRIP_LABELS), None, "", "a1_tc", "A5_Vélo", chance=0.08),
+        "modp_h7": dice.mostly(dice.choice(TRIP_LABELS), None, "", "a1_tc", "A5_Ve\u0301lo", chance=0.08),
     }
 
 
@@ -86,9 +86,8 @@ def _survey_2018(dice: Dice) -> dict[str, list[dict]]:
             "changed_at": NEW_YEAR + timedelta(days=dice.choice([3, 31, 40, 151]), seconds=-dice.randrange(2)),
             "change_kind": dice.mostly(dice.choice(["upsert", "upsert", "delete"]), None, "DELETE", chance=0.1),
         }
-        changes += [
-            change | dice.mostly({}, {"nd": None}, {"destdep": "60"}, chance=0.15)
-        ] * dice.mostly(1, 2, chance=0.1)
+        change |= dice.mostly({}, {"nd": None}, {"destdep": "60"}, chance=0.15)
+        changes += [change] * dice.mostly(1, 2, chance=0.1)
     return {"raw18_trips": dice.filed(trips), "raw18_legs": dice.filed(legs), "trip_corrections": changes}
 
 

@@ -85,14 +85,8 @@ def test_draws_are_exact_in_number_even_in_chance_and_repeatable(spark):
     households = frame(spark, rows, "household_id bigint, departement_id string, household_weight double")
     drawn = draw_households(households, 0.07, seed=1).toArrow()
     strata = drawn.to_pandas().groupby("departement_id")
-    assert strata.draw_no.apply(sorted).to_dict() == {
-        department: list(range(1, count + 1)) for department, count in {
-            "75": 4900,
-            "92": 7,
-            "93": 8,
-            "unknown": 1,
-        }.items()
-    }
+    counts = {"75": 4900, "92": 7, "93": 8, "unknown": 1}
+    assert strata.draw_no.apply(sorted).to_dict() == {name: list(range(1, n + 1)) for name, n in counts.items()}
     assert strata.sample_weight.sum().tolist() == pytest.approx([2 * size for size in sizes.values()])
     assert np.histogram(strata.get_group("75").household_id, 7, (0, 70_000))[0] == pytest.approx(700, abs=100)
     assert_same_rows(draw_households(households.repartition(3), 0.07, seed=1), drawn)

@@ -10,7 +10,7 @@ from tripweave.functions.aggregates import percent_within, total, weighted_mean
 
 NAN, INFINITY = float("nan"), float("inf")
 MEANS = ["B616,SKATEBOARD", "B32", "B512", "B521", "B999", "b21", None]
-LABELS = ["A4_2RM", "A5_Vélo", "A5_Vélo", "A6_Autres", "A3_Voiture passager", None]
+LABELS = ["A4_2RM", "A5_Vélo", "A5_Ve\u0301lo", "A6_Autres", "A3_Voiture passager", None]
 
 CASES = [
     (codes.department_of, "string", ["75113", "92", "971", "", None], ["75", "92", "97", "", None]),
@@ -61,9 +61,8 @@ def test_one_column(spark, function, kind, values, expected):
 
 def test_two_columns(spark):
     rows, schema = [(24, 1), (1, None), (None, None), (2**31 - 1, 2)], "a int, b int"
-    assert evaluate(
-        spark, units.clock_to_seconds("a", "b"), rows, schema
-    ) == [86460, None, None, (2**31 - 1) * 3600 + 120]
+    latest = (2**31 - 1) * 3600 + 120
+    assert evaluate(spark, units.clock_to_seconds("a", "b"), rows, schema) == [86460, None, None, latest]
     assert evaluate(spark, demographics.has_license("a", "b"), rows, schema) == [True, True, False, False]
     assert evaluate(spark, demographics.vehicle_count("a", "b"), rows, schema) == [25, None, None, None]
     assert evaluate(spark, codes.person_key("a", "b"), rows[:2], schema) == ["24_1", None]
@@ -82,9 +81,8 @@ def test_next_tick_stays_within_the_ticks(spark):
 
 def test_consumption_units_count_the_oldest_member_as_one(spark):
     members = frame(spark, [(1, 40), (1, 14), (1, 13), (2, 9), (2, 9), (3, 70)], "household int, age int")
-    assert tuples(
-        members.groupBy("household").agg(demographics.consumption_units("age"))
-    ) == [(1, 1.8), (2, 1.3), (3, 1.0)]
+    households = members.groupBy("household").agg(demographics.consumption_units("age"))
+    assert tuples(households) == [(1, 1.8), (2, 1.3), (3, 1.0)]
 
 
 def test_sums_and_means_of_nothing(spark):
@@ -93,10 +91,9 @@ def test_sums_and_means_of_nothing(spark):
         [(1, None, 5.0), (2, 0.0, 5.0), (3, 1.0, 2.0), (3, 3.0, 6.0), (3, 9.0, None)],
         "g int, w double, x double",
     )
-    sums = rows.groupBy("g").agg(
-        total("w").alias("w"), weighted_mean("x", "w")
-    ).withColumn("p", percent_within("w", "g"))
-    assert tuples(sums) == [(1, 0, None, None), (2, 0, None, None), (3, 13, 5, 100)]
+    sums = rows.groupBy("g").agg(total("w").alias("w"), weighted_mean("x", "w"))
+    shares = sums.withColumn("percentage", percent_within("w", "g"))
+    assert tuples(shares) == [(1, 0, None, None), (2, 0, None, None), (3, 13, 5, 100)]
 
 
 def test_code_books_are_complete():

@@ -82,9 +82,8 @@ def test_car_ownership_ranks_owners_higher(given):
 def test_income_beats_the_median_class(given):
     known = given["impute_income_class"].query("not is_imputed")
     held_out, median = known[known.is_held_out], known[~known.is_held_out].income_class.median()
-    assert (
-        held_out.predicted_class - held_out.income_class
-    ).abs().mean() < 0.6 * (held_out.income_class - median).abs().mean()
+    error, naive = ((guess - held_out.income_class).abs().mean() for guess in (held_out.predicted_class, median))
+    assert error < 0.6 * naive
 
 
 def test_every_trip_gets_a_distance(either):
@@ -99,14 +98,11 @@ def test_distance_beats_the_median_of_the_mode(given):
     known = given["impute_trip_distance"].query("not is_imputed").merge(
         given["filter_2018_trips"][["src_row", "mode_7"]]
     )
-    held_out, medians = known[known.is_held_out], known[
-        ~known.is_held_out
-    ].groupby("mode_7").euclidean_distance.median()
-    errors = (
-        np.log(guess / held_out.euclidean_distance).abs().mean()
-        for guess in (held_out.predicted_distance, held_out.mode_7.map(medians))
-    )
-    assert next(errors) < 0.5 * next(errors)
+    held_out = known[known.is_held_out]
+    medians = known[~known.is_held_out].groupby("mode_7").euclidean_distance.median()
+    guesses = held_out.predicted_distance, held_out.mode_7.map(medians)
+    error, naive = (np.log(guess / held_out.euclidean_distance).abs().mean() for guess in guesses)
+    assert error < 0.5 * naive
 
 
 def test_held_out_answers_do_not_reach_a_model(spark, awkward_dir):
@@ -143,9 +139,8 @@ def test_gravity_leaves_out_modes_without_a_unique_solution(spark):
     dice = random.Random(1)
     points = [(dice.random(), dice.random(), dice.random()) for _ in range(30)]
     rows = [("level", 0.1, a, b, c) for a, b, c in points] + [("few", a, a, b, c) for a, b, c in points[1:]]
-    rows += [
-        ("collinear", c, a, b, 0.3 * a - b) for a, b, c in points
-    ] + [("one origin", a, 0.1, b, c) for a, b, c in points]
+    rows += [("collinear", c, a, b, 0.3 * a - b) for a, b, c in points]
+    rows += [("one origin", a, 0.1, b, c) for a, b, c in points]
     fits = gravity.fit_gravity(
         frame(spark, rows, "mode string, flow double, origin double, destination double, distance double")
     )
@@ -210,9 +205,8 @@ def test_everyone_has_the_type_of_the_closest_real_diary(either):
 
 def test_day_types_tell_working_days_from_school_days(given):
     days = given["day_sequence_typology"].merge(given["filter_2010_persons"])
-    one_type = unmatched_positions(
-        days.timeline.tolist(), days.representative_timeline.unique().tolist()
-    ).mean(axis=0).min()
+    representatives = days.representative_timeline.unique().tolist()
+    one_type = unmatched_positions(days.timeline.tolist(), representatives).mean(axis=0).min()
     assert days.day_type.nunique() == 8
     assert days.distance.mean() < 0.45 * one_type
     assert days[days.representative_timeline.str.count("W") > 20].employed.mean() > 0.9

@@ -78,16 +78,8 @@ def test_concatenation_keeps_order_and_skips_nulls(sliced, rows):
 
 def test_numbering_by_position_spans_all_64_bits(sliced):
     dice = random.Random(2)
-    positions = [
-        -(2**63),
-        2**63 - 1,
-        -1,
-        0,
-        65_535,
-        65_536,
-        2**40 - 1,
-        2**40,
-    ] + [dice.getrandbits(62) for _ in range(50)]
+    positions = [-(2**63), 2**63 - 1, -1, 0, 65_535, 65_536, 2**40 - 1, 2**40]
+    positions += [dice.getrandbits(62) for _ in range(50)]
     entries = [(position, 0) for position in positions] + [(77, tie) for tie in range(300)]
     table = frame(sliced, dice.sample(entries, len(entries)), "position bigint, tie int")
     numbered = number_by_position(table, ["position", "tie"], "id", start=1, many_ties=True)
@@ -97,7 +89,7 @@ def test_numbering_by_position_spans_all_64_bits(sliced):
 
 
 def test_numbering_by_value_follows_code_points(sliced):
-    names = ["", "Z", "a", "é", "￿", "🚲", 'quo"te', *(f"lot_{number}" for number in range(200))]
+    names = ["", "Z", "a", "é", "\uffff", "🚲", 'quo"te', *(f"lot_{number}" for number in range(200))]
     numbered = number_by_value(frame(sliced, [(name,) for name in names], "name string"), ["name"], "id")
     assert tuples(numbered, "id", "name") == list(enumerate(sorted(names)))
 

@@ -62,7 +62,7 @@ def test_appends_skip_replays_and_supersede_by_key(spark, tmp_path, monkeypatch)
 
 def test_csv_export_keeps_text_whole(spark, tmp_path):
     # Deliberately awkward texts, made up for the test.
-    pieces = ['"', ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "🚲", "\x00", "﻿", "null"]
+    pieces = ['"', ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "🚲", "\x00", "\ufeff", "null"]
     texts = [*pieces, *(one + other for one in pieces for other in pieces), "long " * 100_000, None]
     rows = list(enumerate(texts))
     table = StoredTable(spark, str(tmp_path), options=CSV_EXPORT)

@@ -93,9 +93,8 @@ def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path)
     def arrive(part: str, *minutes: int) -> str:
         rows = [{"ident": 1, "np": minute, "entered_at": NEW_YEAR + timedelta(minutes=minute)} for minute in minutes]
         write_tables(tmp_path, {"raw18_trips": rows}, f"_{part}")
-        (
-            tmp_path / "raw18_trips.parquet" / f"_{part}.parquet"
-        ).rename(tmp_path / "raw18_trips.parquet" / f"{part}.parquet")
+        hidden = tmp_path / "raw18_trips.parquet" / f"_{part}.parquet"
+        hidden.rename(hidden.with_stem(part))
         return str(tmp_path)
 
     job = InterviewSessions(spark, f"{tmp_path}/out")

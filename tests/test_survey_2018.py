@@ -95,9 +95,8 @@ def test_report_comes_in_print_order_and_lists_modes_of_dropped_trips(spark, dat
 
 def test_report_of_an_empty_area_has_no_percentages(spark, data_dir):
     report = modal_share_report(spark, data_dir, Settings(departments=("99",)))
-    assert set(
-        tuples(report, "modal_share_id", "nb_trips_W", "percentage")
-    ) == {("MS_mode_5", 0, None), ("MS_mode_7", 0, None)}
+    lines = set(tuples(report, "modal_share_id", "nb_trips_W", "percentage"))
+    assert lines == {("MS_mode_5", 0, None), ("MS_mode_7", 0, None)}
 
 
 def test_positions_class_every_short_sequence_as_its_chain_does(spark):
@@ -142,9 +141,8 @@ def test_rejected_rows_are_quarantined_and_drops_reported(spark, data_dir, tmp_p
     with caplog.at_level(logging.INFO, "tripweave"):
         jobs.clean_2018_persons(spark, data_dir, Settings(output_dir=str(tmp_path)))
     assert "Dropped 1 of 6 persons" in caplog.text
-    assert tuples(
-        StoredTable(spark, f"{tmp_path}/2018/quarantine/trips").read(), "src_row", "reason"
-    ) == [(10, "missing nd")]
+    quarantined = StoredTable(spark, f"{tmp_path}/2018/quarantine/trips").read()
+    assert tuples(quarantined, "src_row", "reason") == [(10, "missing nd")]
     assert StoredTable(spark, f"{tmp_path}/2018/cleaned/persons").read().count() == 5
 
 

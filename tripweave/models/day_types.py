@@ -39,10 +39,12 @@ def timelines(trips: DataFrame, homebound: DataFrame) -> DataFrame:
     step = F.greatest(F.col("last_arrival_time") / (SLOTS - 1), F.lit(SLOT_SECONDS))
     first, end = (units.next_tick(time, step, SLOTS) for time in ("starts", "ends"))
     at_rest = homebound.withColumn("last_arrival_time", F.lit(0.0))
-    # Only spells that fill a slot are left, which is at most `SLOTS` per person.
-    pieces = spells(
-        trips, at_rest, "person_id", "last_arrival_time"
-    ).withColumns({"slot": first, "slots": end - first}).where("slots > 0")
+    pieces = (
+        spells(trips, at_rest, "person_id", "last_arrival_time")
+        .withColumns({"slot": first, "slots": end - first})
+        # This leaves at most `SLOTS` spells per person, however long the diary.
+        .where("slots > 0")
+    )
     letters = F.repeat(codes.recode("activity", LETTERS), F.col("slots"))
     return concatenate(pieces, ["person_id"], "slot", {"timeline": letters}, "")
 

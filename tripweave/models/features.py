@@ -27,10 +27,12 @@ class Features:
     def __add__(self, other: "Features") -> "Features":
         return Features(F.concat(self.values, other.values), self.size + other.size)
 
-    def __mul__(self, other: "Features") -> "Features":
-        """The interactions of the two: every product of one feature from each."""
-        products = F.transform(self.values, lambda own: F.transform(other.values, lambda value: own * value))
-        return Features(F.flatten(products), self.size * other.size)
+    def per(self, column: ColumnOrName, values: Sequence[str]) -> "Features":
+        """A separate copy of the features for each value of a column, which must hold one of them."""
+        place = F.array_position(constant(list(values), "array<string>"), as_column(column)).cast("int") - 1
+        size, before, zero = self.size * len(values), self.size * place, F.lit(0.0)
+        padded = F.concat(F.array_repeat(zero, before), self.values, F.array_repeat(zero, size - self.size - before))
+        return Features(padded, size)
 
 
 def numbers(*columns: ColumnOrName) -> Features:
@@ -83,7 +85,7 @@ def class_probabilities(
 ) -> DataFrame:
     """Fit a logit of a `label` numbered from 0, and give every row its array of `probabilities`."""
     examples = _examples(rows, kept, label, features)
-    learner = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=100, tol=1e-3)
+    learner = LogisticRegression(weightCol="weight", regParam=ridge, maxIter=40, tol=1e-3)
     scored = learner.fit(_training_set(examples, features.size, range(classes))).transform(examples)
     return scored.select(*kept, "is_held_out", vector_to_array(F.col("probability")).alias("probabilities"))
 

@@ -1,6 +1,8 @@
 """Segments of travellers with a similar mix of modes and purposes."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ PROFILE = {
 }
 
 
-def traveller_segments(trips: DataFrame, *, seed: int, segments: int = 6, starts: int = 4) -> DataFrame:
+def traveller_segments(trips: DataFrame, *, seed: int, segments: int = 6, starts: int = 3) -> DataFrame:
     """Cluster the travellers of published `LinkedSurvey.trips` by k-means on the fractions of their trips.
 
     Most people share their profile with many others, so k-means runs on the distinct profiles, weighted by their
@@ -31,12 +33,13 @@ def traveller_segments(trips: DataFrame, *, seed: int, segments: int = 6, starts
     if profiles.isEmpty():
         return persons.selectExpr("person_id", "trips", "0 AS segment", "0D AS centre_distance")
 
-    learners = (
-        KMeans(k=segments, seed=seed + start, weightCol="count", predictionCol="segment", maxIter=50)
-        for start in range(starts)
-    )
-    models = concurrently(trips.sparkSession, *(lambda learner=learner: learner.fit(profiles) for learner in learners))
-    placed = min(models, key=lambda model: model.summary.trainingCost).transform(persons.withColumn("features", vector))
+    def fit(start: int) -> KMeansModel:
+        learner = KMeans(k=segments, seed=seed + start, weightCol="count", predictionCol="segment", maxIter=50)
+        return learner.fit(profiles)
+
+    models = concurrently(trips.sparkSession, *(partial(fit, start) for start in range(starts)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    placed = best.transform(persons.withColumn("features", vector))
 
     centres = placed.groupBy("segment").agg(*(F.avg(name).alias(f"centre_{name}") for name in PROFILE))
     squares = " + ".join(f"pow({name} - centre_{name}, 2)" for name in PROFILE)

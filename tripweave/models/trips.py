@@ -68,7 +68,7 @@ def impute_distance(trips: DataFrame, area: StudyArea) -> DataFrame:
     distance, minutes = F.col("euclidean_distance"), F.abs(units.trip_duration()) / units.MINUTE
     curve = numbers(F.lit(1), minutes == 0) + piecewise(F.log(minutes), [math.log(knot) for knot in MINUTE_KNOTS])
     features = (
-        one_hot("mode_7", MODES_7) * curve
+        curve.per("mode_7", MODES_7)
         + one_hot("origin_departement_id", area.departments)
         + numbers(F.expr("origin_departement_id = destination_departement_id"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions import units
-from tripweave.functions.columns import constant, or_default
+from tripweave.functions.columns import constant, holds
 from tripweave.operators.checks import accepted_rows, any_null, without_nan
 from tripweave.operators.shares import shares_of_cells, weighted_trips
 from tripweave.operators.skew import skew_join
@@ -84,11 +84,8 @@ def monthly_modal_shares(
     disqualifies them. Versions alike in both are added up first, and only the sums are repeated per month.
     """
     calendar = constant([month.isoformat() for month in sorted(set(months))], "array<date>")
-    holding = F.filter(
-        calendar, lambda month: or_default(
-            month >= F.col("valid_from"), True
-        ) & or_default(month < F.col("valid_until"), True)
-    )
+    starts, ends = F.col("valid_from"), F.col("valid_until")
+    holding = F.filter(calendar, lambda month: ~holds((month < starts) | (month >= ends)))
     versions = decode_trips(history)
     absences = (
         versions.where(disqualifies(area))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions import codes, units
-from tripweave.functions.aggregates import and_all, row_count, total
+from tripweave.functions.aggregates import and_all, row_count
 from tripweave.functions.columns import nan_to_null
 from tripweave.operators.ordered_groups import OrderedGroups, group_sum, sum_before
-from tripweave.operators.shares import weighted_trips
+from tripweave.operators.shares import sum_cells, weighted_trips
 from tripweave.session import checkpointed
 
 DISTANCE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -27,9 +27,8 @@ def weighted_quantiles(
     `histogram` has one row per group and value. Nothing is interpolated, and a group may be of any size.
     """
     histogram = checkpointed(histogram)
-    running = OrderedGroups.of(histogram, by, [value]).annotate(
-        histogram, below=sum_before("weight"), whole=group_sum("weight")
-    )
+    groups = OrderedGroups.of(histogram, by, [value])
+    running = groups.annotate(histogram, below=sum_before("weight"), whole=group_sum("weight"))
     reached, whole = F.col("below") + F.col("weight"), F.col("whole")
     lowest = (
         F.min(F.when(reached >= whole * (share - slack), F.col(value))).alias(name)
@@ -77,8 +76,4 @@ def trips_under_way(
         units.next_tick("departure_time", step, ticks).alias("first_tick"),
         units.next_tick("arrival_time", step, ticks).alias("end_tick"),
     )
-    return (
-        each_tick(spans, "tick")
-        .groupBy((F.col("tick") * step).alias("at_seconds"), mode)
-        .agg(total("trips").alias("trips"), total("nb_trips_W").alias("nb_trips_W"))
-    )
+    return sum_cells(each_tick(spans, "tick"), (F.col("tick") * step).alias("at_seconds"), mode)

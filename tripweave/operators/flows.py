@@ -9,7 +9,7 @@ from tripweave.functions.columns import named, or_default
 from tripweave.operators.weighting import fit_margins
 from tripweave.operators.zones import between_known_communes
 from tripweave.schemas import PERSON_KEY
-from tripweave.session import checkpointed
+from tripweave.session import checkpointed, concurrently
 
 DEPARTMENT_PAIR = ("origin_departement_id", "destination_departement_id")
 COMMUNE_PAIR = ("origin_commune_id", "destination_commune_id")
@@ -93,16 +93,15 @@ def balance_commune_flows(
     trips_2010: DataFrame, trips_2018: DataFrame, zones: DataFrame, iterations: int = 20
 ) -> DataFrame:
     """Scale the 2010 flows between communes to the 2018 departures and arrivals, known only per department."""
-    seed = checkpointed(
-        commune_flows(trips_2010.where("trip_weight > 0"), zones, F.sum("trip_weight").alias("seed_weight"))
-    )
-    later = checkpointed(
-        trips_2018.where("trip_weight > 0").groupBy(*DEPARTMENT_PAIR).agg(F.sum("trip_weight").alias("weight"))
+    weight, counts = F.sum("trip_weight"), F.col("trip_weight") > 0
+    seed, later = concurrently(
+        zones.sparkSession,
+        lambda: checkpointed(commune_flows(trips_2010.where(counts), zones, weight.alias("seed_weight"))),
+        lambda: checkpointed(trips_2018.where(counts).groupBy(*DEPARTMENT_PAIR).agg(weight.alias("weight"))),
     )
     cells, margins = seed.withColumn("balanced_weight", F.col("seed_weight")), {}
     for end in ("origin", "destination"):
         cells = cells.join(_commune_targets(seed, later, end), f"{end}_commune_id")
         margins[f"{end}_commune_id"] = f"{end}_target"
-    return fit_margins(cells, "balanced_weight", margins, iterations).select(
-        *COMMUNE_PAIR, "seed_weight", "balanced_weight"
-    )
+    balanced = fit_margins(cells, "balanced_weight", margins, iterations)
+    return balanced.select(*COMMUNE_PAIR, "seed_weight", "balanced_weight")

@@ -65,20 +65,10 @@ def shared_car_trips(trips: DataFrame, tolerance: int = 10 * units.MINUTE) -> Da
         .agg(F.min("trip_id").alias("driver_trip_id"), F.min_by("person_id", "trip_id").alias("driver_person_id"))
         .withColumn("choice", F.row_number().over(same_moment))
         .where("choice <= 2")
-        .select(
-            *place,
-            slot.alias("slot"),
-            "member",
-            "driver_trip_id",
-            "driver_person_id",
-            F.col("departure_time").alias("leaves"),
-        )
-    )
-    passengers = trips.where("mode = 'car_passenger'").select(
-        "trip_id", "survey_person_id", "departure_time", *place, F.explode(
-            F.array(slot - 1, slot, slot + 1)
-        ).alias("slot")
+        .withColumn("slot", slot)
+        .withColumnRenamed("departure_time", "leaves")
     )
+    passengers = trips.where("mode = 'car_passenger'").withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
     gap = F.abs(F.col("leaves") - F.col("departure_time"))
     candidate = F.when(
         (gap <= tolerance) & (F.col("member") != F.col("survey_person_id")),

@@ -8,11 +8,11 @@ Spark can do before the shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.functions.aggregates import percent_within, row_count, total
-from tripweave.functions.columns import constant, nan_to_null, or_default
+from tripweave.functions.aggregates import percent_within, row_count
+from tripweave.functions.columns import constant, named, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following, previous
-from tripweave.operators.shares import weighted_trips
+from tripweave.operators.shares import sum_cells, weighted_trips
 from tripweave.operators.skew import HotKeys, shuffled, skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.schemas import LEGS_2018, PERSON_KEY, TRIP_KEY, TRIPS_2018, Layout
@@ -47,20 +47,32 @@ def intermodal_class(first_transit: Column, last_car: Column) -> Column:
 
 def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
     """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit."""
-    classes = (
-        intermodal_class(*car_and_transit_positions(f"mode_route_{n}", order)).alias(f"intermode_{n}") for n in SCHEMES
+    positions = {n: car_and_transit_positions(f"mode_route_{n}", order) for n in SCHEMES}
+    classes = {f"intermode_{n}": intermodal_class(*positions[n]) for n in SCHEMES}
+    mixed = (
+        # The five-class car and pt include the seven-class ones, so these filters serve both schemes.
+        legs.where("mode_route_5 IN ('car', 'pt')")
+        .groupBy(*TRIP_KEY)
+        .agg(*named(classes))
+        .where("intermode_5 IS NOT NULL")
     )
-    # The five-class car and pt include the seven-class ones, so one filter serves both schemes.
-    mixed = legs.where(
-        "mode_route_5 IN ('car', 'pt')"
-    ).groupBy(*TRIP_KEY).agg(*classes).where("intermode_5 IS NOT NULL")
     joined = skew_join(trips, mixed, TRIP_KEY, "left")
     return joined.withColumns({f"intermode_{n}": F.nvl(f"intermode_{n}", f"mode_{n}") for n in SCHEMES})
 
 
 def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator: str) -> DataFrame:
     slices = OrderedGroups.of(legs, TRIP_KEY, [order]).slice_number
-    return shuffled(concatenate(legs, TRIP_KEY, order, texts, separator, slices))
+    return concatenate(legs, TRIP_KEY, order, texts, separator, slices)
+
+
+def _beside_summary(legs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The legs of the trips that have a summary, each with it, for a second look at them."""
+    return HotKeys.of(legs, TRIP_KEY).join(legs, shuffled(summaries), "inner", "src_row")
+
+
+def _counted_with(trips: DataFrame, summaries: DataFrame, how: str, *by: str) -> DataFrame:
+    """Join summaries of legs to `weighted_trips`. Adding up the copies of a trip first leaves no hot key."""
+    return weighted_trips(trips, *TRIP_KEY, *by).join(shuffled(summaries), list(TRIP_KEY), how)
 
 
 def classify_with_chains(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
@@ -72,7 +84,7 @@ def classify_with_chains(trips: DataFrame, legs: DataFrame, order: str = "src_ro
         mixed = F.when(chain.contains("ptcar"), "pt_car").when(chain.contains("carpt"), "car_pt")
         return F.nvl(mixed, f"mode_{scheme}")
 
-    chained = skew_join(trips, _chain_legs(legs, order, masked, ""), TRIP_KEY, "left")
+    chained = skew_join(trips, shuffled(_chain_legs(legs, order, masked, "")), TRIP_KEY, "left")
     return chained.withColumns({f"intermode_{n}": chain_class(n) for n in SCHEMES})
 
 
@@ -83,13 +95,14 @@ def feeder_classes(trips: DataFrame, legs: DataFrame, order: str = "src_row") ->
         .groupBy(*TRIP_KEY, F.col("mode_route_7").alias("feeder"))
         .agg(F.min(order).alias("first_feeder"), F.max(order).alias("last_feeder"))
     )
-    transit = legs.where("mode_route_7 = 'pt'").select(*TRIP_KEY, F.col(order).alias("transit"))
     cases = " ".join(
         f"WHEN '{feeder}' THEN if(bool_or({test}), '{passed}', '{failed}')"
         for feeder, (test, passed, failed) in FEEDER_CLASSES.items()
     )
-    classes = skew_join(transit, spans, TRIP_KEY).groupBy(*TRIP_KEY, "feeder").agg(
-        F.expr(f"CASE feeder {cases} END AS intermode")
+    classes = (
+        _beside_summary(legs.where("mode_route_7 = 'pt'").withColumn("transit", F.col(order)), spans)
+        .groupBy(*TRIP_KEY, "feeder")
+        .agg(F.expr(f"CASE feeder {cases} END AS intermode"))
     )
     return skew_join(trips, shuffled(classes), TRIP_KEY).select("src_row", "feeder", "intermode", "trip_weight")
 
@@ -100,7 +113,7 @@ def main_mode_agreement(trips: DataFrame, legs: DataFrame) -> DataFrame:
     rank = F.array_position(hierarchy, F.expr("if(mode_route_7 = 'outside', 'other', mode_route_7)")).cast("int")
     implied = legs.groupBy(*TRIP_KEY).agg(F.element_at(hierarchy, F.min(rank)).alias("implied_mode"))
     modes = {"reported_mode": F.col("mode_7"), "implied_mode": or_default("implied_mode", "none")}
-    return weighted_trips(skew_join(trips, shuffled(implied), TRIP_KEY, "left").withColumns(modes), *modes)
+    return sum_cells(_counted_with(trips, implied, "left", "mode_7"), *named(modes))
 
 
 def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
@@ -112,33 +125,20 @@ def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_r
     rides = legs.where(mode == "pt").groupBy(*TRIP_KEY).agg(F.min(order).alias("boards"), F.max(order).alias("alights"))
     access = F.max_by(mode, F.when(position < F.col("boards"), F.struct(mode != "walk", position)))
     egress = F.min_by(mode, F.when(position > F.col("alights"), F.struct(mode == "walk", position)))
-    sides = (
-        skew_join(legs, shuffled(rides), TRIP_KEY)
-        .groupBy(*TRIP_KEY)
-        .agg(
-            or_default(access, "none").alias("access_mode"),
-            or_default(egress, "none").alias("egress_mode"),
-            F.count_if(mode == "pt").alias("boardings"),
-        )
-    )
-    return (
-        skew_join(trips, shuffled(sides), TRIP_KEY)
-        .groupBy("access_mode", "egress_mode")
-        .agg(
-            row_count().alias("trips"), F.sum("boardings").alias("boardings"), total("trip_weight").alias("nb_trips_W")
-        )
-        .withColumn("percentage", percent_within("nb_trips_W"))
-    )
+    ends = {"access_mode": or_default(access, "none"), "egress_mode": or_default(egress, "none")}
+    sides = _beside_summary(legs, rides).groupBy(*TRIP_KEY).agg(*named(ends), F.count_if(mode == "pt").alias("rides"))
+    figures = {"trips": F.sum("trips"), "boardings": F.expr("sum(trips * rides)"), "nb_trips_W": F.sum("nb_trips_W")}
+    pairs = _counted_with(trips, sides, "inner").groupBy(*ends).agg(*named(figures))
+    return pairs.withColumn("percentage", percent_within("nb_trips_W"))
 
 
 def top_leg_sequences(trips: DataFrame, legs: DataFrame, top: int = 10, order: str = "src_row") -> DataFrame:
     """The most frequent sequences of leg modes behind each reported main mode, with runs written once."""
-    sequences = _chain_legs(legs, order, {"leg_sequence": F.col("mode_route_7")}, ">")
-    sequence = or_default(F.regexp_replace("leg_sequence", REPEATED_MODE, "$1"), "none")
-    joined = skew_join(trips, sequences, TRIP_KEY, "left").withColumn("leg_sequence", sequence)
+    chains = _chain_legs(legs, order, {"chain": F.col("mode_route_7")}, ">")
+    sequence = or_default(F.regexp_replace("chain", REPEATED_MODE, "$1"), "none")
     rank = F.row_number().over(Window.partitionBy("mode_7").orderBy(F.desc("trips"), "leg_sequence"))
     return (
-        weighted_trips(joined, "mode_7", "leg_sequence")
+        sum_cells(_counted_with(trips, chains, "left", "mode_7"), "mode_7", sequence.alias("leg_sequence"))
         .select("mode_7", rank.alias("sequence_rank"), "leg_sequence", "trips", "nb_trips_W")
         .where(F.col("sequence_rank") <= top)
     )
@@ -154,12 +154,9 @@ def transfers(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> Data
         .groupBy(*TRIP_KEY, "from_mode", F.col("mode_route_7").alias("to_mode"))
         .agg(row_count().alias("changes"))
     )
-    return (
-        skew_join(trips, shuffled(changes), TRIP_KEY)
-        .groupBy("from_mode", "to_mode")
-        .agg(F.sum("changes").alias("transfers"), total(F.expr("changes * trip_weight")).alias("weighted_transfers"))
-        .withColumn("percentage", percent_within("weighted_transfers"))
-    )
+    figures = {"transfers": F.expr("sum(changes * trips)"), "weighted_transfers": F.expr("sum(changes * nb_trips_W)")}
+    pairs = _counted_with(trips, changes, "inner").groupBy("from_mode", "to_mode").agg(*named(figures))
+    return pairs.withColumn("percentage", percent_within("weighted_transfers"))
 
 
 def park_and_ride_pairs(classified: DataFrame) -> DataFrame:

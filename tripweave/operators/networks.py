@@ -10,6 +10,7 @@ from tripweave.operators.flows import COMMUNE_PAIR, commune_flows, leaves_commun
 from tripweave.session import checkpointed
 
 BROADCAST_ROWS = 1_000_000
+JUMPS_PER_CHECKPOINT = 2
 LINKS_PER_CHECKPOINT = 4
 
 
@@ -26,25 +27,25 @@ def _components(successors: DataFrame) -> DataFrame:
     every commune agrees with its successor, after a number of steps logarithmic in the longest chain.
     """
     walks = checkpointed(successors.withColumns({"ahead": F.col("successor"), "lowest": F.col("successor")}))
-    size = walks.count()
+    size, kept = walks.count(), successors.columns
     while True:
-        for _ in range(2):
+        for _ in range(JUMPS_PER_CHECKPOINT):
             onward = walks.selectExpr("commune_id AS ahead", "ahead AS further", "lowest AS component")
-            jumped = walks.drop("component").join(_lookup(onward, size), "ahead")
-            walks = jumped.withColumns(
-                {"ahead": F.col("further"), "lowest": F.least("lowest", "component")}
-            ).drop("further")
+            walks = (
+                walks.drop("component")
+                .join(_lookup(onward, size), "ahead")
+                .selectExpr(*kept, "further AS ahead", "least(lowest, component) AS lowest", "component")
+            )
         walks = checkpointed(walks)
         labels = walks.selectExpr("commune_id AS successor", "component")
         if walks.join(_lookup(labels, size), ["successor", "component"], "left_anti").isEmpty():
-            return walks.select(*successors.columns, "component")
+            return walks.select(*kept, "component")
 
 
 def travel_basins(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Link each commune to where most of its trips from home go, and group the communes that links connect."""
-    flows = commune_flows(
-        trips.where(leaves_commune() & F.expr("preceding_purpose = 'home'")), zones, row_count().alias("trips")
-    )
+    from_home = trips.where(leaves_commune() & F.expr("preceding_purpose = 'home'"))
+    flows = commune_flows(from_home, zones, row_count().alias("trips"))
     strongest = flows.groupBy(F.col("origin_commune_id").alias("commune_id")).agg(
         F.expr("min_by(destination_commune_id, (-trips, destination_commune_id)) AS main_destination")
     )
@@ -62,23 +63,20 @@ def shortest_paths(links: DataFrame, hubs: DataFrame) -> DataFrame:
     been steps, so the search is over once no path is that long.
     """
     communes = links.select(F.explode(F.array(*COMMUNE_PAIR)).alias("commune_id")).union(hubs).distinct()
-    moves = checkpointed(
-        links.selectExpr("origin_commune_id AS commune_id", "destination_commune_id AS onward", "seconds", "1 AS hops")
-        .union(communes.selectExpr("commune_id", "commune_id", "0D", "0"))
-    )
+    rides = links.selectExpr(*COMMUNE_PAIR, "seconds", "1").toDF("commune_id", "onward", "seconds", "hops")
+    moves = checkpointed(rides.union(communes.selectExpr("commune_id", "commune_id", "0D", "0")))
     moves = _lookup(moves, moves.count())
-    paths = hubs.selectExpr(
-        "hub_commune_id", "hub_commune_id AS commune_id", "struct(0D AS travel_seconds, 0 AS links) AS cost"
-    )
-    cheapest = F.expr(
-        "min(struct(cost.travel_seconds + seconds AS travel_seconds, cost.links + hops AS links)) AS cost"
-    )
-    steps = 0
+
+    nothing = "struct(0D AS travel_seconds, 0 AS links)"
+    extended = "struct(cost.travel_seconds + seconds AS travel_seconds, cost.links + hops AS links)"
+    paths, steps = hubs.selectExpr("hub_commune_id", "hub_commune_id AS commune_id", f"{nothing} AS cost"), 0
     while steps == 0 or not paths.where(F.col("cost.links") == steps).isEmpty():
         for _ in range(LINKS_PER_CHECKPOINT):
-            paths = paths.join(moves, "commune_id").groupBy(
-                "hub_commune_id", F.expr("onward AS commune_id")
-            ).agg(cheapest)
+            paths = (
+                paths.join(moves, "commune_id")
+                .groupBy("hub_commune_id", F.col("onward").alias("commune_id"))
+                .agg(F.expr(f"min({extended}) AS cost"))
+            )
         paths = checkpointed(paths)
         steps += LINKS_PER_CHECKPOINT
     return paths.select("hub_commune_id", "commune_id", "cost.*")
@@ -87,9 +85,8 @@ def shortest_paths(links: DataFrame, hubs: DataFrame) -> DataFrame:
 def transit_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Shortest transit times from each department's busiest commune, over the median durations of reported trips."""
     rides = trips.where(leaves_commune() & F.expr("mode = 'pt' AND trip_duration > 0"))
-    durations = commune_flows(
-        rides, zones, row_count().alias("trips"), row_count().alias("weight"), by=("trip_duration",)
-    )
+    counts = row_count().alias("trips"), row_count().alias("weight")
+    durations = commune_flows(rides, zones, *counts, by=("trip_duration",))
     links = checkpointed(weighted_quantiles(durations, COMMUNE_PAIR, "trip_duration", {"seconds": 0.5}, slack=0.0))
     hubs = (
         links.groupBy("origin_commune_id")

@@ -33,10 +33,14 @@ def weighted_trips(trips: DataFrame, *by: str | Column) -> DataFrame:
     return trips.groupBy(*by).agg(row_count().alias("trips"), total("trip_weight").alias("nb_trips_W"))
 
 
+def sum_cells(cells: DataFrame, *by: str | Column) -> DataFrame:
+    """Add up rows of `weighted_trips` into coarser groups."""
+    return cells.groupBy(*by).agg(total("trips").alias("trips"), total("nb_trips_W").alias("nb_trips_W"))
+
+
 def shares_of_cells(cells: DataFrame, *group: str) -> DataFrame:
-    """Add up cells of `weighted_trips` per group and `mode`, with each mode's percentage of its group."""
-    sums = cells.groupBy(*group, "mode").agg(total("trips").alias("trips"), total("nb_trips_W").alias("nb_trips_W"))
-    return sums.withColumn("percentage", percent_within("nb_trips_W", *group))
+    """Add up rows of `weighted_trips` per group and `mode`, with each mode's percentage of its group."""
+    return sum_cells(cells, *group, "mode").withColumn("percentage", percent_within("nb_trips_W", *group))
 
 
 def modal_share(trips: DataFrame, mode: str, *group: str) -> DataFrame:

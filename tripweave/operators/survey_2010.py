@@ -258,12 +258,24 @@ def households_of(persons: DataFrame, *more: Column) -> DataFrame:
     return persons.groupBy(*own).agg(demographics.consumption_units("age").alias("consumption_units"), *verdicts, *more)
 
 
+def cleaned_table(name: str, linked: DataFrame) -> DataFrame:
+    """The cleaned households, persons or trips among linked ones."""
+    return require_columns(linked.where("NOT is_incomplete"), PUBLISHED_2010[name])
+
+
+def published_table(name: str, linked: DataFrame) -> DataFrame:
+    """The same rows as `restrict` gives, but without any join, from a survey that was linked with an area."""
+    return require_columns(linked.where("is_published"), PUBLISHED_2010[name])
+
+
 def clean(persons: DataFrame, trips: DataFrame) -> Survey2010:
     """The cleaned survey: those of a `LinkedSurvey`'s persons whose trips all have times."""
-    linked = Survey2010(households_of(persons), persons, trips)
-    return Survey2010._make(
-        table.where("NOT is_incomplete").select(*PUBLISHED_2010[name]) for name, table in linked._asdict().items()
-    )
+    return Survey2010._make(map(cleaned_table, Survey2010._fields, [households_of(persons), persons, trips]))
+
+
+def publish(persons: DataFrame, trips: DataFrame) -> Survey2010:
+    """The published survey, straight from the persons and trips of a `LinkedSurvey` with an area."""
+    return Survey2010._make(map(published_table, Survey2010._fields, [households_of(persons), persons, trips]))
 
 
 def restrict(survey: Survey2010, area: StudyArea) -> Survey2010:

@@ -1,15 +1,12 @@
 """Jobs about the 2010 households and their members."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.operators import households, weighting
-from tripweave.operators.survey_2010 import LinkedSurvey, Survey2010, households_of
+from tripweave.operators.survey_2010 import LinkedSurvey, households_of, publish
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
-from tripweave.schemas import PUBLISHED_2010
-from tripweave.session import checkpointed, concurrently
+from tripweave.session import checkpointed
 from tripweave.settings import DEFAULTS, Settings
 
 
@@ -33,18 +30,10 @@ def shared_car_trips(spark: SparkSession, data_dir: str, settings: Settings = DE
 def household_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw a repeatable sample of households per department, and store it with its persons and trips."""
     survey, outputs = Inputs(spark, data_dir, settings).numbered_2010, Outputs(spark, settings)
-    persons = checkpointed(survey.persons)
-    linked = Survey2010(households_of(persons), persons, survey.trips)
-    published = Survey2010._make(
-        rows.where("is_published").select(*PUBLISHED_2010[name]) for name, rows in linked._asdict().items()
-    )
-    drawn = outputs.write(
-        "2010/sample/draws", households.draw_households(published.households, settings.sampling_rate, settings.seed)
-    )
-    sample = households.sampled_survey(published, drawn)
-    concurrently(
-        spark, *(partial(outputs.write, f"2010/sample/{name}", rows) for name, rows in sample._asdict().items())
-    )
+    published = publish(checkpointed(survey.persons), survey.trips)
+    draws = households.draw_households(published.households, settings.sampling_rate, settings.seed)
+    drawn = outputs.write("2010/sample/draws", draws)
+    outputs.write_all("2010/sample", households.sampled_survey(published, drawn)._asdict())
     return drawn
 
 

@@ -2,13 +2,15 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripweave import __version__
 from tripweave.errors import CheckFailed
 from tripweave.operators import checks
-from tripweave.session import scratch_folder
+from tripweave.session import concurrently, scratch_folder
 from tripweave.settings import Settings
 from tripweave.sources.store import StoredTable
 
@@ -28,7 +30,8 @@ class Outputs:
 
     def stamped(self, *origins: str) -> "Outputs":
         """The same folder, where a table already written from the same `origins` is reused instead of rebuilt."""
-        return Outputs(self._spark, Settings(output_dir=self.folder, strict=self.strict), json.dumps(origins))
+        stamp = json.dumps([__version__, *origins])
+        return Outputs(self._spark, Settings(output_dir=self.folder, strict=self.strict), stamp)
 
     def table(self, name: str, **table_options) -> StoredTable:
         return StoredTable(self._spark, f"{self.folder}/{name}", **table_options)
@@ -44,6 +47,11 @@ class Outputs:
             audit(stored)
         return stored
 
+    def write_all(self, folder: str, tables: Mapping[str, Rows], *alongside: Callable) -> dict[str, DataFrame]:
+        """Write several tables at the same time, together with any other actions."""
+        writes = (partial(self.write, f"{folder}/{name}", rows) for name, rows in tables.items())
+        return dict(zip(tables, concurrently(self._spark, *writes, *alongside)))
+
     def report(self, name: str, findings: Rows, what: str, *, fatal: bool = False) -> DataFrame:
         """Store findings, and log how many there are or, if they are `fatal`, stop."""
         stored = self.write(name, findings)
@@ -59,9 +67,7 @@ class Outputs:
         self.report(name, violations, what, fatal=self.strict)
 
     def report_unusable(self, year: int, faults: Rows) -> DataFrame:
-        return self.report(
-            f"{year}/reports/unusable_sources", faults, f"Faults that make deliveries of {year} unusable"
-        )
+        return self.report(f"{year}/reports/unusable_sources", faults, f"Faults in the deliveries of {year}")
 
     def quarantine(self, year: int, name: str, raw: DataFrame, required: Sequence[str]) -> None:
         self.enforce(f"{year}/quarantine/{name}", checks.rejected_rows(raw, required), f"Rejected {name} of {year}")
@@ -77,10 +83,7 @@ class Outputs:
         """Write the published trips. In strict mode a missing distance leaves the previous ones in place."""
 
         def audit(stored: DataFrame) -> None:
-            self.enforce(
-                f"{year}/reports/missing_distances",
-                checks.missing_distances(stored),
-                f"Trips of {year} without a distance",
-            )
+            unmeasured = checks.missing_distances(stored)
+            self.enforce(f"{year}/reports/missing_distances", unmeasured, f"Trips of {year} without a distance")
 
         return self.write(f"{year}/published/trips", trips, audit)

@@ -17,9 +17,8 @@ def run_modal_share(spark: SparkSession, data_dir: str, settings: Settings = DEF
     run = Run2018(spark, data_dir, settings)
     survey = run.publish()
     domain = shares.mode_domain(run.decoded_trips, "mode_5", "mode_7")
-    return run.outputs.write(
-        "2018/reports/modal_share", shares.modal_share_report(intermodal.classify(survey.trips, survey.legs), domain)
-    )
+    report = shares.modal_share_report(intermodal.classify(survey.trips, survey.legs), domain)
+    return run.results.write("2018/reports/modal_share", report).orderBy("report_rank")
 
 
 def run_survey_2010(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,10 +6,10 @@ cleaned tables depend only on the delivered files; published ones also on the zo
 
 from collections.abc import Callable
 from functools import cached_property, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave import __version__
 from tripweave.operators import survey_2010, survey_2018
 from tripweave.operators.survey_2010 import LinkedSurvey, Survey2010
 from tripweave.operators.survey_2018 import Survey2018
@@ -20,9 +20,18 @@ from tripweave.session import concurrently
 from tripweave.settings import Settings
 from tripweave.sources import deliveries, registry
 
+Survey = TypeVar("Survey", Survey2018, Survey2010)
+
+
+def _load_area(spark: SparkSession, data_dir: str, settings: Settings, outputs: Outputs) -> StudyArea:
+    files = registry.registry_files(spark, data_dir, settings.edition)
+    stamped = outputs.stamped(deliveries.fingerprint(files, [ZONE_REGISTRY]).contents)
+    zones = stamped.write(f"zones/{settings.edition}", lambda: registry.load_registry(files))
+    return study_area(select_zones(zones, settings.regions, settings.departments))
+
 
 class Run:
-    """What the runs of both years share: the study area and the loaded tables."""
+    """What the runs of both years share: the study area, the loaded tables and the order of publishing."""
 
     year: int
 
@@ -30,48 +39,49 @@ class Run:
         self._spark = spark
         self._layouts = deliveries.survey_layouts(self.year, settings.workbook_name)
         self._files = deliveries.read_deliveries(spark, data_dir)
-        base = Outputs(spark, settings)
+        outputs = Outputs(spark, settings)
         delivered, self.area = concurrently(
             spark,
             lambda: deliveries.fingerprint(self._files, self._layouts),
-            lambda: _load_area(spark, data_dir, settings, base),
+            lambda: _load_area(spark, data_dir, settings, outputs),
         )
-        self._intake = base.stamped(__version__, *delivered)
-        self._stages = base.stamped(__version__, delivered.contents)
-        self.outputs = base.stamped(__version__, delivered.contents, *self.area.departments)
+        self._intake = outputs.stamped(delivered.listing, delivered.contents)
+        self._stages = outputs.stamped(delivered.contents)
+        self.results = outputs.stamped(delivered.contents, *self.area.departments)
 
     @cached_property
     def loaded(self) -> dict[str, DataFrame]:
         """The typed rows of all usable deliveries, shaped like the raw tables."""
-        layouts = self._layouts
+        faults = partial(deliveries.unusable_sources, self._files, self._layouts)
+        numbers = partial(deliveries.file_order, self._files, self._layouts)
         unusable, order = concurrently(
             self._spark,
-            lambda: self._intake.report_unusable(self.year, lambda: deliveries.unusable_sources(self._files, layouts)),
-            lambda: self._stages.write(
-                f"{self.year}/loaded/files", lambda: deliveries.file_order(self._files, layouts)
-            ),
+            lambda: self._intake.report_unusable(self.year, faults),
+            lambda: self._stages.write(f"{self.year}/loaded/files", numbers),
         )
 
         def load(layout: Layout) -> DataFrame:
             return deliveries.with_source_row(deliveries.load(self._files, layout, unusable), layout, order)
 
-        loads = {layout.table: partial(load, layout) for layout in layouts}
-        return dict(zip(loads, self._store("loaded", loads)))
-
-    def _store(self, stage: str, tables: dict, *checks: Callable) -> list[DataFrame]:
-        """Write the tables of a stage side by side, while the given checks run."""
-        outputs = self.outputs if stage == "published" else self._stages
-        writes = [partial(outputs.write, f"{self.year}/{stage}/{name}", rows) for name, rows in tables.items()]
-        return concurrently(self._spark, *writes, *checks)[: len(tables)]
+        tables = {layout.table: partial(load, layout) for layout in self._layouts}
+        return self._stages.write_all(f"{self.year}/loaded", tables)
 
     def _quarantine(self, name: str, required: tuple[str, ...]) -> Callable:
         return partial(self._stages.quarantine, self.year, name, self.loaded[name], required)
 
-    def _publish(self, survey: Survey2018 | Survey2010) -> dict[str, DataFrame]:
+    def _store_persons(self, persons: Callable[[], DataFrame], checks: list[Callable]) -> DataFrame:
+        """Store everyone, numbered, while the checks on the loaded rows run."""
+        return self._stages.write_all(f"{self.year}/linked", {"persons": persons}, *checks)["persons"]
+
+    def _store_cleaned(self, survey: Survey, persons: DataFrame) -> Survey:
+        report = partial(self._stages.report_dropped, self.year, persons)
+        return survey._replace(**self._stages.write_all(f"{self.year}/cleaned", survey._asdict(), report))
+
+    def _store_published(self, survey: Survey) -> Survey:
         """The trips go first, so that nothing is published if their check stops the run."""
         others = survey._asdict()
-        trips = self.outputs.publish_trips(self.year, others.pop("trips"))
-        return {"trips": trips, **dict(zip(others, self._store("published", others)))}
+        trips = self.results.publish_trips(self.year, others.pop("trips"))
+        return survey._replace(trips=trips, **self.results.write_all(f"{self.year}/published", others))
 
 
 class Run2018(Run):
@@ -82,42 +92,24 @@ class Run2018(Run):
         return survey_2018.decode_trips(self.loaded["trips"])
 
     def clean(self) -> Survey2018:
-        quarantines = [self._quarantine(name, survey_2018.RAW_TRIP_KEY) for name in self.loaded]
-        (persons,) = self._store(
-            "linked", {"persons": lambda: survey_2018.number_persons(self.decoded_trips)}, *quarantines
-        )
-        legs = survey_2018.decode_legs(self.loaded["legs"])
-        cleaned = survey_2018.clean(self.decoded_trips, legs, persons, keep=["file_path", "sheet_row"])
-        return Survey2018._make(
-            self._store("cleaned", cleaned._asdict(), lambda: self._stages.report_dropped(self.year, persons))
-        )
+        trips, legs = self.decoded_trips, survey_2018.decode_legs(self.loaded["legs"])
+        checks = [self._quarantine(name, survey_2018.RAW_TRIP_KEY) for name in self.loaded]
+        persons = self._store_persons(lambda: survey_2018.number_persons(trips), checks)
+        return self._store_cleaned(survey_2018.clean(trips, legs, persons, keep=["file_path", "sheet_row"]), persons)
 
     def publish(self) -> Survey2018:
-        return Survey2018(**self._publish(survey_2018.restrict(self.clean(), self.area)))
+        return self._store_published(survey_2018.restrict(self.clean(), self.area))
 
 
 class Run2010(Run):
     year = 2010
 
     def clean(self) -> Survey2010:
-        survey = LinkedSurvey(Survey2010(**self.loaded))
-        persons, trips = self._store(
-            "linked",
-            {"persons": lambda: survey.persons, "trips": lambda: survey.trips},
-            lambda: self._stages.check_household_sizes(lambda: survey.size_mismatches),
-            *(self._quarantine(name, required) for name, required in survey_2010.REQUIRED_VALUES.items()),
-        )
-        cleaned = survey_2010.clean(persons, trips)
-        return Survey2010._make(
-            self._store("cleaned", cleaned._asdict(), lambda: self._stages.report_dropped(self.year, persons))
-        )
+        linked = LinkedSurvey(Survey2010(**self.loaded))
+        checks = [self._quarantine(name, required) for name, required in survey_2010.REQUIRED_VALUES.items()]
+        checks.append(partial(self._stages.check_household_sizes, linked.size_mismatches))
+        persons = self._store_persons(lambda: linked.persons, checks)
+        return self._store_cleaned(survey_2010.clean(persons, linked.trips), persons)
 
     def publish(self) -> Survey2010:
-        return Survey2010(**self._publish(survey_2010.restrict(self.clean(), self.area)))
-
-
-def _load_area(spark: SparkSession, data_dir: str, settings: Settings, outputs: Outputs) -> StudyArea:
-    files = registry.registry_files(spark, data_dir, settings.edition)
-    stamped = outputs.stamped(__version__, deliveries.fingerprint(files, [ZONE_REGISTRY]).contents)
-    zones = stamped.write(f"zones/{settings.edition}", lambda: registry.load_registry(files))
-    return study_area(select_zones(zones, settings.regions, settings.departments))
+        return self._store_published(survey_2010.restrict(self.clean(), self.area))

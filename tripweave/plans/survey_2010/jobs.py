@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.operators.checks import require_columns
-from tripweave.operators.survey_2010 import REQUIRED_VALUES, LinkedSurvey, households_of
+from tripweave.operators.survey_2010 import REQUIRED_VALUES, LinkedSurvey, cleaned_table, households_of, published_table
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.schemas import PUBLISHED_2010
@@ -19,11 +18,7 @@ def _link(spark: SparkSession, data_dir: str, outputs: Outputs, *quarantined: st
 
 
 def _write_cleaned(outputs: Outputs, name: str, linked: DataFrame) -> DataFrame:
-    return outputs.write(f"2010/cleaned/{name}", linked.where("NOT is_incomplete").select(*PUBLISHED_2010[name]))
-
-
-def _published(name: str, linked: DataFrame) -> DataFrame:
-    return require_columns(linked.where("is_published"), PUBLISHED_2010[name])
+    return outputs.write(f"2010/cleaned/{name}", cleaned_table(name, linked))
 
 
 def link_2010_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,16 +66,16 @@ def clean_2010_trips(spark: SparkSession, data_dir: str, settings: Settings = DE
 def filter_2010_households(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the households that have a published member. Their size and consumption units stay as they were."""
     households = households_of(Inputs(spark, data_dir, settings).numbered_2010.persons)
-    return Outputs(spark, settings).write("2010/published/households", _published("households", households))
+    return Outputs(spark, settings).write("2010/published/households", published_table("households", households))
 
 
 def filter_2010_persons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the cleaned persons who live in the study area and make all their trips, if any, inside it."""
     persons = Inputs(spark, data_dir, settings).numbered_2010.persons
-    return Outputs(spark, settings).write("2010/published/persons", _published("persons", persons))
+    return Outputs(spark, settings).write("2010/published/persons", published_table("persons", persons))
 
 
 def filter_2010_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the trips of the published persons, and report those without a distance."""
     trips = Inputs(spark, data_dir, settings).numbered_2010.trips
-    return Outputs(spark, settings).publish_trips(2010, _published("trips", trips))
+    return Outputs(spark, settings).publish_trips(2010, published_table("trips", trips))

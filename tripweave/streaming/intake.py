@@ -64,18 +64,19 @@ class DailyIntake(StreamJob):
 
     def prepare(self, raw_trips: DataFrame) -> DataFrame:
         # Spark allows one aggregation in update mode, so all rows and their first copies go into the same one.
-        rows = without_nan(raw_trips.drop("src_row"))
-        tagged = rows.withColumn("is_entry", F.lit(False)).union(
-            rows.dropDuplicates().withColumn("is_entry", F.lit(True))
-        )
-        entry = F.col("is_entry")
-        return tagged.groupBy(
-            units.utc_date("entered_at").alias("entry_day"),
-            or_default(codes.department_of("resdep"), "unknown").alias("departement_id"),
-        ).agg(
-            F.count_if(entry).alias("entries"),
-            (F.count_if(~entry) - F.count_if(entry)).alias("resent_rows"),
-            F.count_if(entry & units.lacks_time("orhor", "desthor")).alias("untimed_entries"),
+        rows, entry = without_nan(raw_trips.drop("src_row")), F.col("is_entry")
+        return (
+            rows.withColumn("is_entry", F.lit(False))
+            .union(rows.dropDuplicates().withColumn("is_entry", F.lit(True)))
+            .groupBy(
+                units.utc_date("entered_at").alias("entry_day"),
+                or_default(codes.department_of("resdep"), "unknown").alias("departement_id"),
+            )
+            .agg(
+                F.count_if(entry).alias("entries"),
+                (F.count_if(~entry) - F.count_if(entry)).alias("resent_rows"),
+                F.count_if(entry & units.lacks_time("orhor", "desthor")).alias("untimed_entries"),
+            )
         )
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import units
-from tripweave.functions.columns import holds
+from tripweave.functions.columns import holds, named
 from tripweave.operators.ordered_groups import OrderedGroups, max_before, sum_before
 from tripweave.session import checkpointed
 from tripweave.streaming.base import StreamJob, touched_by
@@ -39,10 +39,9 @@ class InterviewSessions(StreamJob):
         return self.sessions.read()
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
-        periods = fragments.groupBy("ident", "np", units.round_down("earliest", self.gap).alias("period"))
-        return periods.agg(
-            F.min("earliest").alias("earliest"), F.max("latest").alias("latest"), F.sum("trips").alias("trips")
-        ).drop("period")
+        figures = {"earliest": F.min("earliest"), "latest": F.max("latest"), "trips": F.sum("trips")}
+        period = units.round_down("earliest", self.gap).alias("period")
+        return fragments.groupBy("ident", "np", period).agg(*named(figures)).drop("period")
 
     def _sessions_of(self, fragments: DataFrame) -> DataFrame:
         households = OrderedGroups.of(fragments, ["ident"], ["earliest", "np"])

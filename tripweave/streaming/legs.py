@@ -12,7 +12,7 @@ from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import holds
 from tripweave.operators.checks import accepted_rows
 from tripweave.operators.intermodal import car_and_transit_positions, intermodal_class
-from tripweave.operators.skew import shuffled, skew_join
+from tripweave.operators.skew import HotKeys, shuffled, skew_join
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.session import concurrently
 from tripweave.streaming.base import StreamJob, touched_by
@@ -87,7 +87,7 @@ class UnmatchedLegs(StreamJob):
         cover = self._merged(touched_by(self.cover, batch, RAW_TRIP_KEY))
         entered = F.unix_micros("entered_at")
         timed = legs.withColumn("period", units.round_down(entered, 2 * self.reach))
-        judged = skew_join(timed, shuffled(cover), [*RAW_TRIP_KEY, "period"], "left")
+        judged = HotKeys.of(timed, [*RAW_TRIP_KEY, "period"]).join(timed, shuffled(cover), "left", "src_row")
         unmatched = ~holds((entered >= F.col("covered_from")) | (entered <= F.col("covered_until")))
         changed = judged.where(unmatched != F.col("is_open")).withColumn("is_open", unmatched)
         self.alerts.append(changed.select(*legs.columns), batch_id)
