@@ -2,7 +2,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from tests.support.compare import tuples
+from tests.support.compare import configured, tuples
 from tests.support.tables import frame
 from tripweave import codebooks
 from tripweave.functions import codes, demographics, units
@@ -55,8 +55,10 @@ def evaluate(spark, expression, rows, schema):
 
 
 @pytest.mark.parametrize(("function", "kind", "values", "expected"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_one_column(spark, function, kind, values, expected):
-    assert evaluate(spark, function("x"), [(value,) for value in values], f"x {kind}") == expected
+@pytest.mark.parametrize("ansi", ["true", "false"], ids=["ansi", "legacy"])
+def test_one_column(spark, ansi, function, kind, values, expected):
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert evaluate(spark, function("x"), [(value,) for value in values], f"x {kind}") == expected
 
 
 def test_two_columns(spark):

@@ -4,15 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripweave import codebooks
-from tripweave.functions.columns import ColumnOrName, as_column, constant, or_default
+from tripweave.functions.columns import ColumnOrName, look_up, or_default
 
 
 def recode(code: ColumnOrName, book: dict, default: str | None = None) -> Column:
     """Look a text or integer code up in a book; null and unknown codes give the default."""
-    classes = constant(book, "map<string, string>")
-    if any(isinstance(key, int) for key in book):
-        classes = classes.cast("map<bigint, string>")
-    return or_default(classes[as_column(code)], default)
+    return or_default(look_up(code, book, "string"), default)
 
 
 def _merged_mode(code: ColumnOrName, book: dict) -> Column:

@@ -18,9 +18,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """A literal array or map, sent to Spark in one piece instead of element by element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant(values: list, data_type: str) -> Column:
+    """A literal array, sent to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def look_up(key: ColumnOrName, table: dict, value_type: str) -> Column:
+    """The value of a text or integer key in a small literal table; null if it isn't there."""
+    key_type = "bigint" if any(isinstance(known, int) for known in table) else "string"
+    keys, values = constant(list(table), f"array<{key_type}>"), constant(list(table.values()), f"array<{value_type}>")
+    return F.map_from_arrays(keys, values)[as_column(key)]
 
 
 def holds(condition: Column) -> Column:

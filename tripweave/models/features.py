@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import ColumnOrName, as_column, constant, or_default
+from tripweave.functions.columns import ColumnOrName, as_column, constant, look_up, or_default
 from tripweave.session import checkpointed
 
 # One household in five, with all its persons and trips, is kept out of training to measure the model.
@@ -43,7 +43,7 @@ def numbers(*columns: ColumnOrName) -> Features:
 def one_hot(column: ColumnOrName, values: Sequence) -> Features:
     """One indicator per value; all are 0 for any other value."""
     rows = {str(value): [float(value == other) for other in values] for value in values}
-    indicators = constant(rows, "map<string, array<double>>")[as_column(column).cast("string")]
+    indicators = look_up(as_column(column).cast("string"), rows, "array<double>")
     return Features(F.nvl(indicators, constant([0.0] * len(values), "array<double>")), len(values))
 
 

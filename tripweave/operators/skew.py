@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import constant, or_default
+from tripweave.functions.columns import look_up, or_default
 
 SLICE_ROWS_SETTING = "spark.tripweave.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -79,8 +79,7 @@ class HotKeys:
         """An inner, left, semi or anti join that scatters a hot key's rows by `row_id` and copies its lookup."""
         if not self.salts:
             return skew_join(rows, lookup, self.keys, how)
-        salts = constant(self.salts, "map<string, int>").cast("map<bigint, int>")[key_hash(self.keys)]
-        salts = or_default(salts, 1)
+        salts = or_default(look_up(key_hash(self.keys), self.salts, "int"), 1)
         scattered = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")

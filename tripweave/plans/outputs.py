@@ -23,7 +23,7 @@ class Outputs:
     """Tables are named by survey year, stage and content, as in `2018/published/trips`."""
 
     def __init__(self, spark: SparkSession, settings: Settings, stamp: str | None = None):
-        self.folder = settings.output_dir or scratch_folder(spark)
+        self.folder = (settings.output_dir or scratch_folder(spark)).removesuffix("/")
         self.strict = settings.strict
         self.stamp = stamp
         self._spark = spark

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.errors import SetupError
@@ -40,8 +40,12 @@ _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tripweave").config(map={**TUNING, **(config or {})})
+    """Start a session, tuned where neither `config` nor spark-submit says otherwise."""
+    config = dict(config or {})
+    # What spark-submit has set is known only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((TUNING | config).items())))
+    settings = TUNING | dict(SparkConf().getAll()) | config
+    builder = SparkSession.builder.config(map=settings).appName("tripweave")
     return (builder.master(master) if master else builder).getOrCreate()
 
 

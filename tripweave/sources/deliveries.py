@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.aggregates import total
-from tripweave.functions.columns import constant
+from tripweave.functions.columns import look_up
 from tripweave.operators.numbering import number_by_value
 from tripweave.operators.skew import skew_join
 from tripweave.schemas import SURVEY_LAYOUTS, WORKBOOK_NAME, Layout
@@ -126,16 +126,15 @@ def _inspect(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     for layout in layouts:
         sheets.setdefault(layout.file_name, []).append(layout.sheet)
         datasets.setdefault(layout.file_name, []).append(layout.dataset)
-    required = constant({layout.dataset: layout.headers for layout in layouts}, "map<string, array<string>>")
-    expected = constant(datasets, "map<string, array<string>>")[F.col("file_name")]
+    required = {layout.dataset: layout.headers for layout in layouts}
 
     read = partial(file_formats.read_headers, sheets=sheets, header_row=layouts[0].header_row)
     return (
         spread_over_cores(files_of(files, layouts), "file_path")
         .select("delivery", "file_path", "file_name", "file_bytes")
         .mapInArrow(read, "delivery string, file_path string, file_name string, headers array<array<string>>")
-        .select("*", F.posexplode(expected).alias("place", "dataset"))
-        .withColumn("required", required[F.col("dataset")])
+        .select("*", F.posexplode(look_up("file_name", datasets, "array<string>")).alias("place", "dataset"))
+        .withColumn("required", look_up("dataset", required, "array<string>"))
         .selectExpr(
             "delivery",
             "file_path",
