@@ -80,7 +80,11 @@ def test_cells_of_every_kind(spark, addressed):
     ]
 
 
-def test_records_of_every_kind(spark):
+@pytest.mark.parametrize("piece_records", [None, 1, 2], ids=["whole", "single records", "pairs of records"])
+def test_records_of_every_kind(spark, monkeypatch, piece_records):
+    if piece_records:
+        monkeypatch.setattr(deliveries, "LARGE_CSV_BYTES", 0)
+        monkeypatch.setattr(deliveries, "PIECE_RECORDS", piece_records)
     lines = [
         "",
         '"NQUEST",RESDEP,"NO\nTE",RESCOMM,POIDSM,NB_VELO,NB_VD,NB_2RM,REVENU,MNP\r',
@@ -170,6 +174,19 @@ def test_workbooks_can_have_another_name(spark, damaged_dir):
     assert tuples(loaded, "file_path") == [("stray/SURVEY_2018.xlsx",)]
 
 
+def test_files_that_are_not_needed_are_never_opened(spark, tmp_path):
+    folder = write_files(tmp_path, {"lot/enquête 20+18.xlsx": workbook(SHEETS), "lot/video.bin": bytes(100_000)})
+    settings = Settings(workbook_name="enquête 20+18.xlsx")
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "50000"}):
+        assert jobs.load_2018_legs(spark, folder, settings).count() == 1
+        deliveries.fingerprint(deliveries.read_deliveries(spark, folder), SURVEY_LAYOUTS)
+
+
+def test_a_folder_without_deliveries_is_an_error(spark, tmp_path):
+    with pytest.raises(SourceError, match="nor any delivery"):
+        jobs.source_manifest(spark, str(tmp_path))
+
+
 def test_registry_selection(spark, tmp_path):
     folder = write_files(tmp_path, {"codes_2016/zones.xlsx": registry_workbook(ZONES)})
 

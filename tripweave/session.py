@@ -25,6 +25,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lookups such as the excluded persons are a few percent of the rows: hash them rather than sort both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches are kept for some hundreds of groups, for which Spark would otherwise sort all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The streams keep state for as long as fieldwork lasts, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

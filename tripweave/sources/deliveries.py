@@ -1,8 +1,8 @@
 """The files that field offices deliver: finding them, checking them and loading them as typed rows.
 
-A delivery is one folder. Files travel as rows with `delivery`, `file_name`, `file_path` and `file_bytes`, and
-each is decoded by one task. A sheet holds at most 1,048,576 rows and a row of bytes at most 2 GiB, which bounds
-the work of that task. `large_csv` reads CSV files beyond that size.
+A delivery is one folder. Files travel as rows with `delivery`, `file_name`, `file_path` and `file_bytes`. A
+workbook is decoded by one task, which the format's 1,048,576 rows per sheet bound; a large CSV file is cut into
+pieces first. A row holds at most 2 GiB, and `large_csv` reads CSV files beyond that.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,11 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.errors import SourceError
 from tripweave.functions.aggregates import total
 from tripweave.functions.columns import look_up
 from tripweave.operators.numbering import number_by_value
@@ -29,6 +31,8 @@ cloudpickle.register_pickle_by_value(file_formats)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 POSITION_BITS = 31
+LARGE_CSV_BYTES = 2 * 1024**2
+PIECE_RECORDS = 20_000
 
 
 def all_layouts(workbook_name: str = WORKBOOK_NAME) -> list[Layout]:
@@ -45,7 +49,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The table `survey_files` if the folder has it, else the files in its subfolders."""
     if has_table(spark, folder, "survey_files"):
         return read_table(spark, folder, "survey_files")
-    return read_files(spark, f"{escape_glob(folder)}/*/*")
+    try:
+        return read_files(spark, f"{escape_glob(folder)}/*/*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise SourceError(f"{folder} has neither survey_files.parquet nor any delivery") from error
+        raise
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,15 +73,22 @@ def _as_files(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "substring_index(path, '/', -2) AS file_path",
         "split_part(path, '/', -2) AS delivery",
-        "split_part(path, '/', -1) AS file_name",
+        # A filter on the metadata, unlike one on the path, keeps Spark from opening the other files.
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "modificationTime AS modified_at",
         "content AS file_bytes",
+        "length AS size_bytes",
     )
 
 
+def _size(files: DataFrame) -> Column:
+    """Listed files know their size without being read."""
+    return F.col("size_bytes") if "size_bytes" in files.columns else F.length("file_bytes").cast("bigint")
+
+
 def files_of(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The non-empty files that bear the name of one of the layouts."""
-    return files.where(F.col("file_name").isin({layout.file_name for layout in layouts}) & (F.length("file_bytes") > 0))
+    return files.where(F.col("file_name").isin({layout.file_name for layout in layouts}) & (_size(files) > 0))
 
 
 class Fingerprint(NamedTuple):
@@ -84,15 +100,16 @@ class Fingerprint(NamedTuple):
 
 def fingerprint(files: DataFrame, layouts: Sequence[Layout]) -> Fingerprint:
     """Sums of hashes, which don't depend on the files' order, nor on times that copying would change."""
-    is_read = F.col("file_name").isin({layout.file_name for layout in layouts})
-    hashes = F.xxhash64("file_path"), F.when(is_read, F.xxhash64("file_path", "file_bytes"))
-    return Fingerprint._make(files.agg(*(total(each.cast("decimal(20)")).cast("string") for each in hashes)).first())
+    paths = files.select(F.xxhash64("file_path").alias("listing"))
+    contents = files_of(files, layouts).select(F.xxhash64("file_path", "file_bytes").alias("contents"))
+    sums = (total(F.col(name).cast("decimal(20)")).cast("string") for name in Fingerprint._fields)
+    return Fingerprint._make(paths.unionByName(contents, allowMissingColumns=True).agg(*sums).first())
 
 
 def manifest(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per delivery and required file, with its size. An empty file counts as missing."""
     years = {layout.file_name: layout.year for layout in layouts}
-    size = F.nullif(F.length("file_bytes"), F.lit(0)).cast("bigint")
+    size = F.nullif(_size(files), F.lit(0))
     sizes = {name: F.max(F.when(F.col("file_name") == name, size)) for name in years}
 
     def entry(name: str) -> Column:
@@ -190,6 +207,15 @@ def typed_columns(layout: Layout) -> list[str]:
     return [f"{typed(name.upper(), data_type)} AS {name}" for name, data_type in layout.types.items()]
 
 
+def _in_pieces(csv_files: DataFrame) -> DataFrame:
+    """Share the records of large files among tasks. Finding where they end is a small part of decoding them."""
+    is_large = F.length("file_bytes") > LARGE_CSV_BYTES
+    cut = partial(file_formats.cut_csv, piece_records=PIECE_RECORDS)
+    pieces = csv_files.where(is_large).mapInArrow(cut, "file_path string, file_bytes binary, records_before bigint")
+    scattered = pieces.repartition("file_path", "records_before")
+    return csv_files.where(~is_large).unionByName(scattered, allowMissingColumns=True)
+
+
 def load(files: DataFrame, layout: Layout, unusable: DataFrame | None = None) -> DataFrame:
     """The typed rows of one dataset from all its files but the `unusable` ones, with their path and position.
 
@@ -201,7 +227,8 @@ def load(files: DataFrame, layout: Layout, unusable: DataFrame | None = None) ->
         files = _without(files, unusable, layout)
     read = partial(file_formats.read_records, sheet=layout.sheet, header_row=layout.header_row, names=layout.headers)
     schema = ", ".join(["file_path string", "position bigint", *(f"{name} string" for name in layout.headers)])
-    texts = files.select("file_path", "file_bytes").mapInArrow(read, schema)
+    contents = files.select("file_path", "file_bytes")
+    texts = (contents if layout.sheet else _in_pieces(contents)).mapInArrow(read, schema)
     position = f"cast(position AS {'int' if layout.sheet else 'bigint'}) AS {layout.position}"
     rows = texts.selectExpr("file_path", position, *typed_columns(layout))
     return rows.where(" OR ".join(f"{name} IS NOT NULL" for name in layout.types)) if layout.sheet else rows

@@ -13,7 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from itertools import islice
+from itertools import islice, pairwise
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -134,14 +134,27 @@ def _decimal_text(stored: str) -> str:
     if stored.isdecimal():
         return str(int(stored))
     number = float(stored)
-    return str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
+    shortest = str(int(number)) if number.is_integer() else repr(number)
+    return format(Decimal(shortest), "f") if "e" in shortest else shortest
 
 
-def _csv_rows(content: bytes) -> Iterator[NumberedRow]:
-    """The records of a Latin-1 file, numbered from 0 for the header and skipping blank lines."""
+def _csv_records(content: bytes) -> Iterator[tuple[list[str], int]]:
+    """The records of a Latin-1 file, skipping blank lines, each with the offset at which it ends."""
+    end = 0
+
+    def lines() -> Iterator[str]:
+        nonlocal end
+        for line in io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline=""):
+            end += len(line)
+            yield line
+
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    records = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline=""))
-    return enumerate(dict(enumerate(record)) for record in records if record)
+    return ((record, end) for record in csv.reader(lines()) if record)
+
+
+def _csv_rows(content: bytes) -> Iterator[NumberedRow]:
+    """The header has the number 0."""
+    return enumerate(dict(enumerate(record)) for record, _ in _csv_records(content))
 
 
 def _header(rows: Iterator[NumberedRow], header_row: int) -> dict[str, int]:
@@ -166,12 +179,28 @@ def sheet_headers(content: bytes, sheets: Sequence[str | None], header_row: int)
         return None
 
 
-def _records(path: str, content: bytes, sheet: str | None, header_row: int, names: Sequence[str]) -> Iterator[tuple]:
+def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One file at a time, so that only one is held twice."""
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+
+
+def _records(file: dict, sheet: str | None, header_row: int, names: Sequence[str]) -> Iterator[tuple]:
+    path, content, before = file["file_path"], file["file_bytes"], file.get("records_before") or 0
     rows = Workbook(content).rows(sheet) if sheet else _csv_rows(content)
     header = _header(rows, header_row if sheet else 0)
     columns = [header[name] for name in names]
     for number, cells in rows:
-        yield path, number, *[cells.get(column) or None for column in columns]
+        yield path, before + number, *[cells.get(column) or None for column in columns]
+
+
+def cut_csv(batches: Iterable[pa.RecordBatch], piece_records: int) -> Iterator[pa.RecordBatch]:
+    """Cut CSV files between records, into pieces that each repeat the header and count the `records_before`."""
+    for file in _files(batches):
+        content = file["file_bytes"]
+        cuts = [end for _, end in islice(_csv_records(content), 0, None, piece_records)]
+        for index, (start, end) in enumerate(pairwise([*cuts, len(content)])):
+            piece = {"file_bytes": content[: cuts[0]] + content[start:end], "records_before": index * piece_records}
+            yield pa.RecordBatch.from_pylist([file | piece])
 
 
 def read_headers(
@@ -190,11 +219,6 @@ def read_records(
 ) -> Iterator[pa.RecordBatch]:
     """Expand files into their records: the file's path, the position in it and the named columns as text."""
     schema = pa.schema({"file_path": pa.string(), "position": pa.int64(), **dict.fromkeys(names, pa.string())})
-    records = (
-        record
-        for batch in batches
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"])
-        for record in _records(path, content.as_py(), sheet, header_row, names)
-    )
+    records = (record for file in _files(batches) for record in _records(file, sheet, header_row, names))
     while chunk := list(islice(records, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
