@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, configured, tuples
 from tests.support.tables import frame
 from tripweave.operators import ordered_groups as groups
+from tripweave.operators.lookups import BROADCAST_ROWS_SETTING, Lookup
 from tripweave.operators.numbering import number_by_position, number_by_value
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate
 from tripweave.operators.skew import SLICE_ROWS_SETTING, HotKeys, skew_join
@@ -142,3 +143,12 @@ def test_adaptive_execution_can_split_a_skew_join(spark):
     with configured(spark, low_thresholds):
         assert not is_split(table.join(lookup, "key"))
         assert is_split(skew_join(table, lookup, ["key"]))
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("3", True), ("2", False)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, rows, limit, is_broadcast):
+    table, labels = frame(spark, rows, SCHEMA), frame(spark, [(0, "a"), (1, "b"), (5, "c")], "key int, label string")
+    with configured(spark, {BROADCAST_ROWS_SETTING: limit, SLICE_ROWS_SETTING: "20"}):
+        joined = Lookup(labels, ["key"]).join_to(table, "left", "id")
+    assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
+    assert_same_rows(joined, table.join(labels, "key", "left"))

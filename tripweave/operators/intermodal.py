@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.aggregates import percent_within, row_count
 from tripweave.functions.columns import constant, named, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows
+from tripweave.operators.lookups import Lookup
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following, previous
 from tripweave.operators.shares import sum_cells, weighted_trips
 from tripweave.operators.skew import HotKeys, shuffled, skew_join
@@ -45,8 +46,11 @@ def intermodal_class(first_transit: Column, last_car: Column) -> Column:
     return F.when(first_transit < last_car, "pt_car").when(first_transit >= last_car, "car_pt")
 
 
-def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
-    """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit."""
+def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None) -> DataFrame:
+    """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit.
+
+    Only the few trips that do are looked up. See `Lookup` for the `origin`.
+    """
     positions = {n: car_and_transit_positions(f"mode_route_{n}", order) for n in SCHEMES}
     classes = {f"intermode_{n}": intermodal_class(*positions[n]) for n in SCHEMES}
     mixed = (
@@ -56,7 +60,7 @@ def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataF
         .agg(*named(classes))
         .where("intermode_5 IS NOT NULL")
     )
-    joined = skew_join(trips, mixed, TRIP_KEY, "left")
+    joined = Lookup(mixed, TRIP_KEY).join_to(trips, "left", "src_row", origin)
     return joined.withColumns({f"intermode_{n}": F.nvl(f"intermode_{n}", f"mode_{n}") for n in SCHEMES})
 
 

@@ -7,16 +7,16 @@ from tripweave.functions.aggregates import row_count
 from tripweave.functions.codes import department_of
 from tripweave.operators.distributions import weighted_quantiles
 from tripweave.operators.flows import COMMUNE_PAIR, commune_flows, leaves_commune
+from tripweave.operators.lookups import fits_broadcast
 from tripweave.session import checkpointed
 
-BROADCAST_ROWS = 1_000_000
 JUMPS_PER_CHECKPOINT = 2
 LINKS_PER_CHECKPOINT = 4
 
 
 def _lookup(rows: DataFrame, size: int) -> DataFrame:
     """Spark can't estimate the size of an iterated table, so tell it when a counted one is small."""
-    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
 
 
 def _components(successors: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import named, nan_to_null, or_default
 from tripweave.operators.checks import accepted_rows, household_size_mismatches, require_columns
 from tripweave.operators.diaries import chain_activities, repair_times
+from tripweave.operators.lookups import Lookup
 from tripweave.operators.numbering import number_by_position
 from tripweave.operators.ordered_groups import OrderedGroups, group_sum
 from tripweave.operators.skew import HotKeys, shuffled
@@ -209,6 +210,12 @@ class LinkedSurvey:
     def size_mismatches(self) -> DataFrame:
         return household_size_mismatches(self.linked_households, self._persons)
 
+    @cached_property
+    def _has_hot_parent(self) -> bool:
+        """Whether a household or person is repeated so often that the copies of one child outgrow a task."""
+        parents = (self._households, HOUSEHOLD_KEY), (self._persons, PERSON_KEY)
+        return self._is_skewed and any(HotKeys.of(*parent).salts for parent in parents)
+
     @cached_property
     def _person_outline(self) -> DataFrame:
         return self._members.join(self._persons, self._households)
@@ -234,7 +241,8 @@ class LinkedSurvey:
     def _number(self, rows: DataFrame, order: Sequence[str], name: str, outline: DataFrame) -> DataFrame:
         if not self._numbered:
             return rows
-        return number_by_position(rows, order, name, outline=outline, many_ties=len(order) > 1 and self._is_skewed)
+        many_ties = len(order) > 1 and self._has_hot_parent
+        return number_by_position(rows, order, name, outline=outline, many_ties=many_ties)
 
     def _with_verdict(self, rows: DataFrame) -> DataFrame:
         if self._area is None:
@@ -280,11 +288,10 @@ def publish(persons: DataFrame, trips: DataFrame) -> Survey2010:
 
 def restrict(survey: Survey2010, area: StudyArea) -> Survey2010:
     """The published survey: a cleaned survey's residents who never leave the area, and their households."""
-    leavers = survey.trips.where(~area.covers_trip()).select("person_id").distinct()
-    persons = survey.persons.where(area.is_home()).join(leavers, "person_id", "left_anti")
-    kept = Survey2010(
-        survey.households.join(persons.select("household_id").distinct(), "household_id", "left_semi"),
-        persons,
-        HotKeys.of(survey.trips, ["person_id"]).join(survey.trips, persons.select("person_id"), "left_semi", "trip_id"),
-    )
+    leavers = survey.trips.where(~area.covers_trip()).select("person_id")
+    visitors = survey.persons.where(~area.is_home()).select("person_id")
+    outsiders = Lookup(leavers.union(visitors).distinct(), ["person_id"])
+    persons = outsiders.join_to(survey.persons, "left_anti", "person_id")
+    households = survey.households.join(persons.select("household_id").distinct(), "household_id", "left_semi")
+    kept = Survey2010(households, persons, outsiders.join_to(survey.trips, "left_anti", "trip_id"))
     return Survey2010._make(require_columns(table, PUBLISHED_2010[name]) for name, table in kept._asdict().items())

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tripweave.functions import codes, units
 from tripweave.functions.columns import nan_to_null
 from tripweave.operators.checks import accepted_rows, require_columns
+from tripweave.operators.lookups import Lookup
 from tripweave.operators.numbering import number_by_position
-from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import CLEANED_2018, PERSON_KEY, PUBLISHED_2018, TRIP_KEY
 
@@ -89,19 +89,19 @@ def number_persons(trips: DataFrame, area: StudyArea | None = None) -> DataFrame
     return number_by_position(persons, ["first_row"], "person_id", start=1)
 
 
-def of_persons(rows: DataFrame, persons: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Keep the trips or legs of the given persons, and add their `person_id`.
+def _person_ids(persons: DataFrame) -> Lookup:
+    return Lookup(persons.select(*PERSON_KEY, "person_id"), PERSON_KEY)
 
-    Long diaries are looked for in `rows`, or, if those are costly to compute, in the `origin` they come from.
-    """
-    long_diaries = HotKeys.of(rows if origin is None else origin, PERSON_KEY)
-    return long_diaries.join(rows, shuffled(persons.select(*PERSON_KEY, "person_id")), "inner", "src_row")
+
+def of_persons(rows: DataFrame, persons: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Keep the trips or legs of the given persons, and add their `person_id`. See `Lookup` for the `origin`."""
+    return _person_ids(persons).join_to(rows, "inner", "src_row", origin)
 
 
 def study_trips(trips: DataFrame, area: StudyArea) -> DataFrame:
     """The decoded trips of the persons who are published, with all their columns but without `person_id`."""
     dropped = trips.where(disqualifies(area)).select(*PERSON_KEY).distinct()
-    return HotKeys.of(trips, PERSON_KEY).join(trips, dropped, "left_anti", "src_row")
+    return Lookup(dropped, PERSON_KEY).join_to(trips, "left_anti", "src_row")
 
 
 def clean(trips: DataFrame, legs: DataFrame, persons: DataFrame | None = None, keep: Sequence[str] = ()) -> Survey2018:
@@ -111,21 +111,21 @@ def clean(trips: DataFrame, legs: DataFrame, persons: DataFrame | None = None, k
     of both trips and legs to carry along, such as where they came from.
     """
     complete = (number_persons(trips) if persons is None else persons).where("NOT is_incomplete")
+    ids = _person_ids(complete)
     return Survey2018(
         complete.select(*CLEANED_2018["persons"]),
-        of_persons(trips, complete).select(*keep, *CLEANED_2018["trips"]),
-        of_persons(legs, complete).select(*keep, *CLEANED_2018["legs"]),
+        ids.join_to(trips, "inner", "src_row").select(*keep, *CLEANED_2018["trips"]),
+        ids.join_to(legs, "inner", "src_row").select(*keep, *CLEANED_2018["legs"]),
     )
 
 
 def restrict(survey: Survey2018, area: StudyArea) -> Survey2018:
     """The published survey: those of a cleaned survey's persons who live in the area and never leave it."""
-    outsiders = survey.trips.where(is_outside(area)).select("person_id").distinct()
-    long_diaries = HotKeys.of(survey.trips, ["person_id"])
+    outsiders = Lookup(survey.trips.where(is_outside(area)).select("person_id").distinct(), ["person_id"])
     kept = Survey2018(
-        survey.persons.join(outsiders, "person_id", "left_anti"),
-        long_diaries.join(survey.trips, outsiders, "left_anti", "src_row"),
-        long_diaries.join(survey.legs, outsiders, "left_anti", "src_row"),
+        outsiders.join_to(survey.persons, "left_anti", "person_id"),
+        outsiders.join_to(survey.trips, "left_anti", "src_row"),
+        outsiders.join_to(survey.legs, "left_anti", "src_row"),
     )
     return Survey2018._make(map(_published_columns, kept._fields, kept))
 

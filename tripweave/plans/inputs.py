@@ -64,7 +64,7 @@ class Inputs:
 
     @cached_property
     def classified_trips_2018(self) -> DataFrame:
-        return intermodal.classify(self.study_trips_2018, self.legs_2018)
+        return intermodal.classify(self.study_trips_2018, self.legs_2018, origin=self.trips_2018)
 
     @cached_property
     def cleaned_persons_2018(self) -> DataFrame:

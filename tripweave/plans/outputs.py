@@ -36,10 +36,13 @@ class Outputs:
     def table(self, name: str, **table_options) -> StoredTable:
         return StoredTable(self._spark, f"{self.folder}/{name}", **table_options)
 
+    def is_current(self, name: str) -> bool:
+        return self.stamp is not None and self.table(name).version().stamp == self.stamp
+
     def write(self, name: str, rows: Rows, audit: Callable[[DataFrame], object] | None = None) -> DataFrame:
         """Store a table unless it is current, and return it. Pass a function if even planning `rows` is costly."""
         table = self.table(name)
-        if self.stamp is None or table.version().stamp != self.stamp:
+        if not self.is_current(name):
             return table.replace(rows if isinstance(rows, DataFrame) else rows(), self.stamp, audit)
         log.info("Reusing %s", table.path)
         stored = table.read()

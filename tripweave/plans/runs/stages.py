@@ -4,9 +4,10 @@ Every stage is stored with a stamp of what it was made from, and is reused while
 cleaned tables depend only on the delivered files; published ones also on the zone registry and the study area.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, partial
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +31,11 @@ def _load_area(spark: SparkSession, data_dir: str, settings: Settings, outputs:
     return study_area(select_zones(zones, settings.regions, settings.departments))
 
 
-class Run:
-    """What the runs of both years share: the study area, the loaded tables and the order of publishing."""
+class Run(ABC, Generic[Survey]):
+    """Stores and reuses the stages. A subclass says how its year is cleaned and restricted to the area."""
 
     year: int
+    tables: type[Survey]
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self._spark = spark
@@ -66,50 +68,85 @@ class Run:
         tables = {layout.table: partial(load, layout) for layout in self._layouts}
         return self._stages.write_all(f"{self.year}/loaded", tables)
 
+    def clean(self) -> Survey:
+        """The checks run even if the stage is reused, so that a strict run never accepts what a lenient one left."""
+        linked = self._stages.write_all(f"{self.year}/linked", {"persons": self._persons}, *self._checks())
+        survey = self._stored(self._stages, "cleaned") or self._clean(linked["persons"])
+        report = partial(self._stages.report_dropped, self.year, linked["persons"])
+        return self.tables(**self._stages.write_all(f"{self.year}/cleaned", survey._asdict(), report))
+
+    def publish(self) -> Survey:
+        """The trips go first, so that nothing is published if their check stops the run."""
+        cleaned = self.clean()
+        others = (self._stored(self.results, "published") or self._restrict(cleaned))._asdict()
+        trips = self.results.publish_trips(self.year, others.pop("trips"))
+        return self.tables(trips=trips, **self.results.write_all(f"{self.year}/published", others))
+
+    def _stored(self, outputs: Outputs, stage: str) -> Survey | None:
+        names = [f"{self.year}/{stage}/{name}" for name in self.tables._fields]
+        if not all(map(outputs.is_current, names)):
+            return None
+        return self.tables._make(outputs.table(name).read() for name in names)
+
     def _quarantine(self, name: str, required: tuple[str, ...]) -> Callable:
         return partial(self._stages.quarantine, self.year, name, self.loaded[name], required)
 
-    def _store_persons(self, persons: Callable[[], DataFrame], checks: list[Callable]) -> DataFrame:
-        """Store everyone, numbered, while the checks on the loaded rows run."""
-        return self._stages.write_all(f"{self.year}/linked", {"persons": persons}, *checks)["persons"]
+    @abstractmethod
+    def _checks(self) -> list[Callable]:
+        """The actions that report on the loaded rows."""
 
-    def _store_cleaned(self, survey: Survey, persons: DataFrame) -> Survey:
-        report = partial(self._stages.report_dropped, self.year, persons)
-        return survey._replace(**self._stages.write_all(f"{self.year}/cleaned", survey._asdict(), report))
+    @abstractmethod
+    def _persons(self) -> DataFrame:
+        """Everyone, numbered, with the mark `is_incomplete`."""
 
-    def _store_published(self, survey: Survey) -> Survey:
-        """The trips go first, so that nothing is published if their check stops the run."""
-        others = survey._asdict()
-        trips = self.results.publish_trips(self.year, others.pop("trips"))
-        return survey._replace(trips=trips, **self.results.write_all(f"{self.year}/published", others))
+    @abstractmethod
+    def _clean(self, persons: DataFrame) -> Survey:
+        """The cleaned tables, given the stored persons."""
 
+    @abstractmethod
+    def _restrict(self, cleaned: Survey) -> Survey:
+        """The published tables, given the stored cleaned ones."""
 
-class Run2018(Run):
+
+class Run2018(Run[Survey2018]):
     year = 2018
+    tables = Survey2018
 
     @cached_property
     def decoded_trips(self) -> DataFrame:
         return survey_2018.decode_trips(self.loaded["trips"])
 
-    def clean(self) -> Survey2018:
-        trips, legs = self.decoded_trips, survey_2018.decode_legs(self.loaded["legs"])
-        checks = [self._quarantine(name, survey_2018.RAW_TRIP_KEY) for name in self.loaded]
-        persons = self._store_persons(lambda: survey_2018.number_persons(trips), checks)
-        return self._store_cleaned(survey_2018.clean(trips, legs, persons, keep=["file_path", "sheet_row"]), persons)
+    def _checks(self) -> list[Callable]:
+        return [self._quarantine(name, survey_2018.RAW_TRIP_KEY) for name in self.loaded]
+
+    def _persons(self) -> DataFrame:
+        return survey_2018.number_persons(self.decoded_trips)
 
-    def publish(self) -> Survey2018:
-        return self._store_published(survey_2018.restrict(self.clean(), self.area))
+    def _clean(self, persons: DataFrame) -> Survey2018:
+        legs = survey_2018.decode_legs(self.loaded["legs"])
+        return survey_2018.clean(self.decoded_trips, legs, persons, keep=["file_path", "sheet_row"])
 
+    def _restrict(self, cleaned: Survey2018) -> Survey2018:
+        return survey_2018.restrict(cleaned, self.area)
 
-class Run2010(Run):
+
+class Run2010(Run[Survey2010]):
     year = 2010
+    tables = Survey2010
+
+    @cached_property
+    def _linked(self) -> LinkedSurvey:
+        return LinkedSurvey(Survey2010(**self.loaded))
+
+    def _checks(self) -> list[Callable]:
+        quarantines = (self._quarantine(name, required) for name, required in survey_2010.REQUIRED_VALUES.items())
+        return [*quarantines, partial(self._stages.check_household_sizes, self._linked.size_mismatches)]
+
+    def _persons(self) -> DataFrame:
+        return self._linked.persons
 
-    def clean(self) -> Survey2010:
-        linked = LinkedSurvey(Survey2010(**self.loaded))
-        checks = [self._quarantine(name, required) for name, required in survey_2010.REQUIRED_VALUES.items()]
-        checks.append(partial(self._stages.check_household_sizes, linked.size_mismatches))
-        persons = self._store_persons(lambda: linked.persons, checks)
-        return self._store_cleaned(survey_2010.clean(persons, linked.trips), persons)
+    def _clean(self, persons: DataFrame) -> Survey2010:
+        return survey_2010.clean(persons, self._linked.trips)
 
-    def publish(self) -> Survey2010:
-        return self._store_published(survey_2010.restrict(self.clean(), self.area))
+    def _restrict(self, cleaned: Survey2010) -> Survey2010:
+        return survey_2010.restrict(cleaned, self.area)
