@@ -54,7 +54,7 @@ def test_no_slice_is_much_larger_than_asked(spark):
     table = spark.range(300_000).select("id", F.expr("if(id % 3 = 0, -1, id div 4) AS key"))
     with configured(spark, {SLICE_ROWS_SETTING: "5000"}):
         ordered = OrderedGroups.of(table, ["key"], ["id"])
-    sizes = table.groupBy("key", ordered.slice_number.alias("slice")).count()
+    sizes = ordered.with_slices(table).groupBy("key", F.col(ordered.slice_column).alias("slice")).count()
     assert sizes.agg(F.max("count")).first()[0] < 10_000
     assert sizes.where("key >= 0 AND slice != 0").isEmpty()
 
@@ -64,14 +64,14 @@ def test_slices_grow_rather_than_exceed_their_limit(spark, rows, monkeypatch):
     table = frame(spark, rows, SCHEMA)
     with configured(spark, {SLICE_ROWS_SETTING: "10"}):
         ordered = OrderedGroups.of(table, [], ["id"])
-    assert 1 < table.select(ordered.slice_number).distinct().count() <= 5
+    assert 1 < ordered.with_slices(table).select(ordered.slice_column).distinct().count() <= 5
     assert tuples(ordered.annotate(table, n=groups.sum_before(F.lit(1))), "id", "n") == [(n, n) for n in range(900)]
 
 
 def test_concatenation_keeps_order_and_skips_nulls(sliced, rows):
     table = frame(sliced, rows, SCHEMA)
-    slices = OrderedGroups.of(table, ["key"], ["id"]).slice_number
-    joined = concatenate(table, ["key"], "id", {"text": F.col("value").cast("string")}, ">", slices)
+    ordered, texts = OrderedGroups.of(table, ["key"], ["id"]), {"text": F.col("value").cast("string")}
+    joined = concatenate(ordered.with_slices(table), ["key"], "id", texts, ">", F.col(ordered.slice_column))
     assert dict(tuples(joined)) == {
         key: ">".join(str(row[3]) for row in rows if row[0] == key and row[3] is not None) for key, *_ in rows
     }

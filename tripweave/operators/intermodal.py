@@ -65,8 +65,10 @@ def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin:
 
 
 def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator: str) -> DataFrame:
-    slices = OrderedGroups.of(legs, TRIP_KEY, [order]).slice_number
-    return concatenate(legs, TRIP_KEY, order, texts, separator, slices)
+    trips = OrderedGroups.of(legs, TRIP_KEY, [order])
+    if not trips.cuts:
+        return concatenate(legs, TRIP_KEY, order, texts, separator)
+    return concatenate(trips.with_slices(legs), TRIP_KEY, order, texts, separator, F.col(trips.slice_column))
 
 
 def _beside_summary(legs: DataFrame, summaries: DataFrame) -> DataFrame:

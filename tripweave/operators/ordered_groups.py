@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import ColumnOrName, as_column, constant, named, or_default
+from tripweave.functions.columns import ColumnOrName, as_column, constant, holds, named, or_default
 from tripweave.operators.skew import MAX_SLICES, KeySample, key_hash, skew_join
 from tripweave.session import checkpointed
 
@@ -111,66 +111,66 @@ def _choose_cuts(sample: KeySample) -> list[dict]:
     return [json.loads(point) for (point,) in ordered[sample.per_slice :: sample.per_slice]]
 
 
-def _count_up_to(place: Column, cuts: Column, size: int) -> Column:
-    """How many of `size` sorted cuts lie at or before `place`, by binary search."""
-    steps = constant([1 << bit for bit in reversed(range(size.bit_length()))], "array<int>")
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, found + step) <= place, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys`, which must not be null, and ordered by `order`, which must be unique in a group."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
-    is_cut: Column | None = None
+    cuts: Sequence[dict] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the oversized groups of `rows` and cut them. This runs Spark jobs, so `rows` should be cheap."""
-        sample = KeySample(rows, keys, *order)
-        cuts = _choose_cuts(sample)
-        if not cuts:
-            return cls(keys, order)
-        is_cut = key_hash(keys).isin({cut["_key"] for cut in cuts})
-        place = F.struct(key_hash(keys).alias("_key"), *order)
-        cuts_passed = _count_up_to(place, constant(cuts, f"array<{sample.rows.schema.simpleString()}>"), len(cuts))
-        return cls(keys, order, F.when(is_cut, cuts_passed).otherwise(0), is_cut)
+        return cls(keys, order, _choose_cuts(KeySample(rows, keys, *order)))
+
+    @property
+    def slice_column(self) -> str:
+        return "_".join(["_slice", *self.keys, *self.order])
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `slice_column`: the number of cuts up to the row, or 0 in a group that stays whole."""
+        if self.slice_column in rows.columns:
+            return rows
+        place = F.when(self._is_cut(), F.struct(key_hash(self.keys).alias("_key"), *self.order))
+        rows = rows.withColumns({"_sort_key": place, self.slice_column: F.lit(0)})
+        cut_type, branch = rows.schema["_sort_key"].dataType.simpleString(), F.col(self.slice_column)
+        # A binary search, unrolled into one projection per level so that it stays in generated code.
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivots = constant(self.cuts[2**level - 1 :: 2 ** (level + 1)], f"array<{cut_type}>")
+            is_beyond = holds(F.get(pivots, branch) <= F.col("_sort_key"))
+            rows = rows.withColumn(self.slice_column, branch * 2 + is_beyond.cast("int"))
+        return rows.drop("_sort_key")
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. Successive calls share one shuffle and one sort."""
-        if self.slice_number is None:
+        if not self.cuts:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
 
-        number = "_".join(["_slice", *self.keys, *self.order])
-        if number not in rows.columns:
-            rows = rows.withColumn(number, self.slice_number)
-        slices = [*self.keys, number]
+        rows, slices = self.with_slices(rows), [*self.keys, self.slice_column]
         within = Window.partitionBy(*slices).orderBy(*self.order)
         completed = {
             name: scan.combine(scan.over(scan.value, within), F.col(f"_carried_{name}")) for name, scan in scans.items()
         }
         # Every cut group has a cut, so there are at most 2 * MAX_SLICES slices to broadcast.
-        carried = F.broadcast(self._carried(rows, number, scans))
+        carried = F.broadcast(self._carried(rows, scans))
         return rows.join(carried, slices, "left").withColumns(completed).drop(*(f"_carried_{name}" for name in scans))
 
-    def _carried(self, rows: DataFrame, number: str, scans: dict[str, Scan]) -> DataFrame:
+    def _is_cut(self) -> Column:
+        return key_hash(self.keys).isin({cut["_key"] for cut in self.cuts})
+
+    def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a cut group, what the group's other slices contribute to each scan."""
         order = F.struct(*self.order)
         summaries = (
-            rows.where(self.is_cut)
-            .groupBy(*self.keys, number)
+            rows.where(self._is_cut())
+            .groupBy(*self.keys, self.slice_column)
             .agg(*(scan.summarise(scan.value, order).alias(name) for name, scan in scans.items()))
         )
-        across = Window.partitionBy(*self.keys).orderBy(number)
+        across = Window.partitionBy(*self.keys).orderBy(self.slice_column)
         carried = (scan.over(F.col(name), across).alias(f"_carried_{name}") for name, scan in scans.items())
-        return checkpointed(summaries.select(*self.keys, number, *carried))
+        return checkpointed(summaries.select(*self.keys, self.slice_column, *carried))
 
 
 def concatenate(
