@@ -70,6 +70,7 @@ def test_cells_of_every_kind(spark, addressed):
         [None, "word", None, None, ""],
         [None, None, None, Cell('t="b"><v>1</v>'), 1e-7],
         [Cell('t="str"><f>A1</f><v>7</v>'), None, None, None, formatted],
+        [0, None, None, None, Cell("><v>02</v>")],
     ]
     sheet = [[None] * 24 + row + ["remark"] for row in [LEGS_2018.headers, *rows]]
     assert load_one(spark, LEGS_2018, workbook({"2_traj": sheet}, addressed=addressed)) == [
@@ -77,6 +78,7 @@ def test_cells_of_every_kind(spark, addressed):
         (3, 180_000_000_000, None, None, None, "75"),
         (6, None, None, None, None, "0.0000001"),
         (7, 7, None, None, None, "B21 & _x000D_"),
+        (8, 0, None, None, None, "2"),
     ]
 
 

@@ -14,6 +14,7 @@ from tests.support.tables import frame, write_tables
 from tripweave.codebooks import MODES_5
 from tripweave.models import day_types, gravity
 from tripweave.models.alignment import unmatched_positions
+from tripweave.models.features import piecewise
 from tripweave.models.trips import impute_distance
 from tripweave.plans.catalog import jobs_by_topic
 from tripweave.plans.inputs import Inputs
@@ -48,6 +49,12 @@ def either(request):
     return request.getfixturevalue(request.param)
 
 
+def test_piecewise_features_tame_any_value(spark):
+    values = frame(spark, [(-(2**31),), (15,), (2**31 - 1,), (None,)], "age int")
+    ramps = values.select(piecewise("age", (1, 10, 20)).values).toArrow()[0].to_pylist()
+    assert ramps == [[0, 0], [1, 0.5], [1, 1], [0, 0]]
+
+
 def test_mode_choice_scores_every_trip(either):
     scored = either["mode_choice_model"]
     chances = scored[[f"p_{mode}" for mode in MODES_5]]

@@ -89,6 +89,17 @@ def test_workbooks_are_taken_in_exactly_once(spark, tmp_path, monkeypatch):
     assert result["cut"] == (False, 0, 0, 0)
 
 
+def test_a_withdrawn_person_leaves_no_trace_in_the_share(spark, tmp_path):
+    trip = {"np": 1, "nd": 1, "resdep": "75", "ordep": "75", "destdep": "75", "orhor": 1.0, "desthor": 2.0}
+    early = [trip | {"ident": 1, "poids": 0.1}, trip | {"ident": 2, "poids": 1e300}, trip | {"ident": 10**9}]
+    late = [trip | {"ident": 2, "destdep": "60"}, trip | {"ident": 10**9, "orhor": None}]
+    folder = write_tables(tmp_path, {"raw_zones": awkward_tables(seed=1)["raw_zones"], "raw18_trips": early})
+    settings = Settings(output_dir=f"{tmp_path}/out")
+    assert tuples(jobs.stream_modal_share(spark, folder, settings)) == [("other", 3, 1e300, 100)]
+    write_tables(tmp_path, {"raw18_trips": late}, "late")
+    assert tuples(jobs.stream_modal_share(spark, folder, settings)) == [("other", 1, 0.1, 100)]
+
+
 def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path):
     def arrive(part: str, *minutes: int) -> str:
         rows = [{"ident": 1, "np": minute, "entered_at": NEW_YEAR + timedelta(minutes=minute)} for minute in minutes]

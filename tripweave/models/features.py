@@ -49,7 +49,7 @@ def one_hot(column: ColumnOrName, values: Sequence) -> Features:
 
 def piecewise(column: ColumnOrName, knots: Sequence[float]) -> Features:
     """A line that may bend at each knot and is flat beyond the outer two, which tames outliers. Null is lowest."""
-    value = as_column(column)
+    value = as_column(column).cast("double")
     ramps = (
         F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0)) for low, high in zip(knots, knots[1:])
     )

@@ -61,8 +61,8 @@ def home_tours(trips: DataFrame) -> DataFrame:
         "start_time": "min(departure_time)",
         "end_time": "max(arrival_time)",
         "is_closed": "min_by(preceding_purpose = 'home', trip_row) AND bool_or(goes_home)",
-        "main_purpose": "max_by(following_purpose, (activity_duration, -trip_row)) FILTER (WHERE NOT goes_home)",
-        "main_mode": "max_by(mode, (euclidean_distance, -trip_row))",
+        "main_purpose": "max_by(following_purpose, (activity_duration, ~trip_row)) FILTER (WHERE NOT goes_home)",
+        "main_mode": "max_by(mode, (euclidean_distance, ~trip_row))",
         "distance": "coalesce(sum(euclidean_distance), 0)",
     }
     marked = trips.withColumn("goes_home", F.col("following_purpose") == "home")

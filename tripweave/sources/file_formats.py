@@ -7,12 +7,14 @@ so it must import nothing from this package.
 
 import csv
 import io
+import lzma
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import cache
 from itertools import islice, pairwise
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -20,14 +22,20 @@ from xml.parsers import expat
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
+PARSED_BYTES = 4096
+ROW_NUMBER = re.compile(r"[0-9]{1,7}")
+
+# What the standard library raises on a cut-off or garbled workbook.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     expat.ExpatError,
     SyntaxError,
     LookupError,
     ValueError,
     EOFError,
+    OSError,
     RuntimeError,
 )
 
@@ -47,7 +55,8 @@ class Workbook:
         self._namespace = root.tag.removesuffix("workbook")
         self._strings_part = relations.get("sharedStrings")
         self._strings: list[str] = []
-        self._unread_strings = map(self._text, self._elements(self._strings_part, "si") if self._strings_part else ())
+        self._unread_strings = map(self._text, self._children(self._strings_part, "*") if self._strings_part else ())
+        self._column = cache(_column_number)
         self.sheets = {
             sheet.get("name"): relations[value]
             for sheet in root.iterfind("{*}sheets/{*}sheet")
@@ -66,16 +75,16 @@ class Workbook:
 
     def rows(self, sheet: str) -> Iterator[NumberedRow]:
         """Each stored row's number and its non-empty cells by column. Without an address, one follows the last."""
-        number, columns = 0, {}
-        for row in self._elements(self.sheets[sheet], "row"):
-            number = int(row.get("r")) if row.get("r", "").isdecimal() else number + 1
+        number, value_tag = 0, self._namespace + "v"
+        for row in self._children(self.sheets[sheet], "*/{*}sheetData"):
+            address = row.get("r", "")
+            number = int(address) if ROW_NUMBER.fullmatch(address) else number + 1
             cells, column = {}, 0
             for cell in row:
-                letters = cell.get("r", "").rstrip("0123456789")
-                if letters not in columns:
-                    columns[letters] = sum(26**place * (ord(letter) - 64) for place, letter in enumerate(letters[::-1]))
-                column = columns[letters] or column + 1
-                if text := self._cell(cell):
+                column = self._column(cell.get("r", "").rstrip("0123456789")) or column + 1
+                kind, text = cell.get("t", "n"), cell.findtext(value_tag, "")
+                # Most cells are whole numbers, which are stored just as they are wanted.
+                if (kind == "n" and text.isdecimal() and text[0] != "0") or (text := self._cell(cell, kind, text)):
                     cells[column] = text
             yield number, cells
 
@@ -88,21 +97,26 @@ class Workbook:
             targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
         return targets
 
-    def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
-        wanted = self._namespace + tag
+    def _children(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """Parse a part bit by bit, handing over the children of one element as they are completed."""
+        builder = ElementTree.TreeBuilder()
+        document, parser, parent = builder.start("document", {}), ElementTree.XMLParser(target=builder), None
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(PARSED_BYTES):
+                parser.feed(chunk)
+                parent = document.find(parent_path) if parent is None else parent
+                if parent is not None:
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent_path}/*")
 
     def _text(self, string: ElementTree.Element) -> str:
         """Plain or formatted text, without its phonetic guides."""
         runs = [string, *string.findall(self._namespace + "r")]
         return _unescape("".join(run.findtext(self._namespace + "t", "") for run in runs))
 
-    def _cell(self, cell: ElementTree.Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(self._namespace + "v")
+    def _cell(self, cell: ElementTree.Element, kind: str, value: str) -> str | None:
         if kind == "inlineStr":
             return "".join(map(self._text, cell.findall(self._namespace + "is")))
         if not value or kind == "e":
@@ -122,6 +136,11 @@ class Workbook:
         return self._strings[index]
 
 
+def _column_number(letters: str) -> int:
+    """1 for A, 27 for AA, and 0 without letters."""
+    return sum(26**place * (ord(letter) - ord("A") + 1) for place, letter in enumerate(reversed(letters)))
+
+
 def _unescape(text: str) -> str:
     def characters(run: re.Match) -> str:
         return bytes.fromhex(re.sub("[_x]", "", run[0])).decode("utf-16-be", "replace")
@@ -131,8 +150,6 @@ def _unescape(text: str) -> str:
 
 def _decimal_text(stored: str) -> str:
     """A stored number in plain decimal, without a fraction when it is whole."""
-    if stored.isdecimal():
-        return str(int(stored))
     number = float(stored)
     shortest = str(int(number)) if number.is_integer() else repr(number)
     return format(Decimal(shortest), "f") if "e" in shortest else shortest

@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder, and only then does a small version file list it. Readers follow the newest
 version file. Nothing is overwritten or deleted: `superseded` tells which subfolders the storage's own
-retention rules may clear.
+retention rules may clear, along with the older version files.
 """
 
 import json

@@ -1,22 +1,25 @@
 """The modal share of the persons who, so far, would be published."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.codebooks import MODES_7
-from tripweave.functions.aggregates import percent_within
+from tripweave.operators.shares import shares_of_cells, sum_cells
 from tripweave.operators.survey_2018 import decode_trips, disqualifies
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import PERSON_KEY
-from tripweave.streaming.base import StreamJob
+from tripweave.streaming.base import StreamJob, touched_by
+
+# Subtotals are kept per 2**12 consecutive household numbers.
+BLOCK_BITS = 12
 
 
 class RunningModalShare(StreamJob):
-    """The report is everyone's trips less those of the persons whom some trip has disqualified.
+    """Spark's state holds each person's totals per mode, which count as nothing once a trip disqualifies them.
 
-    Spark's state holds a fixed set of totals per person and one more for everyone. Only the latter and those of
-    withdrawn persons are stored, so a batch never rereads the trips that still count. The area must stay the
-    same for as long as the folder is used.
+    A batch adds up again only the blocks of households that it touches. Nothing is ever subtracted, so not even
+    an absurd weight leaves a trace when its person is withdrawn. The area must stay the same for as long as the
+    folder is used.
     """
 
     output_mode = "update"
@@ -24,37 +27,29 @@ class RunningModalShare(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, area: StudyArea):
         super().__init__(spark, folder)
         self.area = area
-        self.totals = self.table("totals", key=PERSON_KEY)
+        self.persons = self.table("persons", key=["block", *PERSON_KEY])
+        self.totals = self.table("totals", key=["block"])
         self.report = self.table("report")
 
     def prepare(self, raw_trips: DataFrame) -> DataFrame:
-        per_mode = (
-            f"""struct('{mode}' AS mode,
-                       count_if(mode_7 = '{mode}') AS trips,
-                       count_if(mode_7 = '{mode}' AND trip_weight != 0) AS weighted,
-                       sum(if(mode_7 = '{mode}', trip_weight, NULL)) AS weight)"""
-            for mode in MODES_7
-        )
-        return (
-            decode_trips(raw_trips)
-            .withColumn("disqualifies", disqualifies(self.area))
-            .groupingSets([PERSON_KEY, []], *PERSON_KEY)
-            .agg(F.bool_or("disqualifies").alias("is_withdrawn"), F.array(*map(F.expr, per_mode)).alias("modes"))
-        )
+        counts = ~F.bool_or(disqualifies(self.area))
+
+        def totals(mode: str) -> Column:
+            in_mode = F.col("mode_7") == mode
+            return F.struct(
+                F.lit(mode).alias("mode"),
+                F.when(counts, F.count_if(in_mode)).alias("trips"),
+                F.when(counts, F.sum(F.when(in_mode, F.col("trip_weight")))).alias("nb_trips_W"),
+            )
+
+        persons = decode_trips(raw_trips).groupBy(*PERSON_KEY).agg(F.array(*map(totals, MODES_7)).alias("modes"))
+        return persons.withColumn("block", F.shiftright("survey_household_id", BLOCK_BITS))
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        sign = "CASE WHEN survey_person_id IS NULL THEN 1 WHEN is_withdrawn THEN -1 END AS sign"
-        self.totals.append(batch.selectExpr(*PERSON_KEY, sign, "modes").where("sign IS NOT NULL"), batch_id)
-        # The count of weighted trips is exact, and tells a true 0 from what rounding leaves of a difference.
-        weight = "if(sum(sign * weighted) > 0, sum(sign * weight), 0) AS nb_trips_W"
-        report = (
-            self.totals.read()
-            .select("sign", F.inline("modes"))
-            .groupBy("mode")
-            .agg(F.expr("sum(sign * trips) AS trips"), F.expr(weight))
-            .where("trips > 0")
-        )
-        self.report.replace(report.withColumn("percentage", percent_within("nb_trips_W")))
+        self.persons.append(batch.sortWithinPartitions("block"), batch_id)
+        cells = touched_by(self.persons, batch, ["block"]).select("block", F.inline("modes"))
+        self.totals.append(sum_cells(cells, "block", "mode"), batch_id)
+        self.report.replace(shares_of_cells(self.totals.read().where("trips > 0")))
 
     def result(self) -> DataFrame:
         return self.report.read()
