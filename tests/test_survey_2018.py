@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import frame, parse_rows, raw_frame, write_tables
 from tripweave.errors import CheckFailed
-from tripweave.operators import checks, intermodal, survey_2018
+from tripweave.operators import checks, intermodal, shares, survey_2018
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.quality.jobs import check_region
 from tripweave.plans.shares.jobs import modal_share_report
@@ -93,6 +93,12 @@ def test_report_comes_in_print_order_and_lists_modes_of_dropped_trips(spark, dat
     assert [tuple(row) for row in modal_share_report(spark, data_dir).collect()] == expected
 
 
+def test_shares_within_groups(spark, data_dir):
+    by_home = shares.modal_share(Inputs(spark, data_dir).study_trips_2018, "mode_5", "departement_id")
+    quarters = [("92", mode, 1, 20, 25) for mode in ("car", "car_passenger", "pt", "walk")]
+    assert tuples(by_home) == [("75", "pt", 2, 20, 100), *quarters]
+
+
 def test_report_of_an_empty_area_has_no_percentages(spark, data_dir):
     report = modal_share_report(spark, data_dir, Settings(departments=("99",)))
     lines = set(tuples(report, "modal_share_id", "nb_trips_W", "percentage"))

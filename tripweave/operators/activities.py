@@ -98,20 +98,15 @@ def spells(trips: DataFrame, homebound: DataFrame, *kept: str) -> DataFrame:
     A trip is the activity 'travel' in its origin department. A day's first and last spell are endless.
     """
     dawn, dusk = "double('-infinity')", "double('infinity')"
+    day_start = f"if(is_first_trip, {dawn}, departure_time)"
+    next_departure = f"nvl(arrival_time + activity_duration, {dusk})"
 
     def spell(activity: str, department: str, starts: str, ends: str) -> str:
         return f"struct({activity} AS activity, {department} AS departement_id, {starts} AS starts, {ends} AS ends)"
 
-    before = spell(
-        "preceding_purpose", "origin_departement_id", f"if(is_first_trip, {dawn}, departure_time)", "departure_time"
-    )
+    before = spell("preceding_purpose", "origin_departement_id", day_start, "departure_time")
     during = spell("'travel'", "origin_departement_id", "departure_time", "arrival_time")
-    after = spell(
-        "following_purpose",
-        "destination_departement_id",
-        "arrival_time",
-        f"nvl(arrival_time + activity_duration, {dusk})",
-    )
+    after = spell("following_purpose", "destination_departement_id", "arrival_time", next_departure)
     all_day = spell("'home'", "departement_id", dawn, dusk)
     moving = trips.selectExpr(*kept, f"inline(array({before}, {during}, {after}))").where("starts < ends")
     return moving.unionByName(homebound.selectExpr(*kept, f"inline(array({all_day}))"))

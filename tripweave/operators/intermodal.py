@@ -2,7 +2,8 @@
 
 Legs count in file order unless `order` names another column, such as `survey_route_id`. Repeated trips share
 their legs. Wherever the result allows it, legs are reduced to a few positions per trip instead of a list, which
-Spark can do before the shuffle.
+Spark can do before the shuffle. Where `trips` are costly to compute, pass the table that they come from as
+`origin`, and hot keys are looked for there.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from tripweave.operators.checks import accepted_rows
 from tripweave.operators.lookups import Lookup
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following, previous
 from tripweave.operators.shares import sum_cells, weighted_trips
-from tripweave.operators.skew import HotKeys, shuffled, skew_join
+from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.schemas import LEGS_2018, PERSON_KEY, TRIP_KEY, TRIPS_2018, Layout
 from tripweave.session import checkpointed
@@ -49,7 +50,7 @@ def intermodal_class(first_transit: Column, last_car: Column) -> Column:
 def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None) -> DataFrame:
     """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit.
 
-    Only the few trips that do are looked up. See `Lookup` for the `origin`.
+    Only the few trips that do are looked up.
     """
     positions = {n: car_and_transit_positions(f"mode_route_{n}", order) for n in SCHEMES}
     classes = {f"intermode_{n}": intermodal_class(*positions[n]) for n in SCHEMES}
@@ -81,7 +82,9 @@ def _counted_with(trips: DataFrame, summaries: DataFrame, how: str, *by: str) ->
     return weighted_trips(trips, *TRIP_KEY, *by).join(shuffled(summaries), list(TRIP_KEY), how)
 
 
-def classify_with_chains(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
+def classify_with_chains(
+    trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None
+) -> DataFrame:
     """As `classify`, and add `chain_5` and `chain_7`: the car and transit legs spelt out, null without legs."""
     masked = {f"chain_{n}": F.expr(f"if(mode_route_{n} IN ('car', 'pt'), mode_route_{n}, NULL)") for n in SCHEMES}
 
@@ -90,11 +93,14 @@ def classify_with_chains(trips: DataFrame, legs: DataFrame, order: str = "src_ro
         mixed = F.when(chain.contains("ptcar"), "pt_car").when(chain.contains("carpt"), "car_pt")
         return F.nvl(mixed, f"mode_{scheme}")
 
-    chained = skew_join(trips, shuffled(_chain_legs(legs, order, masked, "")), TRIP_KEY, "left")
+    chains = shuffled(_chain_legs(legs, order, masked, ""))
+    chained = HotKeys.of(trips if origin is None else origin, TRIP_KEY).join(trips, chains, "left", "src_row")
     return chained.withColumns({f"intermode_{n}": chain_class(n) for n in SCHEMES})
 
 
-def feeder_classes(trips: DataFrame, legs: DataFrame, order: str = "src_row") -> DataFrame:
+def feeder_classes(
+    trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None
+) -> DataFrame:
     """One row per trip and feeder mode (a lift, a motorcycle or a bike) that it combines with transit."""
     spans = (
         legs.where(F.col("mode_route_7").isin(*FEEDER_CLASSES))
@@ -110,7 +116,8 @@ def feeder_classes(trips: DataFrame, legs: DataFrame, order: str = "src_row") ->
         .groupBy(*TRIP_KEY, "feeder")
         .agg(F.expr(f"CASE feeder {cases} END AS intermode"))
     )
-    return skew_join(trips, shuffled(classes), TRIP_KEY).select("src_row", "feeder", "intermode", "trip_weight")
+    fed = Lookup(classes, TRIP_KEY).join_to(trips, "inner", "src_row", origin)
+    return fed.select("src_row", "feeder", "intermode", "trip_weight")
 
 
 def main_mode_agreement(trips: DataFrame, legs: DataFrame) -> DataFrame:
@@ -195,5 +202,5 @@ def legs_with_trips(raw_trips: DataFrame, raw_legs: DataFrame) -> DataFrame:
     trips, legs = blanks_as_null(raw_trips, TRIPS_2018, "trip_row"), blanks_as_null(raw_legs, LEGS_2018, "leg_row")
     traveller = RAW_TRIP_KEY[:2]
     known = HotKeys.of(legs, traveller).join(legs, trips.select(*traveller).distinct(), "left_semi", "leg_row")
-    paired = skew_join(known, shuffled(trips), RAW_TRIP_KEY, "left")
+    paired = HotKeys.of(legs, RAW_TRIP_KEY).join(known, shuffled(trips), "left", "leg_row")
     return paired.select("leg_row", "trip_row", *(LEGS_2018.types | TRIPS_2018.types))

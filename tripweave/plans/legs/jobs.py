@@ -12,7 +12,7 @@ from tripweave.sources.store import CSV_EXPORT
 def intermodal_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every published trip with its chain of car and transit legs, classed as car_pt or pt_car if it has both."""
     inputs = Inputs(spark, data_dir, settings)
-    chained = intermodal.classify_with_chains(inputs.published_trips_2018, inputs.legs_2018)
+    chained = intermodal.classify_with_chains(inputs.published_trips_2018, inputs.legs_2018, origin=inputs.trips_2018)
     return chained.select(
         "src_row", "person_id", "survey_trip_id", "trip_weight", "chain_5", "intermode_5", "chain_7", "intermode_7"
     )
@@ -21,7 +21,7 @@ def intermodal_trips(spark: SparkSession, data_dir: str, settings: Settings = DE
 def extended_intermodal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The published trips that combine transit with a lift, a motorcycle or a bike, classed by the legs' order."""
     inputs = Inputs(spark, data_dir, settings)
-    return intermodal.feeder_classes(inputs.study_trips_2018, inputs.legs_2018)
+    return intermodal.feeder_classes(inputs.study_trips_2018, inputs.legs_2018, origin=inputs.trips_2018)
 
 
 def main_mode_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -72,10 +72,13 @@ class StreamJob(ABC):
 
 
 def touched_by(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch: the only ones whose results can change."""
-    stored = table.read()
-    if len(table.version().parts) > 1:
-        stored = stored.where(_within_ranges_of(batch, keys[0]))
+    """The stored rows whose key occurs in the batch: the only ones whose results can change.
+
+    A table of one batch is returned whole, since revisiting a row too many does no harm.
+    """
+    if table.version().number == 1:
+        return table.read()
+    stored = table.read().where(_within_ranges_of(batch, keys[0]))
     return skew_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 

@@ -12,7 +12,8 @@ from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import holds
 from tripweave.operators.checks import accepted_rows
 from tripweave.operators.intermodal import car_and_transit_positions, intermodal_class
-from tripweave.operators.skew import HotKeys, shuffled, skew_join
+from tripweave.operators.lookups import Lookup
+from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.session import concurrently
 from tripweave.streaming.base import StreamJob, touched_by
@@ -58,7 +59,8 @@ class IntermodalTrips(StreamJob):
             .agg(mixed.alias("intermode_5"), F.sum("legs").alias("legs"))
             .where("intermode_5 IS NOT NULL")
         )
-        revised = skew_join(touched_by(self.trips, batch, RAW_TRIP_KEY), shuffled(classes), RAW_TRIP_KEY)
+        touched = touched_by(self.trips, batch, RAW_TRIP_KEY)
+        revised = Lookup(classes, RAW_TRIP_KEY).join_to(touched, "inner", "src_row")
         self.classed.append(revised.select("src_row", *RAW_TRIP_KEY, "intermode_5", "legs"), batch_id)
 
     def result(self) -> DataFrame:
