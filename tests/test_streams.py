@@ -14,6 +14,7 @@ from tests.support.tables import NEW_YEAR, write_tables
 from tripweave.plans.ingest.jobs import load_2018_legs, load_2018_trips
 from tripweave.plans.streams import jobs
 from tripweave.settings import Settings
+from tripweave.sources import store
 from tripweave.sources.store import StoredTable
 from tripweave.sources.tables import stream_table
 from tripweave.streaming.interviews import InterviewSessions
@@ -48,8 +49,8 @@ def final_results(spark, tmp_path_factory):
         settings = Settings(output_dir=f"{folder}/out")
         trips, legs = (dice.sample(tables[table], len(tables[table])) for table in ("raw18_trips", "raw18_legs"))
         write_tables(folder, {"raw_zones": tables["raw_zones"]})
-        for turn in range(3):
-            write_tables(folder, {"raw18_trips": trips[turn::3], "raw18_legs": legs[turn::3]}, f"part-{turn}")
+        for turn, arrived in enumerate([trips[0::3], trips[1::3], trips[2::3], []]):
+            write_tables(folder, {"raw18_trips": arrived, "raw18_legs": legs[turn::4]}, f"part-{turn}")
             if turn == 1:
                 with pytest.raises(StreamingQueryException, match="killed"):
                     job(spark, str(folder), settings)
@@ -58,6 +59,7 @@ def final_results(spark, tmp_path_factory):
         return job(spark, str(folder), settings).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        patch.setattr(store, "MAX_PARTS", 2)
         kill_after_second_write(patch, *KILLED_AFTER.values())
         return in_parallel(feed, KILLED_AFTER)
 
