@@ -104,6 +104,7 @@ class Network:
         embedded, states, gates, recurrent = self._recur(inputs, state)
         log_probabilities, from_outputs = self._predict(states[1:], window[1:], gradients)
 
+        states[:-1].mT[inputs == END] = 0
         # Going backwards, `gates` and `recurrent` are overwritten by the gradients of the sums that fed them.
         d_state = np.zeros_like(state)
         for step in reversed(range(len(inputs))):
@@ -142,9 +143,7 @@ class Network:
         states = np.empty((len(inputs) + 1, *state.shape), state.dtype)
         states[0] = state
         for step, restarts in enumerate((inputs == END).any(axis=1)):
-            before, after = states[step], states[step + 1]
-            if restarts:
-                before[:, inputs[step] == END] = 0
+            before, after = states[step] * (inputs[step] != END) if restarts else states[step], states[step + 1]
             from_state = np.matmul(layers["recurrent"], before, out=recurrent[step])
             # The update and reset gates are (1 + tanh x) / 2, which is the logistic function of 2x.
             both, candidate = gates[step, : 2 * units], gates[step, 2 * units :]
