@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -18,6 +18,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def constant(values: list, data_type: str) -> Column:
     """A literal array, sent to Spark in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators.skew import HotKeys
+from tripweave.operators.skew import HotKeys, Origin
 from tripweave.session import checkpointed
 
 BROADCAST_ROWS_SETTING = "spark.tripweave.broadcastRows"
@@ -30,7 +30,7 @@ class Lookup:
         self._keys = list(keys)
         self._is_small = fits_broadcast(table.sparkSession, self._table.count())
 
-    def join_to(self, rows: DataFrame, how: str, row_id: str, origin: DataFrame | None = None) -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str, row_id: str, origin: Origin | None = None) -> DataFrame:
         """Join with `rows` on the left. Hot keys are looked for in them, or in a cheaper `origin` of theirs."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)

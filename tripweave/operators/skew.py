@@ -7,10 +7,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import look_up, or_default
+from tripweave.functions.columns import look_up, or_default, unused_name
 
 SLICE_ROWS_SETTING = "spark.tripweave.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
@@ -27,13 +27,36 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _sampled_per_slice(spark: SparkSession) -> tuple[int, int]:
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return min(SAMPLED_PER_SLICE, slice_rows), slice_rows
+
+
+def is_sampled(spark: SparkSession, row_id: str) -> Column:
+    """Picks the rows of a `RowSample` by a column that tells rows apart."""
+    sampled, slice_rows = _sampled_per_slice(spark)
+    return F.pmod(F.xxhash64(row_id), slice_rows) < sampled
+
+
+@dataclass(frozen=True)
+class RowSample:
+    """Rows that were set aside while a table was read anyway. They spare a pass wherever its hot keys are sought."""
+
+    rows: DataFrame
+
+
+# Where to look for hot keys.
+Origin = DataFrame | RowSample
+
+
 class KeySample:
     """A thin sample of a table's hashed keys, as `_key`, in which `per_slice` rows stand for one slice."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *columns: str):
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        self.per_slice = min(SAMPLED_PER_SLICE, slice_rows)
-        self.rows = rows.sample(self.per_slice / slice_rows, seed=0).select(key_hash(keys).alias("_key"), *columns)
+    def __init__(self, origin: Origin, keys: Sequence[str], *columns: str):
+        rows = origin.rows if isinstance(origin, RowSample) else origin
+        self.per_slice, slice_rows = _sampled_per_slice(rows.sparkSession)
+        sampled = rows.sample(self.per_slice / slice_rows, seed=0) if rows is origin else rows
+        self.rows = sampled.select(key_hash(keys).alias("_key"), *columns)
 
     def oversized(self) -> DataFrame:
         """The keys that fill more than one slice, with their sampled `count`."""
@@ -56,9 +79,8 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     aggregation on them the second. Joining on the keys' hash as well gives the join shuffles of its own. Spark
     still broadcasts a lookup that it finds small enough.
     """
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    name, route = unused_name(rows, "_route"), F.hash(*keys)
+    return rows.withColumn(name, route).join(lookup.withColumn(name, route), [name, *keys], how).drop(name)
 
 
 @dataclass(frozen=True)
@@ -69,7 +91,7 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def of(cls, rows: Origin, keys: Sequence[str]) -> "HotKeys":
         """This runs a Spark job over the key columns, so `rows` should be cheap to read."""
         sample = KeySample(rows, keys)
         hottest = sample.oversized().orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
@@ -79,7 +101,7 @@ class HotKeys:
         """An inner, left, semi or anti join that scatters a hot key's rows by `row_id` and copies its lookup."""
         if not self.salts:
             return skew_join(rows, lookup, self.keys, how)
-        salts = or_default(look_up(key_hash(self.keys), self.salts, "int"), 1)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return scattered.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        name, salts = unused_name(rows, "_salt"), or_default(look_up(key_hash(self.keys), self.salts, "int"), 1)
+        scattered = rows.withColumn(name, F.pmod(F.hash(row_id), salts))
+        copied = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return scattered.join(copied, [*self.keys, name], how).drop(name)
