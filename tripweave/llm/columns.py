@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tripweave.functions.columns import unused_name
+
 CORE_COLUMNS = ("doc_id", "text", "source")
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -25,14 +27,6 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def unpacked(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column by its fields."""
     fields = rows.schema[struct].dataType.names

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.columns import Results, text_function, unused_name
+from tripweave.functions.columns import unused_name
+from tripweave.llm.columns import Results, text_function
 from tripweave.llm.words import (
     ASCII_NON_ALPHANUMERICS,
     SPACE,

@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import constant, holds, look_up, or_default
-from tripweave.llm.columns import unpacked, unused_name, word_count
+from tripweave.functions.columns import constant, holds, look_up, or_default, unused_name
+from tripweave.llm.columns import unpacked, word_count
 from tripweave.operators.lookups import Lookup
 from tripweave.session import checkpointed
 

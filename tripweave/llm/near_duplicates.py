@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.columns import text_function, unused_name, with_fields
+from tripweave.functions.columns import unused_name
+from tripweave.llm.columns import text_function, with_fields
 from tripweave.llm.components import connected_components, relabelled, roots_of_forest
 from tripweave.llm.shingle_sets import Member, buckets, parity_bitmaps, possible_links, similarities
 from tripweave.operators.lookups import Lookup

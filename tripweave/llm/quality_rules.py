@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.functions.columns import named
-from tripweave.llm.columns import WORD, unpacked, unused_name
+from tripweave.functions.columns import named, unused_name
+from tripweave.llm.columns import WORD, unpacked
 from tripweave.sources.store import StoredTable
 
 # When each rule fails. A rule's position is its bit in stored ledgers, so new rules go at the end.
@@ -32,7 +32,7 @@ BITS = {name: 1 << position for position, name in enumerate(RULES)}
 
 # What is counted in the whole text, and which of its lines are counted.
 _TEXT_PATTERNS = {"n_symbols": r"[#*$%&|<>]", "n_capital_words": "[A-ZÀ-ÖØ-Þ]{2,}", "n_numbers": "[0-9][0-9.,:/-]*"}
-_LINE_PATTERNS = {"n_bullet_lines": r"^\s*[-*•‣◦]\s", "n_cut_off_lines": r"^.*+(?<=\.\.\.|…)\s*$"}
+_LINE_PATTERNS = {"n_bullet_lines": r"^\s*[-*•‣◦]\s", "n_cut_off_lines": r"[.…](?<=\.\.\.|…)\s*$"}
 
 MEASUREMENTS = (
     *("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "line_chars", "dup_line_chars"),

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.llm.columns import Results, text_function, unused_name, with_fields
+from tripweave.functions.columns import unused_name
+from tripweave.llm.columns import Results, text_function, with_fields
 from tripweave.llm.words import SPAN, Words, covered, group_sums, lists_by_owner, true_runs
 from tripweave.operators.skew import shuffled, skew_join
 from tripweave.session import checkpointed
