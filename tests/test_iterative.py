@@ -42,13 +42,17 @@ def test_shortest_paths_prefer_time_and_then_fewer_links(spark):
     assert tuples(paths) == [*(("00", f"{stop:02d}", 10 * stop, stop) for stop in range(9)), ("00", "x", 20, 1)]
 
 
-@pytest.mark.parametrize("in_memory_cells", [0, 100], ids=["distributed", "in memory"])
-def test_fitting_equals_scaling_a_matrix(spark, in_memory_cells):
+def test_fitting_equals_scaling_a_matrix(spark):
     matrix, row_targets, column_targets = np.array([[1.0, 2, 3], [4, 5, 6], [7, 8, 9]]), [10.0, 0, 50], [30.0, 20, 5]
     cells = [(r, c, matrix[r, c], row_targets[r], column_targets[c]) for r in range(3) for c in range(3)]
     table = frame(spark, cells, "r int, c int, weight double, row_target double, column_target double")
-    fitted = fit_margins(table, "weight", {"r": "row_target", "c": "column_target"}, 5, in_memory_cells)
+    fitted = fit_margins(table, "weight", {"r": "row_target", "c": "column_target"}, 5)
     for _ in range(5):
         matrix *= (row_targets / np.maximum(matrix.sum(axis=1), 1e-300))[:, None]
         matrix *= column_targets / matrix.sum(axis=0)
     assert [row[2] for row in tuples(fitted)] == pytest.approx(matrix.ravel(), rel=1e-12)
+
+
+def test_a_missing_weight_does_not_spoil_its_group(spark):
+    cells = frame(spark, [(1, 1.0, 10.0), (1, float("nan"), 10.0), (2, None, 5.0)], "g int, w double, target double")
+    assert tuples(fit_margins(cells, "w", {"g": "target"}, 2), "g", "w") == [(1, None), (1, 10), (2, None)]

@@ -1,50 +1,55 @@
 """Survey weights: fitting them to known totals, and what their spread costs in precision."""
 
+import math
 from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripweave.errors import CheckFailed
 from tripweave.functions import demographics
 from tripweave.functions.aggregates import or_all, row_count
-from tripweave.functions.columns import named, or_default
+from tripweave.functions.columns import constant, named, nan_to_null, or_default
 from tripweave.session import checkpointed
 
-# A table of totals up to this size is fitted in memory by one task, which spares it a shuffle per step.
-IN_MEMORY_CELLS = 500_000
-ITERATIONS_PER_CHECKPOINT = 4
+# The factors of a margin are the parameters of the fit, and go to every task. A national registry has fewer zones.
+MAX_MARGIN_GROUPS = 200_000
 
 
-def fit_margins(
-    cells: DataFrame, weight: str, margins: Mapping[str, str], iterations: int, in_memory_cells: int = IN_MEMORY_CELLS
-) -> DataFrame:
+def _numbered_groups(cells: DataFrame, margin: str, name: str) -> DataFrame:
+    """The groups of a margin with their numbers from 0, checked to be few enough to broadcast."""
+    groups = cells.select(margin).distinct().limit(MAX_MARGIN_GROUPS + 1).toArrow()
+    if len(groups) > MAX_MARGIN_GROUPS:
+        raise CheckFailed(f"The margin {margin} has more than {MAX_MARGIN_GROUPS} groups")
+    numbers = pa.array(range(len(groups)), pa.int32())
+    return F.broadcast(cells.sparkSession.createDataFrame(groups.append_column(name, numbers)))
+
+
+def fit_margins(cells: DataFrame, weight: str, margins: Mapping[str, str], iterations: int) -> DataFrame:
     """Scale `weight` so that the groups of each margin in turn add up to their target (Deming and Stephan, 1940).
 
+    A fitted weight is its seed times one factor per margin. So the cells are stored once and never move: each step
+    is a partial aggregation over them, which gives one margin's new factors. A null or NaN weight becomes null.
+
     Args:
-        margins: For each grouping column, in fitting order, the column that holds the group's target.
+        margins: For each grouping column, in fitting order, the column that holds the group's target. No group is null.
         iterations: How often to go through all margins. A group whose weights add up to 0 stays at 0.
     """
-    cells, margins = checkpointed(cells), dict(margins)
-
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        groups = {margin: pd.factorize(table[margin])[0] for margin in margins}
-        for _ in range(iterations):
-            for margin, target in margins.items():
-                current = table[weight].groupby(groups[margin]).transform("sum")
-                table[weight] *= (table[target] / current).where(current != 0, 0.0)
-        return table
-
-    if cells.count() <= in_memory_cells:
-        return cells.groupBy().applyInPandas(fit, cells.schema)
+    numbers = {margin: f"_group_{place}" for place, margin in enumerate(margins)}
+    seeds = numbered = checkpointed(cells.withColumn(weight, nan_to_null(weight)))
+    factors: dict[str, Column] = {}
+    for margin, number in numbers.items():
+        numbered = numbered.join(_numbered_groups(seeds, margin, number), margin)
+    numbered = checkpointed(numbered)
 
-    for iteration in range(1, iterations + 1):
+    for _ in range(iterations):
         for margin, target in margins.items():
-            factor = F.try_divide(target, F.sum(weight).over(Window.partitionBy(margin)))
-            cells = cells.withColumn(weight, F.col(weight) * or_default(factor, 0.0))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            cells = checkpointed(cells)
-    return cells
+            factors.pop(margin, None)
+            factor = F.try_divide(F.max(target), F.sum(math.prod(factors.values(), start=F.col(weight))))
+            fitted = sorted(numbered.groupBy(numbers[margin]).agg(or_default(factor, 0.0)).collect())
+            factors[margin] = constant([value for _, value in fitted], "array<double>")[F.col(numbers[margin])]
+    return numbered.withColumn(weight, math.prod(factors.values(), start=F.col(weight))).select(cells.columns)
 
 
 def rake_person_weights(persons: DataFrame, iterations: int = 20) -> DataFrame:
