@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         # Tests plan many small queries, so quick compilation matters more than fast code.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Tests recognise a scan by its whole path and schema.
+        "spark.sql.maxMetadataStringLength": "9999",
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,7 +6,7 @@ import pytest
 from tests.support.awkward_survey import awkward_tables
 from tests.support.compare import assert_same_rows, stated, tuples
 from tests.support.tables import raw_frame
-from tripweave.plans.corrections.jobs import refresh_modal_share
+from tripweave.plans.corrections.jobs import merge_trip_corrections, refresh_modal_share
 from tripweave.settings import Settings
 from tripweave.sources.corrected_trips import CorrectedTrips
 from tripweave.sources.store import StoredTable
@@ -46,3 +46,13 @@ def test_rerunning_a_month_replaces_only_its_version(spark, awkward_dir, tmp_pat
         every_month.where(every_month.as_of_month != february),
     )
     assert_same_rows(refresh_modal_share(spark, awkward_dir, settings, [february]), every_month)
+
+
+def test_a_rerun_writes_nothing_and_keeps_one_decision_per_trip(spark, awkward_dir, tmp_path):
+    settings = Settings(output_dir=str(tmp_path))
+    first = merge_trip_corrections(spark, awkward_dir, settings).toArrow()
+    written = set(tmp_path.rglob("*"))
+    assert_same_rows(merge_trip_corrections(spark, awkward_dir, settings, batches=2), first)
+    assert set(tmp_path.rglob("*")) == written
+    log = tuples(StoredTable(spark, f"{tmp_path}/2018/corrected/decisions").read(), "change_id")
+    assert len(log) == len(set(log))

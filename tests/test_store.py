@@ -1,3 +1,5 @@
+import csv
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -5,9 +7,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import tuples
 from tests.support.tables import frame
 from tripweave.errors import SourceError
-from tripweave.sources import store
+from tripweave.sources import locality, store
+from tripweave.sources.exports import export_csv
 from tripweave.sources.filesystem import escape_glob
-from tripweave.sources.store import CSV_EXPORT, StoredTable
+from tripweave.sources.store import StoredTable
 
 SCHEMA = "key int, value string"
 
@@ -65,6 +68,29 @@ def test_csv_export_keeps_text_whole(spark, tmp_path):
     pieces = ['"', ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "🚲", "\x00", "\ufeff", "null"]
     texts = [*pieces, *(one + other for one in pieces for other in pieces), "long " * 100_000, None]
     rows = list(enumerate(texts))
-    table = StoredTable(spark, str(tmp_path), options=CSV_EXPORT)
-    assert tuples(table.replace(frame(spark, rows, SCHEMA).coalesce(1))) == rows
-    assert next(tmp_path.glob("*/*.csv")).read_text(encoding="utf-8").startswith("key;value\n")
+    assert tuples(export_csv(frame(spark, rows, SCHEMA).coalesce(1), str(tmp_path), "texts")) == rows
+    assert next(tmp_path.glob("exports/texts/*.csv")).read_text(encoding="utf-8").startswith("key;value\n")
+
+
+def test_outside_tools_see_only_the_last_export_and_nothing_is_deleted(spark, tmp_path):
+    def records(folder: str) -> list[list[str]]:
+        files = (tmp_path / folder).rglob("*.csv")
+        return sorted(row for file in files for row in csv.reader(file.read_text().splitlines()[1:], delimiter=";"))
+
+    for rows in ([(1, "old")], [(1, "new"), (2, "new")]):
+        export_csv(frame(spark, rows, SCHEMA), str(tmp_path), "values")
+    assert (records("exports"), records("earlier_exports")) == ([["1", "new"], ["2", "new"]], [["1", "old"]])
+
+
+def test_boxes_part_at_the_widest_gaps_and_hold_every_row(spark, monkeypatch):
+    keys = [(5, 1), (9000, 2), (9100, 7), (10**11, 50_000), (10**11, 50_010), (10**11, 3)]
+    rows = frame(spark, keys, "ident bigint, nd int")
+    assert [(*box["ident"], *box["nd"]) for box in locality.boxes_of(rows, locality.TRIP_CELLS)] == [
+        (5, 5, 1, 1),
+        (9000, 9100, 2, 7),
+        (10**11, 10**11, 3, 3),
+        (10**11, 10**11, 50_000, 50_010),
+    ]
+    monkeypatch.setattr(locality, "MAX_CELLS", 2)
+    boxes = locality.boxes_of(rows, locality.TRIP_CELLS)
+    assert len(boxes) == 2 and rows.where(locality.inside(*boxes)).count() == len(keys)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.awkward_survey import awkward_tables
 from tests.support.compare import assert_same_rows, configured, stated, tuples
 from tests.support.files import delivered, write_files
+from tests.support.reads import rows_read
 from tests.support.running import in_parallel
 from tests.support.tables import NEW_YEAR, write_tables
 from tripweave.plans.ingest.jobs import load_2018_legs, load_2018_trips
@@ -25,7 +26,7 @@ KILLED_AFTER = {
     "stream_intermodal_trips": "leg_summaries",
     "stream_daily_intake": "daily_counts",
     "stream_unmatched_legs": "alerts",
-    "stream_interview_sessions": "fragments",
+    "stream_interview_sessions": "sessions",
 }
 
 
@@ -121,3 +122,26 @@ def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path)
         assert tuples(job.result(), "trips", "persons") == [(3, 3)]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("name", KILLED_AFTER)
+def test_rows_read_per_batch_do_not_grow_with_the_history(spark, tmp_path, name):
+    """Every batch has new households, more of the pooled diary, and one late trip of the very first household."""
+
+    def trips_of(day: int) -> list[dict]:
+        keys = [(10**6 + 5000 * day + number, 1, day) for number in range(300)]
+        keys += [(10**11, 100 * day + number, day) for number in range(100)] + [(10**6, 2 + day, 0)]
+        return [
+            {"src_row": 1000 * day + at, "ident": ident, "np": 1, "nd": nd, "entered_at": NEW_YEAR + timedelta(days)}
+            for at, (ident, nd, days) in enumerate(keys)
+        ]
+
+    settings, read = Settings(output_dir=f"{tmp_path}/out"), []
+    write_tables(tmp_path, {"raw_zones": awkward_tables(seed=1)["raw_zones"]})
+    for day in range(0, 12, 2):
+        folder = write_tables(tmp_path, dict.fromkeys(("raw18_trips", "raw18_legs"), trips_of(day)), f"day-{day}")
+        with configured(spark, {"spark.sql.shuffle.partitions": "2"}), rows_read(spark, "/streams/") as scans:
+            getattr(jobs, name)(spark, folder, settings)
+        read.append(sum(scans))
+    # Rereading would add 400 rows or more with every batch. Only the subtotals of the modal share do grow.
+    assert 0 < read[-1] < read[1] + 50

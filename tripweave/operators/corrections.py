@@ -14,7 +14,7 @@ from tripweave.functions import units
 from tripweave.functions.columns import constant, holds
 from tripweave.operators.checks import accepted_rows, any_null, without_nan
 from tripweave.operators.shares import shares_of_cells, weighted_trips
-from tripweave.operators.skew import skew_join
+from tripweave.operators.skew import HotKeys
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY, decode_trips, disqualifies
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import PERSON_KEY, TRIPS_2018
@@ -53,7 +53,7 @@ def latest_corrections(valid: DataFrame, *within: str) -> DataFrame:
 def apply_corrections(trips: DataFrame, valid: DataFrame) -> DataFrame:
     """The trips after all corrections. Untouched rows have their `src_row` and upserted ones their `change_id`."""
     decisions = latest_corrections(valid)
-    untouched = skew_join(trips, decisions.select(*RAW_TRIP_KEY), RAW_TRIP_KEY, "left_anti")
+    untouched = HotKeys.of(trips, RAW_TRIP_KEY).join(trips, decisions.select(*RAW_TRIP_KEY), "left_anti", "src_row")
     corrected = untouched.unionByName(decisions.where("change_kind = 'upsert'"), allowMissingColumns=True)
     return corrected.select("src_row", "change_id", *TRIPS_2018.types)
 
@@ -69,19 +69,20 @@ def trip_history(trips: DataFrame, valid: DataFrame) -> DataFrame:
     superseded = F.lead("valid_from").over(Window.partitionBy(*RAW_TRIP_KEY).orderBy("valid_from"))
     upserts = changes.withColumn("valid_until", superseded).where("change_kind = 'upsert'")
     first_changes = valid.groupBy(*RAW_TRIP_KEY).agg(F.min(_month()).alias("valid_until"))
-    originals = skew_join(trips, first_changes, RAW_TRIP_KEY, "left")
+    originals = HotKeys.of(trips, RAW_TRIP_KEY).join(trips, first_changes, "left", "src_row")
     return originals.unionByName(upserts, allowMissingColumns=True).select(
-        *TRIPS_2018.types, "valid_from", "valid_until"
+        F.coalesce("src_row", "change_id").alias("version_id"), *TRIPS_2018.types, "valid_from", "valid_until"
     )
 
 
 def monthly_modal_shares(
-    history: DataFrame, area: StudyArea, months: Sequence[date], mode: str = "mode_5"
+    history: DataFrame, area: StudyArea, months: Sequence[date], mode: str = "mode_5", origin: DataFrame | None = None
 ) -> DataFrame:
     """The modal share as it stood at the end of each month, from one pass over a `trip_history`.
 
     A version counts in the months in which it holds, less those in which any version of its traveller's trips
     disqualifies them. Versions alike in both are added up first, and only the sums are repeated per month.
+    Hot persons are looked for in the history, or in the raw trips that are its cheaper `origin`.
     """
     calendar = constant([month.isoformat() for month in sorted(set(months))], "array<date>")
     starts, ends = F.col("valid_from"), F.col("valid_until")
@@ -93,7 +94,8 @@ def monthly_modal_shares(
         .groupBy(*PERSON_KEY)
         .agg(F.sort_array(F.collect_set("month")).alias("absent"))
     )
-    joined = skew_join(versions, absences, PERSON_KEY, "left")
+    hot_persons = HotKeys.of(versions if origin is None else decode_trips(origin), PERSON_KEY)
+    joined = hot_persons.join(versions, absences, "left", "version_id")
     cells = weighted_trips(joined, F.col(mode).alias("mode"), "valid_from", "valid_until", "absent")
     counted = F.explode(F.array_except(holding, F.nvl("absent", F.array())))
     return shares_of_cells(cells.withColumn("as_of_month", counted), "as_of_month")

@@ -11,6 +11,7 @@ from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.settings import DEFAULTS, Settings
 from tripweave.sources.corrected_trips import CorrectedTrips
+from tripweave.sources.tables import files_stamp
 
 
 def _in_order_of_arrival(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -28,7 +29,8 @@ def merge_trip_corrections(
     """Store the raw trips, merge all upserts and deletes into them batch by batch, and return the result."""
     inputs = Inputs(spark, data_dir, settings)
     table = CorrectedTrips(spark, f"{Outputs(spark, settings).folder}/2018/corrected")
-    table.load(inputs.table("raw18_trips"))
+    raw_trips = inputs.table("raw18_trips")
+    table.load(raw_trips, files_stamp(raw_trips))
     for batch in _in_order_of_arrival(inputs.table("trip_corrections"), batches):
         table.merge(batch)
     return table.read()
@@ -43,14 +45,15 @@ def refresh_modal_share(
     """
     inputs = Inputs(spark, data_dir, settings)
     valid = corrections.valid_corrections(inputs.table("trip_corrections"))
-    history = corrections.trip_history(corrections.correctable_trips(inputs.table("raw18_trips")), valid)
+    trips = corrections.correctable_trips(inputs.table("raw18_trips"))
+    history = corrections.trip_history(trips, valid)
     versions = Outputs(spark, settings).table("2018/reports/modal_share_by_month", key=["as_of_month"])
     if months is None:
         every_month = corrections.correction_months(valid)
-        return versions.replace(corrections.monthly_modal_shares(history, inputs.area, every_month))
+        return versions.replace(corrections.monthly_modal_shares(history, inputs.area, every_month, origin=trips))
 
     first_days = [month.replace(day=1) for month in months]
-    report = corrections.monthly_modal_shares(history, inputs.area, first_days)
+    report = corrections.monthly_modal_shares(history, inputs.area, first_days, origin=trips)
     # A row without a mode supersedes a month's old version even if no trip is left in the new one.
     headings = spark.createDataFrame([(day,) for day in first_days], "as_of_month date")
     versions.append(report.unionByName(headings, allowMissingColumns=True))

@@ -1,34 +1,59 @@
 """The stored 2018 trips together with the corrections merged into them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripweave.operators import corrections
-from tripweave.session import concurrently
+from tripweave.operators.skew import shuffled
+from tripweave.operators.survey_2018 import RAW_TRIP_KEY
+from tripweave.session import checkpointed, concurrently
+from tripweave.sources.locality import TRIP_CELLS
 from tripweave.sources.store import StoredTable
 
 
+def _append_any(table: StoredTable, rows: DataFrame) -> None:
+    """Leave an existing table alone if there is nothing to add."""
+    rows = checkpointed(rows)
+    if not table.exists() or not rows.isEmpty():
+        table.append(rows)
+
+
 class CorrectedTrips:
-    """A merge stores only its batch's deciding corrections, and reading applies them to the stored trips.
+    """A merge stores only those of its corrections that now decide a trip, and reading applies them to the trips.
 
-    A merge thus costs what its batch does, however large the table. Deletes are kept like any other decision,
-    so an older upsert that arrives late can't revive a trip.
+    A merge thus costs what its batch does, however large the table. There is one decision per trip. Deletes are
+    kept like any other, so an older upsert that arrives late can't revive a trip.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._trips = StoredTable(spark, f"{folder}/trips")
-        self._decisions = StoredTable(spark, f"{folder}/decisions")
-        self._quarantine = StoredTable(spark, f"{folder}/quarantine", key=["change_id"])
+        self._decisions = StoredTable(spark, f"{folder}/decisions", key=RAW_TRIP_KEY, cell_bits=TRIP_CELLS)
+        self._quarantine = StoredTable(spark, f"{folder}/quarantine", cell_bits={"change_id": 12})
 
-    def load(self, raw_trips: DataFrame) -> None:
-        """Store the uncorrected trips. Corrections that were merged before still apply."""
-        self._trips.replace(corrections.correctable_trips(raw_trips))
+    def load(self, raw_trips: DataFrame, stamp: str | None = None) -> None:
+        """Store the uncorrected trips, unless those of that `stamp` are. Earlier corrections still apply."""
+        if stamp is None or self._trips.version().stamp != stamp:
+            self._trips.replace(corrections.correctable_trips(raw_trips), stamp)
 
     def merge(self, batch: DataFrame) -> None:
-        """Take in a batch of corrections, all at once or not at all. Repeating it changes nothing."""
-        decisions = corrections.latest_corrections(corrections.valid_corrections(batch))
+        """Take in a batch of corrections, all at once or not at all. Repeating it writes nothing."""
+        concurrently(self._spark, lambda: self._decide(batch), lambda: self._set_aside(batch))
+
+    def _decide(self, batch: DataFrame) -> None:
+        valid = corrections.valid_corrections(batch)
+        decisions, age = corrections.latest_corrections(valid), F.struct("changed_at", "change_id")
+        if self._decisions.exists():
+            standing = self._decisions.read_near(valid).select(*RAW_TRIP_KEY, age.alias("standing"))
+            compared = decisions.join(shuffled(standing), list(RAW_TRIP_KEY), "left")
+            decisions = compared.where(F.isnull("standing") | (age > F.col("standing"))).select(decisions.columns)
+        _append_any(self._decisions, decisions)
+
+    def _set_aside(self, batch: DataFrame) -> None:
         invalid = corrections.invalid_corrections(batch).distinct()
-        concurrently(self._spark, lambda: self._decisions.append(decisions), lambda: self._quarantine.append(invalid))
+        if self._quarantine.exists():
+            invalid = invalid.subtract(self._quarantine.read_near(invalid))
+        _append_any(self._quarantine, invalid)
 
     def read(self) -> DataFrame:
         trips = self._trips.read()

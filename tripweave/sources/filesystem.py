@@ -43,13 +43,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(name)):
+        self.move(draft, name)
+
+    def move(self, source: str, name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._files.mkdirs(self._path(name).getParent())
+        if self.has(name) or not self._files.rename(self._path(source), self._path(name)):
             raise FileExistsError(f"Another writer has created {self._root}/{name}")
 
     def _matches(self, pattern: str):

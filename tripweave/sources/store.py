@@ -11,29 +11,20 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripweave.errors import SourceError
+from tripweave.session import checkpointed
 from tripweave.sources.filesystem import Folder, escape_glob
+from tripweave.sources.locality import boxes_of, inside
 
 MAX_PARTS = 16
 PART_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{12}")
 
-# Semicolon-separated UTF-8 text that keeps outer spaces, quotes and line breaks.
-CSV_EXPORT = {
-    "format": "csv",
-    "header": "true",
-    "sep": ";",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Parquet skips whole pages, so a table that is read by boxes gets small ones.
+LOCAL_PAGE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -48,18 +39,19 @@ class Version:
 
 
 class StoredTable:
-    """A table with one writer at a time, stored as Parquet unless `options` say otherwise.
+    """A Parquet table with one writer at a time.
 
-    With a `key`, appended rows supersede all earlier rows that have the same key.
+    With a `key`, appended rows supersede all earlier rows that have the same key. With `cell_bits`, as `boxes_of`
+    takes them, rows are laid out so that `read_near` costs about the same however long the table's history is.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), options: Mapping[str, str] | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), cell_bits: Mapping[str, int] | None = None
     ):
         self.path = path
         self._spark = spark
         self._key = key
-        self._options = options or {"format": "parquet"}
+        self._cell_bits = cell_bits
         self._folder = Folder(spark, path)
 
     def version(self) -> Version:
@@ -70,11 +62,16 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self) -> DataFrame:
+    def read(self, condition: Column | str = "true") -> DataFrame:
+        """The rows that meet a condition, which must hold for a row if it does for any row that it supersedes."""
         version = self.version()
         if not version.number:
             raise SourceError(f"No table has been written to {self.path}")
-        return self._rows(version).drop("_version")
+        return self._rows(version, condition).drop("_version")
+
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """All rows that agree with a row of the batch in the columns of `cell_bits`, and some of their neighbours."""
+        return self.read(inside(*boxes_of(batch, self._cell_bits)))
 
     def replace(
         self, rows: DataFrame, stamp: str | None = None, audit: Callable[[DataFrame], object] | None = None
@@ -119,15 +116,23 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, last: Version) -> Version:
         part = f"v{last.number + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.path}/{part}", **self._options)
+        (self._by_box(rows) if self._cell_bits else rows.write).parquet(f"{self.path}/{part}")
         return Version(last.number + 1, [part], rows.schema.jsonValue(), batch=last.batch)
 
+    def _by_box(self, rows: DataFrame) -> DataFrameWriter:
+        rows = checkpointed(rows)
+        tests = ", ".join(["false", *map(inside, boxes_of(rows, self._cell_bits))])
+        placed = rows.withColumn("box", F.expr(f"array_position(array({tests}), true)"))
+        writer = placed.sortWithinPartitions("box", *self._cell_bits).write.partitionBy("box")
+        return writer.option("parquet.page.row.count.limit", LOCAL_PAGE_ROWS)
+
     def _commit(self, version: Version) -> None:
         self._folder.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _rows(self, version: Version, condition: Column | str = "true") -> DataFrame:
         paths = [escape_glob(f"{self.path}/{part}") for part in version.parts]
-        rows = self._spark.read.load(paths, schema=StructType.fromJson(version.schema), **self._options)
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        rows = reader.parquet(*paths, recursiveFileLookup=True).where(condition)
         if not self._key or len(paths) == 1:
             return rows
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))

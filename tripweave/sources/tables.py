@@ -1,5 +1,7 @@
 """The raw Parquet tables, read with their declared schemas. Each may be one file or a folder of files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,6 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{escape_glob(folder)}/{name}.parquet")
 
 
+def files_stamp(rows: DataFrame) -> str:
+    """A text that changes when any file behind `rows` does. It takes their listing, not their bytes."""
+    paths = [escape_glob(unquote(uri)) for uri in rows.inputFiles()]
+    if not paths:
+        return ""
+    listing = rows.sparkSession.read.format("binaryFile").load(paths)
+    return str(listing.selectExpr("sum(cast(xxhash64(path, length, modificationTime) AS decimal(20)))").first()[0])
+
+
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader that takes every new file. By default Spark would skip one dated a week before the newest."""
     return spark.readStream.schema(schema).options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder of tables, and a checkpoint from which to resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tripweave.operators.skew import skew_join
 from tripweave.sources.store import StoredTable
 
-# A batch's households are summed up in about 2**5 ranges.
-RANGE_BITS = 5
-
 
 class StreamJob(ABC):
     """Keeps tables under `folder` up to date with one or more streams.
@@ -54,8 +51,8 @@ class StreamJob(ABC):
     def has_result(self) -> bool:
         return all(table.exists() for table in vars(self).values() if isinstance(table, StoredTable))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", key)
+    def table(self, name: str, key: Sequence[str] = (), cell_bits: Mapping[str, int] | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", key, cell_bits)
 
     def _start(self, prepared: DataFrame, trigger: dict) -> StreamingQuery:
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
@@ -78,18 +75,4 @@ def touched_by(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Dat
     """
     if table.version().number == 1:
         return table.read()
-    stored = table.read().where(_within_ranges_of(batch, keys[0]))
-    return skew_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
-
-
-def _within_ranges_of(batch: DataFrame, number: str) -> str:
-    """A few ranges that hold all the batch's values of an integer column.
-
-    Households are numbered as fieldwork goes on, so Parquet's statistics let this skip most of the older rows.
-    """
-    lowest, highest = batch.agg(F.min(number), F.max(number)).first()
-    if lowest is None:
-        return "false"
-    shift = max(0, (highest - lowest).bit_length() - RANGE_BITS)
-    ranges = batch.groupBy(F.shiftright(number, shift)).agg(F.min(number), F.max(number)).collect()
-    return " OR ".join(f"{number} >= {low} AND {number} <= {high}" for _, low, high in ranges)
+    return skew_join(table.read_near(batch), batch.select(*keys).distinct(), keys, "left_semi")

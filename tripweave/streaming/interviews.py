@@ -4,57 +4,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import units
+from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import holds, named
 from tripweave.operators.ordered_groups import OrderedGroups, max_before, sum_before
 from tripweave.session import checkpointed
-from tripweave.streaming.base import StreamJob, touched_by
+from tripweave.sources.locality import TIME_CELL_BITS, TRIP_CELLS, boxes_of, inside
+from tripweave.streaming.base import StreamJob
+
+SESSION_KEY = ["ident", "earliest"]
+SESSION_CELLS = {"ident": TRIP_CELLS["ident"], "earliest": TIME_CELL_BITS}
 
 
 class InterviewSessions(StreamJob):
     """A pause of more than `gap` seconds ends a session. A late entry can extend a session or unite two.
 
-    Entries within one period of the gap's length always share a session, so only a fragment per person and
-    period is stored. Each batch rebuilds the sessions of the households that it touches from their fragments.
+    A batch is merged with just the stored sessions that come within a gap of it in time, so even a household that
+    is in every batch costs no more than its recent entries. A session that then starts earlier is stored anew, and
+    its old row is marked as no longer current.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 30 * units.MINUTE):
         super().__init__(spark, folder)
         self.gap = gap * units.MICROS_PER_SECOND
-        self.fragments = self.table("fragments")
-        self.sessions = self.table("sessions", key=["ident"])
+        self.sessions = self.table("sessions", key=SESSION_KEY, cell_bits=SESSION_CELLS)
 
     def prepare(self, raw_trips: DataFrame) -> DataFrame:
-        entered = F.unix_micros("entered_at")
-        entries = raw_trips.where("ident IS NOT NULL")
-        return entries.select(
-            "ident", "np", entered.alias("earliest"), entered.alias("latest"), F.lit(1).alias("trips")
-        )
+        return raw_trips.where("ident IS NOT NULL").select("ident", "np", F.unix_micros("entered_at").alias("entered"))
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.fragments.append(self._merged(batch).sortWithinPartitions("ident"), batch_id)
-        fragments = self._merged(touched_by(self.fragments, batch, ["ident"]))
-        self.sessions.append(self._sessions_of(checkpointed(fragments)), batch_id)
+        fragments = self._fragments(batch)
+        if self.sessions.exists():
+            nearby = self.sessions.read(self._within_gap_of(fragments)).where("is_current")
+            fragments = fragments.unionByName(nearby)
+        fragments = checkpointed(fragments)
+        current = self._sessions_of(fragments).withColumn("is_current", F.lit(True))
+        replaced = fragments.where("is_current").withColumn("is_current", F.lit(False))
+        newest = F.max(F.struct("is_current", "latest", "trips", "members")).alias("session")
+        merged = current.unionByName(replaced).groupBy(*SESSION_KEY).agg(newest)
+        self.sessions.append(merged.select(*SESSION_KEY, "session.*"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        sessions = self.sessions.read().where("is_current")
+        times = {"started_at": F.timestamp_micros("earliest"), "ended_at": F.timestamp_micros("latest")}
+        return sessions.select("ident", *named(times), "trips", F.size("members").cast("bigint").alias("persons"))
 
-    def _merged(self, fragments: DataFrame) -> DataFrame:
-        figures = {"earliest": F.min("earliest"), "latest": F.max("latest"), "trips": F.sum("trips")}
-        period = units.round_down("earliest", self.gap).alias("period")
-        return fragments.groupBy("ident", "np", period).agg(*named(figures)).drop("period")
+    def _fragments(self, batch: DataFrame) -> DataFrame:
+        """Entries within one period of the gap's length always share a session, so they are added up first."""
+        figures = {
+            "earliest": F.min("entered"),
+            "latest": F.max("entered"),
+            "trips": row_count(),
+            "members": F.collect_set("np"),
+        }
+        fragments = batch.groupBy("ident", units.round_down("entered", self.gap)).agg(*named(figures))
+        return fragments.select("ident", *figures, F.lit(False).alias("is_current"))
+
+    def _within_gap_of(self, fragments: DataFrame) -> str:
+        """A fragment is shorter than the gap, so it ends within a gap of its box."""
+        tests = (
+            f"{inside({'ident': box['ident']})} AND latest >= {first - self.gap} AND earliest <= {last + 2 * self.gap}"
+            for box in boxes_of(fragments, SESSION_CELLS)
+            for first, last in [box["earliest"]]
+        )
+        return " OR ".join(tests) or "false"
 
     def _sessions_of(self, fragments: DataFrame) -> DataFrame:
-        households = OrderedGroups.of(fragments, ["ident"], ["earliest", "np"])
+        households = OrderedGroups.of(fragments, ["ident"], ["earliest", "is_current"])
         fragments = households.annotate(fragments, quiet_since=max_before("latest"))
         opens = holds(F.col("earliest") - F.col("quiet_since") > self.gap).cast("int")
-        return (
-            households.annotate(fragments, opened=sum_before(opens))
-            .groupBy("ident", (F.col("opened") + opens).alias("session"))
-            .agg(
-                F.timestamp_micros(F.min("earliest")).alias("started_at"),
-                F.timestamp_micros(F.max("latest")).alias("ended_at"),
-                F.sum("trips").alias("trips"),
-                F.count_distinct("np").alias("persons"),
-            )
-            .drop("session")
-        )
+        figures = {
+            "earliest": F.min("earliest"),
+            "latest": F.max("latest"),
+            "trips": F.sum("trips"),
+            "members": F.array_distinct(F.flatten(F.collect_set("members"))),
+        }
+        numbered = households.annotate(fragments, opened=sum_before(opens))
+        return numbered.groupBy("ident", F.col("opened") + opens).agg(*named(figures)).select("ident", *figures)

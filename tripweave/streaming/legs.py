@@ -16,6 +16,7 @@ from tripweave.operators.lookups import Lookup
 from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.session import concurrently
+from tripweave.sources.locality import TRIP_CELLS
 from tripweave.streaming.base import StreamJob, touched_by
 
 
@@ -31,8 +32,8 @@ class IntermodalTrips(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trips = self.table("trips")
-        self.leg_summaries = self.table("leg_summaries")
+        self.trips = self.table("trips", cell_bits=TRIP_CELLS)
+        self.leg_summaries = self.table("leg_summaries", cell_bits=TRIP_CELLS)
         self.classed = self.table("classed_trips", key=["src_row"])
 
     def prepare(self, raw_trips: DataFrame, raw_legs: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ class IntermodalTrips(StreamJob):
         )
         concurrently(
             self.spark,
-            lambda: self.trips.append(trips.sortWithinPartitions("ident"), batch_id),
-            lambda: self.leg_summaries.append(summaries.sortWithinPartitions("ident"), batch_id),
+            lambda: self.trips.append(trips, batch_id),
+            lambda: self.leg_summaries.append(summaries, batch_id),
         )
 
         mixed = intermodal_class(F.min("first_transit"), F.max("last_car"))
@@ -73,15 +74,15 @@ class UnmatchedLegs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = units.HOUR):
         super().__init__(spark, folder)
         self.reach = tolerance * units.MICROS_PER_SECOND
-        self.cover = self.table("trip_cover")
-        self.alerts = self.table("alerts", key=["src_row"])
+        self.cover = self.table("trip_cover", cell_bits=TRIP_CELLS)
+        self.alerts = self.table("alerts", key=["src_row"], cell_bits=TRIP_CELLS)
 
     def prepare(self, raw_trips: DataFrame, raw_legs: DataFrame) -> DataFrame:
         return _trips_and_legs(raw_trips, raw_legs, "entered_at")
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         trips = batch.where("NOT is_leg")
-        self.cover.append(self._cover_of(trips).sortWithinPartitions("ident"), batch_id)
+        self.cover.append(self._cover_of(trips), batch_id)
 
         legs = batch.where("is_leg").drop("is_leg").withColumn("is_open", F.lit(False))
         if self.alerts.exists():

@@ -17,9 +17,9 @@ BLOCK_BITS = 12
 class RunningModalShare(StreamJob):
     """Spark's state holds each person's totals per mode, which count as nothing once a trip disqualifies them.
 
-    A batch adds up again only the blocks of households that it touches. Nothing is ever subtracted, so not even
-    an absurd weight leaves a trace when its person is withdrawn. The area must stay the same for as long as the
-    folder is used.
+    A batch adds up again only the blocks of households that it touches, and the report then takes one row per
+    block. Nothing is ever subtracted, so not even an absurd weight leaves a trace when its person is withdrawn. The
+    area must stay the same for as long as the folder is used.
     """
 
     output_mode = "update"
@@ -27,7 +27,7 @@ class RunningModalShare(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, area: StudyArea):
         super().__init__(spark, folder)
         self.area = area
-        self.persons = self.table("persons", key=["block", *PERSON_KEY])
+        self.persons = self.table("persons", key=["block", *PERSON_KEY], cell_bits={"block": 0})
         self.totals = self.table("totals", key=["block"])
         self.report = self.table("report")
 
@@ -46,10 +46,11 @@ class RunningModalShare(StreamJob):
         return persons.withColumn("block", F.shiftright("survey_household_id", BLOCK_BITS))
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.persons.append(batch.sortWithinPartitions("block"), batch_id)
+        self.persons.append(batch, batch_id)
         cells = touched_by(self.persons, batch, ["block"]).select("block", F.inline("modes"))
-        self.totals.append(sum_cells(cells, "block", "mode"), batch_id)
-        self.report.replace(shares_of_cells(self.totals.read().where("trips > 0")))
+        modes = F.collect_list(F.struct("mode", "trips", "nb_trips_W")).alias("modes")
+        self.totals.append(sum_cells(cells, "block", "mode").groupBy("block").agg(modes), batch_id)
+        self.report.replace(shares_of_cells(self.totals.read().select(F.inline("modes")).where("trips > 0")))
 
     def result(self) -> DataFrame:
         return self.report.read()
