@@ -1,7 +1,9 @@
 """Loading delivered files. The files here, damaged ones included, are made up for the tests."""
 
+import codecs
 import csv
 import io
+import random
 import re
 import zipfile
 
@@ -27,9 +29,8 @@ from tripweave.schemas import (
     ZONE_REGISTRY,
 )
 from tripweave.settings import Settings
-from tripweave.sources import deliveries, registry
+from tripweave.sources import deliveries
 from tripweave.sources.file_formats import sheet_headers
-from tripweave.sources.large_csv import read_large_csv
 from tripweave.sources.store import StoredTable
 
 SHEETS = {"2_traj": [LEGS_2018.headers, [1, 1, 1, 1, "B11"]], "2_depl": [TRIPS_2018.headers, [1, 1, 1]]}
@@ -82,11 +83,18 @@ def test_cells_of_every_kind(spark, addressed):
     ]
 
 
-@pytest.mark.parametrize("piece_records", [None, 1, 2], ids=["whole", "single records", "pairs of records"])
-def test_records_of_every_kind(spark, monkeypatch, piece_records):
-    if piece_records:
-        monkeypatch.setattr(deliveries, "LARGE_CSV_BYTES", 0)
-        monkeypatch.setattr(deliveries, "PIECE_RECORDS", piece_records)
+def load_in_pieces(spark, folder, layout, split_bytes: int) -> list[tuple]:
+    """Treat every file as large, and read it in splits of a few bytes and in chunks of a few lines."""
+    tiny = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with pytest.MonkeyPatch.context() as patch, configured(spark, tiny):
+        patch.setattr(deliveries, "LARGE_CSV_BYTES", 0)
+        pieces = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, folder), [layout])
+    assert pieces.where("records_before > 0").count() > 0
+    return tuples(deliveries.load(pieces, layout))
+
+
+@pytest.mark.parametrize("is_cut", [False, True], ids=["whole", "in pieces"])
+def test_records_of_every_kind(spark, tmp_path, is_cut):
     lines = [
         "",
         '"NQUEST",RESDEP,"NO\nTE",RESCOMM,POIDSM,NB_VELO,NB_VD,NB_2RM,REVENU,MNP\r',
@@ -95,13 +103,32 @@ def test_records_of_every_kind(spark, monkeypatch, piece_records):
         f'2,"7\n5\x85",{"x" * 200_000}',
         ",,",
     ]
-    assert load_one(spark, HOUSEHOLDS_2010, "\n".join(lines).encode("latin-1")) == [
+    content = "\n".join(lines).encode("latin-1")
+    if is_cut:
+        folder = write_files(tmp_path, {f"lot/{HOUSEHOLDS_2010.file_name}": content})
+        rows = [row[1:] for row in load_in_pieces(spark, folder, HOUSEHOLDS_2010, 30_000)]
+    else:
+        rows = load_one(spark, HOUSEHOLDS_2010, content)
+    assert rows == [
         (1, 1, "02", "Étranger ", 12.5, 3, None, None, None, 4),
         (2, 2, "7\n5\x85", *[None] * 7),
         (3, *[None] * 9),
     ]
 
 
+def test_cutting_garbled_files_changes_no_record(spark, tmp_path):
+    dice, header = random.Random(1), f"NOTE,{','.join(HOUSEHOLDS_2010.headers)}\n".encode()
+    scraps = [b'"', b',"', b",", b",", b"\n", b"\n", b"\r\n", b"\r", b"7", b"\xe9"]
+    ends = [(b"", b""), (b"\n\n\n", b"\n"), (codecs.BOM_UTF8 + b'"', b'"\n,,"open'), (codecs.BOM_UTF8, b'\n,,"open')]
+    files = {
+        f"lot {number}%/{HOUSEHOLDS_2010.file_name}": start + header + b"".join(dice.choices(scraps, k=250)) + end
+        for number, (start, end) in enumerate(ends)
+    }
+    folder = write_files(tmp_path / "in [x]", files)
+    whole = tuples(deliveries.load(deliveries.read_deliveries(spark, folder), HOUSEHOLDS_2010))
+    assert load_in_pieces(spark, folder, HOUSEHOLDS_2010, 90) == whole
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(place=st.integers(0, len(workbook(SHEETS)) - 1), byte=st.integers(0, 255))
 def test_no_damage_to_a_workbook_raises(place, byte):
@@ -181,7 +208,7 @@ def test_files_that_are_not_needed_are_never_opened(spark, tmp_path):
     settings = Settings(workbook_name="enquête 20+18.xlsx")
     with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "50000"}):
         assert jobs.load_2018_legs(spark, folder, settings).count() == 1
-        deliveries.fingerprint(deliveries.read_deliveries(spark, folder), SURVEY_LAYOUTS)
+        deliveries.catalogue(deliveries.read_deliveries(spark, folder), SURVEY_LAYOUTS)
 
 
 def test_a_folder_without_deliveries_is_an_error(spark, tmp_path):
@@ -219,23 +246,31 @@ def test_a_faulty_registry_stops_the_job(spark, tmp_path, edition, content, prob
 
 
 def test_registry_as_csv(spark, tmp_path):
-    write_files(tmp_path, {"zones.csv": csv_file(grid(ZONE_REGISTRY, ZONES))})
-    assert tuples(registry.read_registry_csv(spark, f"{tmp_path}/zones.csv"))[0] == ("020010000", "02001", "02", 1)
-
-
-def test_large_csv_files_keep_their_order_across_splits(spark, tmp_path):
-    rows = [{"nquest": number * 7919 % 5003, "resdep": "02", "rescomm": 'É,"', "mnp": "3.0"} for number in range(5000)]
-    files = {
-        "b.csv": csv_file(grid(HOUSEHOLDS_2010, rows[:4000])),
-        "a.csv": csv_file(grid(HOUSEHOLDS_2010, rows[4000:])),
-    }
-    paths = [f"{write_files(tmp_path, files)}/{name}" for name in files]
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
-        loaded = tuples(read_large_csv(spark, paths, HOUSEHOLDS_2010), "src_row", "nquest", "resdep", "rescomm", "mnp")
-    assert [row[1:] for row in loaded] == [(row["nquest"], "02", 'É,"', 3) for row in rows]
-    assert len({row[0] for row in loaded}) == len(rows)
-    with pytest.raises(SourceError, match="missing_column: NP"):
-        read_large_csv(spark, paths, PERSONS_2010)
+    folder = write_files(tmp_path, {"codes_2017/zones.csv": csv_file(grid(ZONE_REGISTRY, ZONES))})
+    assert tuples(jobs.load_zone_registry(spark, folder, Settings(regions=())))[0] == ("020010000", "02001", "02", 1)
+
+
+def test_csv_files_too_large_for_a_row_keep_their_order_across_splits(spark, tmp_path, monkeypatch):
+    rows = [{"nquest": at * 7919 % 5003, "resdep": "02", "rescomm": 'É,"\n', "mnp": "3.0"} for at in range(5000)]
+    files = {f"{lot}/{other.file_name}": csv_file([other.headers]) for lot in "abc" for other in SURVEY_LAYOUTS[3:]}
+    files["a/Menages_semaine.csv"] = csv_file(grid(HOUSEHOLDS_2010, rows[:4900]))
+    files["b/Menages_semaine.csv"] = csv_file(grid(HOUSEHOLDS_2010, rows[4900:]))
+    files["c/Menages_semaine.csv"] = csv_file(grid(PERSONS_2010, rows))
+    monkeypatch.setattr(deliveries, "LARGE_CSV_BYTES", 10_000)
+    limits = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.sources.binaryFile.maxLength": "10000"}
+    with configured(spark, limits):
+        loaded = jobs.load_2010_households(spark, write_files(tmp_path, files))
+    loaded = tuples(loaded, "file_path", "record_no", "nquest", "resdep", "rescomm", "mnp")
+    assert [row[2:] for row in loaded] == [(row["nquest"], "02", 'É,"\n', 3) for row in rows]
+    assert [row[1] for row in loaded] == [*range(1, 4901), *range(1, 101)]
+
+
+def test_the_registry_folder_is_no_delivery(spark, tmp_path):
+    files = delivered(awkward_tables(seed=3), ["lot"]) | {"codes_2017/zones.xlsx": registry_workbook(ZONES)}
+    folder, settings = write_files(tmp_path / "in", files), Settings(output_dir=f"{tmp_path}/out", strict=True)
+    assert tuples(jobs.source_manifest(spark, folder, settings), "delivery", "is_present") == [("lot", True)] * 4
+    jobs.load_2018_legs(spark, folder, settings)
+    assert StoredTable(spark, f"{tmp_path}/out/2018/reports/unusable_sources").read().isEmpty()
 
 
 def test_given_deliveries_load_row_for_row(spark, data_root):

@@ -8,12 +8,12 @@ import pytest
 
 from tests.support.awkward_survey import awkward_tables
 from tests.support.compare import assert_same_rows, stated, tuples
-from tests.support.files import delivered, registry_workbook, write_files
+from tests.support.files import csv_file, delivered, grid, registry_workbook, write_files
 from tests.support.running import in_parallel
 from tripweave.errors import CheckFailed
 from tripweave.plans.runs.jobs import run_modal_share, run_survey_2010, run_survey_2018
 from tripweave.plans.shares.jobs import modal_share_by_group, mode_totals
-from tripweave.schemas import PUBLISHED_2010, PUBLISHED_2018
+from tripweave.schemas import PUBLISHED_2010, PUBLISHED_2018, ZONE_REGISTRY
 from tripweave.settings import Settings
 from tripweave.sources.store import StoredTable
 
@@ -51,7 +51,7 @@ def test_stopped_runs_resume_and_publish_what_the_raw_tables_give(spark, input_d
     stops = {
         f"{tmp_path}/{year}/{year}/{table}"
         for year in RUNS
-        for table in ("loaded/trips", "cleaned/trips", "published/persons")
+        for table in ("loaded/rows", "cleaned/trips", "published/persons")
     }
 
     def commit_or_stop(table, version):
@@ -102,10 +102,10 @@ def test_only_stale_stages_are_rebuilt(spark, awkward_dir, tmp_path):
     assert tuples(doubled, "mode", "nb_trips_W") == [(mode, 2 * weight) for mode, weight in once]
 
 
-def test_without_a_usable_workbook_the_report_is_empty(spark, tmp_path):
+def test_with_a_csv_registry_and_no_usable_workbook_the_report_is_empty(spark, tmp_path):
     files = {
         "lot/survey_2018.xlsx": b"cut off",
-        "codes_2017/zones.xlsx": registry_workbook(awkward_tables(1)["raw_zones"]),
+        "codes_2017/zones.csv": csv_file(grid(ZONE_REGISTRY, awkward_tables(1)["raw_zones"])),
     }
     assert run_modal_share(spark, write_files(tmp_path, files)).isEmpty()
 

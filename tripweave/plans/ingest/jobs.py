@@ -6,7 +6,8 @@ from tripweave.operators.checks import require_none
 from tripweave.operators.zones import select_zones
 from tripweave.plans.outputs import Outputs
 from tripweave.settings import DEFAULTS, Settings
-from tripweave.sources import deliveries, registry
+from tripweave.sources import deliveries
+from tripweave.sources.registry import Registry
 
 
 def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -22,8 +23,9 @@ def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def check_source_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each delivered file has the sheets and columns that loading needs. Strict mode stops if not."""
-    files = deliveries.read_deliveries(spark, data_dir)
-    status = deliveries.column_status(files, deliveries.all_layouts(settings.workbook_name))
+    layouts = deliveries.all_layouts(settings.workbook_name)
+    files = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, data_dir), layouts)
+    status = deliveries.column_status(deliveries.catalogue(files, layouts), layouts)
     if settings.strict:
         require_none(status.where("status != 'ok'"), "Unusable columns")
     return status
@@ -36,17 +38,17 @@ def resent_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def load_zone_registry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The zones of the study area, read from the registry workbook of the chosen edition."""
-    rows = registry.load_registry(registry.registry_files(spark, data_dir, settings.edition))
+    """The zones of the study area, read from the registry file of the chosen edition."""
+    rows = Registry(spark, data_dir, settings.edition).load()
     return select_zones(rows, settings.regions, settings.departments)
 
 
 def _load(spark: SparkSession, data_dir: str, settings: Settings, year: int, name: str) -> DataFrame:
-    files, outputs = deliveries.read_deliveries(spark, data_dir), Outputs(spark, settings)
-    layouts = deliveries.survey_layouts(year, settings.workbook_name)
-    unusable = outputs.report_unusable(year, deliveries.unusable_sources(files, layouts))
+    layouts, outputs = deliveries.survey_layouts(year, settings.workbook_name), Outputs(spark, settings)
+    files = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, data_dir), layouts)
+    unusable = outputs.report_unusable(year, deliveries.unusable_sources(deliveries.catalogue(files, layouts), layouts))
     (layout,) = (layout for layout in layouts if layout.table == name)
-    return outputs.write(f"{year}/typed/{name}", deliveries.load(files, layout, unusable))
+    return outputs.write(f"{year}/typed/{name}", deliveries.load(deliveries.usable(files, layout, unusable), layout))
 
 
 def load_2018_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,18 +16,17 @@ from tripweave.operators.survey_2010 import LinkedSurvey, Survey2010
 from tripweave.operators.survey_2018 import Survey2018
 from tripweave.operators.zones import StudyArea, select_zones, study_area
 from tripweave.plans.outputs import Outputs
-from tripweave.schemas import ZONE_REGISTRY, Layout
-from tripweave.session import concurrently
+from tripweave.session import concurrently, spread_over_cores
 from tripweave.settings import Settings
-from tripweave.sources import deliveries, registry
+from tripweave.sources import deliveries
+from tripweave.sources.registry import Registry
 
 Survey = TypeVar("Survey", Survey2018, Survey2010)
 
 
 def _load_area(spark: SparkSession, data_dir: str, settings: Settings, outputs: Outputs) -> StudyArea:
-    files = registry.registry_files(spark, data_dir, settings.edition)
-    stamped = outputs.stamped(deliveries.fingerprint(files, [ZONE_REGISTRY]).contents)
-    zones = stamped.write(f"zones/{settings.edition}", lambda: registry.load_registry(files))
+    registry = Registry(spark, data_dir, settings.edition)
+    zones = outputs.stamped(registry.fingerprint).write(f"zones/{settings.edition}", registry.load)
     return study_area(select_zones(zones, settings.regions, settings.departments))
 
 
@@ -40,33 +39,38 @@ class Run(ABC, Generic[Survey]):
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self._spark = spark
         self._layouts = deliveries.survey_layouts(self.year, settings.workbook_name)
-        self._files = deliveries.read_deliveries(spark, data_dir)
+        self._files = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, data_dir), self._layouts)
         outputs = Outputs(spark, settings)
         delivered, self.area = concurrently(
             spark,
-            lambda: deliveries.fingerprint(self._files, self._layouts),
+            lambda: deliveries.fingerprint(self._entries),
             lambda: _load_area(spark, data_dir, settings, outputs),
         )
         self._intake = outputs.stamped(delivered.listing, delivered.contents)
         self._stages = outputs.stamped(delivered.contents)
         self.results = outputs.stamped(delivered.contents, *self.area.departments)
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return deliveries.catalogue(self._files, self._layouts)
+
     @cached_property
     def loaded(self) -> dict[str, DataFrame]:
         """The typed rows of all usable deliveries, shaped like the raw tables."""
-        faults = partial(deliveries.unusable_sources, self._files, self._layouts)
-        numbers = partial(deliveries.file_order, self._files, self._layouts)
+        faults = partial(deliveries.unusable_sources, self._entries, self._layouts)
+        numbers = partial(deliveries.file_order, self._entries, self._layouts)
         unusable, order = concurrently(
             self._spark,
             lambda: self._intake.report_unusable(self.year, faults),
             lambda: self._stages.write(f"{self.year}/loaded/files", numbers),
         )
 
-        def load(layout: Layout) -> DataFrame:
-            return deliveries.with_source_row(deliveries.load(self._files, layout, unusable), layout, order)
+        def decode() -> DataFrame:
+            files = deliveries.usable(deliveries.files_of(self._files, self._layouts), self._layouts[0], unusable)
+            return deliveries.decode(deliveries.numbered(spread_over_cores(files, "file_path"), order), self._layouts)
 
-        tables = {layout.table: partial(load, layout) for layout in self._layouts}
-        return self._stages.write_all(f"{self.year}/loaded", tables)
+        decoded = self._stages.write(f"{self.year}/loaded/rows", decode)
+        return {layout.table: deliveries.rows_of(decoded, layout) for layout in self._layouts}
 
     def clean(self) -> Survey:
         """The checks run even if the stage is reused, so that a strict run never accepts what a lenient one left."""
@@ -120,7 +124,7 @@ class Run2018(Run[Survey2018]):
         return [self._quarantine(name, survey_2018.RAW_TRIP_KEY) for name in self.loaded]
 
     def _persons(self) -> DataFrame:
-        return survey_2018.number_persons(self.decoded_trips)
+        return survey_2018.number_persons(self.decoded_trips).persons
 
     def _clean(self, persons: DataFrame) -> Survey2018:
         legs = survey_2018.decode_legs(self.loaded["legs"])

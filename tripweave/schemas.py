@@ -66,6 +66,7 @@ PERSONS_2010 = Layout(2010, "persons", "Personnes_semaine.csv", _PERSON_FIELDS_2
 TRIPS_2010 = Layout(2010, "trips", "Deplacements_semaine.csv", _TRIP_FIELDS_2010)
 SURVEY_LAYOUTS = (TRIPS_2018, LEGS_2018, HOUSEHOLDS_2010, PERSONS_2010, TRIPS_2010)
 ZONE_REGISTRY = Layout(None, "zones", "*.xlsx", _ZONE_FIELDS, sheet="Emboitements_IRIS", header_row=6)
+ZONE_REGISTRY_CSV = Layout(None, "zones", "*.csv", _ZONE_FIELDS)
 
 # `src_row` is unique within a raw table and rises in file order.
 TABLE_SCHEMAS = {

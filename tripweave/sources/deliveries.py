@@ -1,8 +1,9 @@
 """The files that field offices deliver: finding them, checking them and loading them as typed rows.
 
-A delivery is one folder. Files travel as rows with `delivery`, `file_name`, `file_path` and `file_bytes`. A
-workbook is decoded by one task, which the format's 1,048,576 rows per sheet bound; a large CSV file is cut into
-pieces first. A row holds at most 2 GiB, and `large_csv` reads CSV files beyond that.
+A delivery is one folder. Files travel as rows with `delivery`, `file_name`, `file_path` and `file_bytes`. Their
+bytes are read twice: once for a narrow `catalogue`, from which all checks derive, and once to `load` them. A
+workbook is decoded by one task, which the format's 1,048,576 rows per sheet bound. A large CSV file is cut into
+pieces first, unless it comes packed in a table.
 """
 
 from collections.abc import Sequence
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from tripweave.errors import SourceError
 from tripweave.functions.aggregates import total
 from tripweave.functions.columns import look_up
+from tripweave.operators.lookups import fits_broadcast
 from tripweave.operators.numbering import number_by_value
 from tripweave.operators.skew import skew_join
 from tripweave.schemas import SURVEY_LAYOUTS, WORKBOOK_NAME, Layout
 from tripweave.session import checkpointed, spread_over_cores
-from tripweave.sources import file_formats
+from tripweave.sources import file_formats, large_csv
 from tripweave.sources.filesystem import escape_glob
 from tripweave.sources.tables import file_stream, has_table, read_table, stream_table
 
@@ -31,8 +33,11 @@ cloudpickle.register_pickle_by_value(file_formats)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 POSITION_BITS = 31
-LARGE_CSV_BYTES = 2 * 1024**2
-PIECE_RECORDS = 20_000
+LARGE_CSV_BYTES = 32 * 1024**2
+REGISTRY_FOLDER = r"\Acodes_\d+\z"
+
+# Up to so many unusable deliveries are left out by a filter, and more by a join.
+MAX_LISTED_FAULTS = 10_000
 
 
 def all_layouts(workbook_name: str = WORKBOOK_NAME) -> list[Layout]:
@@ -46,11 +51,11 @@ def survey_layouts(year: int, workbook_name: str = WORKBOOK_NAME) -> list[Layout
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The table `survey_files` if the folder has it, else the files in its subfolders."""
+    """The table `survey_files` if the folder has it, else the files in all subfolders but the registry's."""
     if has_table(spark, folder, "survey_files"):
         return read_table(spark, folder, "survey_files")
     try:
-        return read_files(spark, f"{escape_glob(folder)}/*/*")
+        return read_files(spark, f"{escape_glob(folder)}/*/*").where(~F.col("delivery").rlike(REGISTRY_FOLDER))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise SourceError(f"{folder} has neither survey_files.parquet nor any delivery") from error
@@ -77,7 +82,9 @@ def _as_files(scan: DataFrame) -> DataFrame:
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "modificationTime AS modified_at",
         "content AS file_bytes",
-        "length AS size_bytes",
+        "_metadata.file_size AS size_bytes",
+        "_metadata.file_path AS uri",
+        "path",
     )
 
 
@@ -86,9 +93,60 @@ def _size(files: DataFrame) -> Column:
     return F.col("size_bytes") if "size_bytes" in files.columns else F.length("file_bytes").cast("bigint")
 
 
+def _bears_name_of(layouts: Sequence[Layout]) -> Column:
+    return F.col("file_name").isin({layout.file_name for layout in layouts})
+
+
 def files_of(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The non-empty files that bear the name of one of the layouts."""
-    return files.where(F.col("file_name").isin({layout.file_name for layout in layouts}) & (_size(files) > 0))
+    return files.where(_bears_name_of(layouts) & (_size(files) > 0))
+
+
+def with_large_files_cut(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Replace the layouts' large CSV files in a folder by their pieces. That changes who decodes a record, not how."""
+    csv_layouts = [layout for layout in layouts if not layout.sheet]
+    if "path" not in files.columns or not csv_layouts:
+        return files
+    is_large = _bears_name_of(csv_layouts) & (F.col("size_bytes") > LARGE_CSV_BYTES)
+    # These paths are a part of the listing, which the session holds anyway.
+    paths = [path for (path,) in files.where(is_large).select("path").collect()]
+    if not paths:
+        return files
+    pieces = large_csv.in_pieces(files.where(is_large), paths)
+    return files.where(~is_large).withColumn("records_before", F.lit(0)).unionByName(pieces)
+
+
+def _headers(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    sheets = {}
+    for layout in layouts:
+        sheets.setdefault(layout.file_name, []).append(layout.sheet)
+    read = partial(file_formats.read_headers, sheets=sheets, header_row=layouts[0].header_row)
+    described = spread_over_cores(files.where(_bears_name_of(layouts)), "file_path").select(
+        "delivery",
+        "file_path",
+        "file_name",
+        _size(files).alias("size_bytes"),
+        _optional(files, "records_before").alias("records_before"),
+        F.xxhash64("file_path", _optional(files, "records_before"), "file_bytes").alias("digest"),
+        "file_bytes",
+    )
+    return described.mapInArrow(read, f"{described.drop('file_bytes').schema.toDDL()}, headers array<array<string>>")
+
+
+def _optional(files: DataFrame, number: str) -> Column:
+    """A number that only cut or numbered files have, and that is 0 for others."""
+    return (F.col(number) if number in files.columns else F.lit(0)).cast("bigint")
+
+
+def catalogue(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """A stored row for every file or piece. Those of the layouts are read, for their size, `digest` and `headers`."""
+    others = files.where(~_bears_name_of(layouts)).select("delivery", "file_path", "file_name")
+    return checkpointed(_headers(files, layouts).unionByName(others, allowMissingColumns=True))
+
+
+def _entries_of(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row of a catalogue for each non-empty file of the layouts."""
+    return files_of(entries, layouts).where("records_before = 0")
 
 
 class Fingerprint(NamedTuple):
@@ -98,12 +156,10 @@ class Fingerprint(NamedTuple):
     contents: str
 
 
-def fingerprint(files: DataFrame, layouts: Sequence[Layout]) -> Fingerprint:
-    """Sums of hashes, which don't depend on the files' order, nor on times that copying would change."""
-    paths = files.select(F.xxhash64("file_path").alias("listing"))
-    contents = files_of(files, layouts).select(F.xxhash64("file_path", "file_bytes").alias("contents"))
-    sums = (total(F.col(name).cast("decimal(20)")).cast("string") for name in Fingerprint._fields)
-    return Fingerprint._make(paths.unionByName(contents, allowMissingColumns=True).agg(*sums).first())
+def fingerprint(entries: DataFrame) -> Fingerprint:
+    """Sums of a catalogue's hashes, which don't depend on the files' order, nor on times that copying would change."""
+    hashes = F.xxhash64("file_path"), F.when(F.col("size_bytes") > 0, F.col("digest"))
+    return Fingerprint._make(entries.agg(*(total(one.cast("decimal(20)")).cast("string") for one in hashes)).first())
 
 
 def manifest(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -137,19 +193,14 @@ def resent_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return repeats.select("file_path", "original_path", "size_bytes")
 
 
-def _inspect(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _inspect(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per file and dataset, with its `required` and `missing` headers and the `fault` behind the latter."""
-    sheets, datasets = {}, {}
+    datasets = {}
     for layout in layouts:
-        sheets.setdefault(layout.file_name, []).append(layout.sheet)
         datasets.setdefault(layout.file_name, []).append(layout.dataset)
     required = {layout.dataset: layout.headers for layout in layouts}
-
-    read = partial(file_formats.read_headers, sheets=sheets, header_row=layouts[0].header_row)
     return (
-        spread_over_cores(files_of(files, layouts), "file_path")
-        .select("delivery", "file_path", "file_name", "file_bytes")
-        .mapInArrow(read, "delivery string, file_path string, file_name string, headers array<array<string>>")
+        _entries_of(entries, layouts)
         .select("*", F.posexplode(look_up("file_name", datasets, "array<string>")).alias("place", "dataset"))
         .withColumn("required", look_up("dataset", required, "array<string>"))
         .selectExpr(
@@ -165,32 +216,35 @@ def _inspect(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def column_status(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per file, dataset and required column: ok, missing_column, missing_sheet or unreadable."""
-    columns = _inspect(files, layouts).withColumn("column_name", F.explode("required"))
+def column_status(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per catalogued file, dataset and required column: ok, missing_column, missing_sheet or unreadable."""
+    columns = _inspect(entries, layouts).withColumn("column_name", F.explode("required"))
     return columns.selectExpr(
         "file_path", "dataset", "column_name", "if(array_contains(missing, column_name), fault, 'ok') AS status"
     )
 
 
-def damaged_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per dataset that a file should hold but can't give, with the `reason`."""
+def damaged_files(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per dataset that a catalogued file should hold but can't give, with the `reason`."""
     details = "if(fault = 'missing_column', array_join(missing, ', '), NULL)"
-    faulty = _inspect(files, layouts).where("size(missing) > 0")
+    faulty = _inspect(entries, layouts).where("size(missing) > 0")
     return faulty.selectExpr("delivery", "file_path", f"concat_ws(': ', dataset, fault, {details}) AS reason")
 
 
-def unusable_sources(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def unusable_sources(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Everything that keeps a delivery out of one survey: its damaged files and its missing ones."""
-    absent = manifest(files, layouts).where("NOT is_present")
+    absent = manifest(entries, layouts).where("NOT is_present")
     missing = absent.selectExpr("delivery", "concat(delivery, '/', file_name) AS file_path", "'missing_file' AS reason")
-    return damaged_files(files, layouts).unionByName(missing)
+    return damaged_files(entries, layouts).unionByName(missing)
 
 
-def _without(files: DataFrame, unusable: DataFrame, layout: Layout) -> DataFrame:
+def usable(files: DataFrame, layout: Layout, unusable: DataFrame) -> DataFrame:
     """A workbook holds a whole survey and stands alone; CSV files only make sense with the rest of their delivery."""
     unit = "file_path" if layout.sheet else "delivery"
-    return skew_join(files, unusable.select(unit), [unit], "left_anti")
+    faulty = [name for (name,) in unusable.select(unit).take(MAX_LISTED_FAULTS + 1)]
+    if len(faulty) <= MAX_LISTED_FAULTS:
+        return files.where(~F.col(unit).isin(set(faulty) - {None}))
+    return skew_join(files, unusable.select(unit).distinct(), [unit], "left_anti")
 
 
 def typed_columns(layout: Layout) -> list[str]:
@@ -207,39 +261,45 @@ def typed_columns(layout: Layout) -> list[str]:
     return [f"{typed(name.upper(), data_type)} AS {name}" for name, data_type in layout.types.items()]
 
 
-def _in_pieces(csv_files: DataFrame) -> DataFrame:
-    """Share the records of large files among tasks. Finding where they end is a small part of decoding them."""
-    is_large = F.length("file_bytes") > LARGE_CSV_BYTES
-    cut = partial(file_formats.cut_csv, piece_records=PIECE_RECORDS)
-    pieces = csv_files.where(is_large).mapInArrow(cut, "file_path string, file_bytes binary, records_before bigint")
-    scattered = pieces.repartition("file_path", "records_before")
-    return csv_files.where(~is_large).unionByName(scattered, allowMissingColumns=True)
+def file_order(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Number the files of a catalogue by path, in code point order."""
+    return number_by_value(_entries_of(entries, layouts).select("file_path"), ["file_path"], "file_number")
+
+
+def numbered(files: DataFrame, order: DataFrame) -> DataFrame:
+    """The files that a stored `file_order` lists, with their number. It joins them before they grow into rows."""
+    if fits_broadcast(files.sparkSession, order.count()):
+        return files.join(F.broadcast(order), "file_path")
+    return skew_join(files, order, ["file_path"])
 
 
-def load(files: DataFrame, layout: Layout, unusable: DataFrame | None = None) -> DataFrame:
-    """The typed rows of one dataset from all its files but the `unusable` ones, with their path and position.
+def decode(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The typed rows of all datasets of one survey, from one pass over its usable files. `rows_of` tells them apart.
 
-    Empty cells, error cells and words in numeric columns become null. A sheet row that is left all null is blank,
-    and skipped.
+    Empty cells, error cells and words in numeric columns become null. If the files are `numbered`, each row has a
+    `src_row` that rises with the file and the position in it.
     """
-    files = spread_over_cores(files_of(files, [layout]), "file_path")
-    if unusable is not None:
-        files = _without(files, unusable, layout)
-    read = partial(file_formats.read_records, sheet=layout.sheet, header_row=layout.header_row, names=layout.headers)
-    schema = ", ".join(["file_path string", "position bigint", *(f"{name} string" for name in layout.headers)])
-    contents = files.select("file_path", "file_bytes")
-    texts = (contents if layout.sheet else _in_pieces(contents)).mapInArrow(read, schema)
+    datasets, typed = {}, {}
+    for layout in layouts:
+        datasets.setdefault(layout.file_name, []).append((layout.table, layout.sheet, layout.headers))
+        typed.update(zip(layout.headers, typed_columns(layout)))
+    read = partial(file_formats.read_records, datasets=datasets, header_row=layouts[0].header_row, names=list(typed))
+    numbers = (_optional(files, name).alias(name) for name in ("file_number", "records_before"))
+    contents = files_of(files, layouts).select("file_path", "file_name", "file_bytes", *numbers)
+    origin = "table string, file_path string, file_number bigint, position bigint"
+    texts = contents.mapInArrow(read, ", ".join([origin, *(f"{name} string" for name in typed)]))
+    source_row = f"shiftleft(file_number, {POSITION_BITS}) + position AS src_row"
+    return texts.selectExpr("`table`", "file_path", "position", source_row, *typed.values())
+
+
+def rows_of(decoded: DataFrame, layout: Layout) -> DataFrame:
+    """One dataset's rows, with their path, position and `src_row`. Blank sheet rows, all null, are skipped."""
     position = f"cast(position AS {'int' if layout.sheet else 'bigint'}) AS {layout.position}"
-    rows = texts.selectExpr("file_path", position, *typed_columns(layout))
+    rows = decoded.where(F.col("table") == layout.table).selectExpr("file_path", position, *layout.types, "src_row")
     return rows.where(" OR ".join(f"{name} IS NOT NULL" for name in layout.types)) if layout.sheet else rows
 
 
-def file_order(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Number the files by path, in code point order."""
-    return number_by_value(files_of(files, layouts).select("file_path"), ["file_path"], "file_number")
-
-
-def with_source_row(rows: DataFrame, layout: Layout, order: DataFrame) -> DataFrame:
-    """Give loaded rows the `src_row` of a raw table: one number that rises with the file and the position in it."""
-    source_row = F.shiftleft(F.col("file_number"), POSITION_BITS) + F.col(layout.position)
-    return skew_join(rows, order, ["file_path"]).withColumn("src_row", source_row).drop("file_number")
+def load(files: DataFrame, layout: Layout) -> DataFrame:
+    """The typed rows of one dataset from usable files, with their path and position."""
+    spread = spread_over_cores(files_of(files, [layout]), "file_path")
+    return rows_of(decode(spread, [layout]), layout).drop("src_row")

@@ -12,10 +12,11 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from functools import cache
-from itertools import islice, pairwise
+from itertools import islice
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -201,23 +202,29 @@ def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
 
 
-def _records(file: dict, sheet: str | None, header_row: int, names: Sequence[str]) -> Iterator[tuple]:
-    path, content, before = file["file_path"], file["file_bytes"], file.get("records_before") or 0
-    rows = Workbook(content).rows(sheet) if sheet else _csv_rows(content)
-    header = _header(rows, header_row if sheet else 0)
-    columns = [header[name] for name in names]
-    for number, cells in rows:
-        yield path, before + number, *[cells.get(column) or None for column in columns]
+def _records(file: dict, datasets: Mapping[str, list], header_row: int, names: Sequence[str]) -> Iterator[tuple]:
+    """The records of all a file's datasets. Those of `names` that a dataset doesn't use are None."""
+    content, before, book = file["file_bytes"], file["records_before"], None
+    for table, sheet, used in datasets[file["file_name"]]:
+        book = book or sheet and Workbook(content)
+        rows = book.rows(sheet) if sheet else _csv_rows(content)
+        header = _header(rows, header_row if sheet else 0)
+        columns = [header[name] if name in used else None for name in names]
+        origin = table, file["file_path"], file["file_number"]
+        for number, cells in rows:
+            yield *origin, before + number, *[cells.get(column) or None for column in columns]
 
 
-def cut_csv(batches: Iterable[pa.RecordBatch], piece_records: int) -> Iterator[pa.RecordBatch]:
-    """Cut CSV files between records, into pieces that each repeat the header and count the `records_before`."""
-    for file in _files(batches):
-        content = file["file_bytes"]
-        cuts = [end for _, end in islice(_csv_records(content), 0, None, piece_records)]
-        for index, (start, end) in enumerate(pairwise([*cuts, len(content)])):
-            piece = {"file_bytes": content[: cuts[0]] + content[start:end], "records_before": index * piece_records}
-            yield pa.RecordBatch.from_pylist([file | piece])
+def csv_header(content: bytes) -> bytes:
+    """All of a CSV file up to the end of its first record."""
+    return content[: next((end for _, end in _csv_records(content)), 0)]
+
+
+def csv_progress(lines: bytes) -> tuple[int, bool]:
+    """How many records end within some whole lines of a CSV file, and whether the lines end inside quotes."""
+    # A further line is a record of its own, unless an open quote swallows it.
+    ((ended, (last, _)),) = deque(enumerate(_csv_records(lines + b"?")), maxlen=1)
+    return ended, last != ["?"]
 
 
 def read_headers(
@@ -226,16 +233,21 @@ def read_headers(
     """Replace each file's `file_bytes` by the `headers` of the sheets that are expected under its `file_name`."""
     for batch in batches:
         files = zip(batch["file_name"].to_pylist(), batch["file_bytes"])
-        headers = [sheet_headers(content.as_py(), sheets[name], header_row) for name, content in files]
+        headers = [sheet_headers(content.as_py() or b"", sheets[name], header_row) for name, content in files]
         found = pa.array(headers, pa.list_(pa.list_(pa.string())))
         yield batch.drop_columns("file_bytes").append_column("headers", found)
 
 
 def read_records(
-    batches: Iterable[pa.RecordBatch], sheet: str | None, header_row: int, names: Sequence[str]
+    batches: Iterable[pa.RecordBatch], datasets: Mapping[str, list], header_row: int, names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Expand files into their records: the file's path, the position in it and the named columns as text."""
-    schema = pa.schema({"file_path": pa.string(), "position": pa.int64(), **dict.fromkeys(names, pa.string())})
-    records = (record for file in _files(batches) for record in _records(file, sheet, header_row, names))
+    """Expand files into their records: the table, the file's path and number, the position and `names` as text.
+
+    Args:
+        datasets: For each file name, the table, the sheet and the column names of every dataset to read from it.
+    """
+    origin = {"table": pa.string(), "file_path": pa.string(), "file_number": pa.int64(), "position": pa.int64()}
+    schema = pa.schema(origin | dict.fromkeys(names, pa.string()))
+    records = (record for file in _files(batches) for record in _records(file, datasets, header_row, names))
     while chunk := list(islice(records, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)

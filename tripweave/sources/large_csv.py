@@ -1,37 +1,82 @@
-"""CSV files of any size, which Spark reads in splits."""
+"""Cutting CSV files of any size into pieces of whole records, in parallel.
 
-from collections.abc import Sequence
-from functools import reduce
+Spark splits a file between lines, but a line break may lie inside a quoted field. So each chunk of lines is parsed
+twice, as if it started outside and inside quotes (Ge et al., 2019). Chaining those two outcomes per chunk tells
+where records really start and how many came before. The pieces are then decoded like any small file.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import codecs
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.errors import SourceError
-from tripweave.schemas import Layout
-from tripweave.sources.deliveries import typed_columns
+from tripweave.operators.lookups import Lookup
+from tripweave.session import checkpointed
+from tripweave.sources.file_formats import csv_header, csv_progress
 from tripweave.sources.filesystem import escape_glob
 
-OFFSET_BITS = 48
+CHUNK_KEY = ["uri", "offset"]
+
+
+def _chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Runs of `lines`, an Arrow batch at most, with an `offset` that orders them and the `progress` from each start."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {}
+        for batch in batches:
+            for split, rows in groupby(zip(*batch.to_pydict().values()), key=lambda row: row[:2]):
+                lines = b"".join(row[2] + b"\n" for row in rows)
+                # A split has at most as many lines as bytes, and one more, so offsets of different splits never meet.
+                numbers[split] = numbers.get(split, 2 * split[1] - 1) + 1
+                # No quote is open before a file's first chunk, but Spark may have dropped a byte order mark there.
+                other_start = b'"' if numbers[split] else codecs.BOM_UTF8
+                progress = [list(map(int, csv_progress(start + lines))) for start in (b"", other_start)]
+                chunk = {"uri": split[0], "offset": numbers[split], "lines": lines, "progress": progress}
+                yield pa.RecordBatch.from_pylist([chunk])
+
+    lines = spark.read.text(list(map(escape_glob, paths)), lineSep="\n")
+    located = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+    return located.mapInArrow(join_lines, "uri string, offset bigint, lines binary, progress array<array<bigint>>")
+
+
+def _placements(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """For each chunk, the `records_before` its piece, and what restores the file's own bytes: `prefix`, `length`."""
+
+    def chain(file: pd.DataFrame) -> pd.DataFrame:
+        # The file's size tells whether it had a byte order mark, and whether its last line had a line break.
+        file, lost = file.sort_values("offset"), file.size_bytes.iloc[0] - file.length.sum()
+        ended, other_start, before = 0, int(lost > 0), [0]
+        for progress in file.progress:
+            before.append(before[-1] if other_start else max(ended - 1, 0))
+            records, other_start = progress[other_start]
+            ended += records
+        file.iloc[-1, file.columns.get_loc("length")] -= int(lost % len(codecs.BOM_UTF8) != 0)
+        prefixes = [codecs.BOM_UTF8 * int(lost > 0)] + [b""] * (len(file) - 1)
+        return file[[*CHUNK_KEY, "length"]].assign(prefix=prefixes, records_before=before[1:])
 
+    summaries = chunks.select(*CHUNK_KEY, "progress", F.length("lines").alias("length"))
+    by_file = summaries.join(files.select("uri", "size_bytes"), "uri").groupBy("uri")
+    return by_file.applyInPandas(chain, "uri string, offset bigint, length int, prefix binary, records_before bigint")
 
-def read_large_csv(spark: SparkSession, paths: Sequence[str], layout: Layout, **options: str) -> DataFrame:
-    """A few Latin-1 files as one raw table, with a `src_row` that follows `paths` and then each file's lines.
 
-    Columns are found by header and typed as in a delivery. Since a file is split at any line end, fields must not
-    hold line breaks.
-    """
-    options = {"header": "true", "encoding": "ISO-8859-1", "escape": '"', **options}
+def in_pieces(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The listed `files` at these paths as pieces, which each repeat the header and count the `records_before`."""
+    chunks = checkpointed(_chunks(files.sparkSession, paths))
+    placed = Lookup(_placements(chunks, files), CHUNK_KEY).join_to(chunks, "inner", "offset")
+    own_bytes = F.expr("concat(prefix, substring(lines, 1, length))").alias("bytes")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", own_bytes)))["bytes"]
+    joined = F.aggregate(in_order, F.lit(b""), lambda piece, chunk: F.concat(piece, chunk))
+    pieces = checkpointed(placed.groupBy("uri", "records_before").agg(joined.alias("records")))
 
-    def read(number: int, path: str) -> DataFrame:
-        texts = spark.read.options(**options).csv(escape_glob(path))
-        missing = [name for name in layout.headers if name not in texts.columns]
-        if missing:
-            raise SourceError(f"{path} is unusable: missing_column: {', '.join(missing)}")
-        split = F.col("_metadata.file_block_start").alias("split")
-        lines = texts.select(split, F.monotonically_increasing_id().alias("line"), *layout.headers)
-        # A split has fewer lines than bytes, so counting on from its offset never reaches the next split's.
-        position = F.col("split") + F.row_number().over(Window.partitionBy("split").orderBy("line"))
-        numbered = lines.withColumn("src_row", position + (number << OFFSET_BITS))
-        return numbered.selectExpr("src_row", *typed_columns(layout))
+    @F.pandas_udf("binary")
+    def header(records: pd.Series) -> pd.Series:
+        return records.map(csv_header)
 
-    return reduce(DataFrame.union, (read(number, path) for number, path in enumerate(paths)))
+    headers = pieces.where("records_before = 0").select("uri", header("records").alias("header"))
+    headed = Lookup(files.drop("file_bytes").join(headers, "uri"), ["uri"]).join_to(pieces, "inner", "records_before")
+    content = F.expr("if(records_before = 0, records, concat(header, records))")
+    return headed.withColumn("file_bytes", content).select(*files.columns, "records_before")

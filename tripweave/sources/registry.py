@@ -1,37 +1,39 @@
-"""The zone registry, which the statistics office publishes once a year as a workbook."""
+"""The zone registry, which the statistics office publishes once a year: a workbook, or a CSV export of its sheet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.errors import SourceError
-from tripweave.schemas import ZONE_REGISTRY
+from tripweave.schemas import ZONE_REGISTRY, ZONE_REGISTRY_CSV, Layout
 from tripweave.sources import deliveries
 from tripweave.sources.filesystem import Folder, escape_glob
-from tripweave.sources.large_csv import read_large_csv
 from tripweave.sources.tables import has_table, read_table
 
 
-def registry_files(spark: SparkSession, folder: str, edition: int) -> DataFrame:
-    """One edition's workbook, from the table `zone_files` or else from the subfolder `codes_<edition>`."""
-    pattern = f"codes_{edition}/{ZONE_REGISTRY.file_name}"
+def _find(spark: SparkSession, folder: str, edition: int) -> tuple[DataFrame, Layout]:
     if has_table(spark, folder, "zone_files"):
-        files = read_table(spark, folder, "zone_files").where(F.col("edition") == edition)
-    elif Folder(spark, folder).last_match(pattern):
-        files = deliveries.read_files(spark, f"{escape_glob(folder)}/{pattern}")
-    else:
-        raise SourceError(f"The zone registry is missing: {folder} has neither zone_files.parquet nor {pattern}")
-    return files.withColumns({"delivery": F.lit(str(edition)), "file_name": F.lit(ZONE_REGISTRY.file_name)})
-
-
-def load_registry(files: DataFrame) -> DataFrame:
-    """The registry's rows, shaped like the table `raw_zones`. No job can do without it, so any fault is an error."""
-    if deliveries.files_of(files, [ZONE_REGISTRY]).isEmpty():
-        raise SourceError("The zone registry is missing: there is no workbook of the requested edition")
-    for fault in deliveries.damaged_files(files, [ZONE_REGISTRY]).orderBy("file_path").take(1):
-        raise SourceError(f"The zone registry {fault.file_path} is unusable: {fault.reason}")
-    return deliveries.load(files, ZONE_REGISTRY).select(*ZONE_REGISTRY.types)
-
-
-def read_registry_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The registry's rows from a CSV export of its sheet, with the header on the first line."""
-    return read_large_csv(spark, [path], ZONE_REGISTRY, **options).drop("src_row")
+        return read_table(spark, folder, "zone_files").where(F.col("edition") == edition), ZONE_REGISTRY
+    for layout in (ZONE_REGISTRY, ZONE_REGISTRY_CSV):
+        pattern = f"codes_{edition}/{layout.file_name}"
+        if Folder(spark, folder).last_match(pattern):
+            return deliveries.read_files(spark, f"{escape_glob(folder)}/{pattern}"), layout
+    raise SourceError(f"The zone registry is missing: {folder} has neither zone_files.parquet nor codes_{edition}")
+
+
+class Registry:
+    """One edition, from the table `zone_files` or else from the subfolder `codes_<edition>`, a workbook first."""
+
+    def __init__(self, spark: SparkSession, folder: str, edition: int):
+        files, self._layout = _find(spark, folder, edition)
+        self._files = files.withColumns({"delivery": F.lit(str(edition)), "file_name": F.lit(self._layout.file_name)})
+        self._entries = deliveries.catalogue(self._files, [self._layout])
+        self.fingerprint = deliveries.fingerprint(self._entries).contents
+
+    def load(self) -> DataFrame:
+        """Its rows, shaped like the table `raw_zones`. No job can do without them, so any fault is an error."""
+        if deliveries.files_of(self._entries, [self._layout]).isEmpty():
+            raise SourceError("The zone registry is missing: there is no file of the requested edition")
+        for fault in deliveries.damaged_files(self._entries, [self._layout]).orderBy("file_path").take(1):
+            raise SourceError(f"The zone registry {fault.file_path} is unusable: {fault.reason}")
+        rows = deliveries.rows_of(deliveries.decode(self._files, [self._layout]), self._layout)
+        return rows.select(*self._layout.types)

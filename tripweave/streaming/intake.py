@@ -7,11 +7,15 @@ from tripweave.functions import codes, units
 from tripweave.functions.aggregates import total
 from tripweave.functions.columns import or_default
 from tripweave.operators.checks import without_nan
+from tripweave.operators.skew import shuffled
 from tripweave.schemas import WORKBOOK_NAME
-from tripweave.session import concurrently
+from tripweave.session import checkpointed, concurrently
 from tripweave.sources import deliveries
+from tripweave.sources.locality import TIME_CELL_BITS
 from tripweave.streaming.base import StreamJob
 
+DAY_KEY = ["entry_day", "departement_id"]
+
 
 class WorkbookIntake(StreamJob):
     """Appends the trips and legs of each delivered workbook to stored tables, and records the unusable ones."""
@@ -28,8 +32,10 @@ class WorkbookIntake(StreamJob):
         return deliveries.files_of(files, self.layouts)
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.unusable.append(deliveries.damaged_files(batch, self.layouts), batch_id)
-        trips, legs = (deliveries.load(batch, layout, self.unusable.read()) for layout in self.layouts)
+        damaged = deliveries.damaged_files(deliveries.catalogue(batch, self.layouts), self.layouts)
+        self.unusable.append(damaged, batch_id)
+        usable = deliveries.usable(batch, self.layouts[0], damaged)
+        trips, legs = (deliveries.load(usable, layout) for layout in self.layouts)
         concurrently(self.spark, lambda: self.trips.append(trips, batch_id), lambda: self.legs.append(legs, batch_id))
         # Written last, so that a workbook is listed only once all its rows are in.
         self.workbooks.append(batch.select("file_path", "modified_at"), batch_id)
@@ -54,33 +60,47 @@ class WorkbookIntake(StreamJob):
 
 
 class DailyIntake(StreamJob):
-    """Counts distinct entries, resent rows and entries without times, per entry day and home department."""
+    """Counts distinct entries, resent rows and entries without times, per entry day and home department.
 
-    output_mode = "update"
+    Spark keeps no state for it. A stored table has a digest of every entry, and since a resent row repeats its entry
+    time, a batch looks only at the digests of its own times.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = self.table("daily_counts", key=["entry_day", "departement_id"])
+        self.counts = self.table("daily_counts", key=DAY_KEY)
+        self.digests = self.table("digests", cell_bits={"entered": TIME_CELL_BITS})
 
     def prepare(self, raw_trips: DataFrame) -> DataFrame:
-        # Spark allows one aggregation in update mode, so all rows and their first copies go into the same one.
-        rows, entry = without_nan(raw_trips.drop("src_row")), F.col("is_entry")
-        return (
-            rows.withColumn("is_entry", F.lit(False))
-            .union(rows.dropDuplicates().withColumn("is_entry", F.lit(True)))
-            .groupBy(
-                units.utc_date("entered_at").alias("entry_day"),
-                or_default(codes.department_of("resdep"), "unknown").alias("departement_id"),
-            )
-            .agg(
-                F.count_if(entry).alias("entries"),
-                (F.count_if(~entry) - F.count_if(entry)).alias("resent_rows"),
-                F.count_if(entry & units.lacks_time("orhor", "desthor")).alias("untimed_entries"),
-            )
+        rows = without_nan(raw_trips.drop("src_row"))
+        entered = F.unix_micros("entered_at")
+        # JSON would cut a timestamp to milliseconds, and tell -0.0 from 0.0.
+        exact = {"timestamp": F.unix_micros, "double": lambda name: F.col(name) + 0.0}
+        values = F.struct(*(exact.get(kind, F.col)(name).alias(name) for name, kind in rows.dtypes))
+        return rows.select(
+            units.utc_date("entered_at").alias("entry_day"),
+            or_default(codes.department_of("resdep"), "unknown").alias("departement_id"),
+            units.lacks_time("orhor", "desthor").alias("is_untimed"),
+            or_default(entered, 0).alias("entered"),
+            F.unhex(F.sha2(F.to_json(values), 256)).alias("digest"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.counts.append(batch, batch_id)
+        new = batch.distinct()
+        if self.digests.exists():
+            new = new.join(shuffled(self.digests.read_near(batch)), "digest", "left_anti")
+        new = checkpointed(new)
+        changes = batch.selectExpr(*DAY_KEY, "0 AS entries", "1 AS resent_rows", "0 AS untimed_entries").union(
+            new.selectExpr(*DAY_KEY, "1", "-1", "int(is_untimed)")
+        )
+        if self.counts.exists():
+            # The calendar bounds the days of a batch.
+            days = [day for (day,) in batch.select("entry_day").distinct().collect() if day]
+            changes = changes.unionByName(self.counts.read(F.col("entry_day").isin(days) | F.isnull("entry_day")))
+        totals = changes.groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in changes.columns[len(DAY_KEY) :]))
+        # The digests go last, so that a batch that is repeated before its counts are in still finds its entries new.
+        self.counts.append(totals, batch_id)
+        self.digests.append(new.select("entered", "digest"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
