@@ -5,14 +5,16 @@ import re
 import pytest
 
 from tests.support.compare import configured
+from tests.support.reads import rows_read
 from tripweave.operators import survey_2018
+from tripweave.operators.skew import SLICE_ROWS_SETTING
 from tripweave.plans.catalog import all_jobs
 from tripweave.plans.inputs import Inputs
 
 
 @pytest.fixture
 def folder(spark, data_root):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield str(data_root / "sf0.001")
 
 
@@ -38,7 +40,7 @@ def test_the_report_reads_only_what_it_needs(spark, folder):
 
 
 def test_unused_ids_cost_nothing(spark, folder):
-    persons = survey_2018.number_persons(Inputs(spark, folder).trips_2018)
+    persons = survey_2018.number_persons(Inputs(spark, folder).trips_2018).persons
     assert not re.search("Window|Join", plan(persons.drop("person_id")))
 
 
@@ -46,3 +48,27 @@ def test_diaries_are_shuffled_and_sorted_once(spark, folder):
     steps = plan(Inputs(spark, folder).unnumbered_2010.published_trips)
     trips_side = steps[: steps.index("raw10_trips")]
     assert (trips_side.count("Exchange"), len(re.findall(r"Sort \[.*trip_row", trips_side))) == (1, 1)
+
+
+def scans(spark, folder: str, name: str, *marks: str) -> int:
+    """How often a job reads a table, including all that it does before it returns."""
+    with rows_read(spark, *marks) as counts:
+        all_jobs()[name](spark, folder).toArrow()
+    return len(counts)
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+@pytest.mark.parametrize("name", ["modal_share_report", "intermodal_trips", "filter_2018_trips"])
+def test_the_2018_trips_are_read_twice(spark, folder, name, broadcast):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast, SLICE_ROWS_SETTING: "100"}):
+        assert scans(spark, folder, name, "raw18_trips") == 2
+
+
+@pytest.mark.parametrize("name", ["run_modal_share", "run_survey_2010", "load_2018_legs", "load_2010_trips"])
+def test_delivered_bytes_are_read_twice(spark, folder, name):
+    assert scans(spark, folder, name, "survey_files", "file_bytes") == 2
+
+
+@pytest.mark.parametrize("table", ["raw10_persons", "raw10_trips"])
+def test_the_2010_children_are_sampled_once_and_linked_once(spark, folder, table):
+    assert scans(spark, folder, "filter_2010_trips", table) == 2

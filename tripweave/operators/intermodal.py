@@ -2,8 +2,8 @@
 
 Legs count in file order unless `order` names another column, such as `survey_route_id`. Repeated trips share
 their legs. Wherever the result allows it, legs are reduced to a few positions per trip instead of a list, which
-Spark can do before the shuffle. Where `trips` are costly to compute, pass the table that they come from as
-`origin`, and hot keys are looked for there.
+Spark can do before the shuffle. Where `trips` are costly to compute, pass the table that they come from, or
+its sample, as `origin`, and hot keys are looked for there.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from tripweave.operators.checks import accepted_rows
 from tripweave.operators.lookups import Lookup
 from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following, previous
 from tripweave.operators.shares import sum_cells, weighted_trips
-from tripweave.operators.skew import HotKeys, shuffled
+from tripweave.operators.skew import HotKeys, Origin, shuffled
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
 from tripweave.schemas import LEGS_2018, PERSON_KEY, TRIP_KEY, TRIPS_2018, Layout
 from tripweave.session import checkpointed
@@ -47,11 +47,8 @@ def intermodal_class(first_transit: Column, last_car: Column) -> Column:
     return F.when(first_transit < last_car, "pt_car").when(first_transit >= last_car, "car_pt")
 
 
-def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None) -> DataFrame:
-    """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit.
-
-    Only the few trips that do are looked up.
-    """
+def mixed_trips(legs: DataFrame, order: str = "src_row") -> Lookup:
+    """The classes of the few trips that combine driving and transit."""
     positions = {n: car_and_transit_positions(f"mode_route_{n}", order) for n in SCHEMES}
     classes = {f"intermode_{n}": intermodal_class(*positions[n]) for n in SCHEMES}
     mixed = (
@@ -61,10 +58,19 @@ def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin:
         .agg(*named(classes))
         .where("intermode_5 IS NOT NULL")
     )
-    joined = Lookup(mixed, TRIP_KEY).join_to(trips, "left", "src_row", origin)
+    return Lookup(mixed, TRIP_KEY)
+
+
+def with_classes(trips: DataFrame, mixed: Lookup, origin: Origin | None = None) -> DataFrame:
+    joined = mixed.join_to(trips, "left", "src_row", origin)
     return joined.withColumns({f"intermode_{n}": F.nvl(f"intermode_{n}", f"mode_{n}") for n in SCHEMES})
 
 
+def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: Origin | None = None) -> DataFrame:
+    """Add `intermode_5` and `intermode_7`: the main mode, unless the trip combines driving and transit."""
+    return with_classes(trips, mixed_trips(legs, order), origin)
+
+
 def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator: str) -> DataFrame:
     trips = OrderedGroups.of(legs, TRIP_KEY, [order])
     if not trips.cuts:
@@ -83,7 +89,7 @@ def _counted_with(trips: DataFrame, summaries: DataFrame, how: str, *by: str) ->
 
 
 def classify_with_chains(
-    trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None
+    trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: Origin | None = None
 ) -> DataFrame:
     """As `classify`, and add `chain_5` and `chain_7`: the car and transit legs spelt out, null without legs."""
     masked = {f"chain_{n}": F.expr(f"if(mode_route_{n} IN ('car', 'pt'), mode_route_{n}, NULL)") for n in SCHEMES}
@@ -99,7 +105,7 @@ def classify_with_chains(
 
 
 def feeder_classes(
-    trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: DataFrame | None = None
+    trips: DataFrame, legs: DataFrame, order: str = "src_row", origin: Origin | None = None
 ) -> DataFrame:
     """One row per trip and feeder mode (a lift, a motorcycle or a bike) that it combines with transit."""
     spans = (

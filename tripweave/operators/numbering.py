@@ -19,29 +19,22 @@ def block_of(position: str) -> Column:
 
 
 def number_by_position(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str,
-    *,
-    start: int = 0,
-    outline: DataFrame | None = None,
-    many_ties: bool = False,
+    rows: DataFrame, order: Sequence[str], name: str, *, start: int = 0, many_ties: bool = False
 ) -> DataFrame:
     """Number `rows` consecutively by `order`: an integer file position, then any tie-breakers.
 
     Rows are ranked within blocks of positions, and each block starts where the counts of the earlier blocks
-    end. The result is lazy and deterministic, and Spark skips all of it if the new column goes unused.
+    end. That reads `rows` twice. The result is lazy and deterministic, and Spark skips all of it if the new
+    column goes unused.
 
     Args:
-        outline: The same rows from a simpler plan, with at least the `order` columns; used for counting.
         many_ties: Whether a position may be repeated so often that a block outgrows a task.
     """
-    block = block_of(order[0])
-    outline = (rows if outline is None else outline).withColumn("_block", block)
-    blocks = OrderedGroups.of(outline, ["_block"], order) if many_ties else OrderedGroups(["_block"], order)
+    rows = rows.withColumn("_block", block_of(order[0]))
+    blocks = OrderedGroups.of(rows, ["_block"], order) if many_ties else OrderedGroups(["_block"], order)
     return (
-        blocks.annotate(rows.withColumn("_block", block), _place=sum_before(F.lit(1)))
-        .join(_block_offsets(outline), "_block", "left")
+        blocks.annotate(rows, _place=sum_before(F.lit(1)))
+        .join(_block_offsets(rows), "_block", "left")
         .withColumn(name, F.col("_offset") + F.col("_place") + start)
         .drop("_block", "_place", "_offset")
     )

@@ -18,6 +18,9 @@ from tripweave.functions.columns import ColumnOrName, as_column, constant, holds
 from tripweave.operators.skew import MAX_SLICES, KeySample, key_hash, skew_join
 from tripweave.session import checkpointed
 
+# Any value makes a valid cut, so a long text is represented by its start.
+CUT_TEXT_LENGTH = 256
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -100,15 +103,17 @@ def _lead_ignoring_nulls(column: Column) -> Column:
 
 
 def _choose_cuts(sample: KeySample) -> list[dict]:
-    """At most `MAX_SLICES` sampled rows, evenly spaced through the oversized groups."""
+    """Fewer than `MAX_SLICES` sampled rows, evenly spaced through the oversized groups. The executors pick them."""
     oversized = sample.oversized()
     (sampled,) = oversized.agg(F.sum("count")).first()
     if not sampled:
         return []
-    budget, columns = MAX_SLICES * sample.per_slice, sample.rows.columns
-    points = skew_join(sample.rows, oversized, ["_key"], "left_semi").sample(min(1.0, 0.9 * budget / sampled), seed=1)
-    ordered = points.limit(budget).orderBy(*columns).select(F.to_json(F.struct(*columns))).collect()
-    return [json.loads(point) for (point,) in ordered[sample.per_slice :: sample.per_slice]]
+    spacing, columns = max(sample.per_slice, sampled // MAX_SLICES + 1), sample.rows.columns
+    shortened = {name: F.left(name, F.lit(CUT_TEXT_LENGTH)) for name, kind in sample.rows.dtypes if kind == "string"}
+    points = skew_join(sample.rows, oversized, ["_key"], "left_semi").withColumns(shortened).orderBy(*columns)
+    spaced = points.withColumn("_place", F.monotonically_increasing_id() + 1).where(F.col("_place") % spacing == 0)
+    cuts = spaced.orderBy(*columns).select(F.to_json(F.struct(*columns))).take(MAX_SLICES - 1)
+    return [json.loads(cut) for (cut,) in cuts]
 
 
 @dataclass(frozen=True)
@@ -128,11 +133,15 @@ class OrderedGroups:
     def slice_column(self) -> str:
         return "_".join(["_slice", *self.keys, *self.order])
 
+    @property
+    def _cut_flag(self) -> str:
+        return f"{self.slice_column}_is_cut"
+
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add `slice_column`: the number of cuts up to the row, or 0 in a group that stays whole."""
         if self.slice_column in rows.columns:
             return rows
-        place = F.when(self._is_cut(), F.struct(key_hash(self.keys).alias("_key"), *self.order))
+        place = F.when(self._is_cut(rows), F.struct(key_hash(self.keys).alias("_key"), *self.order))
         rows = rows.withColumns({"_sort_key": place, self.slice_column: F.lit(0)})
         cut_type, branch = rows.schema["_sort_key"].dataType.simpleString(), F.col(self.slice_column)
         # A binary search, unrolled into one projection per level so that it stays in generated code.
@@ -142,6 +151,14 @@ class OrderedGroups:
             rows = rows.withColumn(self.slice_column, branch * 2 + is_beyond.cast("int"))
         return rows.drop("_sort_key")
 
+    def set_apart(self, rows: DataFrame) -> DataFrame:
+        """Store the rows of the cut groups with their slices, so that summarising them rereads nothing else."""
+        if not self.cuts:
+            return rows
+        is_cut, flag = self._is_cut(rows), self._cut_flag
+        whole = rows.where(~is_cut).withColumns({self.slice_column: F.lit(0), flag: F.lit(False)})
+        return whole.unionByName(checkpointed(self.with_slices(rows.where(is_cut))).withColumn(flag, F.lit(True)))
+
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. Successive calls share one shuffle and one sort."""
         if not self.cuts:
@@ -157,14 +174,16 @@ class OrderedGroups:
         carried = F.broadcast(self._carried(rows, scans))
         return rows.join(carried, slices, "left").withColumns(completed).drop(*(f"_carried_{name}" for name in scans))
 
-    def _is_cut(self) -> Column:
+    def _is_cut(self, rows: DataFrame) -> Column:
+        if self._cut_flag in rows.columns:
+            return F.col(self._cut_flag)
         return key_hash(self.keys).isin({cut["_key"] for cut in self.cuts})
 
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a cut group, what the group's other slices contribute to each scan."""
         order = F.struct(*self.order)
         summaries = (
-            rows.where(self._is_cut())
+            rows.where(self._is_cut(rows))
             .groupBy(*self.keys, self.slice_column)
             .agg(*(scan.summarise(scan.value, order).alias(name) for name, scan in scans.items()))
         )

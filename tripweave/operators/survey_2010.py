@@ -20,6 +20,7 @@ from tripweave.operators.ordered_groups import OrderedGroups, group_sum
 from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import HOUSEHOLD_KEY, PERSON_KEY, PUBLISHED_2010
+from tripweave.session import checkpointed
 
 # A raw row that lacks one of these can't be placed or counted, and is rejected.
 REQUIRED_VALUES = {
@@ -28,6 +29,8 @@ REQUIRED_VALUES = {
     "trips": ("nquest", "np", "nd"),
 }
 
+IDS = ("household_id", "person_id", "trip_id")
+
 # Questionnaire numbers can repeat, so it takes file positions to tell linked persons apart without `person_id`.
 LINKED_PERSON = (*PERSON_KEY, "person_row", "household_row")
 
@@ -146,15 +149,16 @@ class LinkedSurvey:
     what they don't use. Orphans vanish, and a repeated parent gets its own copy of the children. Cleaning is the
     filter `NOT is_incomplete`; given an area, publishing is the filter `is_published`.
 
-    With `numbered=False` the consecutive ids are left out, which makes for much smaller plans.
+    Numbering reads a level twice, so each level that gets one of the consecutive `ids` is stored once it is linked.
+    Leave out those that aren't needed.
     """
 
-    def __init__(self, raw: Survey2010, area: StudyArea | None = None, *, numbered: bool = True):
+    def __init__(self, raw: Survey2010, area: StudyArea | None = None, *, ids: Sequence[str] = IDS):
         self._households = decode_households(raw.households)
         self._persons = decode_persons(raw.persons)
         self._trips = decode_trips(raw.trips)
         self._area = area
-        self._numbered = numbered
+        self._ids = ids
 
         # Any key that is hot makes its household hot, so one look usually rules out all skew.
         numbers = (table.select(*HOUSEHOLD_KEY) for table in (self._households, self._persons, self._trips))
@@ -165,12 +169,12 @@ class LinkedSurvey:
 
     @cached_property
     def linked_households(self) -> DataFrame:
-        return self._number(self._households, ["household_row"], "household_id", self._households)
+        return self._number(self._households, ["household_row"], "household_id")
 
     @cached_property
     def linked_persons(self) -> DataFrame:
         persons = self._members.join(self._persons, self.linked_households)
-        return self._number(persons, ["person_row", "household_row"], "person_id", self._person_outline)
+        return self._number(persons, ["person_row", "household_row"], "person_id")
 
     @cached_property
     def linked_trips(self) -> DataFrame:
@@ -216,10 +220,6 @@ class LinkedSurvey:
         parents = (self._households, HOUSEHOLD_KEY), (self._persons, PERSON_KEY)
         return self._is_skewed and any(HotKeys.of(*parent).salts for parent in parents)
 
-    @cached_property
-    def _person_outline(self) -> DataFrame:
-        return self._members.join(self._persons, self._households)
-
     @cached_property
     def _diaries(self) -> OrderedGroups:
         layout = (PERSON_KEY, ["trip_row"])
@@ -228,21 +228,22 @@ class LinkedSurvey:
     @cached_property
     def _repaired(self) -> DataFrame:
         """Each diary is repaired once, before linking can multiply it."""
-        return repair_times(self._trips.withColumn("lacks_time", units.lacks_time()), self._diaries)
+        trips = self._diaries.set_apart(self._trips)
+        return repair_times(trips.withColumn("lacks_time", units.lacks_time()), self._diaries)
 
     def _is_outside_trip(self) -> Column:
         return F.lit(False) if self._area is None else ~(F.col("is_swallowed") | self._area.covers_trip())
 
     def _link(self, trips: DataFrame) -> DataFrame:
         linked = self._travels.join(trips, shuffled(self.linked_persons))
-        outline = self._travels.join(self._trips, shuffled(self._person_outline))
-        return self._number(linked, ["trip_row", "person_row", "household_row"], "trip_id", outline)
+        return self._number(linked, ["trip_row", "person_row", "household_row"], "trip_id")
 
-    def _number(self, rows: DataFrame, order: Sequence[str], name: str, outline: DataFrame) -> DataFrame:
-        if not self._numbered:
+    def _number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        if name not in self._ids:
             return rows
-        many_ties = len(order) > 1 and self._has_hot_parent
-        return number_by_position(rows, order, name, outline=outline, many_ties=many_ties)
+        if len(order) == 1:
+            return number_by_position(rows, order, name)
+        return number_by_position(checkpointed(rows), order, name, many_ties=self._has_hot_parent)
 
     def _with_verdict(self, rows: DataFrame) -> DataFrame:
         if self._area is None:

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions import codes, units
-from tripweave.functions.columns import nan_to_null
+from tripweave.functions.columns import named, nan_to_null
 from tripweave.operators.checks import accepted_rows, require_columns
 from tripweave.operators.lookups import Lookup
 from tripweave.operators.numbering import number_by_position
+from tripweave.operators.skew import Origin, RowSample, is_sampled
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import CLEANED_2018, PERSON_KEY, PUBLISHED_2018, TRIP_KEY
+from tripweave.session import checkpointed
 
 RAW_TRIP_KEY = ("ident", "np", "nd")
 KEY_NAMES = dict(zip((*RAW_TRIP_KEY, "nt"), (*TRIP_KEY, "survey_route_id")))
@@ -68,49 +70,79 @@ def disqualifies(area: StudyArea) -> Column:
     return units.lacks_time() | is_outside(area)
 
 
-def number_persons(trips: DataFrame, area: StudyArea | None = None) -> DataFrame:
-    """One row per traveller, numbered from 1 by first appearance, with the reasons to drop them.
+def person_findings(trips: DataFrame, area: StudyArea | None = None, *by: str) -> DataFrame:
+    """One row per traveller, with their `first_row` and the reasons to drop them.
 
-    Everyone gets a number, so that ids don't depend on the study area. `is_incomplete` marks a missing time;
-    with an area there are also `outside_trips`, `is_non_resident` and the overall verdict `is_published`.
+    `is_incomplete` marks a missing time; with an area there are also `outside_trips`, `is_non_resident` and the
+    overall verdict `is_published`.
     """
-    findings = [F.bool_or(units.lacks_time()).alias("is_incomplete")]
+    findings = {
+        "survey_household_person_id": codes.person_key(*PERSON_KEY),
+        "first_row": F.min("src_row"),
+        "is_incomplete": F.bool_or(units.lacks_time()),
+    }
     if area is not None:
-        findings += [
-            F.count_if(~area.covers_trip()).alias("outside_trips"),
-            F.bool_or(~area.is_home()).alias("is_non_resident"),
-            F.bool_and(~disqualifies(area)).alias("is_published"),
-        ]
-    persons = trips.groupBy(*PERSON_KEY).agg(
-        codes.person_key(*PERSON_KEY).alias(
-            "survey_household_person_id"
-        ), F.min("src_row").alias("first_row"), *findings
-    )
-    return number_by_position(persons, ["first_row"], "person_id", start=1)
+        findings |= {
+            "outside_trips": F.count_if(~area.covers_trip()),
+            "is_non_resident": F.bool_or(~area.is_home()),
+            "is_published": F.bool_and(~disqualifies(area)),
+        }
+    return trips.groupBy(*PERSON_KEY, *by).agg(*named(findings))
+
+
+class Travellers(NamedTuple):
+    persons: DataFrame
+    trip_sample: RowSample
+
+
+def number_persons(trips: DataFrame, area: StudyArea | None = None) -> Travellers:
+    """The `person_findings`, numbered from 1 by first appearance, and a sample of the trips from the same pass.
+
+    Everyone gets a number, so that ids don't depend on the study area.
+    """
+    trip = F.struct("src_row", "survey_trip_id")
+    # A sampled trip is counted a second time, in a group of its own.
+    roles = F.when(is_sampled(trips.sparkSession, "src_row"), F.array(F.lit(None), trip))
+    stored = checkpointed(person_findings(trips.withColumn("sampled", F.explode_outer(roles)), area, "sampled"))
+    persons = number_by_position(stored.where("sampled IS NULL").drop("sampled"), ["first_row"], "person_id", start=1)
+    return Travellers(persons, RowSample(stored.where("sampled IS NOT NULL").select(*PERSON_KEY, "sampled.*")))
 
 
 def _person_ids(persons: DataFrame) -> Lookup:
     return Lookup(persons.select(*PERSON_KEY, "person_id"), PERSON_KEY)
 
 
-def of_persons(rows: DataFrame, persons: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def of_persons(rows: DataFrame, persons: DataFrame, origin: Origin | None = None) -> DataFrame:
     """Keep the trips or legs of the given persons, and add their `person_id`. See `Lookup` for the `origin`."""
     return _person_ids(persons).join_to(rows, "inner", "src_row", origin)
 
 
-def study_trips(trips: DataFrame, area: StudyArea) -> DataFrame:
-    """The decoded trips of the persons who are published, with all their columns but without `person_id`."""
-    dropped = trips.where(disqualifies(area)).select(*PERSON_KEY).distinct()
-    return Lookup(dropped, PERSON_KEY).join_to(trips, "left_anti", "src_row")
+class Screening(NamedTuple):
+    """The trips of the persons who are published, without `person_id`; and the modes and a sample of all trips."""
+
+    study_trips: DataFrame
+    modes: DataFrame
+    trip_sample: RowSample
+
+
+def screen(trips: DataFrame, area: StudyArea) -> Screening:
+    """One pass over decoded trips, in which all but the disqualifying and the sampled shrink to their modes."""
+    sampled, is_faulty = is_sampled(trips.sparkSession, "src_row"), disqualifies(area)
+    person = (F.when(is_faulty | sampled, F.col(name)).alias(name) for name in PERSON_KEY)
+    trip = (F.when(sampled, F.col(name)).alias(name) for name in ("src_row", "survey_trip_id"))
+    notes = checkpointed(trips.select(*person, *trip, is_faulty.alias("is_faulty"), "mode_5", "mode_7").distinct())
+    sample = RowSample(notes.where("src_row IS NOT NULL"))
+    dropped = Lookup(notes.where("is_faulty").select(*PERSON_KEY).distinct(), PERSON_KEY)
+    return Screening(dropped.join_to(trips, "left_anti", "src_row", sample), notes.select("mode_5", "mode_7"), sample)
 
 
 def clean(trips: DataFrame, legs: DataFrame, persons: DataFrame | None = None, keep: Sequence[str] = ()) -> Survey2018:
     """The cleaned survey: the persons whose decoded trips all have times, with their trips and legs.
 
-    Pass a stored result of `number_persons` to have the three tables share it. `keep` names further columns
+    Pass the persons of `number_persons` if they are at hand. `keep` names further columns
     of both trips and legs to carry along, such as where they came from.
     """
-    complete = (number_persons(trips) if persons is None else persons).where("NOT is_incomplete")
+    complete = (number_persons(trips).persons if persons is None else persons).where("NOT is_incomplete")
     ids = _person_ids(complete)
     return Survey2018(
         complete.select(*CLEANED_2018["persons"]),

@@ -20,7 +20,7 @@ def trip_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def home_tours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each person's tours from home and back, with their main purpose and main mode."""
-    return activities.home_tours(Inputs(spark, data_dir, settings).numbered_2010.published_trips)
+    return activities.home_tours(Inputs(spark, data_dir, settings).person_numbered_2010.published_trips)
 
 
 def activity_patterns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,9 @@ from tripweave.operators import intermodal, survey_2018
 from tripweave.operators.survey_2010 import LinkedSurvey, Survey2010
 from tripweave.operators.zones import StudyArea, select_zones, study_area
 from tripweave.schemas import SURVEY_LAYOUTS
+from tripweave.session import concurrently
 from tripweave.settings import DEFAULTS, Settings
+from tripweave.sources.deliveries import rows_of
 from tripweave.sources.store import StoredTable
 from tripweave.sources.tables import has_table, read_table
 
@@ -28,12 +30,13 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         if has_table(self._spark, self._data_dir, name):
             return read_table(self._spark, self._data_dir, name)
-        stages = {layout.raw_table: f"{layout.year}/loaded/{layout.table}" for layout in SURVEY_LAYOUTS}
-        stages["raw_zones"] = f"zones/{self._settings.edition}"
-        stage = StoredTable(self._spark, f"{self._data_dir}/{stages.get(name, name)}")
+        layout = next((layout for layout in SURVEY_LAYOUTS if layout.raw_table == name), None)
+        stages = {"raw_zones": f"zones/{self._settings.edition}"}
+        path = f"{layout.year}/loaded/rows" if layout else stages.get(name, name)
+        stage = StoredTable(self._spark, f"{self._data_dir}/{path}")
         if not stage.exists():
             raise SourceError(f"{self._data_dir} has neither {name}.parquet nor a run that has loaded it")
-        return stage.read().drop("file_path", "sheet_row", "record_no")
+        return rows_of(stage.read(), layout).drop("file_path", layout.position) if layout else stage.read()
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -54,30 +57,37 @@ class Inputs:
         return survey_2018.decode_legs(self.table("raw18_legs"))
 
     @cached_property
-    def persons_2018(self) -> DataFrame:
+    def travellers_2018(self) -> survey_2018.Travellers:
         """All numbered persons, with the reasons to drop them."""
         return survey_2018.number_persons(self.trips_2018, self.area)
 
+    @cached_property
+    def screened_2018(self) -> survey_2018.Screening:
+        return survey_2018.screen(self.trips_2018, self.area)
+
     @cached_property
     def study_trips_2018(self) -> DataFrame:
-        return survey_2018.study_trips(self.trips_2018, self.area)
+        return self.screened_2018.study_trips
 
     @cached_property
     def classified_trips_2018(self) -> DataFrame:
-        return intermodal.classify(self.study_trips_2018, self.legs_2018, origin=self.trips_2018)
+        screened, mixed = concurrently(
+            self._spark, lambda: self.screened_2018, lambda: intermodal.mixed_trips(self.legs_2018)
+        )
+        return intermodal.with_classes(screened.study_trips, mixed, screened.trip_sample)
 
     @cached_property
     def cleaned_persons_2018(self) -> DataFrame:
-        return survey_2018.number_persons(self.trips_2018).where("NOT is_incomplete")
+        return survey_2018.number_persons(self.trips_2018).persons.where("NOT is_incomplete")
 
     @cached_property
     def published_persons_2018(self) -> DataFrame:
-        return self.persons_2018.where("is_published")
+        return self.travellers_2018.persons.where("is_published")
 
     @cached_property
     def published_trips_2018(self) -> DataFrame:
         """The same rows as `study_trips_2018`, with their `person_id`."""
-        return survey_2018.of_persons(self.trips_2018, self.published_persons_2018)
+        return survey_2018.of_persons(self.trips_2018, self.published_persons_2018, self.travellers_2018.trip_sample)
 
     @cached_property
     def raw_2010(self) -> Survey2010:
@@ -87,7 +97,12 @@ class Inputs:
     def numbered_2010(self) -> LinkedSurvey:
         return LinkedSurvey(self.raw_2010, self.area)
 
+    @cached_property
+    def person_numbered_2010(self) -> LinkedSurvey:
+        """For results that show the ids of persons only."""
+        return LinkedSurvey(self.raw_2010, self.area, ids=["person_id"])
+
     @cached_property
     def unnumbered_2010(self) -> LinkedSurvey:
         """For results that show no ids."""
-        return LinkedSurvey(self.raw_2010, self.area, numbered=False)
+        return LinkedSurvey(self.raw_2010, self.area, ids=[])

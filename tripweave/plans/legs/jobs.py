@@ -6,13 +6,14 @@ from tripweave.operators import intermodal, survey_2018
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.settings import DEFAULTS, Settings
-from tripweave.sources.store import CSV_EXPORT
+from tripweave.sources.exports import export_csv
 
 
 def intermodal_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every published trip with its chain of car and transit legs, classed as car_pt or pt_car if it has both."""
     inputs = Inputs(spark, data_dir, settings)
-    chained = intermodal.classify_with_chains(inputs.published_trips_2018, inputs.legs_2018, origin=inputs.trips_2018)
+    sample = inputs.travellers_2018.trip_sample
+    chained = intermodal.classify_with_chains(inputs.published_trips_2018, inputs.legs_2018, origin=sample)
     return chained.select(
         "src_row", "person_id", "survey_trip_id", "trip_weight", "chain_5", "intermode_5", "chain_7", "intermode_7"
     )
@@ -21,7 +22,7 @@ def intermodal_trips(spark: SparkSession, data_dir: str, settings: Settings = DE
 def extended_intermodal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The published trips that combine transit with a lift, a motorcycle or a bike, classed by the legs' order."""
     inputs = Inputs(spark, data_dir, settings)
-    return intermodal.feeder_classes(inputs.study_trips_2018, inputs.legs_2018, origin=inputs.trips_2018)
+    return intermodal.feeder_classes(inputs.study_trips_2018, inputs.legs_2018, origin=inputs.screened_2018.trip_sample)
 
 
 def main_mode_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,12 +53,12 @@ def park_and_ride_pairs(spark: SparkSession, data_dir: str, settings: Settings =
     """Each drive to transit with the trip that fetches the car again, and the time between the two."""
     inputs = Inputs(spark, data_dir, settings)
     pairs = intermodal.park_and_ride_pairs(intermodal.classify(inputs.trips_2018, inputs.legs_2018))
-    published = survey_2018.of_persons(pairs, inputs.published_persons_2018, origin=inputs.trips_2018)
+    published = survey_2018.of_persons(pairs, inputs.published_persons_2018, inputs.travellers_2018.trip_sample)
     return published.select("src_row", "person_id", "trip_weight", "return_row", "away_seconds")
 
 
 def export_trip_legs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the raw legs beside their trips as semicolon-separated files, and return what the files hold."""
     inputs = Inputs(spark, data_dir, settings)
-    export = Outputs(spark, settings).table("2018/exports/trip_legs", options=CSV_EXPORT)
-    return export.replace(intermodal.legs_with_trips(inputs.table("raw18_trips"), inputs.table("raw18_legs")))
+    legs = intermodal.legs_with_trips(inputs.table("raw18_trips"), inputs.table("raw18_legs"))
+    return export_csv(legs, f"{Outputs(spark, settings).folder}/2018", "trip_legs")

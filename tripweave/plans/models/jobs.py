@@ -44,11 +44,11 @@ def gravity_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def traveller_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 2010 travellers in six segments with a similar mix of modes and purposes."""
     return segments.traveller_segments(
-        Inputs(spark, data_dir, settings).numbered_2010.published_trips, seed=settings.seed
+        Inputs(spark, data_dir, settings).person_numbered_2010.published_trips, seed=settings.seed
     )
 
 
 def day_sequence_typology(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The type of day of every published 2010 person, and the real diary that represents that type."""
-    survey = Inputs(spark, data_dir, settings).numbered_2010
+    survey = Inputs(spark, data_dir, settings).person_numbered_2010
     return day_types.day_sequence_typology(survey.published_trips, survey.homebound_persons, seed=settings.seed)

@@ -58,8 +58,8 @@ def check_trip_counts(spark: SparkSession, data_dir: str, settings: Settings = D
 def drop_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many persons each year has, and how many of them it loses to missing times."""
     inputs = Inputs(spark, data_dir, settings)
-    earlier = checks.dropped_persons(LinkedSurvey(inputs.raw_2010, numbered=False).persons, 2010)
-    return earlier.union(checks.dropped_persons(survey_2018.number_persons(inputs.trips_2018), 2018))
+    earlier = checks.dropped_persons(LinkedSurvey(inputs.raw_2010, ids=[]).persons, 2010)
+    return earlier.union(checks.dropped_persons(survey_2018.person_findings(inputs.trips_2018), 2018))
 
 
 def excluded_persons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,7 +70,7 @@ def excluded_persons(spark: SparkSession, data_dir: str, settings: Settings = DE
         excluded = persons.where("NOT is_incomplete AND NOT is_published")
         return excluded.selectExpr(f"{year} AS survey", "person_id", "outside_trips", "is_non_resident")
 
-    return listed(inputs.persons_2018, 2018).union(listed(inputs.numbered_2010.persons, 2010))
+    return listed(inputs.travellers_2018.persons, 2018).union(listed(inputs.numbered_2010.persons, 2010))
 
 
 def key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

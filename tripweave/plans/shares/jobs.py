@@ -16,7 +16,7 @@ def modal_share_report(spark: SparkSession, data_dir: str, settings: Settings =
     """The weighted 2018 modal share in five and in seven classes, with and without car-and-transit trips."""
     inputs = Inputs(spark, data_dir, settings)
     return shares.modal_share_report(
-        inputs.classified_trips_2018, shares.mode_domain(inputs.trips_2018, "mode_5", "mode_7")
+        inputs.classified_trips_2018, shares.mode_domain(inputs.screened_2018.modes, "mode_5", "mode_7")
     )
 
 

@@ -7,7 +7,6 @@ from tripweave.operators.checks import require_columns
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.schemas import CLEANED_2018, PUBLISHED_2018
-from tripweave.session import checkpointed
 from tripweave.settings import DEFAULTS, Settings
 
 
@@ -15,7 +14,7 @@ def clean_2018_persons(spark: SparkSession, data_dir: str, settings: Settings =
     """The persons behind the trips, numbered by first appearance, less those with a missing time."""
     inputs, outputs = Inputs(spark, data_dir, settings), Outputs(spark, settings)
     outputs.quarantine(2018, "trips", inputs.table("raw18_trips"), survey_2018.RAW_TRIP_KEY)
-    persons = checkpointed(survey_2018.number_persons(inputs.trips_2018))
+    persons = survey_2018.number_persons(inputs.trips_2018).persons
     outputs.report_dropped(2018, persons)
     return outputs.write("2018/cleaned/persons", persons.where("NOT is_incomplete").select(*CLEANED_2018["persons"]))
 
