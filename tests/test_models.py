@@ -1,9 +1,11 @@
 """Models beat simple guesses on held-out households, and give a sound answer for every row however odd."""
 
 import random
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from tests.support.compare import assert_same_rows, stated, tuples
 from tests.support.running import run_jobs
 from tests.support.tables import frame, write_tables
 from tripweave.codebooks import MODES_5
-from tripweave.models import day_types, gravity
-from tripweave.models.alignment import unmatched_positions
+from tripweave.models import gravity
+from tripweave.models.alignment import unmatched_minutes
 from tripweave.models.features import piecewise
-from tripweave.models.trips import impute_distance
-from tripweave.plans.catalog import jobs_by_topic
+from tripweave.models.households import car_ownership, impute_income_class
+from tripweave.models.trips import impute_distance, mode_choice
+from tripweave.plans.catalog import all_jobs, jobs_by_topic
 from tripweave.plans.inputs import Inputs
 
 MODELS = list(jobs_by_topic()["models"])
@@ -124,6 +127,21 @@ def test_held_out_answers_do_not_reach_a_model(spark, awkward_dir):
     assert_same_rows(*predictions, tolerance=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("model", "table", "answer", "other_answer", "predictions"),
+    [
+        (mode_choice, "published_trips", "mode", "'bike'", ["trip_id", "p_bike", "p_car"]),
+        (car_ownership, "persons", "number_of_vehicles", "0", ["household_id", "probability"]),
+        (impute_income_class, "persons", "income_class", "9", ["household_id", "predicted_class"]),
+    ],
+)
+def test_held_out_answers_reach_no_2010_model(spark, awkward_dir, model, table, answer, other_answer, predictions):
+    inputs = Inputs(spark, awkward_dir)
+    rows = getattr(inputs.numbered_2010, table)
+    altered = rows.withColumn(answer, F.expr(f"if(survey_household_id % 5 = 0, {other_answer}, {answer})"))
+    assert_same_rows(*(model(given, inputs.area).select(predictions) for given in (rows, altered)), tolerance=1e-6)
+
+
 def test_gravity_equals_least_squares(either):
     trips = either["commune_trips"].query("trip_weight > 0 and euclidean_distance > 0 and orcomm != destcomm")
     expected = {}
@@ -177,47 +195,81 @@ def test_segments_are_tight(given):
     assert (persons.centre_distance**2).sum() < 0.38 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
-def common_length(one: str, other: str) -> int:
-    lengths = [0] * (len(other) + 1)
-    for letter in one:
-        above, lengths = lengths, [0]
-        for place, other_letter in enumerate(other):
-            lengths.append(above[place] + 1 if letter == other_letter else max(above[place + 1], lengths[-1]))
-    return lengths[-1]
+def spells_of(timeline: str) -> list[tuple[str, int]]:
+    return [(activity, int(minutes)) for activity, minutes in (spell.split(":") for spell in timeline.split(">"))]
+
 
+def minutes_in(timelines: pd.Series, activity: str) -> pd.Series:
+    return timelines.map(lambda timeline: sum(minutes for name, minutes in spells_of(timeline) if name == activity))
 
-@pytest.mark.parametrize("length", [64, 128, 192])
-def test_alignment_equals_dynamic_programming(length):
-    dice = random.Random(length)
-    sequences = ["H" * length, "W" * length, "W" + "H" * (length - 2) + "W"]
-    sequences += ["".join(dice.choice("HWT") * run for _ in range(length // run)) for run in (1, 1, 2, 8, 16, 32, 64)]
-    expected = [[length - common_length(one, other) for other in sequences] for one in sequences]
-    assert unmatched_positions(sequences, sequences).tolist() == expected
+
+@cache
+def edit_cost(one: tuple, other: tuple) -> int:
+    """Drop the first spell of either timeline, or stretch one of them to the other."""
+    if not one or not other:
+        return sum(minutes for _, minutes in one + other)
+    costs = [one[0][1] + edit_cost(one[1:], other), other[0][1] + edit_cost(one, other[1:])]
+    if one[0][0] == other[0][0]:
+        costs.append(abs(one[0][1] - other[0][1]) + edit_cost(one[1:], other[1:]))
+    return min(costs)
+
+
+def test_alignment_equals_the_cheapest_edits():
+    dice = random.Random(1)
+    days = [tuple((dice.choice("hwt"), dice.randint(1, 600)) for _ in range(dice.randint(1, 12))) for _ in range(30)]
+    texts = [">".join(f"{activity}:{minutes}" for activity, minutes in day) for day in days]
+    expected = [[edit_cost(one, other) for other in days] for one in days]
+    assert unmatched_minutes(pa.array(texts), texts).tolist() == expected
+
+
+def test_short_trips_long_days_and_pooled_diaries_count_whole(spark, tmp_path):
+    def trip(person: int, leaves: int, arrives: int, purpose: int) -> dict:
+        times = dict(zip(("orh", "orm", "desth", "destm"), divmod(leaves, 60) + divmod(arrives, 60)))
+        return {"nquest": 1, "np": person, "nd": 1, "ordep": "75", "destdep": "75", "destmot_h9": purpose, **times}
+
+    trips = [trip(2, 601, 606, 1), trip(3, 480, 510, 2), trip(3, 2370, 2400, 1)]
+    trips += [trip(4, 10 * step, 10 * step + 3, 1 + step % 2) for step in range(20_000)]
+    tables = {
+        "raw10_households": [{"nquest": 1, "mnp": 4, "nb_vd": 0, "nb_2rm": 0, "nb_velo": 0}],
+        "raw10_persons": [{"nquest": 1, "np": person, "resdep": "75", "age": 30} for person in (1, 2, 3, 4)],
+        "raw10_trips": [row | {"ormot_h9": 1} for row in trips],
+        "raw_zones": [{"code_iris": "751010101", "depcom": "75101", "dep": "75", "reg": 11}],
+    }
+    numbered = {name: [row | {"src_row": at} for at, row in enumerate(rows)] for name, rows in tables.items()}
+    days = all_jobs()["day_sequence_typology"](spark, write_tables(tmp_path, numbered)).toArrow().sort_by("person_id")
+    at_home, short_trip, long_day, pooled = days["timeline"].to_pylist()
+    assert (at_home, short_trip) == ("home:1440", "home:601>travel:5>home:834")
+    assert long_day == "home:480>travel:30>work:1860>travel:30>home:1"
+    assert pooled.count("travel:3>") == 20_000
+    assert unmatched_minutes(pa.array([short_trip]), [short_trip, "home:601>home:834"]).tolist() == [[0, 5]]
+    assert days["distance"].to_pylist()[:3] == [0, 0, 0] and days["distance"][3].as_py() > 190_000
 
 
 def test_everyone_has_the_type_of_the_closest_real_diary(either):
     days = either["day_sequence_typology"].set_index("person_id", verify_integrity=True)
     assert sorted(days.index) == sorted(either["filter_2010_persons"].person_id)
-    assert set(days.timeline.str.len()) == {day_types.SLOTS}
 
     types = days.groupby("day_type").first()
     assert days.loc[types.representative_person_id].timeline.tolist() == types.representative_timeline.tolist()
-    distances = unmatched_positions(days.timeline.tolist(), types.representative_timeline.tolist())
+    distances = unmatched_minutes(pa.array(days.timeline), types.representative_timeline.tolist())
     assert (days.day_type == distances.argmin(axis=1)).all()
     assert (days.distance == distances.min(axis=1)).all()
 
-    last_trips = either["filter_2010_trips"].query("is_last_trip").set_index("person_id")
-    assert (days.timeline.str[-1][last_trips.index] == last_trips.following_purpose.map(day_types.LETTERS)).all()
+    trips = either["filter_2010_trips"].set_index("person_id")
+    last_purposes = trips[trips.is_last_trip].following_purpose
+    assert [spells_of(timeline)[-1][0] for timeline in days.timeline[last_purposes.index]] == last_purposes.tolist()
+    travelled = trips.trip_duration.groupby("person_id").sum() / 60
+    assert (minutes_in(days.timeline, "travel")[travelled.index] == travelled).all()
 
 
 def test_day_types_tell_working_days_from_school_days(given):
     days = given["day_sequence_typology"].merge(given["filter_2010_persons"])
     representatives = days.representative_timeline.unique().tolist()
-    one_type = unmatched_positions(days.timeline.tolist(), representatives).mean(axis=0).min()
+    one_type = unmatched_minutes(pa.array(days.timeline), representatives).mean(axis=0).min()
     assert days.day_type.nunique() == 8
     assert days.distance.mean() < 0.45 * one_type
-    assert days[days.representative_timeline.str.count("W") > 20].employed.mean() > 0.9
-    assert days[days.representative_timeline.str.count("E") > 20].studies.mean() > 0.9
+    assert days[minutes_in(days.representative_timeline, "work") > 300].employed.mean() > 0.9
+    assert days[minutes_in(days.representative_timeline, "education") > 300].studies.mean() > 0.9
 
 
 def test_models_of_empty_tables_are_empty(spark, tmp_path):

@@ -1,46 +1,51 @@
-"""Alignment of many equally long sequences with a few others, inside an executor task.
+"""Alignment of many timelines with a few others, inside an executor task.
 
-The module is sent to the executors by value, so it must import nothing from this package.
+A timeline lists spells with their minutes, as in home:480>travel:25>work:500. The module is sent to the executors
+by value, so it must import nothing from this package.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-WORD_BITS = 64
 
+def unmatched_minutes(timelines: pa.Array, centres: Sequence[str]) -> np.ndarray:
+    """For each timeline and centre, the minutes of both that their best alignment leaves unmatched.
 
-def _letters(sequences: Sequence[str]) -> np.ndarray:
-    return np.frombuffer("".join(sequences).encode("ascii"), np.uint8).reshape(len(sequences), -1)
-
-
-def unmatched_positions(sequences: Sequence[str], centres: Sequence[str]) -> np.ndarray:
-    """For each sequence and centre, how many positions stay outside their longest common subsequence.
-
-    That is half the optimal matching distance in which a substitution costs an insertion and a deletion. It is
-    computed on bit vectors (Crochemore, Iliopoulos, Pinzon and Reid, 2001), so lengths must be a multiple of 64.
+    An alignment pairs spells of the same activity and keeps their order. A pair matches the minutes of its shorter
+    spell. The work is the product of the numbers of spells, however long or short those are.
     """
-    is_letter = _letters(centres)[None] == np.arange(128)[:, None, None]
-    masks = np.packbits(is_letter, axis=-1, bitorder="little").view("<u8").transpose(2, 0, 1)
-    unmatched = np.full((len(masks), len(sequences), len(centres)), np.iinfo(np.uint64).max, np.uint64)
-    for letters in _letters(sequences).T:
-        carry = np.False_
-        for word, mask in zip(unmatched, masks):
-            matches = word & mask[letters]
-            shifted = word + matches + carry
-            carry = (shifted < word) | (carry & (shifted == word))
-            word[...] = shifted | (word ^ matches)
-    return np.unpackbits(unmatched[..., None].view(np.uint8), axis=-1).sum(axis=(0, -1), dtype=np.int32)
-
-
-def medoid_costs(sequences: Sequence[str], weights: np.ndarray, centres: Sequence[str], clusters: int) -> np.ndarray:
+    spells = pc.split_pattern(timelines, ">")
+    parts, owners = pc.split_pattern(spells.flatten(), ":"), spells.value_parent_indices().to_numpy()
+    activities, minutes = pc.list_element(parts, 0), pc.list_element(parts, 1).cast(pa.int64()).to_numpy()
+    minutes_of = {name.as_py(): minutes * np.asarray(pc.equal(activities, name)) for name in activities.unique()}
+    lasts = np.flatnonzero(np.diff(owners, append=-1))
+    totals = np.diff(np.cumsum(minutes)[lasts], prepend=0)
+    # Each timeline counts on from the minutes of those before it, so that one running maximum serves them all.
+    floors = (np.cumsum(totals) - totals)[owners]
+
+    distances = np.empty((len(timelines), len(centres)), np.int64)
+    for column, centre in enumerate(centres):
+        matched, centre_total = floors, 0
+        for activity, length in (spell.split(":") for spell in centre.split(">")):
+            before = np.maximum(np.r_[0, matched[:-1]], floors)
+            paired = before + np.minimum(minutes_of.get(activity, 0), int(length))
+            matched = np.maximum.accumulate(np.maximum(matched, paired))
+            centre_total += int(length)
+        distances[:, column] = totals + centre_total - 2 * (matched - floors)[lasts]
+    return distances
+
+
+def medoid_costs(timelines: pa.Array, weights: np.ndarray, centres: Sequence[str], clusters: int) -> np.ndarray:
     """Three weighted sums of distances for each cluster and centre, where the first centres lead the clusters.
 
     They are what a cluster's members would cost if they all moved to that centre, if it were added to their
     choices, and if it were exchanged for their own.
     """
-    distances = unmatched_positions(sequences, centres)
+    distances = unmatched_minutes(timelines, centres)
     is_member = distances[:, :clusters].argmin(axis=1)[:, None] == np.arange(clusters)
     own = distances[:, :clusters].min(axis=1, keepdims=True)
-    next_best = distances[:, :clusters].min(axis=1, keepdims=True, where=~is_member, initial=len(centres[0]))
+    next_best = distances[:, :clusters].min(axis=1, keepdims=True, where=~is_member, initial=distances.max())
     return (is_member.T * weights) @ np.stack([distances, np.minimum(distances, own), np.minimum(distances, next_best)])

@@ -1,71 +1,76 @@
-"""A typology of whole days, by optimal matching of activity timelines (Abbott and Forrest, 1986).
+"""A typology of whole days, by optimal matching of their spells (Studer and Ritschard, 2016).
 
-Aligning timelines, rather than comparing them slot by slot, sees that a day shifted by an hour is still the same
+Aligning timelines, rather than comparing them minute by minute, sees that a day shifted by an hour is still the same
 kind of day. Every timeline is aligned with the types' few representatives and never with all the others, so the
-work grows in proportion to the number of persons.
+work grows in proportion to the number of spells.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripweave.functions import codes, units
+from tripweave.functions import units
 from tripweave.functions.aggregates import row_count
 from tripweave.functions.columns import constant
 from tripweave.models import alignment
 from tripweave.operators.activities import spells
+from tripweave.operators.numbering import block_of
 from tripweave.operators.ordered_groups import concatenate
 from tripweave.session import checkpointed, spread_over_cores
 
 cloudpickle.register_pickle_by_value(alignment)
 
-LETTERS = {"home": "H", "work": "W", "education": "E", "shop": "S", "leisure": "L", "other": "O", "travel": "T"}
-SLOTS = 2 * alignment.WORD_BITS
-SLOT_SECONDS = 15 * units.MINUTE
-PROPOSALS_PER_PASS = 32
+PROPOSALS_PER_TYPE = 8
+
+# The search has converged once a pass of new proposals saves less than this share of the total distance.
+TOLERANCE = 1e-3
+
+# A diary with more spells pools many persons' days. It gets a type like any other, but doesn't stand for one.
+MAX_REPRESENTATIVE_SPELLS = 256
 
 
 def timelines(trips: DataFrame, homebound: DataFrame) -> DataFrame:
-    """Each person's activity, as one of `LETTERS`, at 128 quarter hours from midnight.
+    """Each person's spells with their minutes, as in home:480>travel:25>work:500>travel:30>home:405.
 
-    A diary that runs beyond those 32 hours gets longer slots, so that all of it is covered.
+    A day runs from midnight to midnight, or on to its last arrival. Every spell lasts at least a minute.
     """
-    step = F.greatest(F.col("last_arrival_time") / (SLOTS - 1), F.lit(SLOT_SECONDS))
-    first, end = (units.next_tick(time, step, SLOTS) for time in ("starts", "ends"))
-    at_rest = homebound.withColumn("last_arrival_time", F.lit(0.0))
-    pieces = (
-        spells(trips, at_rest, "person_id", "last_arrival_time")
-        .withColumns({"slot": first, "slots": end - first})
-        # This leaves at most `SLOTS` spells per person, however long the diary.
-        .where("slots > 0")
-    )
-    letters = F.repeat(codes.recode("activity", LETTERS), F.col("slots"))
-    return concatenate(pieces, ["person_id"], "slot", {"timeline": letters}, "")
-
-
-def _nearest(days: DataFrame, centres: Sequence[str]) -> DataFrame:
+    starts, ends = F.col("starts"), F.col("ends")
+    dawn = F.when(starts == float("-inf"), 0).otherwise(starts)
+    dusk = F.when(ends == float("inf"), units.DAY).otherwise(ends)
+    spell = F.concat_ws(":", "activity", F.greatest(F.ceil((dusk - dawn) / units.MINUTE), F.lit(1)))
+    pieces = spells(trips, homebound.withColumn("trip_row", F.lit(0)), "person_id", "trip_row")
+    return concatenate(pieces, ["person_id"], "starts", {"timeline": spell}, ">", block_of("trip_row"))
+
+
+def _nearest(days: DataFrame, centres: Sequence[Row]) -> DataFrame:
     """Add the index `day_type` of the closest centre, the first of equally close ones, and the `distance` to it."""
-    align = alignment.unmatched_positions
+    align, texts = alignment.unmatched_minutes, [centre.timeline for centre in centres]
 
-    @F.pandas_udf("day_type int, distance int")
-    def nearest(timeline: pd.Series) -> pd.DataFrame:
-        distances = align(timeline.tolist(), centres)
-        return pd.DataFrame({"day_type": distances.argmin(axis=1), "distance": distances.min(axis=1)})
+    @F.arrow_udf("day_type int, distance bigint")
+    def nearest(timeline: pa.Array) -> pa.Array:
+        distances = align(timeline, texts)
+        closest = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
+        return pa.StructArray.from_arrays(closest, ["day_type", "distance"])
 
     return days.withColumn("nearest", nearest("timeline")).select(*days.columns, "nearest.*")
 
 
-def _proposals(days: DataFrame, count: int, seed: int) -> list[Row]:
-    """Draw timelines without replacement (Efraimidis and Spirakis, 2006), favouring common and plain ones."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "timeline"), 11) + 1) / 2.0**53
-    chance = F.col("persons") / F.pow(F.regexp_count("timeline", F.lit(r"(.)\1*")), 2)
-    return days.orderBy(-F.log(uniform) / chance, "timeline").select("person_id", "timeline").take(count)
+def _draw(*seeds: int) -> list[Column]:
+    """An order that samples without replacement (Efraimidis and Spirakis, 2006), favouring common and plain days."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(*map(F.lit, seeds), "timeline"), 11) + 1) / 2.0**53
+    return [-F.log(uniform) * F.pow("spells", 2) / F.col("persons"), F.col("timeline")]
+
+
+def _proposals(eligible: DataFrame, chosen: Sequence[Row], *seeds: int) -> list[Row]:
+    """A few new diaries from each of the present types."""
+    members = _nearest(eligible.where(~F.col("person_id").isin([day.person_id for day in chosen])), chosen)
+    drawn = members.withColumn("turn", F.row_number().over(Window.partitionBy("day_type").orderBy(*_draw(*seeds))))
+    return sorted(drawn.where(F.col("turn") <= PROPOSALS_PER_TYPE).select("person_id", "timeline").collect())
 
 
 def _costs(days: DataFrame, centres: Sequence[str], types: int) -> np.ndarray:
@@ -74,51 +79,48 @@ def _costs(days: DataFrame, centres: Sequence[str], types: int) -> np.ndarray:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            costs = medoid_costs(batch["timeline"].to_pylist(), batch["persons"].to_numpy(), centres, types).ravel()
+            costs = medoid_costs(batch["timeline"], batch["persons"].to_numpy(), centres, types).ravel()
             yield pa.record_batch({"cell": np.arange(len(costs)), "cost": costs})
 
     totals = days.mapInArrow(add_up, "cell bigint, cost bigint").groupBy("cell").agg(F.sum("cost")).collect()
     return np.reshape([cost for _, cost in sorted(totals)], (3, types, len(centres)))
 
 
-def _representatives(persons: DataFrame, types: int, passes: int, seed: int) -> list[Row]:
+def _representatives(persons: DataFrame, types: int, seed: int) -> list[Row]:
     """A randomised search for medoids (Ng and Han, 2002), with every move judged on all persons.
 
-    Each pass tries new diaries, and makes whichever move lowers the total distance more: giving every type its
-    best diary, or exchanging one representative and letting everyone choose again.
+    Each pass draws new diaries from every type, and makes whichever move lowers the total distance more: giving
+    every type its best diary, or exchanging one representative and letting everyone choose again.
     """
     distinct = persons.groupBy("timeline").agg(row_count().alias("persons"), F.min("person_id").alias("person_id"))
-    days = spread_over_cores(checkpointed(distinct), "timeline")
-    proposals = _proposals(days, types + passes * PROPOSALS_PER_PASS, seed)
-    chosen = proposals[:types]
-    for start in range(types, len(proposals), PROPOSALS_PER_PASS):
-        tried = chosen + proposals[start : start + PROPOSALS_PER_PASS]
+    distinct = checkpointed(distinct.withColumn("spells", F.regexp_count("timeline", F.lit(":"))))
+    days = checkpointed(spread_over_cores(distinct, "timeline"))
+    fewest_spells = days.agg(F.min("spells")).first()[0] or 0
+    eligible = days.where(F.col("spells") <= max(MAX_REPRESENTATIVE_SPELLS, fewest_spells))
+    chosen = eligible.orderBy(*_draw(seed)).select("person_id", "timeline").take(types)
+    if len(chosen) < types:
+        return chosen
+
+    for search_pass in count():
+        tried = chosen + _proposals(eligible, chosen, seed, search_pass)
         moved, added, exchanged = _costs(days, [day.timeline for day in tried], types)
-        swapped = added.sum(axis=0) - added + exchanged
-        if moved.min(axis=1).sum() <= swapped.min() and len(set(moved.argmin(axis=1))) == types:
-            chosen = [tried[best] for best in moved.argmin(axis=1)]
+        swapped, recentred = added.sum(axis=0) - added + exchanged, moved.min(axis=1).sum()
+        if recentred <= swapped.min() and len(set(moved.argmin(axis=1))) == types:
+            chosen, cost = [tried[best] for best in moved.argmin(axis=1)], recentred
         else:
             old, new = np.unravel_index(swapped.argmin(), swapped.shape)
-            chosen[old] = tried[new]
-    return chosen
-
-
-def _spelt_out(timeline: str) -> str:
-    activities = {letter: activity for activity, letter in LETTERS.items()}
-    return ">".join(f"{activities[letter]}:{len(list(slots))}" for letter, slots in groupby(timeline))
+            chosen[old], cost = tried[new], swapped.min()
+        if cost >= (1 - TOLERANCE) * moved.trace():
+            return chosen
 
 
-def day_sequence_typology(
-    trips: DataFrame, homebound: DataFrame, *, seed: int, types: int = 8, passes: int = 8
-) -> DataFrame:
-    """Give each person the `day_type` whose representative diary aligns best with their own `timeline`.
+def day_sequence_typology(trips: DataFrame, homebound: DataFrame, *, seed: int, types: int = 8) -> DataFrame:
+    """Give each person the `day_type` whose representative diary aligns best with their own whole `timeline`.
 
-    There are at most `types` types. `distance` counts the slots that the two timelines can't align, and
-    `representative_diary` lists the representative's activities with their slots, as in home:32>work:38>home:58.
+    There are at most `types` types. `distance` counts the minutes of the two timelines that don't align.
     """
     persons = checkpointed(timelines(trips, homebound))
-    chosen = _representatives(persons, types, passes, seed)
-    described = [{**day.asDict(), "diary": _spelt_out(day.timeline)} for day in chosen]
-    own = constant(described, "array<struct<person_id bigint, timeline string, diary string>>")[F.col("day_type")]
-    typed = _nearest(persons, [day.timeline for day in chosen])
-    return typed.withColumns({f"representative_{name}": own[name] for name in ("person_id", "timeline", "diary")})
+    chosen = _representatives(persons, types, seed)
+    described = constant([day.asDict() for day in chosen], "array<struct<person_id bigint, timeline string>>")
+    own = {f"representative_{name}": described[F.col("day_type")][name] for name in ("person_id", "timeline")}
+    return _nearest(persons, chosen).withColumns(own)
