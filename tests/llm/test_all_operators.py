@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_BENCHMARK, frame, prose
+from tests.llm.corpus import ODD_BENCHMARK, ODD_PAGES, frame, prose
+from tests.support.compare import configured
 from tests.test_lost_executors import lose_all_executors
 from tripweave.llm import jobs, quality_ranker
+from tripweave.llm.__main__ import main
 from tripweave.llm.decontamination import find_contamination
 from tripweave.llm.html_extraction import extract_main_text
 from tripweave.llm.language_model import score_documents, train_language_model
@@ -72,7 +74,13 @@ def test_native_operators_run_no_python(docs, name):
 
 
 @pytest.mark.parametrize("name", ["token_counts", "benchmark_contamination", "url_verdicts"])
-def test_row_wise_jobs_read_two_columns_once_without_a_shuffle(spark, odd_corpus, name):
-    plan = getattr(jobs, name)(spark, odd_corpus)._jdf.queryExecution().executedPlan().toString()
+def test_row_wise_jobs_read_two_columns_once_without_a_shuffle(spark, sample_corpus, name):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        plan = getattr(jobs, name)(spark, sample_corpus)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert "source#" not in plan and "html#" not in plan
+
+
+def test_command_line(spark, odd_corpus, tmp_path):
+    main(["url_verdicts", odd_corpus, f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == len(ODD_PAGES)

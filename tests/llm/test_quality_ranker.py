@@ -54,7 +54,7 @@ def test_weights_are_recovered_from_noisy_preferences(spark):
 
 def test_pairs_follow_the_grades_and_grow_linearly(spark):
     grades = spark.range(600).selectExpr("id AS doc_id", "id % 3 AS grade")
-    pairs = preferences_from_grades(grades, rounds=2).collect()
+    pairs = preferences_from_grades(grades, heats=2).collect()
     assert all(winner % 3 > loser % 3 for winner, loser in pairs)
     assert 2000 < len(pairs) <= 600 * 2 * 2
 

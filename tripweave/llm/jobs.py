@@ -17,7 +17,7 @@ from tripweave.llm.near_duplicates import near_duplicate_classes
 from tripweave.llm.repeated_spans import remove_repeated_spans
 from tripweave.llm.token_counts import Vocabulary, count_tokens
 from tripweave.llm.url_filter import Rule, judge_urls
-from tripweave.session import checkpointed, scratch_folder
+from tripweave.session import checkpointed, scratch_folder, spread_over_cores
 from tripweave.sources.filesystem import escape_glob
 
 # One document in so many is held out of training, by a checksum of its id.
@@ -39,6 +39,10 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(folder)}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_over_cores(read_corpus_table(spark, folder, "documents"), "doc_id")
+
+
 def statement(name: str) -> str:
     """A DuckDB statement of a job's result, or of the part of it that SQL can give."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
@@ -51,13 +55,13 @@ def _held_out(folds: int) -> Column:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The length of every document in unigram tokens."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return count_tokens(docs, Vocabulary.read()).select("doc_id", "n_tokens")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a recurrent model, and under the unigram baseline."""
-    docs, held_out = read_corpus_table(spark, folder, "documents"), _held_out(LANGUAGE_MODEL_FOLDS)
+    docs, held_out = read_documents(spark, folder), _held_out(LANGUAGE_MODEL_FOLDS)
     model = language_model.train_language_model(docs.where(~held_out))
     return (
         language_model.score_documents(docs, model)
@@ -69,7 +73,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, from a ranking that is learnt on pairs of labelled ones."""
     held_out = _held_out(RANKER_FOLDS)
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     labels = read_corpus_table(spark, folder, "labels").where(~held_out)
     featured = checkpointed(quality_ranker.with_features(docs).select("doc_id", "features"))
     preferences = quality_ranker.preferences_from_grades(labels.selectExpr("doc_id", "quality AS grade"))
@@ -83,7 +87,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document come from the benchmark, and a digest of the items they come from."""
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, folder), read_corpus_table(spark, folder, "benchmark")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     items = {"n_items": F.size("item_ids").cast("bigint"), "items_sha256": F.sha2(listed, 256)}
     return find_contamination(docs, benchmark).select("doc_id", "n_words", "n_hit", *named(items), "contaminated")
@@ -91,7 +95,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document among exact and near copies."""
-    return near_duplicate_classes(read_corpus_table(spark, folder, "documents")).drop("row_key")
+    return near_duplicate_classes(read_documents(spark, folder)).drop("row_key")
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,13 +107,12 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that came before, and how much it has lost."""
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_spans(docs)
+    return remove_repeated_spans(read_documents(spark, folder).select("doc_id", "text"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of one and a half times the corpus."""
-    keyed = mixing.with_sampling_keys(read_corpus_table(spark, folder, "documents"), mixing.plain_text_weight())
+    keyed = mixing.with_sampling_keys(read_documents(spark, folder), mixing.plain_text_weight())
     keyed = checkpointed(keyed.select("doc_id", "source", "size", "sampling_key"))
     mixed = mixing.with_copies(keyed, mixing.plan_mix(keyed, **MIX))
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
@@ -124,7 +127,21 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that every document fails, and whether the policy for web text keeps it."""
-    ledger = quality_rules.store_ledger(read_corpus_table(spark, folder, "documents"), scratch_folder(spark))
+    ledger = quality_rules.store_ledger(read_documents(spark, folder), scratch_folder(spark))
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = quality_rules.BASE_POLICY.rejects().alias("base_failed")
     return quality_rules.apply_policy(ledger).select("doc_id", *base, base_failed, "kept", "failed_bits", "policy")
+
+
+JOBS = (
+    main_texts,
+    url_verdicts,
+    rule_verdicts,
+    quality_scores,
+    language_model_scores,
+    near_duplicates,
+    deduplicated_texts,
+    benchmark_contamination,
+    token_counts,
+    source_mix,
+)

@@ -88,23 +88,23 @@ def with_features(docs: DataFrame) -> DataFrame:
     return with_fields(docs, text_function("features array<float>", lambda: _features)("text"))
 
 
-def preferences_from_grades(grades: DataFrame, rounds: int = 2, seed: int = 0) -> DataFrame:
+def preferences_from_grades(grades: DataFrame, heats: int = 2, seed: int = 0) -> DataFrame:
     """Pairs of a `winner` and a `loser` from rows with a `doc_id` and a `grade`, of which there are only a few.
 
-    In each round the documents are hashed into pools, where everyone meets one champion of each other grade. So the
+    In each heat the documents are hashed into pools, where everyone meets one champion of each other grade. So the
     pairs grow with the documents and not with their square. Rows with a null are left out.
     """
     graded = grades.select("doc_id", "grade").dropna()
     rarest = graded.groupBy("grade").count().agg(F.min("count")).first()[0] or 0
-    draw = F.xxhash64(F.lit(seed), "round", "doc_id")
+    draw = F.xxhash64(F.lit(seed), "heat", "doc_id")
     # About five documents of the rarest grade per pool, so that few pools lack one.
-    entrants = graded.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds)))).withColumns(
+    entrants = graded.withColumn("heat", F.explode(F.sequence(F.lit(1), F.lit(heats)))).withColumns(
         {"pool": F.pmod(draw, max(rarest // 5, 1)), "draw": draw}
     )
-    champions = entrants.groupBy("round", "pool", F.col("grade").alias("champion_grade")).agg(
+    champions = entrants.groupBy("heat", "pool", F.col("grade").alias("champion_grade")).agg(
         F.min_by("doc_id", "draw").alias("champion")
     )
-    matches = skew_join(entrants, shuffled(champions), ["round", "pool"]).where("grade != champion_grade")
+    matches = skew_join(entrants, shuffled(champions), ["heat", "pool"]).where("grade != champion_grade")
     return matches.selectExpr(
         "IF(grade > champion_grade, doc_id, champion) AS winner",
         "IF(grade > champion_grade, champion, doc_id) AS loser",
