@@ -3,17 +3,19 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm.columns import keeping_columns
 from tripweave.llm.decontamination import find_contamination
-from tripweave.llm.jobs import MIX, read_corpus_table
+from tripweave.llm.jobs import MIX, read_corpus_table, read_documents
 from tripweave.llm.mixing import mix_sources, plain_text_weight
 from tripweave.llm.near_duplicates import drop_near_duplicates
 from tripweave.llm.quality_rules import apply_policy, evaluate_rules
 from tripweave.llm.repeated_spans import remove_repeated_spans
-from tripweave.session import scratch_folder
+from tripweave.session import build_session, scratch_folder
 from tripweave.sources.store import StoredTable
 
 
@@ -75,7 +77,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Every stage carries further columns through unchanged, whatever their names and values, and passes an empty
     table on. Without an `output_dir`, the tables go to a new folder under the session's checkpoint folder.
     """
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_dir or scratch_folder(spark)
+    docs, folder = read_documents(spark, sf_dir), output_dir or scratch_folder(spark)
     for name, stage in STAGES:
         docs = StoredTable(spark, f"{folder}/{name}").replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder, arguments.output)
