@@ -45,3 +45,10 @@ def test_odd_rows(spark):
     found = remove_repeated_spans(frame(spark, "documents", rows)).select("doc_id", "text", "source").collect()
     expected = [*ODD_DOCUMENTS, (None, "Unnamed.", None), (50, f"{passage} Again.", None)]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_long_passage_pasted_into_a_sentence_loses_its_whole_sentences(spark):
+    opening, rest = sentences(1, "opening", 20)[0], " ".join(sentences(2, "rest", 16))
+    texts = [f"{lead} {opening} {rest} and so on." for lead in ("He wrote", "She said")]
+    found = by_id(remove_repeated_spans(documents(spark, *texts)), "text")
+    assert found == [texts[0], f"She said {opening} and so on."]

@@ -27,12 +27,12 @@ class SpanRule:
     """A span is a run of at least `sentences` sentences with at least `min_words`, or any run with `long_words`.
 
     The first bound keeps stock phrases such as "Yes. No. Maybe." from counting as copies. The second catches a
-    long passage that has too few sentences.
+    long passage with too few whole sentences, as when it was pasted into the middle of one.
     """
 
     sentences: int = 3
     min_words: int = 20
-    long_words: int = 40
+    long_words: int = 30
 
 
 class Spans:
