@@ -92,7 +92,8 @@ ODD_BENCHMARK = [
     (3, None),
     (4, "?!"),
 ]
-ODD_LABELS = [(number, 1) for number in range(12)] + [(26, 0), (27, 0), (27, 1), (20, 0), (None, 1), (24, None), (99, 0)]
+ODD_LABELS = [(number, 1) for number in range(12)]
+ODD_LABELS += [(26, 0), (27, 0), (27, 1), (20, 0), (None, 1), (24, None), (99, 0)]
 ODD_PAGES = [
     (1, "http://a.example/1", "<p>First page</p>"),
     (1, "http://a.example/1", "<p>First page</p>"),

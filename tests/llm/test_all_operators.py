@@ -19,6 +19,10 @@ from tripweave.llm.token_counts import Vocabulary, count_tokens
 from tripweave.llm.url_filter import judge_urls
 
 
+def _decontaminate(docs):
+    return find_contamination(docs, frame(docs.sparkSession, "benchmark", ODD_BENCHMARK))
+
+
 def _rank(docs):
     ranked = quality_ranker.with_strengths(quality_ranker.with_features(docs), [0.5] * quality_ranker.N_FEATURES)
     return quality_ranker.with_verdicts(ranked, threshold=1.0)
@@ -28,7 +32,7 @@ OPERATORS = {
     "token_counts": lambda docs: count_tokens(docs, Vocabulary({"ba": -1.0, "▁": -2.0})),
     "language_model_scores": lambda docs: score_documents(docs, train_language_model(docs)),
     "quality_scores": _rank,
-    "benchmark_contamination": lambda docs: find_contamination(docs, frame(docs.sparkSession, "benchmark", ODD_BENCHMARK)),
+    "benchmark_contamination": _decontaminate,
     "near_duplicates": near_duplicate_classes,
     "main_texts": extract_main_text,
     "deduplicated_texts": remove_repeated_spans,

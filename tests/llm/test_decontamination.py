@@ -1,4 +1,4 @@
-from tests.llm.corpus import ODD_BENCHMARK, ODD_DOCUMENTS, by_id, documents, frame, stated
+from tests.llm.corpus import ODD_BENCHMARK, ODD_DOCUMENTS, by_id, documents, frame, stated, words
 from tests.support.compare import assert_same_rows
 from tripweave.llm import jobs
 from tripweave.llm.decontamination import find_contamination
@@ -9,7 +9,7 @@ def test_job_agrees_with_its_statement(spark, any_corpus):
 
 
 def test_hits_point_into_the_original_text(spark):
-    benchmark = spark.createDataFrame([("q", "Where is the café today?", "By the sea")], "item_id string, q string, a string")
+    benchmark = spark.createDataFrame([("q", "Where is the café today?", "By the sea")], ["item_id", "q", "a"])
     text = "🙂 é: WHERE, is\nthe   café?! Nowhere is the café... by-the-sea, today by the"
     found = find_contamination(documents(spark, text), benchmark, ["q", "a"], window=4).first()
     assert [text[hit.start : hit.end] for hit in found.hits] == ["WHERE, is\nthe   café", "by-the-sea"]
@@ -30,3 +30,10 @@ def test_a_large_benchmark_is_scanned_in_parts_with_the_same_result(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert by_id(find_contamination(documents(spark, "a b"), frame(spark, "benchmark", [])), "contaminated") == [False]
+
+
+def test_every_window_of_a_very_long_item_is_found_and_no_shorter_run(spark):
+    item = words(2003, "long item")
+    docs = documents(spark, *(" ".join(item[start : start + 10]) for start in range(2000)))
+    found = find_contamination(docs, frame(spark, "benchmark", [(1, " ".join(item))]), automaton_text_bytes=8000)
+    assert by_id(found, "n_hit") == [10] * 1994 + [0] * 6

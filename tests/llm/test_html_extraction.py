@@ -82,7 +82,8 @@ def test_an_article_loses_only_what_most_pages_have(spark):
 def test_shards_change_nothing_at_the_threshold(spark):
     on_a_tenth, on_fewer = prose(1, "tenth"), prose(1, "fewer")
     extras = [on_a_tenth] * 40 + [on_fewer] * 39 + [""] * 321
-    pages = [("big.example", unmarked_page(f"{prose(2, n)}<p>{extra}<p>{prose(1, -n - 1)}")) for n, extra in enumerate(extras)]
+    bodies = (f"{prose(2, number)}<p>{extra}<p>{prose(1, -number - 1)}" for number, extra in enumerate(extras))
+    pages = [("big.example", unmarked_page(body)) for body in bodies]
     sharded = texts(spark, pages, shard_bytes=1)
     assert sharded == texts(spark, pages)
     assert [sum(line in text for text in sharded) for line in (on_a_tenth, on_fewer, NOTICE)] == [0, 39, 0]
@@ -91,7 +92,8 @@ def test_shards_change_nothing_at_the_threshold(spark):
 def test_sample_pages_give_their_articles(spark, sample_corpus):
     def article(page: str) -> str:
         blocks = re.split("</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     pages = pq.read_table(f"{sample_corpus}/pages.parquet").sort_by("page_id")["html"].to_pylist()
     assert by_id(jobs.main_texts(spark, sample_corpus), "text", "page_id") == list(map(article, pages))

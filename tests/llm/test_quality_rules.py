@@ -1,20 +1,23 @@
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import by_id, documents, prose, sentences, stated, words
 from tests.support.compare import assert_same_rows, tuples
+from tripweave.errors import SourceError
 from tripweave.llm import jobs
 from tripweave.llm.quality_rules import (
     BASE_POLICY,
     BITS,
     PROSE_POLICY,
+    RULES,
     Policy,
     ablations,
     apply_policy,
     compare_policies,
     evaluate_rules,
+    read_ledger,
     store_ledger,
 )
-from tripweave.sources.store import StoredTable
 
 # Made-up junk, each of which breaks just the rule that it is listed under.
 JUNK = {
@@ -48,11 +51,14 @@ def test_overlapping_repeats_count_each_word_once(spark):
     assert by_id(evaluate_rules(documents(spark, *texts)), "n_repeat_words") == [0, 4, 6, 0, 6]
 
 
-def test_policies_need_only_the_stored_ledger(spark, tmp_path):
+def test_policies_need_only_the_stored_ledger(spark, tmp_path, monkeypatch):
     store_ledger(documents(spark, *JUNK.values()), str(tmp_path))
-    ledger = StoredTable(spark, str(tmp_path)).read()
+    ledger = read_ledger(spark, str(tmp_path))
     assert "text" not in ledger.columns
     assert [sum(by_id(apply_policy(ledger, policy), "kept")) for policy in (BASE_POLICY, PROSE_POLICY)] == [8, 2]
+    monkeypatch.setitem(RULES, "too_few_words", "n_words < 20")
+    with pytest.raises(SourceError, match="other rules"):
+        read_ledger(spark, str(tmp_path))
 
 
 def test_ablations_and_policy_changes(spark):

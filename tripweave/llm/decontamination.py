@@ -35,6 +35,7 @@ WINDOW_WORDS = 10
 
 # An automaton takes some hundreds of bytes for each byte of the benchmark, since every word is in ten windows.
 AUTOMATON_TEXT_BYTES = 1 << 19
+PIECE_WINDOWS = 500
 
 
 def _normalised(words: Words) -> tuple[str, np.ndarray]:
@@ -92,6 +93,15 @@ class PassageScanner:
         return starts[is_whole], ends[is_whole], patterns[is_whole]
 
 
+def _in_pieces(items: DataFrame, window: int) -> DataFrame:
+    """Cut the items' texts into distinct pieces of bounded length, which overlap so that no window is lost."""
+    words = F.regexp_extract_all("text", F.lit(r"[\p{Alnum}\P{ASCII}]+"), 0)
+    split = items.select("item_id", words.alias("words")).where("size(words) > 0")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)), F.lit(PIECE_WINDOWS))
+    pieces = F.transform(starts, lambda start: F.array_join(F.slice("words", start, PIECE_WINDOWS + window - 1), " "))
+    return split.select("item_id", F.explode(pieces).alias("text")).distinct()
+
+
 def _scanned(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Add the hits of these items to those that the documents have so far."""
     shared = docs.sparkSession.sparkContext.broadcast(items.toArrow())
@@ -127,10 +137,9 @@ def find_contamination(
         benchmark: Items with an `item_id`.
         fields: Its text columns, such as a question and an answer. No window spans two of them.
     """
-    items = benchmark.select("item_id", F.explode(F.array(*fields)).alias("text"))
+    items = checkpointed(_in_pieces(benchmark.select("item_id", F.explode(F.array(*fields)).alias("text")), window))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts = math.ceil(size / automaton_text_bytes)
-    items = items.where(F.col("text") != "")
     no_ids = F.array().cast(f"array<{items.schema['item_id'].dataType.simpleString()}>")
     found = docs.withColumns({"hits": F.array().cast(f"array<{SPAN}>"), "item_ids": no_ids})
     for part in range(parts):

@@ -8,14 +8,15 @@ from Spark's own functions.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.errors import SourceError
 from tripweave.functions.columns import named, unused_name
 from tripweave.llm.columns import WORD, unpacked
 from tripweave.sources.store import StoredTable
 
-# When each rule fails. A rule's position is its bit in stored ledgers, so new rules go at the end.
+# When each rule fails. A rule's position is its bit.
 RULES = {
     "too_few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
@@ -140,6 +141,15 @@ def store_ledger(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",))
     return StoredTable(docs.sparkSession, path).replace(ledger, stamp=repr(RULES))
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A stored ledger, unless its bits were set by other rules than the present ones."""
+    table = StoredTable(spark, path)
+    ledger = table.read()
+    if table.version().stamp != repr(RULES):
+        raise SourceError(f"The ledger {path} was written under other rules: {table.version().stamp}")
+    return ledger
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
     """Add whether the `policy` has `kept` each document, and the `failed_rules` for which it hasn't."""
     broken = [F.when(F.col("failed_bits").bitwiseAND(BITS[rule]) != 0, rule) for rule in policy.rules]
