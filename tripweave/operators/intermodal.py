@@ -71,11 +71,11 @@ def classify(trips: DataFrame, legs: DataFrame, order: str = "src_row", origin:
     return with_classes(trips, mixed_trips(legs, order), origin)
 
 
-def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator: str) -> DataFrame:
+def _chain_legs(legs: DataFrame, order: str, texts: dict[str, Column], separator: str, **options) -> DataFrame:
     trips = OrderedGroups.of(legs, TRIP_KEY, [order])
-    if not trips.cuts:
-        return concatenate(legs, TRIP_KEY, order, texts, separator)
-    return concatenate(trips.with_slices(legs), TRIP_KEY, order, texts, separator, F.col(trips.slice_column))
+    if trips.cuts:
+        legs, options["slice_number"] = trips.with_slices(legs), F.col(trips.slice_column)
+    return concatenate(legs, TRIP_KEY, order, texts, separator, **options)
 
 
 def _beside_summary(legs: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -153,8 +153,9 @@ def transit_access_egress(trips: DataFrame, legs: DataFrame, order: str = "src_r
 
 def top_leg_sequences(trips: DataFrame, legs: DataFrame, top: int = 10, order: str = "src_row") -> DataFrame:
     """The most frequent sequences of leg modes behind each reported main mode, with runs written once."""
-    chains = _chain_legs(legs, order, {"chain": F.col("mode_route_7")}, ">")
-    sequence = or_default(F.regexp_replace("chain", REPEATED_MODE, "$1"), "none")
+    modes = {"chain": F.col("mode_route_7")}
+    chains = _chain_legs(legs, order, modes, ">", squeeze=lambda chain: F.regexp_replace(chain, REPEATED_MODE, "$1"))
+    sequence = or_default("chain", "none")
     rank = F.row_number().over(Window.partitionBy("mode_7").orderBy(F.desc("trips"), "leg_sequence"))
     return (
         sum_cells(_counted_with(trips, chains, "left", "mode_7"), "mode_7", sequence.alias("leg_sequence"))

@@ -199,15 +199,17 @@ def concatenate(
     texts: dict[str, Column],
     separator: str,
     slice_number: Column | None = None,
+    squeeze: Callable[[Column], Column] = as_column,
 ) -> DataFrame:
     """Join each group's non-null texts in order of `position`, giving one row per group.
 
     With a `slice_number` that rises with the position, the slices are joined first and in parallel, so that
-    the task which finishes a long group receives a few strings instead of all its rows.
+    the task which finishes a long group receives a few strings instead of all its rows. `squeeze` shortens
+    the joined text of every slice, and then that of the group.
     """
     entry = F.when(F.coalesce(*texts).isNotNull(), F.struct(position, *texts))
     entries = F.sort_array(F.collect_list(entry))
-    joined = {name: F.array_join(entries[name], separator) for name in texts}
+    joined = {name: squeeze(F.array_join(entries[name], separator)) for name in texts}
     pieces = rows.withColumns(texts)
     if slice_number is not None:
         parts = (F.when(F.count(name) > 0, text).alias(name) for name, text in joined.items())
