@@ -49,6 +49,6 @@ def test_odd_rows(spark):
 
 def test_a_long_passage_pasted_into_a_sentence_loses_its_whole_sentences(spark):
     opening, rest = sentences(1, "opening", 20)[0], " ".join(sentences(2, "rest", 16))
-    texts = [f"{lead} {opening} {rest} and so on." for lead in ("He wrote", "She said")]
+    texts = [f"{name} wrote {opening} {rest} said {name}." for name in ("Ada", "Bo")]
     found = by_id(remove_repeated_spans(documents(spark, *texts)), "text")
-    assert found == [texts[0], f"She said {opening} and so on."]
+    assert found == [texts[0], f"Bo wrote {opening} said Bo."]
