@@ -8,15 +8,12 @@ import duckdb
 import pyarrow as pa
 
 from tripweave.plans.statements import statement
-from tripweave.schemas import TABLE_SCHEMAS
 
 
 def query(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -250,6 +250,30 @@ def test_registry_as_csv(spark, tmp_path):
     assert tuples(jobs.load_zone_registry(spark, folder, Settings(regions=())))[0] == ("020010000", "02001", "02", 1)
 
 
+def test_a_registry_file_keeps_its_text_and_marks_the_area(spark, tmp_path):
+    text = '\ufeffREG,NOM,DEP,DEPCOM,CODE_IRIS\n01,"a,\n""b""", 2A,,é🚲\r\n11,,75,75113,1\n11,,92,92012,2\n'
+    path = f"{write_files(tmp_path, {'zones [1].txt': text.encode()})}/zones [1].txt"
+    assert tuples(jobs.load_csv_registry(spark, path, Settings(departments=("75", " 2A")))) == [
+        ("1", "75113", "75", 11, True),
+        ("2", "92012", "92", 11, False),
+        ("é🚲", "", " 2A", 1, False),
+    ]
+
+
+def test_a_single_trip_file_loads_alike_at_any_size_or_stops_the_job(spark, tmp_path, monkeypatch):
+    rows = [{"nquest": number, "orcomm": 'É,"\n', "dportee": 1e-7} for number in range(300)]
+    files = {"trips.csv": csv_file(grid(TRIPS_2010, rows)), "persons.csv": csv_file([PERSONS_2010.headers]), "no": b""}
+    folder = write_files(tmp_path, files)
+    for name, problem in {"persons.csv": "missing_column: ND", "no": "is missing", "none": "is missing"}.items():
+        with pytest.raises(SourceError, match=problem):
+            jobs.load_large_trip_file(spark, f"{folder}/{name}")
+    for limit in (10**6, 1000):
+        monkeypatch.setattr(deliveries, "LARGE_CSV_BYTES", limit)
+        with configured(spark, {"spark.sql.sources.binaryFile.maxLength": str(limit)}):
+            loaded = tuples(jobs.load_large_trip_file(spark, f"{folder}/trips.csv"), "record_no", *rows[0])
+        assert loaded == [(number, *row.values()) for number, row in enumerate(rows, 1)]
+
+
 def test_csv_files_too_large_for_a_row_keep_their_order_across_splits(spark, tmp_path, monkeypatch):
     rows = [{"nquest": at * 7919 % 5003, "resdep": "02", "rescomm": 'É,"\n', "mnp": "3.0"} for at in range(5000)]
     files = {f"{lot}/{other.file_name}": csv_file([other.headers]) for lot in "abc" for other in SURVEY_LAYOUTS[3:]}

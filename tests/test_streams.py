@@ -27,6 +27,7 @@ KILLED_AFTER = {
     "stream_daily_intake": "daily_counts",
     "stream_unmatched_legs": "alerts",
     "stream_interview_sessions": "sessions",
+    "stream_trip_corrections": "decisions",
 }
 
 
@@ -48,10 +49,11 @@ def final_results(spark, tmp_path_factory):
     def feed(name: str):
         job, dice, folder = getattr(jobs, name), random.Random(name), root / name
         settings = Settings(output_dir=f"{folder}/out")
-        trips, legs = (dice.sample(tables[table], len(tables[table])) for table in ("raw18_trips", "raw18_legs"))
+        streams = "raw18_trips", "raw18_legs", "trip_corrections"
+        trips, legs, changes = (dice.sample(tables[table], len(tables[table])) for table in streams)
         write_tables(folder, {"raw_zones": tables["raw_zones"]})
         for turn, arrived in enumerate([trips[0::3], trips[1::3], trips[2::3], []]):
-            write_tables(folder, {"raw18_trips": arrived, "raw18_legs": legs[turn::4]}, f"part-{turn}")
+            write_tables(folder, dict(zip(streams, [arrived, legs[turn::4], changes[turn::4]])), f"part-{turn}")
             if turn == 1:
                 with pytest.raises(StreamingQueryException, match="killed"):
                     job(spark, str(folder), settings)
@@ -124,7 +126,7 @@ def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path)
         running.stop()
 
 
-@pytest.mark.parametrize("name", KILLED_AFTER)
+@pytest.mark.parametrize("name", [name for name in KILLED_AFTER if name != "stream_trip_corrections"])
 def test_rows_read_per_batch_do_not_grow_with_the_history(spark, tmp_path, name):
     """Every batch has new households, more of the pooled diary, and one late trip of the very first household."""
 

@@ -209,6 +209,22 @@ EXPECTED = {
         (0, 2, 1, 72000, 73800, False, "leisure", "walk", 0),
         (1, 1, 1, 29400, 30600, False, "education", "car_passenger", 2000),
     ],
+    "stranded_vehicles": [(0, 1, "car", 10, "pt", True, 0, "92", "work", 32400)],
+    "export_day_plans": [
+        (0, 0, "home", "75", "75101", None, 28800, "car"),
+        (0, 1, "work", "92", "92012", 32400, 61200, "pt"),
+        (0, 2, "home", "75", "75101", 63000, 72000, "walk"),
+        (0, 3, "leisure", "75", "75102", 73800, None, None),
+        (1, 0, "home", "75", "75101", None, 29400, "car_passenger"),
+        (1, 1, "education", "75", "75102", 30600, None, None),
+        (2, 0, "home", "75", None, None, None, None),
+    ],
+    # Person 1 is 9 from the worker and 5 from the student, person 3 is 8 and 6, and nobody of 2010 lives in 92.
+    "match_survey_persons": [
+        (1, "75", 1, 5, 1, 17, "female", False, True, False),
+        (2, "92", 0, *[None] * 7),
+        (3, "75", 1, 6, 1, 17, "female", False, True, False),
+    ],
     "activity_patterns": [
         ("home", 1, 20, THIRD, 1),
         ("home>education", 1, 30, 50, 2),

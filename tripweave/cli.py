@@ -15,7 +15,7 @@ from tripweave.settings import Settings
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    shared.add_argument("data_dir", help="folder with the raw tables or the delivered files")
+    shared.add_argument("data_dir", help="folder with the raw tables or the delivered files, or the file to load")
     shared.add_argument("--output", dest="output_dir", help="folder for the tables that the job keeps")
     shared.add_argument("--regions", type=int, nargs="*", help="regions of the study area (default: 11)")
     shared.add_argument("--departments", nargs="*", help="departments of the study area (default: all)")

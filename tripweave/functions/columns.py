@@ -48,6 +48,11 @@ def nan_to_null(number: ColumnOrName) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def is_positive_and_finite(number: ColumnOrName) -> Column:
+    """False for NaN too, which Spark sorts above infinity."""
+    return (as_column(number) > 0) & (as_column(number) < float("inf"))
+
+
 def or_default(column: ColumnOrName, default: object) -> Column:
     return F.nvl(column, F.lit(default))
 

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import codes, units
 from tripweave.functions.aggregates import percent, row_count, total
+from tripweave.functions.columns import holds
 from tripweave.operators.checks import require_columns
 from tripweave.operators.distributions import each_tick
+from tripweave.operators.lookups import Lookup
 from tripweave.operators.numbering import block_of
-from tripweave.operators.ordered_groups import OrderedGroups, concatenate, group_sum, sum_before
+from tripweave.operators.ordered_groups import OrderedGroups, concatenate, following, group_sum, sum_before
 from tripweave.operators.survey_2010 import LINKED_PERSON
 from tripweave.session import checkpointed
 
 # Diaries run from four in the morning to four the next morning.
 DIARY_HOURS = 28
 
+OWN_VEHICLES = ("car", "bike")
+
 
 def detailed_purposes(raw_trips: DataFrame) -> DataFrame:
     """Decode both ends of each raw trip by the detailed book, and tell whether the short codes agree."""
@@ -70,6 +74,58 @@ def home_tours(trips: DataFrame) -> DataFrame:
     return tours.agg(*(F.expr(figure).alias(name) for name, figure in figures.items())).drop(*LINKED_PERSON)
 
 
+def stranded_vehicles(trips: DataFrame) -> DataFrame:
+    """The tours that leave home by car or bike, and where the vehicle stays if they come home by another mode."""
+    stop = (
+        "struct(trip_id AS left_trip_id, destination_departement_id AS left_departement_id, "
+        "following_purpose AS left_purpose, arrival_time AS left_time)"
+    )
+    last_stops = ", ".join(f"'{mode}', max({stop}) FILTER (WHERE mode = '{mode}')" for mode in OWN_VEHICLES)
+    figures = (
+        "min_by((preceding_purpose, mode, trip_weight), trip_id) AS outward",
+        # Only a tour's last trip can go home.
+        "max(mode) FILTER (WHERE following_purpose = 'home') AS return_mode",
+        f"map({last_stops}) AS last_stops",
+    )
+    vehicle = F.col("outward.mode").alias("vehicle")
+    return (
+        trips.groupBy("person_id", F.col("tour_no").cast("int").alias("tour_no"))
+        .agg(*map(F.expr, figures))
+        .where((F.col("outward.preceding_purpose") == "home") & vehicle.isin(*OWN_VEHICLES))
+        .withColumn("is_stranded", holds(F.col("return_mode") != vehicle))
+        .withColumn("stop", F.expr("if(is_stranded, last_stops[outward.mode], NULL)"))
+        .select("person_id", "tour_no", vehicle, "outward.trip_weight", "return_mode", "is_stranded", "stop.*")
+    )
+
+
+def planned_activities(trips: DataFrame, homebound: DataFrame, communes: DataFrame) -> DataFrame:
+    """Each person's activities, numbered from 0, with their place, their times and the trip that ends them.
+
+    A commune is null unless it is one of the `communes`, a table of `commune_id`.
+    """
+    trips = OrderedGroups.of(trips, ["person_id"], ["trip_row"]).annotate(
+        trips, done=sum_before(F.lit(1)), onward=following(F.struct("departure_time", "mode", "trip_duration"))
+    )
+    # Each column for the activity before a person's first trip, for the one after any trip, and for a day at home.
+    columns = {
+        "activity_no": ("0", "int(done + 1)", "0"),
+        "purpose": ("preceding_purpose", "following_purpose", "'home'"),
+        "departement_id": ("origin_departement_id", "destination_departement_id", "departement_id"),
+        "commune_id": ("origin_commune_id", "destination_commune_id", "NULL"),
+        "start_time": ("NULL", "arrival_time", "NULL"),
+        "end_time": ("departure_time", "onward.departure_time", "NULL"),
+        "next_mode": ("mode", "onward.mode", "NULL"),
+        "next_duration": ("trip_duration", "onward.trip_duration", "NULL"),
+    }
+    fields = (", ".join(f"{values[kind]} AS {name}" for name, values in columns.items()) for kind in range(3))
+    before, after, at_home = (f"struct({listed})" for listed in fields)
+    moving = trips.selectExpr("person_id", f"inline(if(done = 0, array({before}, {after}), array({after})))")
+    stays = moving.union(homebound.selectExpr("person_id", f"inline(array({at_home}))"))
+    known = Lookup(communes.distinct().withColumn("known_id", F.col("commune_id")), ["commune_id"])
+    placed = known.join_to(stays, "left", "start_time").withColumn("commune_id", F.col("known_id"))
+    return placed.select("person_id", *columns)
+
+
 def activity_patterns(trips: DataFrame, homebound: DataFrame) -> DataFrame:
     """Every distinct daily chain of activities, such as home>work>home, ranked by its number of persons."""
     step = F.expr("concat_ws('>', if(is_first_trip, preceding_purpose, NULL), following_purpose)")

@@ -20,7 +20,12 @@ from tripweave.schemas import PERSON_KEY
 CLASSIFICATIONS = ["mode_5", "intermode_5", "mode_7", "intermode_7"]
 
 DISTANCE_BANDS = {"under_1km": 1_000, "1_5km": 5_000, "5_20km": 20_000}
+LONGEST_BAND = "20km_plus"
+DISTANCE_BAND_NAMES = (*DISTANCE_BANDS, LONGEST_BAND, "unknown")
+
 PEAK_HOURS = {"am_peak": (7, 9), "pm_peak": (16, 19)}
+OFF_PEAK = "off_peak"
+DAY_PERIODS = (*PEAK_HOURS, OFF_PEAK)
 
 
 def mode_domain(trips: DataFrame, *columns: str) -> DataFrame:
@@ -92,12 +97,17 @@ def mode_totals(classified: DataFrame) -> DataFrame:
     )
 
 
-def _day_period(departure: Column) -> Column:
+def distance_band() -> Column:
+    return band("euclidean_distance", DISTANCE_BANDS, LONGEST_BAND)
+
+
+def day_period() -> Column:
+    departure = F.col("departure_time")
     peaks = (
         F.when((departure >= start * units.HOUR) & (departure < end * units.HOUR), name)
         for name, (start, end) in PEAK_HOURS.items()
     )
-    return F.coalesce(*peaks, F.lit("off_peak"))
+    return F.coalesce(*peaks, F.lit(OFF_PEAK))
 
 
 def modal_share_cube(trips: DataFrame, mode: str) -> DataFrame:
@@ -110,8 +120,8 @@ def modal_share_cube(trips: DataFrame, mode: str) -> DataFrame:
     }
     cells = trips.groupBy(
         "departement_id",
-        band("euclidean_distance", DISTANCE_BANDS, "20km_plus").alias("distance_band"),
-        _day_period(F.col("departure_time")).alias("day_period"),
+        distance_band().alias("distance_band"),
+        day_period().alias("day_period"),
         F.col(mode).alias("mode"),
     ).agg(*named(figures))
     return (

@@ -32,16 +32,22 @@ class StudyArea:
         return self.contains("origin_departement_id") & self.contains("destination_departement_id")
 
 
-def select_zones(registry: DataFrame, regions: Iterable[int] = (), departments: Iterable[str] = ()) -> DataFrame:
-    """Keep the registry's zones that are in the given regions and departments; an empty list doesn't filter."""
+def mark_zones(registry: DataFrame, regions: Iterable[int] = (), departments: Iterable[str] = ()) -> DataFrame:
+    """The registry's zones, each with whether it `is_selected` by the regions and departments."""
     zones = registry.selectExpr(
         "code_iris AS iris_id", "depcom AS commune_id", "dep AS departement_id", "reg AS region_id"
     )
     wanted = {"region_id": [int(code) for code in regions], "departement_id": [str(code) for code in departments]}
+    is_selected = F.lit(True)
     for level, codes in wanted.items():
         if codes:
-            zones = zones.where(F.col(level).isin(codes))
-    return zones
+            is_selected &= F.col(level).isin(codes) & F.isnotnull(level)
+    return zones.withColumn("is_selected", is_selected)
+
+
+def select_zones(registry: DataFrame, regions: Iterable[int] = (), departments: Iterable[str] = ()) -> DataFrame:
+    """Keep the registry's zones that are in the given regions and departments; an empty list doesn't filter."""
+    return mark_zones(registry, regions, departments).where("is_selected").drop("is_selected")
 
 
 def unsurveyed_zones(zones: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.operators import activities
 from tripweave.plans.inputs import Inputs
+from tripweave.plans.outputs import Outputs
 from tripweave.settings import DEFAULTS, Settings
+from tripweave.sources.day_plans import export_plans
 
 
 def detailed_purposes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,6 +25,11 @@ def home_tours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return activities.home_tours(Inputs(spark, data_dir, settings).person_numbered_2010.published_trips)
 
 
+def stranded_vehicles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The tours that leave home by car or bike, and where the vehicle was left if they come back without it."""
+    return activities.stranded_vehicles(Inputs(spark, data_dir, settings).numbered_2010.published_trips)
+
+
 def activity_patterns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many persons follow each daily chain of activities."""
     survey = Inputs(spark, data_dir, settings).unnumbered_2010
@@ -33,3 +40,11 @@ def presence_by_hour(spark: SparkSession, data_dir: str, settings: Settings = DE
     """In which department the population is, and doing what, on each hour of the day."""
     survey = Inputs(spark, data_dir, settings).unnumbered_2010
     return activities.presence_by_hour(survey.published_trips, survey.homebound_persons)
+
+
+def export_day_plans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Export each published person's day as an XML plan for a traffic simulation, and return what the files hold."""
+    inputs = Inputs(spark, data_dir, settings)
+    survey, communes = inputs.person_numbered_2010, inputs.table("raw_zones").selectExpr("depcom AS commune_id")
+    planned = activities.planned_activities(survey.published_trips, survey.homebound_persons, communes)
+    return export_plans(planned, f"{Outputs(spark, settings).folder}/2010", "day_plans")

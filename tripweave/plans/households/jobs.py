@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.operators import households, weighting
-from tripweave.operators.survey_2010 import LinkedSurvey, households_of, publish
+from tripweave.operators import households, synthesis, weighting
+from tripweave.operators.survey_2010 import LinkedSurvey, Survey2010, households_of, publish
 from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.session import checkpointed
@@ -37,6 +37,15 @@ def household_sample(spark: SparkSession, data_dir: str, settings: Settings = DE
     return drawn
 
 
+def synthesize_population(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store an unweighted population of copied households with their persons and trips, and list its households."""
+    survey = Inputs(spark, data_dir, settings).numbered_2010
+    published = publish(checkpointed(survey.persons), survey.trips)
+    population = synthesis.synthesize(published, settings.sampling_rate, settings.seed)
+    stored = Outputs(spark, settings).write_all("2010/synthetic", population._asdict())
+    return synthesis.household_sizes(Survey2010(**stored))
+
+
 def rake_person_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """New weights with which the published persons stand for all residents again, dropped ones included."""
     return weighting.rake_person_weights(Inputs(spark, data_dir, settings).numbered_2010.persons)

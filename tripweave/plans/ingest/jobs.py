@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.operators.checks import require_none
-from tripweave.operators.zones import select_zones
+from tripweave.operators.zones import mark_zones, select_zones
 from tripweave.plans.outputs import Outputs
+from tripweave.schemas import TRIPS_2010, ZONE_REGISTRY_CSV
 from tripweave.settings import DEFAULTS, Settings
 from tripweave.sources import deliveries
 from tripweave.sources.registry import Registry
+from tripweave.sources.required_files import RequiredFiles, named_file
 
 
 def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,10 +41,16 @@ def resent_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def load_zone_registry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The zones of the study area, read from the registry file of the chosen edition."""
-    rows = Registry(spark, data_dir, settings.edition).load()
+    rows = Registry.find(spark, data_dir, settings.edition).zones()
     return select_zones(rows, settings.regions, settings.departments)
 
 
+def load_csv_registry(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """All zones of the registry in one CSV file, with those of the study area marked."""
+    rows = Registry(named_file(spark, path), ZONE_REGISTRY_CSV).zones()
+    return mark_zones(rows, settings.regions, settings.departments)
+
+
 def _load(spark: SparkSession, data_dir: str, settings: Settings, year: int, name: str) -> DataFrame:
     layouts, outputs = deliveries.survey_layouts(year, settings.workbook_name), Outputs(spark, settings)
     files = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, data_dir), layouts)
@@ -74,3 +82,9 @@ def load_2010_persons(spark: SparkSession, data_dir: str, settings: Settings = D
 def load_2010_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the trip files of all usable deliveries as one typed table, and report the other deliveries."""
     return _load(spark, data_dir, settings, 2010, "trips")
+
+
+def load_large_trip_file(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the 2010 trips of one CSV file of any size as a typed table, with their record numbers."""
+    trips = RequiredFiles(named_file(spark, path), TRIPS_2010, "trip file").load()
+    return Outputs(spark, settings).write("2010/typed/trip_file", trips)

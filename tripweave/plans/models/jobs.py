@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.models import day_types, gravity, households, segments, trips
+from tripweave.models import day_types, gravity, households, matching, segments, trips
 from tripweave.operators import checks
 from tripweave.plans.inputs import Inputs
 from tripweave.settings import DEFAULTS, Settings
@@ -52,3 +52,10 @@ def day_sequence_typology(spark: SparkSession, data_dir: str, settings: Settings
     """The type of day of every published 2010 person, and the real diary that represents that type."""
     survey = Inputs(spark, data_dir, settings).person_numbered_2010
     return day_types.day_sequence_typology(survey.published_trips, survey.homebound_persons, seed=settings.seed)
+
+
+def match_survey_persons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Demographics for every published 2018 person, from a 2010 person of their department who travels most alike."""
+    inputs = Inputs(spark, data_dir, settings)
+    donors = inputs.person_numbered_2010.published_trips
+    return matching.match_persons(inputs.published_trips_2018, donors, settings.seed)

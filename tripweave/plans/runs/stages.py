@@ -25,8 +25,8 @@ Survey = TypeVar("Survey", Survey2018, Survey2010)
 
 
 def _load_area(spark: SparkSession, data_dir: str, settings: Settings, outputs: Outputs) -> StudyArea:
-    registry = Registry(spark, data_dir, settings.edition)
-    zones = outputs.stamped(registry.fingerprint).write(f"zones/{settings.edition}", registry.load)
+    registry = Registry.find(spark, data_dir, settings.edition)
+    zones = outputs.stamped(registry.fingerprint()).write(f"zones/{settings.edition}", registry.zones)
     return study_area(select_zones(zones, settings.regions, settings.departments))
 
 

@@ -6,7 +6,8 @@ from tripweave.plans.inputs import Inputs
 from tripweave.plans.outputs import Outputs
 from tripweave.settings import DEFAULTS, Settings
 from tripweave.sources import deliveries
-from tripweave.sources.tables import stream_table
+from tripweave.sources.tables import files_stamp, stream_table
+from tripweave.streaming.corrections import TripCorrections
 from tripweave.streaming.intake import DailyIntake, WorkbookIntake
 from tripweave.streaming.interviews import InterviewSessions
 from tripweave.streaming.legs import IntermodalTrips, UnmatchedLegs
@@ -51,3 +52,11 @@ def stream_interview_sessions(spark: SparkSession, data_dir: str, settings: Sett
     """Each household's interview sessions, which a pause of more than half an hour separates."""
     job = InterviewSessions(spark, _folder(spark, settings, "interview_sessions"))
     return job.catch_up(stream_table(spark, data_dir, "raw18_trips"))
+
+
+def stream_trip_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stored trips after all upserts and deletes so far, in whatever order and however often those came."""
+    job = TripCorrections(spark, _folder(spark, settings, "trip_corrections"))
+    raw_trips = Inputs(spark, data_dir, settings).table("raw18_trips")
+    job.trips.load(raw_trips, files_stamp(raw_trips))
+    return job.catch_up(stream_table(spark, data_dir, "trip_corrections"))

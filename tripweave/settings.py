@@ -18,7 +18,7 @@ class Settings:
         output_dir: Folder for the tables that a job writes. Without one, each call takes a new folder under
             the session's checkpoint folder.
         strict: Stop at rejected rows and failed checks instead of reporting them and going on.
-        sampling_rate: Share of households that a sample draws.
+        sampling_rate: Share of households that a sample draws, or that a synthetic population has.
         seed: Seed of sampling, resampling and clustering.
     """
 

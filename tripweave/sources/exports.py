@@ -1,8 +1,9 @@
 """Exports for outside tools, which read a whole folder and know nothing of versions."""
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.sources.filesystem import Folder, escape_glob
 
@@ -20,16 +21,22 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(rows: DataFrame, parent: str, name: str) -> DataFrame:
-    """Make `rows` the only content of `<parent>/exports/<name>`, and return them as read back.
+def replace_export(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
+    """Make what `write` puts at a path the only content of `<parent>/exports/<name>`, and return that for reading.
 
     The files are written beside the exports and put in place when complete. An earlier export isn't deleted: it
     goes to `<parent>/earlier_exports`.
     """
-    spark, current = rows.sparkSession, f"exports/{name}"
-    folder, aside = Folder(spark, parent), f"earlier_exports/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.options(**CSV_OPTIONS).csv(f"{parent}/{aside}.draft")
+    folder, current = Folder(spark, parent), f"exports/{name}"
+    aside = f"earlier_exports/{name}-{uuid.uuid4().hex[:12]}"
+    write(f"{parent}/{aside}.draft")
     if folder.has(current):
         folder.move(current, aside)
     folder.move(f"{aside}.draft", current)
-    return spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(escape_glob(f"{parent}/{current}"))
+    return escape_glob(f"{parent}/{current}")
+
+
+def export_csv(rows: DataFrame, parent: str, name: str) -> DataFrame:
+    """Replace an export by `rows`, and return them as read back."""
+    path = replace_export(rows.sparkSession, parent, name, rows.write.options(**CSV_OPTIONS).csv)
+    return rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS).csv(path)

@@ -1,39 +1,41 @@
-"""The zone registry, which the statistics office publishes once a year: a workbook, or a CSV export of its sheet."""
+"""The zone registry, which the statistics office publishes once a year: a workbook, or its sheet as UTF-8 CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.errors import SourceError
+from tripweave.functions.columns import or_default
 from tripweave.schemas import ZONE_REGISTRY, ZONE_REGISTRY_CSV, Layout
 from tripweave.sources import deliveries
 from tripweave.sources.filesystem import Folder, escape_glob
+from tripweave.sources.required_files import RequiredFiles
 from tripweave.sources.tables import has_table, read_table
 
-
-def _find(spark: SparkSession, folder: str, edition: int) -> tuple[DataFrame, Layout]:
-    if has_table(spark, folder, "zone_files"):
-        return read_table(spark, folder, "zone_files").where(F.col("edition") == edition), ZONE_REGISTRY
-    for layout in (ZONE_REGISTRY, ZONE_REGISTRY_CSV):
-        pattern = f"codes_{edition}/{layout.file_name}"
-        if Folder(spark, folder).last_match(pattern):
-            return deliveries.read_files(spark, f"{escape_glob(folder)}/{pattern}"), layout
-    raise SourceError(f"The zone registry is missing: {folder} has neither zone_files.parquet nor codes_{edition}")
-
-
-class Registry:
-    """One edition, from the table `zone_files` or else from the subfolder `codes_<edition>`, a workbook first."""
-
-    def __init__(self, spark: SparkSession, folder: str, edition: int):
-        files, self._layout = _find(spark, folder, edition)
-        self._files = files.withColumns({"delivery": F.lit(str(edition)), "file_name": F.lit(self._layout.file_name)})
-        self._entries = deliveries.catalogue(self._files, [self._layout])
-        self.fingerprint = deliveries.fingerprint(self._entries).contents
-
-    def load(self) -> DataFrame:
-        """Its rows, shaped like the table `raw_zones`. No job can do without them, so any fault is an error."""
-        if deliveries.files_of(self._entries, [self._layout]).isEmpty():
-            raise SourceError("The zone registry is missing: there is no file of the requested edition")
-        for fault in deliveries.damaged_files(self._entries, [self._layout]).orderBy("file_path").take(1):
-            raise SourceError(f"The zone registry {fault.file_path} is unusable: {fault.reason}")
-        rows = deliveries.rows_of(deliveries.decode(self._files, [self._layout]), self._layout)
-        return rows.select(*self._layout.types)
+_WITHOUT_BYTE_ORDER_MARK = "substring(file_bytes, if(startswith(file_bytes, X'EFBBBF'), 4, 1))"
+
+
+class Registry(RequiredFiles):
+    """The files of one edition."""
+
+    def __init__(self, files: DataFrame, layout: Layout):
+        super().__init__(files.withColumn("file_bytes", F.expr(_WITHOUT_BYTE_ORDER_MARK)), layout, "zone registry")
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, edition: int) -> "Registry":
+        """From the table `zone_files`, or else from the subfolder `codes_<edition>`, where a workbook comes first."""
+        if has_table(spark, folder, "zone_files"):
+            return cls(read_table(spark, folder, "zone_files").where(F.col("edition") == edition), ZONE_REGISTRY)
+        for layout in (ZONE_REGISTRY, ZONE_REGISTRY_CSV):
+            pattern = f"codes_{edition}/{layout.file_name}"
+            if Folder(spark, folder).last_match(pattern):
+                return cls(deliveries.read_files(spark, f"{escape_glob(folder)}/{pattern}"), layout)
+        raise SourceError(f"The zone registry is missing: {folder} has neither zone_files.parquet nor codes_{edition}")
+
+    def zones(self) -> DataFrame:
+        """Its rows, shaped like the table `raw_zones`. In a CSV file, an empty code is empty text."""
+        rows, types = self.load(), self._layout.types
+        if not self._layout.sheet:
+            # CSV fields arrive as Latin-1, which maps bytes to characters one to one.
+            texts = {name: F.decode(F.encode(name, "ISO-8859-1"), "UTF-8") for name in types if types[name] == "string"}
+            rows = rows.withColumns({name: or_default(text, "") for name, text in texts.items()})
+        return rows.select(*types)
