@@ -51,6 +51,11 @@ def test_overlapping_repeats_count_each_word_once(spark):
     assert by_id(evaluate_rules(documents(spark, *texts)), "n_repeat_words") == [0, 4, 6, 0, 6]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many distinct windows, about ten pairs agree in 32 bits.
+    assert by_id(evaluate_rules(documents(spark, " ".join(map(str, range(300_000))))), "n_repeat_words") == [0]
+
+
 def test_policies_need_only_the_stored_ledger(spark, tmp_path, monkeypatch):
     store_ledger(documents(spark, *JUNK.values()), str(tmp_path))
     ledger = read_ledger(spark, str(tmp_path))

@@ -5,9 +5,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tripweave.llm.columns import WORD, slices
+from tripweave.llm.columns import slices
 from tripweave.llm.words import Words, covered, true_runs
 
+WORD = r"[^\x20\x09-\x0D]+"
 TEXTS = st.lists(st.none() | st.text("aAbé\x00🙂 \n\t", max_size=40), min_size=1, max_size=6)
 
 

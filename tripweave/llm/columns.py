@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from tripweave.functions.columns import unused_name
 
 CORE_COLUMNS = ("doc_id", "text", "source")
-WORD = r"[^\x20\x09-\x0D]+"
+
+# To Spark's regular expressions, white space is the space and the five ASCII controls from tab to carriage return.
+WORD = r"\S+"
 
 # NumPy needs some tens of bytes per byte of text, so Spark's batches are worked through in slices of this size.
 SLICE_BYTES = 1 << 20

@@ -5,7 +5,7 @@ one integer beside its measurements. Policies and ablations then work on those b
 from Spark's own functions.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,27 +68,37 @@ PROSE_POLICY = Policy(
 WEB_POLICY = Policy("web-1", (*PROSE_POLICY.rules, "bullet_lines", "cut_off_lines"))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three consecutive words with their position, sorted so that equal windows are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.transform(
-        F.slice(words, 1, count),
-        lambda word, at: F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("at")),
-    )
-    return F.sort_array(windows)
+def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key occurs more than once."""
+    return F.filter(items, lambda item, at: key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1))))
 
 
-def _repeat_words(windows: Column) -> Column:
-    """How many words stand in a window that equals its neighbour."""
+def _hashed_windows(words: Column) -> Column:
+    """Every three consecutive words as one number, sorted: their hash in the high half and their position below."""
 
-    def is_repeated(window: Column, at: Column) -> Column:
-        return window["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+    def packed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
 
-    positions = F.transform(F.filter(windows, is_repeated), lambda window: F.sequence(window["at"], window["at"] + 2))
-    return F.size(F.array_distinct(F.flatten(positions)))
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), packed))
 
 
-def _measurements(text: Column, words: Column, lines: Column, windows: Column) -> Column:
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The few windows that share a hash, with their position, sorted by their actual words."""
+
+    def spelt_out(window: Column) -> Column:
+        at = window.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
+
+    return F.sort_array(F.transform(_with_equal_neighbour(hashed, lambda window: F.shiftright(window, 32)), spelt_out))
+
+
+def _repeat_words(suspects: Column) -> Column:
+    """How many words stand in a window that occurs more than once."""
+    repeated = _with_equal_neighbour(suspects, lambda window: window["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.sequence(at, at + 2)))))
+
+
+def _measurements(text: Column, words: Column, lines: Column, suspects: Column) -> Column:
     def chars(strings: Column) -> Column:
         return F.length(F.array_join(strings, ""))
 
@@ -98,7 +108,7 @@ def _measurements(text: Column, words: Column, lines: Column, windows: Column) -
     values = {
         "n_words": F.size(words),
         "word_chars": chars(words),
-        "n_repeat_words": _repeat_words(windows),
+        "n_repeat_words": _repeat_words(suspects),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "line_chars": chars(lines),
@@ -129,7 +139,8 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     }
     words, lines = F.col(parts)["words"], F.col(parts)["lines"]
     rows = _evaluated_once(docs, parts, F.struct(*named(split)))
-    rows = _evaluated_once(rows, windows, _sorted_windows(words))
+    rows = _evaluated_once(rows, windows, _hashed_windows(words))
+    rows = _evaluated_once(rows, windows, _suspect_windows(words, F.col(windows)))
     rows = _evaluated_once(rows, measured, _measurements(text, words, lines, F.col(windows)))
     bits = (F.when(F.expr(fails), BITS[rule]).otherwise(0).cast("bigint") for rule, fails in RULES.items())
     return unpacked(rows.drop(parts, windows), measured).withColumn("failed_bits", sum(bits))
