@@ -126,24 +126,38 @@ def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path)
         running.stop()
 
 
-@pytest.mark.parametrize("name", [name for name in KILLED_AFTER if name != "stream_trip_corrections"])
-def test_rows_read_per_batch_do_not_grow_with_the_history(spark, tmp_path, name):
-    """Every batch has new households, more of the pooled diary, and one late trip of the very first household."""
-
-    def trips_of(day: int) -> list[dict]:
-        keys = [(10**6 + 5000 * day + number, 1, day) for number in range(300)]
-        keys += [(10**11, 100 * day + number, day) for number in range(100)] + [(10**6, 2 + day, 0)]
-        return [
-            {"src_row": 1000 * day + at, "ident": ident, "np": 1, "nd": nd, "entered_at": NEW_YEAR + timedelta(days)}
-            for at, (ident, nd, days) in enumerate(keys)
-        ]
-
-    settings, read = Settings(output_dir=f"{tmp_path}/out"), []
-    write_tables(tmp_path, {"raw_zones": awkward_tables(seed=1)["raw_zones"]})
-    for day in range(0, 12, 2):
-        folder = write_tables(tmp_path, dict.fromkeys(("raw18_trips", "raw18_legs"), trips_of(day)), f"day-{day}")
-        with configured(spark, {"spark.sql.shuffle.partitions": "2"}), rows_read(spark, "/streams/") as scans:
-            getattr(jobs, name)(spark, folder, settings)
-        read.append(sum(scans))
+def trips_of(day: int) -> list[dict]:
+    """New households, more of the pooled diary, and one late trip of the very first household."""
+    keys = [(10**6 + 5000 * day + number, 1, day) for number in range(300)]
+    keys += [(10**11, 100 * day + number, day) for number in range(100)] + [(10**6, 2 + day, 0)]
+    return [
+        {"src_row": 1000 * day + at, "ident": ident, "np": 1, "nd": nd, "entered_at": NEW_YEAR + timedelta(days)}
+        for at, (ident, nd, days) in enumerate(keys)
+    ]
+
+
+@pytest.fixture(scope="module")
+def rows_read_per_batch(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("history")
+
+    def feed(name: str) -> list[int]:
+        folder, read = root / name, []
+        streams = ["trip_corrections"] if name == "stream_trip_corrections" else ["raw18_trips", "raw18_legs"]
+        write_tables(folder, {"raw_zones": awkward_tables(seed=1)["raw_zones"], "raw18_trips": []})
+        for day in range(0, 12, 2):
+            rows = [row | {"change_id": row["src_row"], "change_kind": "upsert"} for row in trips_of(day)]
+            write_tables(folder, dict.fromkeys(streams, rows), f"day-{day}")
+            with rows_read(spark, f"{folder}/out") as scans:
+                getattr(jobs, name)(spark, str(folder), Settings(output_dir=f"{folder}/out"))
+            read.append(sum(scans))
+        return read
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        return in_parallel(feed, KILLED_AFTER)
+
+
+@pytest.mark.parametrize("name", KILLED_AFTER)
+def test_rows_read_per_batch_do_not_grow_with_the_history(rows_read_per_batch, name):
+    read = rows_read_per_batch[name].result()
     # Rereading would add 400 rows or more with every batch. Only the subtotals of the modal share do grow.
     assert 0 < read[-1] < read[1] + 50
