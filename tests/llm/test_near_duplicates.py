@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, frame, words
+from tripweave.llm import near_duplicates
 from tripweave.llm.components import connected_components
 from tripweave.llm.dart_minhash import signatures
 from tripweave.llm.near_duplicates import NearDuplicateSettings, drop_near_duplicates, near_duplicate_classes
@@ -89,6 +90,19 @@ def test_classes_are_those_of_all_pairs_even_in_small_tiles(spark):
     assert by_id(classes, "class_id") == least_connected(len(texts), links(texts))
 
 
+def test_a_large_family_costs_about_one_exact_comparison_per_text(spark, monkeypatch):
+    original, compared, check = words(200, "family"), [], near_duplicates._links
+
+    def counting_check(pairs, *others):
+        compared.append(pairs.count())
+        return check(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_check)
+    texts = [" ".join([*original[: at % 200], f"new{at}", *original[at % 200 + 1 :]]) for at in range(3000)]
+    assert set(by_id(near_duplicate_classes(documents(spark, *texts, *texts[:1] * 3000)), "class_id")) == {0}
+    assert sum(compared) < 3100
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(20), 20)
     edges = [*zip(path, path[1:]), *((39, leaf) for leaf in range(25, 39)), (22, 22)]

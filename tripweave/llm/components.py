@@ -1,36 +1,54 @@
 """Connected components of a graph that stays on the executors."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.skew import shuffled, skew_join
 from tripweave.session import checkpointed
 
+ROWS_PER_TASK = 50_000
+
+
+def stored(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+    """Checkpoint a table, and count its rows that meet a condition.
+
+    A graph shrinks from step to step, so the table is read back by no more tasks than its size calls for.
+    """
+    table, cores = checkpointed(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, met = table.coalesce(cores).selectExpr("count(*)", f"count_if({counted})").first()
+    return table.coalesce(max(math.ceil(size / ROWS_PER_TASK), cores)), met
+
+
+def _beside_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    return skew_join(rows, shuffled(roots.toDF(column, "found_root")), [column], "left")
+
 
 def relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their `root`, where `roots` has one."""
-    joined = skew_join(rows, shuffled(roots.toDF(column, "_root")), [column], "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+    """Replace the nodes in a column by their root, where the two-column table `roots` has one."""
+    return _beside_roots(rows, column, roots).withColumn(column, F.coalesce("found_root", column)).select(rows.columns)
 
 
-def roots_of_forest(parents: DataFrame) -> DataFrame:
-    """Follow each `node`'s pointer to its `root`, halving every path in each round."""
-    parents = checkpointed(parents)
-    while not parents.select(F.col("root").alias("node")).distinct().join(shuffled(parents), "node").isEmpty():
-        parents = checkpointed(relabelled(parents, "root", parents))
-    return parents
+def roots_of_forest(pointers: DataFrame) -> DataFrame:
+    """Each `node` with its `root`, from a two-column table of nodes and their parents. Every step halves all paths."""
+    pointers, moved = stored(pointers.toDF("node", "root"))
+    while moved:
+        jumped, moved = stored(_beside_roots(pointers, "root", pointers), "found_root IS NOT NULL")
+        pointers = jumped.selectExpr("node", "coalesce(found_root, root) AS root")
+    return pointers
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` of a two-column table of edges with the least node of its component, its `root`; roots have no row.
 
-    In each round every node hooks onto its least lower neighbour, and the resulting trees are contracted. That at
-    least halves the nodes in any two rounds, and never gathers a node's neighbours in one place.
+    In each step every node hooks onto its least lower neighbour, and the resulting trees are contracted. That at
+    least halves the nodes in any two steps, and never gathers a node's neighbours in one place.
     """
-    edges, roots = checkpointed(edges.toDF("left", "right").where("left != right")), None
-    while roots is None or not edges.isEmpty():
-        hooks = edges.groupBy(F.greatest("left", "right")).agg(F.min(F.least("left", "right")))
-        trees = roots_of_forest(hooks.toDF("node", "root"))
-        roots = trees if roots is None else checkpointed(relabelled(roots, "root", trees).union(trees))
-        edges = checkpointed(relabelled(relabelled(edges, "left", trees), "right", trees).where("left != right"))
-    return roots
+    edges, remaining = stored(edges.toDF("left", "right").where("left != right"))
+    roots = None
+    while remaining:
+        trees = roots_of_forest(edges.groupBy(F.greatest("left", "right")).agg(F.min(F.least("left", "right"))))
+        roots = trees if roots is None else stored(relabelled(roots, "root", trees).union(trees))[0]
+        edges, remaining = stored(relabelled(relabelled(edges, "left", trees), "right", trees).where("left != right"))
+    return edges.toDF("node", "root") if roots is None else roots

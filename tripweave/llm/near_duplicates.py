@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripweave.functions.columns import unused_name
 from tripweave.llm.columns import text_function, with_fields
-from tripweave.llm.components import connected_components, relabelled, roots_of_forest
+from tripweave.llm.components import connected_components, relabelled, roots_of_forest, stored
 from tripweave.llm.shingle_sets import Member, buckets, parity_bitmaps, possible_links, similarities
 from tripweave.operators.lookups import Lookup
 from tripweave.operators.skew import shuffled, skew_join
@@ -61,7 +61,7 @@ def _candidates(docs: DataFrame, sketched: DataFrame, settings: NearDuplicateSet
     texts = skew_join(docs.select(_row_key().alias("row_key"), "text"), shuffled(shared), ["row_key"])
     texts = texts.dropDuplicates(["row_key"]).withColumn("node", F.xxhash64("text")).drop("row_key")
     bitmaps = partial(parity_bitmaps, width=settings.shingle_words)
-    return checkpointed(with_fields(texts, text_function("weight bigint, bitmap binary", lambda: bitmaps)("text")))
+    return stored(with_fields(texts, text_function("weight bigint, bitmap binary", lambda: bitmaps)("text")))[0]
 
 
 def _leader_pairs(candidates: DataFrame) -> DataFrame:
@@ -135,14 +135,14 @@ def _links(pairs: DataFrame, candidates: DataFrame, settings: NearDuplicateSetti
 def _groups(candidates: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """The `group` of each candidate `node`, by the three steps."""
     members = candidates.drop("text", "centrality").withColumn("group", F.col("node"))
-    roots = roots_of_forest(_links(_leader_pairs(candidates), candidates, settings).toDF("node", "root"))
-    members = checkpointed(relabelled(members, "group", roots))
+    roots = roots_of_forest(_links(_leader_pairs(candidates), candidates, settings))
+    members, _ = stored(relabelled(members, "group", roots))
     for nearest_only in (True, False):
-        pairs = checkpointed(_screened_pairs(members, settings, nearest_only))
-        if pairs.isEmpty():
+        pairs, count = stored(_screened_pairs(members, settings, nearest_only))
+        if not count:
             break
         roots = connected_components(_between_groups(_links(pairs, candidates, settings), members))
-        members = checkpointed(relabelled(members, "group", roots))
+        members, _ = stored(relabelled(members, "group", roots))
     return members.select("node", "group")
 
 
