@@ -57,7 +57,8 @@ def test_gradient_matches_finite_differences(network):
 
 
 def test_baseline_is_exact_and_the_model_beats_it_on_held_out_text(spark, sample_corpus):
-    scores, expected = jobs.language_model_scores(spark, sample_corpus).toArrow(), stated(sample_corpus, "unigram_scores")
+    scores = jobs.language_model_scores(spark, sample_corpus).toArrow()
+    expected = stated(sample_corpus, "unigram_scores")
     assert_same_rows(scores.select(expected.column_names), expected)
     held_out = scores.filter(scores["held_out"]).to_pandas()
     assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.1

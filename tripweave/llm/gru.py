@@ -14,8 +14,8 @@ from tripweave.llm.words import offsets_of
 # Every document closes with this symbol, which is also the first input of the next.
 END = 0
 
-# So many positions are scored at a time, which keeps the arrays in a core's cache.
-WINDOW_POSITIONS = 4096
+# So many positions are scored at a time: enough to outweigh the calls per class, and few enough for the caches.
+WINDOW_POSITIONS = 12_288
 
 
 class Trace(NamedTuple):
