@@ -19,6 +19,7 @@ from tripweave.models.alignment import unmatched_minutes
 from tripweave.models.features import piecewise
 from tripweave.models.households import car_ownership, impute_income_class
 from tripweave.models.trips import impute_distance, mode_choice
+from tripweave.operators.survey_2010 import LinkedSurvey
 from tripweave.plans.catalog import all_jobs, jobs_by_topic
 from tripweave.plans.inputs import Inputs
 
@@ -137,7 +138,7 @@ def test_held_out_answers_do_not_reach_a_model(spark, awkward_dir):
 )
 def test_held_out_answers_reach_no_2010_model(spark, awkward_dir, model, table, answer, other_answer, predictions):
     inputs = Inputs(spark, awkward_dir)
-    rows = getattr(inputs.numbered_2010, table)
+    rows = getattr(LinkedSurvey(inputs.raw_2010, inputs.area, wide_trips=True), table)
     altered = rows.withColumn(answer, F.expr(f"if(survey_household_id % 5 = 0, {other_answer}, {answer})"))
     assert_same_rows(*(model(given, inputs.area).select(predictions) for given in (rows, altered)), tolerance=1e-6)
 

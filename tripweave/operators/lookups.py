@@ -22,11 +22,12 @@ def fits_broadcast(spark: SparkSession, rows: int) -> bool:
 class Lookup:
     """A table that is computed once and counted. If small it is broadcast, and otherwise hot keys are salted.
 
-    Left to itself, Spark would shuffle the whole other side before it learnt how small the lookup is.
+    Left to itself, Spark would shuffle the whole other side before it learnt how small the lookup is. A table that
+    `is_cheap`, because it derives from a stored one, isn't stored again.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self._table = checkpointed(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, is_cheap: bool = False):
+        self._table = table if is_cheap else checkpointed(table)
         self._keys = list(keys)
         self._is_small = fits_broadcast(table.sparkSession, self._table.count())
 

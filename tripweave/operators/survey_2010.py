@@ -33,6 +33,7 @@ IDS = ("household_id", "person_id", "trip_id")
 
 # Questionnaire numbers can repeat, so it takes file positions to tell linked persons apart without `person_id`.
 LINKED_PERSON = (*PERSON_KEY, "person_row", "household_row")
+TRAVELLER_COLUMNS = (*LINKED_PERSON, "household_id", "person_id", "departement_id", "trip_weight")
 
 # The columns that linked persons and trips inherit from their household under the same name.
 HOUSEHOLD_ATTRIBUTES = (
@@ -150,15 +151,18 @@ class LinkedSurvey:
     filter `NOT is_incomplete`; given an area, publishing is the filter `is_published`.
 
     Numbering reads a level twice, so each level that gets one of the consecutive `ids` is stored once it is linked.
-    Leave out those that aren't needed.
+    Leave out those that aren't needed. Stored trips inherit only `TRAVELLER_COLUMNS`, unless they are `wide_trips`.
     """
 
-    def __init__(self, raw: Survey2010, area: StudyArea | None = None, *, ids: Sequence[str] = IDS):
+    def __init__(
+        self, raw: Survey2010, area: StudyArea | None = None, *, ids: Sequence[str] = IDS, wide_trips: bool = False
+    ):
         self._households = decode_households(raw.households)
         self._persons = decode_persons(raw.persons)
         self._trips = decode_trips(raw.trips)
         self._area = area
         self._ids = ids
+        self._inherited = ["*"] if wide_trips or "trip_id" not in ids else TRAVELLER_COLUMNS
 
         # Any key that is hot makes its household hot, so one look usually rules out all skew.
         numbers = (table.select(*HOUSEHOLD_KEY) for table in (self._households, self._persons, self._trips))
@@ -235,7 +239,7 @@ class LinkedSurvey:
         return F.lit(False) if self._area is None else ~(F.col("is_swallowed") | self._area.covers_trip())
 
     def _link(self, trips: DataFrame) -> DataFrame:
-        linked = self._travels.join(trips, shuffled(self.linked_persons))
+        linked = self._travels.join(trips, shuffled(self.linked_persons.select(*self._inherited)))
         return self._number(linked, ["trip_row", "person_row", "household_row"], "trip_id")
 
     def _number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -109,7 +109,7 @@ def number_persons(trips: DataFrame, area: StudyArea | None = None) -> Traveller
 
 
 def _person_ids(persons: DataFrame) -> Lookup:
-    return Lookup(persons.select(*PERSON_KEY, "person_id"), PERSON_KEY)
+    return Lookup(persons.select(*PERSON_KEY, "person_id"), PERSON_KEY, is_cheap=True)
 
 
 def of_persons(rows: DataFrame, persons: DataFrame, origin: Origin | None = None) -> DataFrame:
@@ -132,7 +132,7 @@ def screen(trips: DataFrame, area: StudyArea) -> Screening:
     trip = (F.when(sampled, F.col(name)).alias(name) for name in ("src_row", "survey_trip_id"))
     notes = checkpointed(trips.select(*person, *trip, is_faulty.alias("is_faulty"), "mode_5", "mode_7").distinct())
     sample = RowSample(notes.where("src_row IS NOT NULL"))
-    dropped = Lookup(notes.where("is_faulty").select(*PERSON_KEY).distinct(), PERSON_KEY)
+    dropped = Lookup(notes.where("is_faulty").select(*PERSON_KEY), PERSON_KEY, is_cheap=True)
     return Screening(dropped.join_to(trips, "left_anti", "src_row", sample), notes.select("mode_5", "mode_7"), sample)
 
 

@@ -6,6 +6,7 @@ from tripweave.operators.checks import require_none
 from tripweave.operators.zones import mark_zones, select_zones
 from tripweave.plans.outputs import Outputs
 from tripweave.schemas import TRIPS_2010, ZONE_REGISTRY_CSV
+from tripweave.session import concurrently
 from tripweave.settings import DEFAULTS, Settings
 from tripweave.sources import deliveries
 from tripweave.sources.registry import Registry
@@ -54,9 +55,14 @@ def load_csv_registry(spark: SparkSession, path: str, settings: Settings = DEFAU
 def _load(spark: SparkSession, data_dir: str, settings: Settings, year: int, name: str) -> DataFrame:
     layouts, outputs = deliveries.survey_layouts(year, settings.workbook_name), Outputs(spark, settings)
     files = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, data_dir), layouts)
-    unusable = outputs.report_unusable(year, deliveries.unusable_sources(deliveries.catalogue(files, layouts), layouts))
+    unusable = deliveries.unusable_sources(deliveries.catalogue(files, layouts), layouts)
     (layout,) = (layout for layout in layouts if layout.table == name)
-    return outputs.write(f"{year}/typed/{name}", deliveries.load(deliveries.usable(files, layout, unusable), layout))
+
+    def store() -> DataFrame:
+        rows = deliveries.load(deliveries.usable(files, layout, unusable), layout)
+        return outputs.write(f"{year}/typed/{name}", rows)
+
+    return concurrently(spark, store, lambda: outputs.report_unusable(year, unusable))[0]
 
 
 def load_2018_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

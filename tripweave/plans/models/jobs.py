@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.models import day_types, gravity, households, matching, segments, trips
 from tripweave.operators import checks
+from tripweave.operators.survey_2010 import LinkedSurvey
 from tripweave.plans.inputs import Inputs
 from tripweave.settings import DEFAULTS, Settings
 
@@ -11,7 +12,7 @@ from tripweave.settings import DEFAULTS, Settings
 def mode_choice_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance of each mode for every published 2010 trip, from the trip, its traveller and their household."""
     inputs = Inputs(spark, data_dir, settings)
-    return trips.mode_choice(inputs.numbered_2010.published_trips, inputs.area)
+    return trips.mode_choice(LinkedSurvey(inputs.raw_2010, inputs.area, wide_trips=True).published_trips, inputs.area)
 
 
 def car_ownership_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -41,36 +41,32 @@ class Run(ABC, Generic[Survey]):
         self._layouts = deliveries.survey_layouts(self.year, settings.workbook_name)
         self._files = deliveries.with_large_files_cut(deliveries.read_deliveries(spark, data_dir), self._layouts)
         outputs = Outputs(spark, settings)
-        delivered, self.area = concurrently(
-            spark,
-            lambda: deliveries.fingerprint(self._entries),
-            lambda: _load_area(spark, data_dir, settings, outputs),
+        (delivered, self._faults, self._usable), self.area = concurrently(
+            spark, self._inspect, lambda: _load_area(spark, data_dir, settings, outputs)
         )
         self._intake = outputs.stamped(delivered.listing, delivered.contents)
         self._stages = outputs.stamped(delivered.contents)
         self.results = outputs.stamped(delivered.contents, *self.area.departments)
 
-    @cached_property
-    def _entries(self) -> DataFrame:
-        return deliveries.catalogue(self._files, self._layouts)
+    def _inspect(self) -> tuple[deliveries.Fingerprint, DataFrame, DataFrame]:
+        """The deliveries' fingerprint, their faults, and their usable files with their numbers."""
+        entries = deliveries.catalogue(self._files, self._layouts)
+        faults = deliveries.unusable_sources(entries, self._layouts)
+        delivered, usable, order = concurrently(
+            self._spark,
+            lambda: deliveries.fingerprint(entries),
+            lambda: deliveries.usable(deliveries.files_of(self._files, self._layouts), self._layouts[0], faults),
+            lambda: deliveries.file_order(entries, self._layouts),
+        )
+        return delivered, faults, deliveries.numbered(spread_over_cores(usable, "file_path"), order)
 
     @cached_property
     def loaded(self) -> dict[str, DataFrame]:
         """The typed rows of all usable deliveries, shaped like the raw tables."""
-        faults = partial(deliveries.unusable_sources, self._entries, self._layouts)
-        numbers = partial(deliveries.file_order, self._entries, self._layouts)
-        unusable, order = concurrently(
-            self._spark,
-            lambda: self._intake.report_unusable(self.year, faults),
-            lambda: self._stages.write(f"{self.year}/loaded/files", numbers),
-        )
-
-        def decode() -> DataFrame:
-            files = deliveries.usable(deliveries.files_of(self._files, self._layouts), self._layouts[0], unusable)
-            return deliveries.decode(deliveries.numbered(spread_over_cores(files, "file_path"), order), self._layouts)
-
-        decoded = self._stages.write(f"{self.year}/loaded/rows", decode)
-        return {layout.table: deliveries.rows_of(decoded, layout) for layout in self._layouts}
+        decode = partial(deliveries.decode, self._usable, self._layouts)
+        report = partial(self._intake.report_unusable, self.year, self._faults)
+        stored = self._stages.write_all(f"{self.year}/loaded", {"rows": decode}, report)
+        return {layout.table: deliveries.rows_of(stored["rows"], layout) for layout in self._layouts}
 
     def clean(self) -> Survey:
         """The checks run even if the stage is reused, so that a strict run never accepts what a lenient one left."""
@@ -80,11 +76,15 @@ class Run(ABC, Generic[Survey]):
         return self.tables(**self._stages.write_all(f"{self.year}/cleaned", survey._asdict(), report))
 
     def publish(self) -> Survey:
-        """The trips go first, so that nothing is published if their check stops the run."""
+        """In strict mode the trips go first, so that nothing is published if their check stops the run."""
         cleaned = self.clean()
-        others = (self._stored(self.results, "published") or self._restrict(cleaned))._asdict()
-        trips = self.results.publish_trips(self.year, others.pop("trips"))
-        return self.tables(trips=trips, **self.results.write_all(f"{self.year}/published", others))
+        tables = (self._stored(self.results, "published") or self._restrict(cleaned))._asdict()
+        writes = (
+            partial(self.results.publish_trips, self.year, tables.pop("trips")),
+            partial(self.results.write_all, f"{self.year}/published", tables),
+        )
+        trips, others = [write() for write in writes] if self.results.strict else concurrently(self._spark, *writes)
+        return self.tables(trips=trips, **others)
 
     def _stored(self, outputs: Outputs, stage: str) -> Survey | None:
         names = [f"{self.year}/{stage}/{name}" for name in self.tables._fields]

@@ -267,7 +267,7 @@ def file_order(entries: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def numbered(files: DataFrame, order: DataFrame) -> DataFrame:
-    """The files that a stored `file_order` lists, with their number. It joins them before they grow into rows."""
+    """The files that a `file_order` lists, with their number. It joins them before they grow into rows."""
     if fits_broadcast(files.sparkSession, order.count()):
         return files.join(F.broadcast(order), "file_path")
     return skew_join(files, order, ["file_path"])
