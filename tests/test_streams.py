@@ -127,9 +127,9 @@ def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path)
 
 
 def trips_of(day: int) -> list[dict]:
-    """New households, more of the pooled diary, and one late trip of the very first household."""
+    """New households, more of the pooled diary, and one late row for the very first trip."""
     keys = [(10**6 + 5000 * day + number, 1, day) for number in range(300)]
-    keys += [(10**11, 100 * day + number, day) for number in range(100)] + [(10**6, 2 + day, 0)]
+    keys += [(10**11, 100 * day + number, day) for number in range(100)] + [(10**6, 1, 0)]
     return [
         {"src_row": 1000 * day + at, "ident": ident, "np": 1, "nd": nd, "entered_at": NEW_YEAR + timedelta(days)}
         for at, (ident, nd, days) in enumerate(keys)
