@@ -1,7 +1,9 @@
 import random
 from itertools import combinations
 
-from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, frame, prose, sentences
+import pytest
+
+from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, frame, prose, sentences, words
 from tripweave.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
@@ -50,5 +52,39 @@ def test_odd_rows(spark):
 def test_a_long_passage_pasted_into_a_sentence_loses_its_whole_sentences(spark):
     opening, rest = sentences(1, "opening", 20)[0], " ".join(sentences(2, "rest", 16))
     texts = [f"{name} wrote {opening} {rest} said {name}." for name in ("Ada", "Bo")]
-    found = by_id(remove_repeated_spans(documents(spark, *texts)), "text")
-    assert found == [texts[0], f"Bo wrote {opening} said Bo."]
+    by_sentences = by_id(remove_repeated_spans(documents(spark, *texts), SpanRule(passage_words=60)), "text")
+    assert by_sentences == [texts[0], f"Bo wrote {opening} said Bo."]
+    first, second = by_id(remove_repeated_spans(documents(spark, *texts)), "text")
+    assert first == texts[0]
+    assert second in [" ".join(["Bo wrote", *opening.split()[:kept], "said Bo."]) for kept in range(21)]
+
+
+@pytest.mark.parametrize("full_stops", [0, 0.03, 0.1])
+def test_no_pasted_passage_of_fifty_words_survives_however_it_is_punctuated(spark, full_stops):
+    chance = random.Random(1)
+
+    def numbered(name: str, count: int) -> list[str]:
+        return [f"{name}-{at}" + "." * (chance.random() < full_stops) for at in range(count)]
+
+    passages = [numbered(f"shared{number}", chance.choice([50, 51, 60, 200])) for number in range(100)]
+    texts = [
+        [*numbered(f"before{number}", chance.randint(0, 70)), *passage, *numbered(f"after{number}", number % 70)]
+        for number, passage in enumerate(passages * 2)
+    ]
+    found = [text.split() for text in by_id(remove_repeated_spans(documents(spark, *map(" ".join, texts))), "text")]
+    assert found[:100] == texts[:100]
+    for passage, text, left in zip(passages, texts[100:], found[100:]):
+        lost = set(text) - set(left)
+        assert left == [word for word in text if word not in lost]
+        assert len(lost) >= 20 and set(passage[30:-30]) <= lost <= set(passage)
+
+
+def test_a_shared_run_below_the_length_of_a_span_stays_in_unpunctuated_texts(spark):
+    shared = words(29, "shared")
+    texts = [" ".join([*words(60, -n), f"open{n}", *shared, f"close{n}", *words(60, f"end{n}")]) for n in range(50)]
+    assert by_id(remove_repeated_spans(documents(spark, *texts)), "text") == texts
+
+
+def test_a_span_must_fit_into_a_passage():
+    with pytest.raises(ValueError, match="fit into a passage"):
+        SpanRule(long_words=60)

@@ -28,40 +28,76 @@ class SpanRule:
 
     The first bound keeps stock phrases such as "Yes. No. Maybe." from counting as copies. The second catches a
     long passage with too few whole sentences, as when it was pasted into the middle of one.
+
+    Where sentences are so long that `passage_words` consecutive words enclose no span, `long_words` of those words
+    stand in for one. So no passage of that length that two documents share is missed, even without punctuation.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    passage_words: int = 50
 
+    def __post_init__(self):
+        if min(self.sentences, self.long_words) < 1 or self.passage_words < self.long_words:
+            raise ValueError(f"A span needs a sentence and a word, and must fit into a passage: {self}")
 
-class Spans:
-    """The shortest span that starts at each sentence, and the shortest that ends at each.
+
+def _sentence_runs(words: Words, ends_sentence: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of words of the shortest span that starts at each sentence, and of the shortest that ends at each.
 
     Together they cover every longer span, so a repeated passage is found from its first sentence to its last.
+    """
+    bounds = np.flatnonzero(np.r_[True, ends_sentence])
+    index = np.arange(len(bounds))
+    enough, plenty = (np.searchsorted(bounds, bounds + size) for size in (rule.min_words, rule.long_words))
+    ahead = np.minimum(np.maximum(index + rule.sentences, enough), plenty)
+    behind = np.searchsorted(ahead, index, side="right") - 1
+
+    first, last = np.r_[index, behind], np.r_[ahead, index]
+    exists = (first >= 0) & (last < len(bounds))
+    starts, ends = bounds[first[exists]], bounds[last[exists]]
+    in_one_text = words.owners[starts] == words.owners[ends - 1]
+    return starts[in_one_text], ends[in_one_text]
+
+
+def _stand_ins(words: Words, starts: np.ndarray, ends: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first word of the stand-in for each window of `passage_words` that encloses none of these spans.
+
+    It is the word of least hash among those that leave room for a span (Schleimer, Wilkerson and Aiken, 2003). Equal
+    windows choose alike wherever they stand, and neighbouring windows mostly choose the same word.
+    """
+    size, positions = rule.passage_words, np.arange(len(words))
+    # A window's first and last word don't count, since its surroundings decide whether sentences break there.
+    has_span = covered(len(words), np.clip(ends - size + 1, 0, starts), starts)
+    is_bare = ~has_span & (positions + size <= words.offsets[words.owners + 1])
+
+    least, width, choices = (words.hashes.view(np.int64) << 32) | positions, 1, size - rule.long_words + 1
+    while step := min(width, choices - width):
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        width += step
+    return pd.unique(least[is_bare] & 0xFFFFFFFF)
+
+
+class Spans:
+    """The hashed spans of a batch of texts.
 
     Attributes:
         starts, ends: The range of words of each span, in text order.
         owners: Its text.
+        is_whole: Whether it consists of whole sentences, which a stand-in need not.
         is_repeat: Whether it already occurs earlier in that text.
     """
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.words = words = Words(texts)
         self.ends_sentence = words.ends_line() | np.isin(words.original[words.ends - 1], list(SENTENCE_ENDS))
-        bounds = np.flatnonzero(np.r_[True, self.ends_sentence])
-        index = np.arange(len(bounds))
-        enough, plenty = (np.searchsorted(bounds, bounds + size) for size in (rule.min_words, rule.long_words))
-        ahead = np.minimum(np.maximum(index + rule.sentences, enough), plenty)
-        behind = np.searchsorted(ahead, index, side="right") - 1
-
-        first, last = np.r_[index, behind], np.r_[ahead, index]
-        exists = (first >= 0) & (last < len(bounds))
-        ranges = np.sort(first[exists] * len(bounds) + last[exists])
-        first, last = np.divmod(ranges[np.diff(ranges, prepend=-1) > 0], len(bounds))
-        in_one_text = words.owners[bounds[first]] == words.owners[bounds[last] - 1]
-        self.starts, self.ends = bounds[first[in_one_text]], bounds[last[in_one_text]]
+        starts, ends = _sentence_runs(words, self.ends_sentence, rule)
+        stand_ins = _stand_ins(words, starts, ends, rule)
+        ranges = np.sort(np.r_[starts, stand_ins] * (len(words) + 1) + np.r_[ends, stand_ins + rule.long_words])
+        self.starts, self.ends = np.divmod(ranges[np.diff(ranges, prepend=-1) > 0], len(words) + 1)
         self.owners = words.owners[self.starts]
+        self.is_whole = self.ends_sentence[self.starts - 1] & self.ends_sentence[self.ends - 1]
         self.hashes = words.run_hashes(self.starts, self.ends).view(np.int64)
         self.is_repeat = pd.Index(self.hashes + self.owners).duplicated()
 
@@ -92,7 +128,7 @@ def _without_repeats(texts: pa.Array, seen_before: pa.Array, rule: SpanRule) ->
     spans = Spans(texts, rule)
     words = spans.words
     seen = seen_before.flatten().to_numpy() + seen_before.value_parent_indices().to_numpy()
-    is_late = spans.is_repeat | pd.Index(spans.hashes + spans.owners).isin(seen)
+    is_late = (spans.is_repeat & spans.is_whole) | pd.Index(spans.hashes + spans.owners).isin(seen)
     is_removed = covered(len(words), spans.starts[is_late], spans.ends[is_late])
     runs = true_runs(is_removed, words.offsets)
     return {
@@ -128,6 +164,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     from the original. All rows stay, and a text without repeats keeps every byte. Only hashes meet in the global
     join, where a span's first document is found by partial aggregation and a common span's rows can be split.
 
+    A stand-in span takes only its own words out of a sentence, and only if a lower id holds them. Within one text
+    it could overlap its own first occurrence.
+
     Null and empty texts stay as they are, and a text that loses every sentence becomes empty. A null id comes
     after all others. Rows that share an id, as repeated rows do, are tied: none of them removes from another.
     """
