@@ -14,12 +14,12 @@ from tripweave.llm.html_extraction import extract_main_text
 from tripweave.llm.suffix_array import shared_substrings
 from tripweave.llm.words import offsets_of
 
-MENU = "".join(f"<li><a href='/{item}'>{item}</a>" for item in ("Home", "News", "Sport", "About us", "Contact"))
+MENU = "".join(f"<li><span>{item}</span>" for item in ("Home", "News", "Sport", "About us", "Contact"))
 NOTICE = "Everything on this site is made up and may be copied by anyone."
 
 
 def unmarked_page(body: str, number: int = 0) -> str:
-    """No tag and no class says what is furniture."""
+    """No tag, link or class says what is furniture."""
     return f"<div><ul>{MENU}</ul></div><div><p>{body}</p></div><div>{NOTICE} Page {number}</div>"
 
 
@@ -40,6 +40,12 @@ def texts(spark, pages, **options) -> list[str]:
         ("<div class='header-image download has-sidebar'>kept</div><div id=comments><p>first!</div>", ["kept"]),
         ("<header>site</header><article><header><h1>Title</h1></header><form>search</form></article>", ["Title"]),
         ("<form><main>kept</main></form>", ["kept"]),
+        ("<article class='post tag-cookies category-social comments-open hasSidebar'>kept</article>", ["kept"]),
+        ("<p class=cookieBar>a<p id=sideBar>b<p class='side-bar'>c<p CLASS='Site-Header'>d<p class=Reader>e", ["e"]),
+        ("<div><a href=1>A</a> | <a href=2><b>B</b></a> &raquo; <A HREF=3>C</div><h1><a href=4>Title</a>", ["Title"]),
+        ("<p><a href=1>A</a>, <a href=2>B</a> or <a href=3>C</a><p><a href=4>D <i>E</i> F</a>", ["A, B or C", "D E F"]),
+        ("<article><li><a href=1>A</a><li><a href=2>B</a><li><a href=3>C</a></article>", ["A", "B", "C"]),
+        ("<a href=1>unclosed<p>a<p>b<p><a name=x>c<p><a name=y>d<p><a name=z>e", ["unclosed", *"abcde"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -67,6 +73,13 @@ def test_repetition_alone_finds_the_template_of_a_host(spark):
     assert all(text.startswith("Home\nNews") and NOTICE in text for text in found[4:])
 
 
+def test_a_list_of_links_goes_even_if_every_page_has_its_own(spark):
+    bodies = [prose(3, number) for number in range(4)]
+    teasers = ["".join(f"<li><a href='/{to}'>{prose(1, f'{body}{to}')}</a>" for to in range(3)) for body in bodies]
+    pages = [unmarked_page(f"{body}<ul>{links}</ul>") for body, links in zip(bodies, teasers)]
+    assert texts(spark, [("a.example", page) for page in pages]) == bodies
+
+
 def test_copies_keep_their_article_and_lose_the_template(spark):
     bodies = [prose(3, "copy"), prose(3, "copy"), prose(3, "other")]
     assert texts(spark, [("a.example", unmarked_page(body)) for body in bodies]) == bodies

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 # What the markup makes of a block, from the weakest claim to the strongest.
@@ -27,11 +28,15 @@ IMPLIED_ENDS = {
 
 # Words of a class, an id or a role that mark page furniture.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright footer masthead menu nav navbar navigation newsletter notice "
+    "pagination popup promo related replies share sidebar siteheader social sponsor sponsored subscribe toolbar "
+    "topbar".split()
 )
 
+# Outside an article, so many links in a row with no word between them are a menu.
+MENU_LINKS = 3
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -43,8 +48,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S+")
+# Names that tell an element's layout or subject rather than what it is, such as "has-sidebar" or "tag-cookies".
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category|topic)[-_]\S+|\bcomments[-_](?:open|closed)\b")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _NAME_WORD = re.compile("[a-z]+")
+_WORD_CHARACTER = re.compile(r"\w")
 
 
 class Block(NamedTuple):
@@ -53,18 +61,43 @@ class Block(NamedTuple):
     text: str
 
 
+def _names_furniture(names: str) -> bool:
+    """A name in camel case is read both ways, as in "cookieBar" and "sideBar"."""
+    for name in names.split():
+        parted = _DESCRIPTIVE_NAME.sub("", _CAMEL_HUMP.sub("-", name).lower())
+        words = _NAME_WORD.findall(parted)
+        if not FURNITURE_NAMES.isdisjoint([*words, "".join(words)]):
+            return True
+    return False
+
+
 def _own_role(tag: str, attribute_text: str) -> int:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    role = attributes.get("role", "").lower()
+    if "hidden" in attributes or "display:none" in attributes.get("style", "").lower().replace(" ", ""):
         return FURNITURE
     if tag in ("html", "body"):
         return PLAIN
-    if tag == "main" or attributes.get("role") == "main":
+    if "main" in (tag, role):
         return MAIN
-    names = _LAYOUT_CLASS.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    if tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(_NAME_WORD.findall(names)):
+    if tag in FURNITURE_TAGS or any(_names_furniture(attributes.get(name, "")) for name in ("class", "id", "role")):
         return FURNITURE
-    return ARTICLE if tag == "article" else PLAIN
+    return ARTICLE if "article" in (tag, role) else PLAIN
+
+
+def _bare_links(pieces: list[tuple[str, int]]) -> int:
+    """The number of links of a block, or 0 if it has a word outside them."""
+    has_own_words = any(_WORD_CHARACTER.search(unescape(piece)) for piece, link in pieces if not link)
+    return 0 if has_own_words else len({link for _, link in pieces if link})
+
+
+def _with_menus_marked(blocks: list[Block], links: list[int]) -> list[Block]:
+    """Make furniture of the menus, given the `_bare_links` of each block."""
+    marked = []
+    for _, run in groupby(zip(blocks, links), key=lambda entry: entry[1] > 0):
+        neighbours, counts = zip(*run)
+        marked += [block._replace(role=FURNITURE) for block in neighbours] if sum(counts) >= MENU_LINKS else neighbours
+    return marked
 
 
 class _Element(NamedTuple):
@@ -116,23 +149,32 @@ class BlockReader:
     def __call__(self, html: str) -> list[Block]:
         """The non-empty blocks in page order, with character references decoded and white space collapsed."""
         parts = _MARKUP.split(html)
-        blocks, pieces, elements = [], [parts[0]], _OpenElements()
+        blocks, bare_links, elements = [], [], _OpenElements()
+        # Each piece of the open block's text comes with the number of the link that it is in, or with 0.
+        pieces, link = [(parts[0], 0)], 0
 
         def close_block() -> None:
-            if text := " ".join("".join(map(unescape, pieces)).split()):
-                blocks.append(Block(elements.top.block_tag, elements.top.block_role, text))
+            if text := " ".join("".join([unescape(piece) for piece, _ in pieces]).split()):
+                block = Block(elements.top.block_tag, elements.top.block_role, text)
+                blocks.append(block)
+                bare_links.append(_bare_links(pieces) if block.role < ARTICLE and block.tag != "h1" else 0)
             pieces.clear()
 
-        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        markup = zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])
+        for number, (is_end, tag, attributes, text) in enumerate(markup, 1):
             tag = tag and tag.lower()
-            if pieces and tag in BLOCK_TAGS:
-                close_block()
+            if tag in BLOCK_TAGS:
+                link = 0
+                if pieces:
+                    close_block()
+            elif tag == "a":
+                link = number if "href" in attributes.lower() else 0
             if is_end:
                 elements.end(tag)
             elif tag and (tag in BLOCK_TAGS or not attributes.endswith("/")):
                 elements.start(tag, self._own_role(tag, attributes))
             # Furniture inside a block, such as a button, goes without breaking the block.
             if text and (elements.top.role != FURNITURE or elements.top.block_role == FURNITURE):
-                pieces.append(text)
+                pieces.append((text, link))
         close_block()
-        return blocks
+        return _with_menus_marked(blocks, bare_links)
