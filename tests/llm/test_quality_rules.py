@@ -1,3 +1,6 @@
+import random
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,6 +59,31 @@ def test_windows_that_only_share_a_hash_are_no_repeats(spark):
     assert by_id(evaluate_rules(documents(spark, " ".join(map(str, range(300_000))))), "n_repeat_words") == [0]
 
 
+def test_generators_are_left_nothing_to_interpret(spark):
+    plan = evaluate_rules(documents(spark, "Some text."))._jdf.queryExecution().executedPlan().toString()
+    generated = re.findall(r"Generate explode\((.*?)\), \[", plan)
+    assert generated and all(re.fullmatch(r"array\(\w+#\d+\)", value) for value in generated)
+
+
+def test_measurements_follow_their_definitions_with_any_white_space(spark):
+    # Made-up jumbles of separators, marks and letters.
+    chance, pieces = random.Random(0), [*" \t\n\v\f\r\x85\xa0\u2028abzAZÉé09.,:-*#•…😀", "...", "\n", " "]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(400)]
+
+    def measured(text: str) -> tuple[int, ...]:
+        found, lines = re.findall(r"(?a)\S+", text), text.split("\n")
+        marks = (len(re.findall(mark, text)) for mark in (r"[#*$%&|<>]", "[A-ZÀ-ÖØ-Þ]{2,}", "[0-9][0-9.,:/-]*"))
+        cut_off = sum(line.rstrip(" \t\v\f\r").endswith(("...", "…")) for line in map(without_last_break, lines))
+        return len(found), len("".join(found)), *marks, cut_off
+
+    def without_last_break(line: str) -> str:
+        return re.sub("[\x85\u2028\u2029]$", "", line)
+
+    names = "n_words", "word_chars", "n_symbols", "n_capital_words", "n_numbers", "n_cut_off_lines"
+    rows = tuples(evaluate_rules(documents(spark, *texts)), "doc_id", *names)
+    assert [row[1:] for row in rows] == list(map(measured, texts))
+
+
 def test_policies_need_only_the_stored_ledger(spark, tmp_path, monkeypatch):
     store_ledger(documents(spark, *JUNK.values()), str(tmp_path))
     ledger = read_ledger(spark, str(tmp_path))

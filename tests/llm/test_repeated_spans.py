@@ -1,9 +1,11 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, by_id, documents, frame, prose, sentences, words
+from tests.support.compare import configured
 from tripweave.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
@@ -85,6 +87,21 @@ def test_a_shared_run_below_the_length_of_a_span_stays_in_unpunctuated_texts(spa
     assert by_id(remove_repeated_spans(documents(spark, *texts)), "text") == texts
 
 
+def test_texts_that_lose_nothing_are_not_shuffled(spark, capsys):
+    texts = [" ".join(f"word{number}-{at}." for at in range(25)) for number in range(500)]
+    cut = remove_repeated_spans(documents(spark, *texts, *texts[:5]))
+    assert [row.text for row in sorted(cut.collect(), key=lambda row: row.doc_id)] == texts + [""] * 5
+    cut.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", capsys.readouterr().out)
+    assert shuffled and max(map(float, shuffled)) == 5
+
+
+def test_passages_are_cut_where_nothing_may_be_broadcast(spark):
+    passage, other = prose(6, "shared"), prose(6, "other")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert by_id(remove_repeated_spans(documents(spark, passage, other, passage)), "text") == [passage, other, ""]
+
+
 def test_a_span_must_fit_into_a_passage():
     with pytest.raises(ValueError, match="fit into a passage"):
         SpanRule(long_words=60)

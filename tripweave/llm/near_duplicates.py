@@ -26,10 +26,14 @@ from tripweave.functions.columns import unused_name
 from tripweave.llm.columns import text_function, with_fields
 from tripweave.llm.components import connected_components, relabelled, roots_of_forest, stored
 from tripweave.llm.shingle_sets import Member, buckets, parity_bitmaps, possible_links, similarities
+from tripweave.operators.key_filter import split_by_keys
 from tripweave.operators.lookups import Lookup
 from tripweave.operators.skew import shuffled, skew_join
 from tripweave.session import checkpointed
 
+# Darts take several arrays per word. In slices this small, NumPy reuses their memory instead of mapping it anew.
+SKETCH_SLICE_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -53,12 +57,13 @@ def _candidates(docs: DataFrame, sketched: DataFrame, settings: NearDuplicateSet
     """The nodes that share a bucket, with `text`, bitmap and shared `buckets`, whose sizes sum to `centrality`."""
     nodes = sketched.groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"))
     entries = nodes.select("row_key", F.explode("buckets").alias("bucket"))
-    shared = (
+    shared = checkpointed(
         skew_join(entries, shuffled(entries.groupBy("bucket").count().where("count > 1")), ["bucket"])
         .groupBy("row_key")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
-    texts = skew_join(docs.select(_row_key().alias("row_key"), "text"), shuffled(shared), ["row_key"])
+    suspects, _ = split_by_keys(docs.select(_row_key().alias("row_key"), "text"), shared, ["row_key"])
+    texts = skew_join(suspects, shuffled(shared), ["row_key"])
     texts = texts.dropDuplicates(["row_key"]).withColumn("node", F.xxhash64("text")).drop("row_key")
     bitmaps = partial(parity_bitmaps, width=settings.shingle_words)
     return stored(with_fields(texts, text_function("weight bigint, bitmap binary", lambda: bitmaps)("text")))[0]
@@ -162,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
     empty table stays empty.
     """
     shape = {"width": settings.shingle_words, "bands": settings.bands, "band_rows": settings.band_rows}
-    sketch = text_function("buckets array<bigint>", lambda: partial(buckets, **shape))
+    sketch = text_function("buckets array<bigint>", lambda: partial(buckets, **shape), SKETCH_SLICE_BYTES)
     keyed = docs.select("doc_id", "text", _row_key().alias("row_key"), F.xxhash64("text").alias("node"))
     sketched = checkpointed(with_fields(keyed, sketch("text")).drop("text"))
 

@@ -7,6 +7,8 @@ from Spark's own functions.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,14 @@ BITS = {name: 1 << position for position, name in enumerate(RULES)}
 
 # What is counted in the whole text, and which of its lines are counted.
 _TEXT_PATTERNS = {"n_symbols": r"[#*$%&|<>]", "n_capital_words": "[A-ZÀ-ÖØ-Þ]{2,}", "n_numbers": "[0-9][0-9.,:/-]*"}
-_LINE_PATTERNS = {"n_bullet_lines": r"^\s*[-*•‣◦]\s", "n_cut_off_lines": r"[.…](?<=\.\.\.|…)\s*$"}
+_LINE_PATTERNS = {
+    "n_bullet_lines": r"^\s*[-*•‣◦]\s",
+    # Going straight to the last visible character spares trying every other.
+    "n_cut_off_lines": r"(?s)^(?>.*[^\s\x85\u2028\u2029])(?<=\.\.\.|…)\s*$",
+}
+
+# Most of a text, and part of no match of `_TEXT_PATTERNS`. A class that is spelt out is tested faster than ranges.
+_UNCOUNTED = f"[{ascii_lowercase} ]+"
 
 MEASUREMENTS = (
     *("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "line_chars", "dup_line_chars"),
@@ -73,6 +82,11 @@ def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Col
     return F.filter(items, lambda item, at: key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1))))
 
 
+def _spaced(lines: Column) -> Column:
+    """The lines as one text whose only white space is the space, which splits without a regular expression."""
+    return reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.concat_ws(" ", lines))
+
+
 def _hashed_windows(words: Column) -> Column:
     """Every three consecutive words as one number, sorted: their hash in the high half and their position below."""
 
@@ -98,7 +112,7 @@ def _repeat_words(suspects: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.sequence(at, at + 2)))))
 
 
-def _measurements(text: Column, words: Column, lines: Column, suspects: Column) -> Column:
+def _measurements(marks: Column, words: Column, lines: Column, suspects: Column) -> Column:
     def chars(strings: Column) -> Column:
         return F.length(F.array_join(strings, ""))
 
@@ -113,15 +127,18 @@ def _measurements(text: Column, words: Column, lines: Column, suspects: Column)
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "line_chars": chars(lines),
         "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _TEXT_PATTERNS.items()},
+        **{name: F.regexp_count(marks, F.lit(pattern)) for name, pattern in _TEXT_PATTERNS.items()},
         **{name: lines_like(pattern) for name, pattern in _LINE_PATTERNS.items()},
     }
     return F.struct(*(values[name].cast("bigint").alias(name) for name in MEASUREMENTS))
 
 
 def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which keeps Spark from inlining it into later lambdas and filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    """Add a column through a generator, which keeps Spark from inlining it into later lambdas and filters.
+
+    The value is computed ahead of the generator, inside which it would be interpreted instead of compiled.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def evaluate_rules(docs: DataFrame) -> DataFrame:
@@ -131,19 +148,16 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     three-word windows that occur more than once. A null or empty text measures 0 throughout and has too few words.
     Rows are measured one by one without a shuffle, so repeated rows get equal bits and an empty table stays empty.
     """
-    parts, windows, measured = (unused_name(docs, name) for name in ("parts", "windows", "measured"))
-    text = F.coalesce("text", F.lit(""))
-    split = {
-        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
-        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-    }
-    words, lines = F.col(parts)["words"], F.col(parts)["lines"]
-    rows = _evaluated_once(docs, parts, F.struct(*named(split)))
-    rows = _evaluated_once(rows, windows, _hashed_windows(words))
-    rows = _evaluated_once(rows, windows, _suspect_windows(words, F.col(windows)))
-    rows = _evaluated_once(rows, measured, _measurements(text, words, lines, F.col(windows)))
+    parts = marks, words, lines, windows = [unused_name(docs, name) for name in ("marks", "words", "lines", "windows")]
+    measured, text = unused_name(docs, "measured"), F.coalesce("text", F.lit(""))
+    rows = _evaluated_once(docs, lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+    rows = _evaluated_once(rows, words, F.array_remove(F.split(_spaced(F.col(lines)), " "), ""))
+    rows = _evaluated_once(rows, marks, F.regexp_replace(text, _UNCOUNTED, " "))
+    rows = _evaluated_once(rows, windows, _hashed_windows(F.col(words)))
+    rows = _evaluated_once(rows, windows, _suspect_windows(F.col(words), F.col(windows)))
+    rows = _evaluated_once(rows, measured, _measurements(*map(F.col, parts)))
     bits = (F.when(F.expr(fails), BITS[rule]).otherwise(0).cast("bigint") for rule, fails in RULES.items())
-    return unpacked(rows.drop(parts, windows), measured).withColumn("failed_bits", sum(bits))
+    return unpacked(rows.drop(*parts), measured).withColumn("failed_bits", sum(bits))
 
 
 def store_ledger(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripweave.functions.columns import unused_name
 from tripweave.llm.columns import Results, text_function, with_fields
 from tripweave.llm.words import SPAN, Words, covered, group_sums, lists_by_owner, true_runs
+from tripweave.operators.key_filter import split_by_keys
 from tripweave.operators.skew import shuffled, skew_join
 from tripweave.session import checkpointed
 
@@ -151,7 +152,9 @@ def _seen_before(docs: DataFrame, rule: SpanRule) -> DataFrame:
     hashed = docs.select(_document_key().alias("document"), distinct_spans("text")["spans"].alias("spans"))
     occurrences = checkpointed(hashed).select("document.*", F.explode("spans").alias("span"))
     firsts = occurrences.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents"))
-    repeats = skew_join(occurrences, shuffled(firsts.where("documents > 1")), ["span"])
+    shared = checkpointed(firsts.where("documents > 1").drop("documents"))
+    suspects, _ = split_by_keys(occurrences, shared, ["span"])
+    repeats = skew_join(suspects, shuffled(shared), ["span"])
     late = repeats.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     per_document = late.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
     return per_document.select(F.struct("doc_id", "text_hash").alias("document"), "spans")
@@ -163,6 +166,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Adds `n_words` (before), `n_removed_words`, `n_removed_sentences` and `removed`, the offsets of what was cut
     from the original. All rows stay, and a text without repeats keeps every byte. Only hashes meet in the global
     join, where a span's first document is found by partial aggregation and a common span's rows can be split.
+    Spans that no other document holds, and texts that lose nothing to another, mostly stay out of the joins.
 
     A stand-in span takes only its own words out of a sentence, and only if a lower id holds them. Within one text
     it could overlap its own first occurrence.
@@ -171,8 +175,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     after all others. Rows that share an id, as repeated rows do, are tied: none of them removes from another.
     """
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
-    seen_before = _seen_before(docs, rule).toDF(key, spans)
-    marked = skew_join(docs.withColumn(key, _document_key()), shuffled(seen_before), [key], "left")
+    seen_before = checkpointed(_seen_before(docs, rule).toDF(key, spans))
+    suspects, others = split_by_keys(docs.withColumn(key, _document_key()), seen_before, [key])
+    marked = skew_join(suspects, shuffled(seen_before), [key], "left").unionByName(others, allowMissingColumns=True)
     schema = f"text string, n_words bigint, n_removed_words bigint, n_removed_sentences bigint, removed array<{SPAN}>"
     without_repeats = text_function(schema, lambda: partial(_without_repeats, rule=rule))
     return with_fields(marked, without_repeats("text", spans)).drop(key, spans)
