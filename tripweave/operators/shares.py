@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tripweave.functions import demographics, units
 from tripweave.functions.aggregates import and_all, or_all, percent_within, row_count, total
 from tripweave.functions.columns import band, constant, named, or_default
+from tripweave.operators.portions import summarise_in_portions
+from tripweave.operators.skew import Origin
 from tripweave.operators.survey_2018 import disqualifies
 from tripweave.operators.zones import StudyArea
 from tripweave.schemas import PERSON_KEY
@@ -80,19 +82,28 @@ def modal_share_report(classified: DataFrame, domain: DataFrame | None = None) -
     )
 
 
-def mode_totals(classified: DataFrame) -> DataFrame:
-    """The sampled trips, weights and distinct persons behind each mode of each classification."""
+def mode_totals(classified: DataFrame, origin: Origin | None = None) -> DataFrame:
+    """The sampled trips, weights and distinct persons behind each mode of each classification.
+
+    See `summarise_in_portions` for the `origin`.
+    """
     figures = {"trips": row_count(), "weighted_rows": F.count("trip_weight"), "total_weight": total("trip_weight")}
     sums = [F.sum(name).alias(name) for name in figures]
     classes = ", ".join(f"'{name}', {name}" for name in CLASSIFICATIONS)
+
+    def totals(trips: DataFrame) -> DataFrame:
+        return (
+            trips.groupBy(*PERSON_KEY, *CLASSIFICATIONS)
+            .agg(*named(figures))
+            .selectExpr(*PERSON_KEY, *figures, f"stack({len(CLASSIFICATIONS)}, {classes}) AS (classification, mode)")
+            .groupBy("classification", "mode")
+            .agg(F.count_distinct(*PERSON_KEY).alias("persons"), *sums)
+        )
+
     return (
-        classified.groupBy(*PERSON_KEY, *CLASSIFICATIONS)
-        .agg(*named(figures))
-        # Bringing a person's few cells together first spares shuffling them once per classification.
-        .repartition(*PERSON_KEY)
-        .selectExpr(*PERSON_KEY, *figures, f"stack({len(CLASSIFICATIONS)}, {classes}) AS (classification, mode)")
+        summarise_in_portions(classified, PERSON_KEY, totals, origin)
         .groupBy("classification", "mode")
-        .agg(F.count_distinct(*PERSON_KEY).alias("persons"), *sums)
+        .agg(total("persons").alias("persons"), *sums)
         .select("classification", "mode", "trips", "weighted_rows", "persons", "total_weight")
     )
 

@@ -22,7 +22,8 @@ def modal_share_report(spark: SparkSession, data_dir: str, settings: Settings =
 
 def mode_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sampled trips and persons behind each weighted total of the 2018 report."""
-    return shares.mode_totals(Inputs(spark, data_dir, settings).classified_trips_2018)
+    inputs = Inputs(spark, data_dir, settings)
+    return shares.mode_totals(inputs.classified_trips_2018, inputs.screened_2018.trip_sample)
 
 
 def modal_share_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
