@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support.compare import configured, tuples
-from tripweave.operators import shares
+from tripweave.operators import audits, shares
 from tripweave.operators.skew import SLICE_ROWS_SETTING
 from tripweave.schemas import PERSON_KEY
 
@@ -33,3 +33,18 @@ def test_mode_totals_count_persons_in_portions(spark, size, pooled):
     figures = [("car", cars, cars, persons, 0.0), ("walk", 3 * cars, 2 * cars, persons, 2.5 * cars)]
     assert tasks_by_key(totals, PERSON_KEY[0])[0] == size // PORTION_ROWS
     assert tuples(totals) == [(name, *row) for name in sorted(shares.CLASSIFICATIONS) for row in figures]
+
+
+def test_keys_are_audited_in_portions(spark, size):
+    def table(name: str):
+        """40 rows lack a key, 40 conflict under one, two are copies, and the last has no parent."""
+        (first, *rest), _ = audits.TABLE_KEYS[name]
+        key = f"""CASE WHEN id < 40 THEN NULL WHEN id < 80 THEN 40 WHEN id < 82 THEN 80
+                       WHEN id = {size - 1} THEN id + {len(rest)} ELSE id END"""
+        parts = (f"int(id < 82) AS {part}" for part in rest)
+        return spark.range(size).selectExpr(f"{key} AS {first}", *parts, "id div 2 AS value")
+
+    audit = audits.key_audit(table)
+    assert sum(tasks >= size // PORTION_ROWS for tasks in tasks_by_key(audit, "(?:ident|nquest)")) == 5
+    expected = [(name, size, 40, 2, 1, int(parent is not None)) for name, (_, parent) in audits.TABLE_KEYS.items()]
+    assert tuples(audit) == sorted(expected)

@@ -11,6 +11,7 @@ from tripweave.functions.aggregates import row_count, total
 from tripweave.functions.codes import department_of, leg_code, without_decimals
 from tripweave.functions.columns import holds, named
 from tripweave.operators.checks import any_null, without_nan
+from tripweave.operators.portions import summarise_in_portions
 
 TableReader = Callable[[str], DataFrame]
 
@@ -48,24 +49,33 @@ def _content_hash(rows: DataFrame) -> Column:
 
 
 def _audit_table(name: str, raw: TableReader) -> DataFrame:
-    """Copies of a key are compared by their hashes, so that only keys and not whole rows are shuffled."""
+    """Copies of a key are compared by their hashes, so that only keys and not whole rows are shuffled.
+
+    The parents' keys travel along as entries without `content`.
+    """
     key, parent = TABLE_KEYS[name]
     rows = without_nan(raw(name).drop(*BOOKKEEPING_COLUMNS))
-    whole, copies, content = ~any_null(key), row_count(), _content_hash(rows)
+    entries, family = rows.select(*key, _content_hash(rows).alias("content")), key if parent is None else key[:-1]
+    if parent is not None:
+        entries = entries.unionByName(raw(parent).select(*family), allowMissingColumns=True)
+    whole, copies = ~any_null(key), F.count("content")
     counts = {
         "total_rows": copies,
         "null_key_rows": F.when(~whole, copies).otherwise(0),
         "repeated_keys": (whole & (copies > 1)).cast("int"),
-        "conflicting_keys": (whole & (F.min(content) != F.max(content))).cast("int"),
+        "conflicting_keys": (whole & (F.min("content") != F.max("content"))).cast("int"),
     }
     sums = [total(count).alias(count) for count in counts]
-    groups = rows.groupBy(*key).agg(*named(counts), F.lit(parent is None).alias("has_parent"))
-    if parent is not None:
-        parents = raw(parent).select(*key[:-1], F.lit(True).alias("has_parent"))
-        families = groups.unionByName(parents, allowMissingColumns=True).groupBy(*key[:-1])
-        groups = families.agg(*sums, F.bool_or("has_parent").alias("has_parent"))
-    orphans = total(F.expr("if(has_parent, 0, total_rows - null_key_rows)"))
-    return groups.agg(F.lit(name).alias("table_name"), *sums, orphans.alias("orphan_rows"))
+    has_parent = F.lit(True) if parent is None else F.bool_or(F.isnull("content"))
+
+    def findings(part: DataFrame) -> DataFrame:
+        groups = part.groupBy(*key).agg(*named(counts), has_parent.alias("has_parent"))
+        if parent is not None:
+            groups = groups.groupBy(*family).agg(*sums, F.bool_or("has_parent").alias("has_parent"))
+        return groups.agg(*sums, total(F.expr("if(has_parent, 0, total_rows - null_key_rows)")).alias("orphan_rows"))
+
+    parts = summarise_in_portions(entries, family, findings)
+    return parts.agg(F.lit(name).alias("table_name"), *sums, total("orphan_rows").alias("orphan_rows"))
 
 
 def key_audit(raw: TableReader) -> DataFrame:
