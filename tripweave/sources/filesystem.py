@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 1 << 20
+
 
 def escape_glob(path: str) -> str:
     """Make a path stand for itself where Spark and Hadoop would read it as a pattern."""
@@ -43,10 +47,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.concatenate([], name, text.encode())
+
+    def concatenate(self, sources: Iterable[str], name: str, head: bytes = b"") -> None:
+        """Create a new file, whole or not at all, from `head` and the sources' bytes, which pass through a buffer."""
+        draft, tools = f"{name}.{uuid.uuid4().hex}.draft", getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(head)
+            for source in sources:
+                with closing(self._files.open(self._path(source))) as part:
+                    tools.copyBytes(part, stream, COPY_BUFFER_BYTES)
         finally:
             stream.close()
         self.move(draft, name)
