@@ -126,6 +126,40 @@ def test_a_late_entry_unites_two_sessions_while_the_stream_runs(spark, tmp_path)
         running.stop()
 
 
+def test_legs_are_judged_without_reading_back_the_trips_of_their_own_batch(spark, tmp_path):
+    entry, settings = {"np": 1, "nd": 1, "entered_at": NEW_YEAR}, Settings(output_dir=f"{tmp_path}/out")
+    for first in (0, 10**6):
+        legs = [entry | {"src_row": at, "ident": at} for at in range(first, first + 9)]
+        folder = write_tables(tmp_path, {"raw18_trips": legs[1:], "raw18_legs": legs}, f"from-{first}")
+        with rows_read(spark, "trip_cover") as scans:
+            alerts = jobs.stream_unmatched_legs(spark, folder, settings)
+        assert sum(scans) == 0
+    assert tuples(alerts, "src_row") == [(0,), (10**6,)]
+
+
+def test_odd_legs_are_judged_alike_after_a_stop_between_trips_and_alerts(spark, tmp_path, monkeypatch):
+    def entries(turn: int, *keyed: tuple) -> list[dict]:
+        times = [None if minute is None else NEW_YEAR + timedelta(minutes=minute) for _, minute in keyed]
+        return [
+            {"src_row": 10 * turn + at, "ident": ident, "np": 1, "nd": 1, "entered_at": times[at]}
+            for at, (ident, _) in enumerate(keyed)
+        ]
+
+    def alerts_after(turn: int, trips: list[tuple], legs: list[tuple]) -> list[int]:
+        tables = {"raw18_trips": entries(turn, *trips), "raw18_legs": entries(turn, *legs)}
+        folder = write_tables(tmp_path, tables, f"part-{turn}")
+        alerts = jobs.stream_unmatched_legs(spark, folder, Settings(output_dir=f"{tmp_path}/out"))
+        return [row for (row,) in tuples(alerts, "src_row")]
+
+    kill_after_second_write(monkeypatch, "trip_cover")
+    trips, legs = [(1, 0), (1, 0), (None, 0), (3, None)], [(1, 60), (1, 61), (1, 61), (None, 0), (1, None), (3, 0)]
+    assert alerts_after(0, trips, legs) == [1, 2, 4, 5]
+    with pytest.raises(StreamingQueryException, match="killed"):
+        alerts_after(1, [(1, 121)], [(2, 0)])
+    assert alerts_after(2, [], [(1, -60), (1, -61)]) == [4, 5, 10, 21]
+    assert alerts_after(3, [(2, 60), (3, 61)], []) == [4, 5, 21]
+
+
 def trips_of(day: int) -> list[dict]:
     """New households, more of the pooled diary, and one late row for the very first trip."""
     keys = [(10**6 + 5000 * day + number, 1, day) for number in range(300)]

@@ -88,12 +88,15 @@ class StoredTable:
         self._commit(version)
         return stored
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add `rows` without rewriting the others. A stream `batch` that is already in the table is skipped."""
+    def append(self, rows: DataFrame, batch: int | None = None, origin: DataFrame | None = None) -> None:
+        """Add `rows` without rewriting the others. A stream `batch` that is already in the table is skipped.
+
+        Finding their boxes takes a copy of `rows` and a pass over it, unless a cheaper `origin` has the same cells.
+        """
         last = self.version()
         if batch is not None and batch <= last.batch:
             return
-        added = self._write(self._marked(rows, last), last)
+        added = self._write(self._marked(rows, last), last, origin)
         version = replace(added, parts=last.parts + added.parts, batch=last.batch if batch is None else batch)
         self._commit(self._compacted(version, last) if len(version.parts) > MAX_PARTS else version)
 
@@ -114,14 +117,15 @@ class StoredTable:
     def _marked(self, rows: DataFrame, last: Version) -> DataFrame:
         return rows.withColumn("_version", F.lit(last.number + 1)) if self._key else rows
 
-    def _write(self, rows: DataFrame, last: Version) -> Version:
+    def _write(self, rows: DataFrame, last: Version, origin: DataFrame | None = None) -> Version:
         part = f"v{last.number + 1}-{uuid.uuid4().hex[:12]}"
-        (self._by_box(rows) if self._cell_bits else rows.write).parquet(f"{self.path}/{part}")
+        (self._by_box(rows, origin) if self._cell_bits else rows.write).parquet(f"{self.path}/{part}")
         return Version(last.number + 1, [part], rows.schema.jsonValue(), batch=last.batch)
 
-    def _by_box(self, rows: DataFrame) -> DataFrameWriter:
-        rows = checkpointed(rows)
-        tests = ", ".join(["false", *map(inside, boxes_of(rows, self._cell_bits))])
+    def _by_box(self, rows: DataFrame, origin: DataFrame | None) -> DataFrameWriter:
+        if origin is None:
+            rows = origin = checkpointed(rows)
+        tests = ", ".join(["false", *map(inside, boxes_of(origin, self._cell_bits))])
         placed = rows.withColumn("box", F.expr(f"array_position(array({tests}), true)"))
         writer = placed.sortWithinPartitions("box", *self._cell_bits).write.partitionBy("box")
         return writer.option("parquet.page.row.count.limit", LOCAL_PAGE_ROWS)

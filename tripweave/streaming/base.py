@@ -67,11 +67,12 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def touched_by(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def touched_by(table: StoredTable, batch: DataFrame, keys: Sequence[str], *, is_stored: bool = True) -> DataFrame:
     """The stored rows whose key occurs in the batch: the only ones whose results can change.
 
-    A table of one batch is returned whole, since revisiting a row too many does no harm.
+    A table of one batch is returned whole, since revisiting a row too many does no harm. That only pays once this
+    batch `is_stored`: until then, the table's one batch is another, and may be a whole backlog.
     """
-    if table.version().number == 1:
+    if is_stored and table.version().number == 1:
         return table.read()
     return skew_join(table.read_near(batch), batch.select(*keys).distinct(), keys, "left_semi")

@@ -15,7 +15,7 @@ from tripweave.operators.intermodal import car_and_transit_positions, intermodal
 from tripweave.operators.lookups import Lookup
 from tripweave.operators.skew import HotKeys, shuffled
 from tripweave.operators.survey_2018 import RAW_TRIP_KEY
-from tripweave.session import concurrently
+from tripweave.session import checkpointed, concurrently
 from tripweave.sources.locality import TRIP_CELLS
 from tripweave.streaming.base import StreamJob, touched_by
 
@@ -82,12 +82,15 @@ class UnmatchedLegs(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int | None) -> None:
         trips = batch.where("NOT is_leg")
-        self.cover.append(self._cover_of(trips), batch_id)
-
         legs = batch.where("is_leg").drop("is_leg").withColumn("is_open", F.lit(False))
+        cover = added = checkpointed(self._cover_of(trips))
+        if self.cover.exists():
+            # Only new legs need the earlier trips: an open alert has already missed them all.
+            cover = self._merged(added.unionByName(touched_by(self.cover, legs, RAW_TRIP_KEY, is_stored=False)))
+        self.cover.append(added, batch_id, origin=trips)
+
         if self.alerts.exists():
             legs = legs.unionByName(touched_by(self.alerts, trips, RAW_TRIP_KEY).where("is_open"))
-        cover = self._merged(touched_by(self.cover, batch, RAW_TRIP_KEY))
         entered = F.unix_micros("entered_at")
         timed = legs.withColumn("period", units.round_down(entered, 2 * self.reach))
         judged = HotKeys.of(timed, [*RAW_TRIP_KEY, "period"]).join(timed, shuffled(cover), "left", "src_row")
