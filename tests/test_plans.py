@@ -6,10 +6,12 @@ import pytest
 
 from tests.support.compare import configured
 from tests.support.reads import rows_read
+from tripweave.models import matching
 from tripweave.operators import survey_2018
 from tripweave.operators.skew import SLICE_ROWS_SETTING
 from tripweave.plans.catalog import all_jobs
 from tripweave.plans.inputs import Inputs
+from tripweave.session import checkpointed
 
 
 @pytest.fixture
@@ -50,6 +52,20 @@ def test_diaries_are_shuffled_and_sorted_once(spark, folder):
     assert (trips_side.count("Exchange"), len(re.findall(r"Sort \[.*trip_row", trips_side))) == (1, 1)
 
 
+def test_donors_are_profiled_where_their_diaries_lie_and_profiles_are_short_texts(spark, folder, monkeypatch):
+    stored = []
+
+    def noted(rows):
+        stored.append((dict(rows.dtypes), plan(rows)))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(matching, "checkpointed", noted)
+    all_jobs()["match_survey_persons"](spark, folder)
+    (profiling,) = (steps for _, steps in stored if "raw10_trips" in steps)
+    assert not re.search("Exchange|Sort", profiling[: profiling.index("SortMergeJoin")])
+    assert {types["profile"] for types, _ in stored if "profile" in types} == {"string"}
+
+
 def scans(spark, folder: str, name: str, *marks: str) -> int:
     """How often a job reads a table, including all that it does before it returns."""
     with rows_read(spark, *marks) as counts:

@@ -16,6 +16,7 @@ from tripweave.operators.skew import SLICE_ROWS_SETTING
 from tripweave.operators.synthesis import household_copies
 from tripweave.plans.days.jobs import export_day_plans
 from tripweave.plans.households.jobs import synthesize_population
+from tripweave.plans.inputs import Inputs
 from tripweave.plans.models.jobs import match_survey_persons
 from tripweave.settings import Settings
 from tripweave.sources.store import StoredTable
@@ -66,6 +67,29 @@ def test_tied_donors_are_drawn_by_weight_however_the_rows_are_split(spark):
         assert_same_rows(matching.match_persons(recipients.repartition(3), donors, seed=1), matches)
 
 
+def test_matching_copes_with_nulls_repeated_ids_long_diaries_and_no_rows(spark):
+    def trips(diaries: list[tuple], mode: str):
+        rows = frame(spark, diaries, f"person_id bigint, departement_id string, {mode} string, trips int")
+        unknown = "double(NULL) AS euclidean_distance", "double(NULL) AS departure_time"
+        return rows.selectExpr("*", "explode(sequence(1, trips)) AS src_row", *unknown)
+
+    own = [(1, "75", "car", 1000), (2, "75", "car", 998), (3, "75", None, 1), (4, None, "car", 1), (5, "", "pt", 1)]
+    theirs = [(1, "75", "car", 1000), (2, "75", "pt", 1), (2, "75", "pt", 2), (3, None, "car", 1), (4, "", "pt", 1)]
+    answers = (f"nullif(trips, 1) AS {name}" for name in matching.DEMOGRAPHICS)
+    recipients, donors = trips(own, "mode_5"), trips(theirs, "mode").selectExpr("*", "1D AS person_weight", *answers)
+    columns = "person_id", "nearest_donors", "match_distance", "donor_person_id"
+    expected = [(1, 1, 0, 1), (2, 1, 6, 1), (3, 1, 7, 2), (4, 0, None, None), (5, 1, 0, 4)]
+    assert tuples(matching.match_persons(recipients, donors, seed=1), *columns) == expected
+    assert tuples(matching.match_persons(recipients, donors.limit(0), seed=1), *columns[1:]) == [(0, None, None)] * 5
+    assert matching.match_persons(recipients.limit(0), donors, seed=1).isEmpty()
+
+
+def test_naming_what_a_donors_trips_share_changes_no_match(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    plain = matching.match_persons(inputs.published_trips_2018, inputs.person_numbered_2010.published_trips, seed=1)
+    assert_same_rows(match_survey_persons(spark, awkward_dir, Settings(seed=1)), plain)
+
+
 def test_copies_round_each_expectation_and_meet_each_total(spark):
     place = "if(id % 3 = 0, NULL, '75') AS departement_id"
     households = spark.range(3001).selectExpr("id AS household_id", place, "(id % 10) * 250D AS household_weight")

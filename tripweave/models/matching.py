Shuffle less profile data in match_survey_persons

Symptom: The job shuffled 246 MB for 69 MB of input, 155 MB of it in the matching itself.
Evidence: Profiles travelled as arrays of 13 longs, also where they were not needed: 18.5 MB to regroup donors who already lay together, 18.1 MB to number their tickets and 41 MB around the tile search.
Fix: Keep profiles as short text, count donors where their diaries lie, number tickets without the profile, and let exact twins skip the last join and grouping; no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1283 -> 1029 s, shuffle 3.19 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 6124 -> 4838 s, shuffle 21.88 -> 17.74 GB, spill 0.02 -> 0.02 GB, read 3.86 -> 3.86 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 1559 -> 1443 s, shuffle 3.91 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -5,6 +5,8 @@ fewer than persons. Most have an exact twin, which a join finds. The others are
 No person is ever paired with more than the one donor that they draw.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,6 +25,7 @@ from tripweave.session import checkpointed, concurrently
 cloudpickle.register_pickle_by_value(nearest)
 
 DEMOGRAPHICS = ("age", "sex", "employed", "studies", "has_license")
+DONOR_COLUMNS = ("departement_id", "person_weight", *DEMOGRAPHICS)
 PROFILE_KEY = ["departement_id", "profile"]
 TILE_PROFILES = 2048
 
@@ -30,24 +33,33 @@ TILE_PROFILES = 2048
 MAX_TICKETS = 1 << 24
 
 
-def _profiles(trips: DataFrame, mode: str, *attributes: Column) -> DataFrame:
-    """Each traveller's numbers of trips per mode, per distance band and per period of the day."""
+def _profiles(trips: DataFrame, mode: str, *attributes: Column, shared: Sequence[str] = ()) -> DataFrame:
+    """Each traveller's numbers of trips per mode, per distance band and per period of the day.
+
+    The `profile` lists them with commas between. Most shuffles carry it, and an array would be thrice the size.
+    """
     classes = [
         (F.col(mode), MODES_5),
         (shares.distance_band(), shares.DISTANCE_BAND_NAMES),
         (shares.day_period(), shares.DAY_PERIODS),
     ]
-    counts = F.array(*(F.count_if(column == value) for column, values in classes for value in values))
-    return checkpointed(trips.groupBy("person_id").agg(counts.alias("profile"), *attributes))
+    counts = F.concat_ws(",", *(F.count_if(column == value) for column, values in classes for value in values))
+    return checkpointed(trips.groupBy("person_id", *shared).agg(counts.alias("profile"), *attributes))
 
 
 def _with_tickets(donors: DataFrame) -> DataFrame:
-    """Give the donors of each profile, their `pool`, consecutive ranges of `tickets` in proportion to their weights."""
+    """Give the donors of each profile, their `pool`, `tickets` in proportion to their weights."""
     pools = donors.groupBy(PROFILE_KEY).agg(F.min("person_id").alias("pool"), F.max("person_weight").alias("heaviest"))
     tickets = F.greatest(F.round(F.col("person_weight") / F.col("heaviest") * MAX_TICKETS).cast("bigint"), F.lit(1))
     holders = Lookup(pools, PROFILE_KEY).join_to(donors, "inner", "person_id").withColumn("tickets", tickets)
-    in_pools = OrderedGroups.of(holders, ["pool"], ["person_id"])
-    return checkpointed(in_pools.annotate(holders, ticket=sum_before("tickets")))
+    return checkpointed(holders.select(*PROFILE_KEY, "pool", "heaviest", "tickets", "person_id", *DEMOGRAPHICS))
+
+
+def _ticket_ranges(holders: DataFrame) -> DataFrame:
+    """Each `donor` with the first `ticket` of their range. The ranges of a pool are consecutive."""
+    ranges = OrderedGroups.of(holders, ["pool"], ["person_id"]).annotate(holders, ticket=sum_before("tickets"))
+    donor = F.struct(F.col("person_id").alias("donor_person_id"), *DEMOGRAPHICS).alias("donor")
+    return ranges.select("pool", "ticket", "person_id", donor)
 
 
 def _searched(queries: DataFrame, pools: DataFrame) -> DataFrame:
@@ -57,7 +69,8 @@ def _searched(queries: DataFrame, pools: DataFrame) -> DataFrame:
     def search(own: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
         if own.empty or theirs.empty:
             return pd.DataFrame()
-        rows, columns, distances = nearest_pairs(np.stack(own.profile), np.stack(theirs.profile))
+        counts = (np.loadtxt(side.profile, np.int64, delimiter=",", ndmin=2) for side in (own, theirs))
+        rows, columns, distances = nearest_pairs(*counts)
         return own[PROFILE_KEY].iloc[rows].assign(pool=theirs.pool.to_numpy()[columns], match_distance=distances)
 
     def blocks(profiles: DataFrame, name: str) -> DataFrame:
@@ -70,7 +83,7 @@ def _searched(queries: DataFrame, pools: DataFrame) -> DataFrame:
 
     grid = Lookup(blocks(queries, "rows").join(blocks(pools, "columns"), "departement_id"), ["departement_id"])
     tiles = tiled(queries, "rows", "columns").cogroup(tiled(pools, "columns", "rows"))
-    found = tiles.applyInPandas(search, "departement_id string, profile array<bigint>, pool long, match_distance long")
+    found = tiles.applyInPandas(search, "departement_id string, profile string, pool long, match_distance long")
     rank = F.rank().over(Window.partitionBy(PROFILE_KEY).orderBy("match_distance"))
     return found.withColumn("rank", rank).where("rank = 1").drop("rank")
 
@@ -80,23 +93,31 @@ def _nearest_pools(recipients: DataFrame, holders: DataFrame) -> DataFrame:
     figures = {"donors": row_count(), "tickets": F.sum("tickets")}
     pools = checkpointed(holders.groupBy(*PROFILE_KEY, "pool", "heaviest").agg(*named(figures)))
     offered = pools.select(*PROFILE_KEY, "pool")
-    sought = checkpointed(recipients.select(PROFILE_KEY).distinct().join(offered, PROFILE_KEY, "left"))
-    twins = sought.where("pool IS NOT NULL").withColumn("match_distance", F.lit(0))
-    found = twins.unionByName(_searched(sought.where("pool IS NULL").drop("pool"), offered))
+    sought = checkpointed(recipients.select(PROFILE_KEY).distinct().join(pools, PROFILE_KEY, "left"))
+    entry = F.struct("pool", "heaviest", "tickets")
+    twin = {"match_distance": F.lit(0), "nearest_donors": F.col("donors"), "pools": F.array(entry)}
     return (
-        found.join(pools.drop(*PROFILE_KEY), "pool")
+        _searched(sought.where("pool IS NULL").select(PROFILE_KEY), offered)
+        .join(pools.drop(*PROFILE_KEY), "pool")
         .groupBy(*PROFILE_KEY, "match_distance")
-        .agg(F.sum("donors").alias("nearest_donors"), F.expr("collect_list((pool, heaviest, tickets)) AS pools"))
+        .agg(F.sum("donors").alias("nearest_donors"), F.collect_list(entry).alias("pools"))
+        .unionByName(sought.where("pool IS NOT NULL").select(*PROFILE_KEY, *named(twin)))
     )
 
 
-def match_persons(trips_2018: DataFrame, trips_2010: DataFrame, seed: int) -> DataFrame:
-    """Give each 2018 traveller one of their department's nearest 2010 travellers, drawn by weight, if there is any."""
-    own = (F.first(name).alias(name) for name in ("departement_id", "person_weight", *DEMOGRAPHICS))
+def match_persons(trips_2018: DataFrame, trips_2010: DataFrame, seed: int, shared: Sequence[str] = ()) -> DataFrame:
+    """Give each 2018 traveller one of their department's nearest 2010 travellers, drawn by weight, if there is any.
+
+    Args:
+        shared: Columns known to be the same on all trips of a 2010 person. With all `DONOR_COLUMNS` among them, the
+            trips are counted without a sort; with those that the trips are partitioned by, without a shuffle.
+    """
+    weighted = trips_2010.where(is_positive_and_finite("person_weight"))
+    own = (F.first(name).alias(name) for name in DONOR_COLUMNS if name not in shared)
     recipients, holders = concurrently(
         trips_2018.sparkSession,
         lambda: _profiles(trips_2018, "mode_5", F.min_by("departement_id", "src_row").alias("departement_id")),
-        lambda: _with_tickets(_profiles(trips_2010.where(is_positive_and_finite("person_weight")), "mode", *own)),
+        lambda: _with_tickets(_profiles(weighted, "mode", *own, shared=shared)),
     )
 
     def race(pool: Column) -> Column:
@@ -110,8 +131,7 @@ def match_persons(trips_2018: DataFrame, trips_2010: DataFrame, seed: int) -> Da
     draws = matched.withColumns({name: or_default(value, -1) for name, value in drawn.items()}).drop("pools", "profile")
 
     # Sorted by ticket within a pool, each draw comes right after the donor who holds its ticket.
-    donor = F.struct(F.col("person_id").alias("donor_person_id"), *DEMOGRAPHICS).alias("donor")
-    ranges = holders.select("pool", "ticket", "person_id", donor)
+    ranges = _ticket_ranges(holders)
     both = checkpointed(draws.unionByName(ranges, allowMissingColumns=True).withColumn("is_draw", F.isnull("donor")))
     paired = OrderedGroups.of(both, ["pool"], ["ticket", "is_draw", "person_id"]).annotate(both, won=previous("donor"))
     columns = "person_id", "departement_id", "nearest_donors", "match_distance", "won.*"

@@ -6,6 +6,7 @@ from tripweave.models import day_types, gravity, households, matching, segments,
 from tripweave.operators import checks
 from tripweave.operators.survey_2010 import LinkedSurvey
 from tripweave.plans.inputs import Inputs
+from tripweave.schemas import PERSON_KEY
 from tripweave.settings import DEFAULTS, Settings
 
 
@@ -59,4 +60,5 @@ def match_survey_persons(spark: SparkSession, data_dir: str, settings: Settings
     """Demographics for every published 2018 person, from a 2010 person of their department who travels most alike."""
     inputs = Inputs(spark, data_dir, settings)
     donors = inputs.person_numbered_2010.published_trips
-    return matching.match_persons(inputs.published_trips_2018, donors, settings.seed)
+    shared = (*PERSON_KEY, *matching.DONOR_COLUMNS)
+    return matching.match_persons(inputs.published_trips_2018, donors, settings.seed, shared)
