@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import assert_same_rows, configured, stated, tuples
+from tests.support.reads import rows_read
 from tests.support.tables import frame
 from tripweave.codebooks import MODES_5
 from tripweave.models import matching
@@ -120,6 +121,22 @@ def test_every_synthetic_household_has_its_own_persons_and_trips(spark, awkward_
         parents = rows[[*parents.columns, f"synthetic_{level}_id", f"{level}_id"]]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["even", "skewed"])
+def test_plans_of_dirty_diaries_take_one_pass_over_the_trips(spark, awkward_dir, settings):
+    def passes(work) -> tuple:
+        with rows_read(spark, "raw10_trips", "desth") as scans:
+            rows = work().toArrow()
+        return rows, len(scans)
+
+    with configured(spark, settings):
+        survey = Inputs(spark, awkward_dir).person_numbered_2010
+        _, to_publish = passes(lambda: survey.published_trips)
+        plans, to_export = passes(lambda: export_day_plans(spark, awkward_dir))
+    assert_same_rows(plans, stated(awkward_dir, "export_day_plans"))
+    assert to_export == to_publish > 0
+    assert survey.is_skewed == bool(settings)
+
+
 def test_plan_files_are_well_formed_and_hold_each_plan_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         export_day_plans(spark, awkward_dir, Settings(output_dir=str(tmp_path)))

@@ -22,6 +22,22 @@ DIARY_HOURS = 28
 
 OWN_VEHICLES = ("car", "bike")
 
+# All that a day plan takes from a trip.
+PLANNED_TRIP_COLUMNS = (
+    "person_id",
+    "trip_row",
+    "mode",
+    "departure_time",
+    "arrival_time",
+    "trip_duration",
+    "preceding_purpose",
+    "following_purpose",
+    "origin_departement_id",
+    "destination_departement_id",
+    "origin_commune_id",
+    "destination_commune_id",
+)
+
 
 def detailed_purposes(raw_trips: DataFrame) -> DataFrame:
     """Decode both ends of each raw trip by the detailed book, and tell whether the short codes agree."""
@@ -98,12 +114,17 @@ def stranded_vehicles(trips: DataFrame) -> DataFrame:
     )
 
 
-def planned_activities(trips: DataFrame, homebound: DataFrame, communes: DataFrame) -> DataFrame:
+def planned_activities(
+    trips: DataFrame, homebound: DataFrame, communes: DataFrame, *, may_be_skewed: bool = True
+) -> DataFrame:
     """Each person's activities, numbered from 0, with their place, their times and the trip that ends them.
 
-    A commune is null unless it is one of the `communes`, a table of `commune_id`.
+    A commune is null unless it is one of the `communes`, a table of `commune_id`. Finding and slicing oversized
+    diaries takes several passes, so trips that `may_be_skewed` are stored first. Either way they are computed once.
     """
-    trips = OrderedGroups.of(trips, ["person_id"], ["trip_row"]).annotate(
+    if may_be_skewed:
+        trips = checkpointed(trips.select(*PLANNED_TRIP_COLUMNS))
+    trips = OrderedGroups.of(trips, ["person_id"], ["trip_row"], may_be_skewed=may_be_skewed).annotate(
         trips, done=sum_before(F.lit(1)), onward=following(F.struct("departure_time", "mode", "trip_duration"))
     )
     # Each column for the activity before a person's first trip, for the one after any trip, and for a day at home.

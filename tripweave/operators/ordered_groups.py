@@ -125,9 +125,14 @@ class OrderedGroups:
     cuts: Sequence[dict] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the oversized groups of `rows` and cut them. This runs Spark jobs, so `rows` should be cheap."""
-        return cls(keys, order, _choose_cuts(KeySample(rows, keys, *order)))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, may_be_skewed: bool = True
+    ) -> "OrderedGroups":
+        """Find the oversized groups of `rows` and cut them.
+
+        This runs Spark jobs, so `rows` should be cheap, unless the caller has ruled out that they `may_be_skewed`.
+        """
+        return cls(keys, order, _choose_cuts(KeySample(rows, keys, *order)) if may_be_skewed else [])
 
     @property
     def slice_column(self) -> str:

@@ -171,6 +171,11 @@ class LinkedSurvey:
         self._copies = _Relation(self._persons, PERSON_KEY, "person_row", self._is_skewed)
         self._travels = _Relation(self._trips, PERSON_KEY, "trip_row", self._is_skewed)
 
+    @property
+    def is_skewed(self) -> bool:
+        """Whether a household has too many rows for one task. If none has, no diary has either."""
+        return self._is_skewed
+
     @cached_property
     def linked_households(self) -> DataFrame:
         return self._number(self._households, ["household_row"], "household_id")

@@ -46,5 +46,7 @@ def export_day_plans(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Export each published person's day as an XML plan for a traffic simulation, and return what the files hold."""
     inputs = Inputs(spark, data_dir, settings)
     survey, communes = inputs.person_numbered_2010, inputs.table("raw_zones").selectExpr("depcom AS commune_id")
-    planned = activities.planned_activities(survey.published_trips, survey.homebound_persons, communes)
+    planned = activities.planned_activities(
+        survey.published_trips, survey.homebound_persons, communes, may_be_skewed=survey.is_skewed
+    )
     return export_plans(planned, f"{Outputs(spark, settings).folder}/2010", "day_plans")
